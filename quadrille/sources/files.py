@@ -1,0 +1,75 @@
+"""File operations on any file system that Spark can reach (local, HDFS, object stores)."""
+
+from collections.abc import Iterable
+from contextlib import closing
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+_COPY_BUFFER_BYTES = 1 << 20
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """A folder's entries in name order, without hidden ones; none if the folder is missing."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    system, draft = resolve(spark, _draft_of(path))
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    _reveal(spark, draft, path)
+
+
+def publish_joined(spark: SparkSession, path: str, parts: Iterable[str]) -> None:
+    """Create one file from the bytes of ``parts``, in order; it appears whole or not at all."""
+    copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    system, draft = resolve(spark, _draft_of(path))
+    with closing(system.create(draft, False)) as target:
+        for part in parts:
+            part_system, location = resolve(spark, part)
+            with closing(part_system.open(location)) as source:
+                copy_bytes(source, target, _COPY_BUFFER_BYTES, False)
+    _reveal(spark, draft, path)
+
+
+def _draft_of(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder or '.'}/.{name}.{uuid4().hex}"
+
+
+def _reveal(spark: SparkSession, draft: JavaObject, path: str) -> None:
+    system, location = resolve(spark, path)
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"{path} already exists")

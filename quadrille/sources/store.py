@@ -1,0 +1,84 @@
+"""A folder of Parquet tables that change together or not at all.
+
+Data goes to fresh folders under ``data/`` and counts only once a numbered entry under ``versions/``
+names it. A run that stops halfway leaves folders that no entry names, which readers never see. A new
+version may name folders of an earlier one, so unchanged data is not written again.
+
+A store takes one writer at a time. It never overwrites or removes anything; ``unused_folders`` tells
+a retention job what may go.
+"""
+
+import json
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from quadrille.sources import files
+
+
+class Part(NamedTuple):
+    """Where a written table lies within its store, and its schema."""
+
+    folder: str
+    schema: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class Version:
+    """A complete state of a store: its tables by name, in order, and the writer's notes."""
+
+    number: int
+    parts: dict[str, Part]
+    notes: dict[str, Any]
+
+
+class Store:
+    """The versions kept under one path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def latest(self) -> Version | None:
+        """The newest complete version, if there is one."""
+        names = files.visible_names(self.spark, f"{self.path}/versions")
+        if not names:
+            return None
+        entry = json.loads(files.read_text(self.spark, f"{self.path}/versions/{names[-1]}"))
+        parts = {name: Part(*part) for name, part in entry["parts"].items()}
+        return Version(entry["number"], parts, entry["notes"])
+
+    def current(self) -> Version:
+        """The newest complete version, which must exist."""
+        version = self.latest()
+        if version is None:
+            raise FileNotFoundError(f"no complete state under {self.path}")
+        return version
+
+    def write(self, rows: DataFrame) -> Part:
+        """Write a table, which stays invisible until a commit names it."""
+        part = Part(uuid4().hex, rows.schema.jsonValue())
+        rows.write.parquet(f"{self.path}/data/{part.folder}")
+        return part
+
+    def read(self, part: Part) -> DataFrame:
+        """A written table."""
+        reader = self.spark.read.schema(StructType.fromJson(part.schema))
+        return reader.parquet(f"{self.path}/data/{part.folder}")
+
+    def commit(self, previous: Version | None, parts: dict[str, Part], **notes: Any) -> Version:
+        """Publish the version after ``previous``; it fails if that version exists already."""
+        version = Version(previous.number + 1 if previous else 0, parts, notes)
+        entry = f"{self.path}/versions/{version.number:010d}.json"
+        files.publish_text(self.spark, entry, json.dumps(vars(version)))
+        return version
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the newest version does not name: superseded, half written or in progress."""
+        version = self.latest()
+        used = {part.folder for part in version.parts.values()} if version else set()
+        names = files.visible_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name not in used]
