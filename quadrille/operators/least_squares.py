@@ -24,7 +24,7 @@ _SOLUTION = "coefficients array<double>, rank int, sse double, sst double"
 # With more cores than this, a group's summaries are merged in lanes before one task merges the lanes.
 CORES_PER_LANE = 32
 
-_UNROLLED_TERMS = 32
+UNROLLED_TERMS = 32
 
 
 def with_intercept(features: Column | str) -> Column:
@@ -70,7 +70,7 @@ def prediction(coefficients: Column | str | Sequence[float]) -> Column:
     """The fitted value of a row's ``features``, under a column of coefficients or fixed ones."""
     if not isinstance(coefficients, Column | str):
         intercept, *slopes = map(float, coefficients)
-        if len(slopes) <= _UNROLLED_TERMS:
+        if len(slopes) <= UNROLLED_TERMS:
             products = (f" + double('{slope!r}') * features[{i}]" for i, slope in enumerate(slopes))
             return F.expr(f"double('{intercept!r}'){''.join(products)}")
         coefficients = F.lit([intercept, *slopes])

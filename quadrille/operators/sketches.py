@@ -31,7 +31,10 @@ def heavy_targets(links: DataFrame, share: float) -> DataFrame:
     lanes = links.groupBy(F.expr(f"spark_partition_id() % {_MERGE_LANES} AS lane")).agg(
         F.expr(f"approx_top_k_accumulate(dst, {tracked}) AS sketch"), F.expr("count(*) AS n_links")
     )
-    merged = lanes.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_links) AS total_links")
+    # Under a constant key, a task without rows emits nothing instead of an empty sketch, which cannot be sent.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_links) AS total_links")
+    )
     frequent = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (dst, approx_links)", "total_links")
     return frequent.where(F.col("approx_links") >= F.col("total_links") * (0.75 * share))
 

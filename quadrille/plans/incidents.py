@@ -42,7 +42,7 @@ def loaded_exports(spark: SparkSession, data_dir: str, output: str | None = None
     return load_statuses(load).select("line_id", "status", "category", "day_of_week", "pd_district", "details", "x", "y")
 
 
-def updated_incidents(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
+def incidents_after_updates(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
     """Store the reports, work off the update feed in ``runs`` merges, and return the table as read back."""
     table = IncidentTable(spark, output or scratch.new_path(spark))
     table.create(load_table(spark, data_dir, "incidents"))

@@ -19,7 +19,7 @@ def loaded_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     return load_statuses(load).select("line_id", "status", "title", "body")
 
 
-def dump_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def numbered_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link occurrence of the dump, numbered within its line."""
     return links.extract_links(links.outline_pages(wiki_pages(spark, data_dir)), "line_id")
 
