@@ -46,7 +46,7 @@ def rank_traps(links: DataFrame) -> DataFrame:
     numbered = number_pages(links)
     edges = _peel_leaking_pages(numbered.links)
     onward = _lowest_reachable(edges)
-    alike = _with_leaders(edges, onward, "inner").where("src_leader = dst_leader")
+    alike = _with_leaders(_with_shortcuts(edges, onward), onward, "inner").where("src_leader = dst_leader")
     backward = _lowest_reachable(Staged(alike.selectExpr("dst AS src", "src AS dst")).frame)
     rings = Staged(backward.frame.join(onward.join_side(), ["id", "leader"], "semi"))
     closed = (
@@ -83,22 +83,37 @@ def _peel_leaking_pages(edges: DataFrame) -> DataFrame:
 def _lowest_reachable(edges: DataFrame) -> Staged:
     """For each ``id``, the lowest id that it reaches, itself included, as ``leader``.
 
-    A node asks its current leader as well as its targets. These shortcuts lengthen as they are used,
-    so a long ring or chain takes far fewer iterations than it has pages.
+    Nodes also track their ``origin``, the lowest id known to reach them, and keep every leader and origin
+    that they ever had as ``shortcuts``. Shortcuts lengthen as they are used, so a long ring or chain takes
+    a few dozen iterations rather than one per page.
     """
-    # Leaders only ever fall, so an unchanged sum means that none has changed.
-    checksum = F.expr("sum(CAST(leader AS DECIMAL(38, 0)))")
-    ends = edges.selectExpr("inline(array(struct(src AS id, least(src, dst) AS leader), struct(dst AS id, dst AS leader)))")
-    labels = Staged(ends.groupBy("id").agg(F.min("leader").alias("leader")), checksum=checksum)
+
+    def both_ways(routes: DataFrame) -> DataFrame:
+        return routes.selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, onward)")
+
+    def lowest(neighbours: DataFrame) -> DataFrame:
+        return neighbours.groupBy("id").agg(
+            F.expr("least(id, min(leader) FILTER (WHERE onward)) AS leader"),
+            F.expr("least(id, min(origin) FILTER (WHERE NOT onward)) AS origin"),
+        )
+
+    found = "array(struct(id AS src, leader AS dst), struct(origin AS src, id AS dst))"
+    direct = both_ways(edges).selectExpr("id", "onward", "other AS leader", "other AS origin")
+    labels = Staged(lowest(direct).selectExpr("*", f"{found} AS shortcuts"))
     while True:
-        asked = edges.select("src", "dst").union(labels.frame.select("id", "leader"))
-        answers = asked.join(labels.join_side().withColumnRenamed("id", "dst"), "dst")
-        lowest = answers.groupBy(F.col("src").alias("id")).agg(F.min("leader").alias("leader"))
-        before, labels = labels, Staged(lowest, checksum=checksum).replacing(labels)
-        if labels.metrics == before.metrics:
+        known = labels.join_side().selectExpr("id AS other", "leader", "origin")
+        before = labels.join_side().selectExpr("id", "leader AS old_leader", "shortcuts")
+        updated = lowest(both_ways(_with_shortcuts(edges, labels)).join(known, "other")).join(before, "id")
+        extended = updated.withColumn("shortcuts", F.expr(f"array_union(shortcuts, {found})"))
+        labels = Staged(extended, changed=F.expr("count_if(leader != old_leader)")).replacing(labels)
+        if not labels.metrics["changed"]:
             return labels
 
 
+def _with_shortcuts(edges: DataFrame, labels: Staged) -> DataFrame:
+    return edges.select("src", "dst").union(labels.frame.selectExpr("inline(shortcuts)"))
+
+
 def _with_leaders(edges: DataFrame, labels: Staged, dst_join: str) -> DataFrame:
     of_src, of_dst = (labels.join_side().selectExpr(f"id AS {end}", f"leader AS {end}_leader") for end in ("src", "dst"))
     return edges.join(of_src, "src").join(of_dst, "dst", dst_join)
