@@ -59,12 +59,14 @@ def with_nearest(points: DataFrame, centres: Sequence[tuple[str, str]], keys: st
         raise ValueError("there must be at least one centre")
     count = len(centres)
     first_match = f"array_position({keys or match_keys(centres)}, {_match_key('x', 'y')})"
+    last_nearest = f"{count + 1} - array_position(_squares, _least)"
     kept = points.columns
+    # The coalesce tells Catalyst that a cluster is never null, or a later join would test all this twice.
     return (
         points.selectExpr("*", f"{squared_distances(centres[::-1])} AS _squares")
         .selectExpr("*", "array_min(_squares) AS _least")
         .selectExpr("*", f"if(_least <= {_MATCH_REACH}D, {first_match}, 0) AS _match")
-        .selectExpr("*", f"int(if(_match > 0, _match, {count + 1} - array_position(_squares, _least))) AS cluster")
+        .selectExpr("*", f"int(coalesce(if(_match > 0, _match, {last_nearest}), 0)) AS cluster")
         .selectExpr(*kept, "cluster", "_match > 0 AS matched", f"_squares[{count} - cluster] AS squared_distance")
     )
 

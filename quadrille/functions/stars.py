@@ -1,0 +1,46 @@
+"""The map-side combine of a connected components job: a task merges what its own links connect."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The module travels with its tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STAR_SCHEMA = "src bigint, dst bigint, lot bigint"
+
+
+def to_stars(batches: Iterator[pa.RecordBatch], seed: int, max_links: int) -> Iterator[pa.RecordBatch]:
+    """Replace ``src, dst`` links, about ``max_links`` at a time, by stars that connect the same nodes.
+
+    Every node points to the node of its local component with the lowest ``lot``, a pseudo-random number
+    that depends on the id and the seed alone.
+    """
+    held, count = [], 0
+    for batch in batches:
+        held.append(np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]))
+        count += len(batch)
+        if count >= max_links:
+            yield _stars(np.hstack(held), seed)
+            held, count = [], 0
+    if count:
+        yield _stars(np.hstack(held), seed)
+
+
+def _stars(links: np.ndarray, seed: int) -> pa.RecordBatch:
+    # Multiplying by an odd number permutes the 64-bit integers, so different ids never share a lot.
+    multiplier = np.random.default_rng(seed).integers(2**62, 2**63) | 1
+    lots, ends = np.unique(links * multiplier, return_inverse=True)
+    ids = np.empty_like(lots)
+    ids[ends] = links
+    leader = np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(leader, higher := leader[leader]):
+            leader = higher
+        ends = leader[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"src": ids, "dst": ids[leader], "lot": lots[leader]})

@@ -1,12 +1,17 @@
 """Where rank can flow: islands of the link graph, and traps that it enters but never leaves."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.functions.stars import STAR_SCHEMA, to_stars
 from quadrille.operators.joins import lookup
 from quadrille.operators.page_ids import number_pages, relabel
 from quadrille.scratch import Staged
 
+LINKS_IN_MEMORY = 1_000_000
+
 # Peeling goes on while a pass keeps at most this share of the links, so its total cost is a few passes.
 _PEELING_PAYS_BELOW = 0.8
 
@@ -16,15 +21,18 @@ def link_components(links: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour that
     comes first in a fresh random order. The graph shrinks by a constant factor per level whatever its
-    shape, so even a long chain takes logarithmically many levels.
+    shape, so even a long chain takes logarithmically many levels. Before each shuffle, tasks merge what
+    their own links connect, which removes most links and most levels.
     """
     numbered = number_pages(links)
     edges, contracted, levels = numbered.links, None, []
     while contracted is None or contracted.rows:
-        levels.append(Staged(_choose_leaders(edges, seed=len(levels))))
-        merged = relabel(edges, levels[-1], "id", "leader").where("src != dst")
+        combine = partial(to_stars, seed=len(levels), max_links=LINKS_IN_MEMORY)
+        stars = Staged(edges.mapInArrow(combine, STAR_SCHEMA)).replacing(contracted)
+        levels.append(Staged(stars.frame.groupBy(F.col("src").alias("id")).agg(F.expr("min_by(dst, lot) AS leader"))))
+        merged = relabel(stars.frame, levels[-1], "id", "leader").where("src != dst")
         undirected = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-        contracted = Staged(undirected).replacing(contracted)
+        contracted = Staged(undirected).replacing(stars)
         edges = contracted.frame
 
     above = levels.pop()
@@ -61,12 +69,6 @@ def rank_traps(links: DataFrame) -> DataFrame:
     return _describe_groups(numbered.pages.frame.join(rings.join_side(trapped), "id"), "trap", entering_links=entering)
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS candidate"
-    ends = edges.selectExpr(first_end, "explode(array(src, dst)) AS id")
-    return ends.groupBy("id").agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
-
-
 def _peel_leaking_pages(edges: DataFrame) -> DataFrame:
     """Drop pages that link to a dead end or to a dropped page; the others keep all their links."""
     kept = None

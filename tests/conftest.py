@@ -42,6 +42,7 @@ def as_if_huge(monkeypatch, configure):
     monkeypatch.setattr("quadrille.operators.joins.HOT_KEYS", 2)
     monkeypatch.setattr("quadrille.operators.joins.OPTIONS_PER_BLOCK", 3)
     monkeypatch.setattr("quadrille.operators.graph.SLICE_LINKS", 3)
+    monkeypatch.setattr("quadrille.operators.connectivity.LINKS_IN_MEMORY", 5)
     monkeypatch.setattr("quadrille.operators.least_squares.CORES_PER_LANE", 1)
     monkeypatch.setattr("quadrille.operators.least_squares.UNROLLED_TERMS", 1)
     monkeypatch.setattr("quadrille.functions.geometry.UNROLLED_CENTRES", 2)

@@ -60,6 +60,14 @@ def test_components(spark, shape, passes):
     assert len(passes) < 50
 
 
+def test_components_take_few_levels_even_if_no_task_sees_two_adjacent_links(spark, passes, monkeypatch, configure):
+    monkeypatch.setattr(connectivity, "LINKS_IN_MEMORY", 1)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    links = spark.createDataFrame(chain("p", 500), SCHEMAS["link_pairs"])
+    assert_rows(connectivity.link_components(links), brute_force.components(chain("p", 500)))
+    assert len(passes) < 50
+
+
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_traps(spark, shape, passes):
     links = spark.createDataFrame(GRAPHS[shape], SCHEMAS["link_pairs"])
