@@ -6,6 +6,7 @@ as many digits as the sums would. Stacking two factors and factoring again merge
 skinny QR of Demmel, Grigori, Hoemmen and Langou, 2012).
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -61,6 +62,11 @@ class Summary(NamedTuple):
         """The factor of ``[x1, ..., xp, y]`` less their means; constant columns are exactly 0."""
         return np.where(self.low < self.high, self.factor, 0.0)[1:, 1:]
 
+    def sst(self) -> float:
+        """The summed squared deviations of y from its mean; 0 if they are only noise."""
+        spread, size = math.hypot(*self.factor[1:, -1]), math.hypot(*self.factor[:, -1])
+        return spread * spread if spread > NOISE * size else 0.0
+
 
 class Solution(NamedTuple):
     """Coefficients, the number of independent terms, and the summed squared residuals."""
@@ -129,8 +135,7 @@ def merge_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Ba
 
     def record(values: Record, summary: Summary) -> Record:
         if "coefficients" in schema.names:
-            sst = float(np.square(summary.centred()[:, -1]).sum())
-            values = {**values, **solve(summary.factor)._asdict(), "sst": sst}
+            values = {**values, **solve(summary.factor)._asdict(), "sst": summary.sst()}
         return {**values, **summary.to_record()}
 
     rows = (row for batch in batches for row in batch.to_pylist())

@@ -82,7 +82,7 @@ def refresh_run(edits: DataFrame, folder: str, iterations: int = pagerank.ITERAT
         untouched = old.links.join(edited.join_side().selectExpr("title AS page"), "page", "anti")
         rewritten = LinkGraph.from_links(extract_links(edited.frame)).adjacency
         with LinkGraph.from_adjacency(untouched.unionByName(rewritten)) as graph:
-            ranks = pagerank.iterate(graph, iterations, old.ranks)
+            ranks = pagerank.iterate(graph, iterations, old.ranks.select("page", "page_rank"))
             new = _save(store, version, graph, ranks, old.iteration + iterations)
     before = old.ranks.selectExpr("page", "page_rank AS old_rank")
     return before.join(new.ranks.selectExpr("page", "page_rank AS new_rank"), "page", "full")

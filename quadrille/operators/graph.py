@@ -20,8 +20,8 @@ SLICE_LINKS = 50_000
 class LinkGraph:
     """Adjacency rows (``page, slice, out_degree, targets``) and the hubs among their pages.
 
-    Inside a ``with`` block the rows are cached in their partitioning, so that an iteration moves one
-    value per page and never the links. Lost cache blocks are rebuilt from the input.
+    Inside a ``with`` block the rows are cached, partitioned and sorted for a merge join, so that an
+    iteration moves and sorts only values, never the links. Lost cache blocks are rebuilt from the input.
     """
 
     def __init__(self, adjacency: DataFrame, hubs: Staged):
@@ -62,7 +62,7 @@ class LinkGraph:
         return cls(adjacency.repartition(*_row_key(hubs)), hubs)
 
     def __enter__(self) -> Self:
-        self.adjacency.persist()
+        self.adjacency = self.adjacency.sortWithinPartitions(_row_key(self._hubs)).persist()
         return self
 
     def __exit__(self, *_exception: object) -> None:
@@ -83,12 +83,15 @@ class LinkGraph:
         """``src, dst`` rows with the share of each value that flows along them.
 
         A page divides its values evenly among its links. ``defaults`` names the value columns and
-        gives each one's value for pages that ``values`` lacks.
+        gives each one's value for pages that ``values`` lacks. If ``values`` has this graph's
+        ``out_degree``, its dead ends are dropped before the join.
         """
         rows = self.adjacency
         if values is None:
             held = defaults
         else:
+            if "out_degree" in values.columns:
+                values = values.where("out_degree > 0")
             rows = rows.join(self._per_slice(values.select("page", *defaults)), _row_key(self._hubs), "left")
             held = {name: F.coalesce(name, default) for name, default in defaults.items()}
         links = rows.withColumns(dict(held)).selectExpr("page", "out_degree", *defaults, "inline(targets)")
@@ -110,7 +113,7 @@ class LinkGraph:
         if self._hubs.rows:
             counted = values.join(self._hubs.join_side().select("page", "slices"), "page", "left")
             values = counted.selectExpr(*values.columns, "explode(sequence(0, nvl(slices, 1) - 1)) AS slice")
-        return values.hint("shuffle_hash")
+        return values.hint("merge")
 
 
 def _row_key(hubs: Staged) -> list[str]:

@@ -49,7 +49,8 @@ def solve_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     summaries = summaries.select(*key, *factors.Summary._fields)
     lanes = summaries.sparkSession.sparkContext.defaultParallelism // CORES_PER_LANE
     if lanes > 1:
-        spread = summaries.repartition(*key, F.pmod(F.xxhash64("first_line", "factor"), F.lit(lanes)))
+        # A repeated task may cut its rows into other summaries, so all of a task's must share one lane.
+        spread = summaries.withColumn("_lane", F.spark_partition_id() % lanes).repartition(*key, "_lane")
         summaries = _per_key(spread.sortWithinPartitions(key), factors.merge_batches, key, _SUMMARY)
     gathered = summaries.repartition(*key).sortWithinPartitions(key)
     fits = _per_key(gathered, factors.merge_batches, key, f"{_SUMMARY}, {_SOLUTION}")

@@ -110,7 +110,7 @@ def rank_until_settled(links: DataFrame, tolerance: float = 0.01, max_iterations
     numbered = number_pages(links)
     with LinkGraph.from_links(numbered.links) as graph:
         done = ITERATIONS_PER_PLAN - 1
-        ranks = Staged(iterate(graph, done).selectExpr("page", "page_rank", "page_rank AS gauge"))
+        ranks = Staged(iterate(graph, done).selectExpr("*", "page_rank AS gauge"))
         change = float("inf") if ranks.rows else 0.0
         while change > tolerance:
             if done + ITERATIONS_PER_PLAN > max_iterations:
@@ -134,8 +134,8 @@ def rank_as_probabilities(links: DataFrame, iterations: int) -> DataFrame:
             inbound = graph.inbound(ranks, {"page_rank": F.lit(1.0)})
             sums = Staged(inbound, lost=F.expr("1 - nvl(avg(page_rank), 1)")).replacing(sums)
             refilled = Walk(base=BASE_RANK + DAMPING * sums.metrics["lost"])
-            ranks = sums.frame.select("page", refilled.next_rank("page_rank").alias("page_rank"))
-    return numbered.with_names(ranks.withColumn("page_rank", F.col("page_rank") / sums.rows))
+            ranks = sums.frame.withColumn("page_rank", refilled.next_rank("page_rank"))
+    return numbered.with_names(ranks.selectExpr("page", f"page_rank / {sums.rows} AS page_rank"))
 
 
 def trace_iterations(links: DataFrame, iterations: int) -> DataFrame:

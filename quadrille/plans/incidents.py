@@ -11,7 +11,7 @@ from quadrille.operators import incident_reports
 from quadrille.operators.selection import filter_in, first_row, split_by_range
 from quadrille.sources.incident_csv import load_exports
 from quadrille.sources.lines import load_statuses
-from quadrille.sources.tables import load_table, query_view
+from quadrille.sources.tables import load_lines, load_table, query_view
 
 DISTRICT_QUESTION = """
 SELECT pd_district, category, count(*) AS cnt
@@ -38,7 +38,7 @@ GROUP BY feature, feature_value, category
 
 def loaded_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV exports into one typed table and a quarantine, and show what became of every line."""
-    load = load_exports(load_table(spark, data_dir, "incident_lines"), output or scratch.new_path(spark))
+    load = load_exports(load_lines(spark, data_dir, "incident_lines"), output or scratch.new_path(spark))
     return load_statuses(load).select("line_id", "status", "category", "day_of_week", "pd_district", "details", "x", "y")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.jobs.rank_dump import dump_outlines
 from quadrille.operators.links import clean_links
-from quadrille.sources.tables import load_table
+from quadrille.sources.tables import load_lines, load_table
 from quadrille.sources.wiki_dump import parse_pages
 
 
@@ -15,9 +15,9 @@ def exported_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page lines of the wiki dump."""
-    return parse_pages(load_table(spark, data_dir, "wiki_lines"), on_error="drop")
+    return parse_pages(load_lines(spark, data_dir, "wiki_lines"), on_error="drop")
 
 
 def wiki_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and targets of the dump's page lines, for reports that read them more than once."""
-    return dump_outlines(load_table(spark, data_dir, "wiki_lines"), on_error="drop")
+    return dump_outlines(load_lines(spark, data_dir, "wiki_lines"), on_error="drop")

@@ -8,13 +8,13 @@ from quadrille.operators import connectivity, links, sketches
 from quadrille.operators.graph import LinkGraph
 from quadrille.plans.inputs import exported_links, wiki_pages
 from quadrille.sources.lines import load_statuses
-from quadrille.sources.tables import load_table
+from quadrille.sources.tables import load_lines, load_table
 from quadrille.sources.wiki_dump import load_pages
 
 
 def loaded_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the dump into a page table and a quarantine, and show what became of every line."""
-    lines = load_table(spark, data_dir, "wiki_lines")
+    lines = load_lines(spark, data_dir, "wiki_lines")
     load = load_pages(lines, output or scratch.new_path(spark), on_error="drop")
     return load_statuses(load).select("line_id", "status", "title", "body")
 

@@ -12,7 +12,7 @@ from quadrille.operators import least_squares, regression_checks
 from quadrille.operators.selection import filter_in
 from quadrille.sources.lines import load_statuses
 from quadrille.sources.numeric_rows import good_rows, load_rows, staged_good_rows
-from quadrille.sources.tables import load_table
+from quadrille.sources.tables import load_lines
 
 MAIN_FILE = "yx_main.csv"
 WIDE_FILE = "yx_wide.csv"
@@ -114,7 +114,7 @@ def feature_selection(spark: SparkSession, data_dir: str, file_name: str = WIDE_
 
 
 def _lines(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    lines = load_table(spark, data_dir, "yx_lines")
+    lines = load_lines(spark, data_dir, "yx_lines")
     return lines if file_name is None else filter_in(lines, "file_name", [file_name])
 
 

@@ -11,11 +11,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache, cached_property
+from functools import cached_property
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from quadrille.sources import files
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16 << 20
 
+_own_folders: dict[str, str] = {}
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession) -> str:
     """An unused path that lasts until the enclosing ``scope`` or the application ends."""
-    path = f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{uuid4().hex}"
+    path = f"{_own_folder(spark)}/{uuid4().hex}"
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(_remove, spark, path)
     return path
@@ -91,12 +91,14 @@ class Staged:
         return self
 
 
-@cache
-def _own_folder(context: SparkContext, shared: str) -> str:
-    system, location = files.resolve(SparkSession(context), f"{shared}/quadrille-{uuid4().hex}")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        system, location = files.resolve(spark, f"{shared}/quadrille-{uuid4().hex}")
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _own_folders[shared] = system.makeQualified(location).toString()
+    return _own_folders[shared]
 
 
 def _remove(spark: SparkSession, own_path: str) -> None:

@@ -5,9 +5,16 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quadrille.sources import files
+
+_WORTH_SPREADING_BYTES = 2 << 20
+_SPLIT_BYTES = 128 << 20
+_LINES_KEPT_TOGETHER = 128
+
 REPORT_FIELDS = (
     "occurred",
     "category",
@@ -42,7 +49,18 @@ SCHEMAS = {
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw lines, spread over all cores if its files alone would leave most of them idle.
+
+    Parsing a line costs far more than moving it. A table with a full split for every core is not shuffled.
+    """
+    lines, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if _WORTH_SPREADING_BYTES < files.size_in_bytes(spark, _path(data_dir, name)) < cores * _SPLIT_BYTES:
+        return lines.repartition(cores, F.expr(f"line_id DIV {_LINES_KEPT_TOGETHER}"))
+    return lines
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -63,3 +81,7 @@ def query_view(rows: DataFrame, name: str, sql: str, values: Mapping[str, Any] |
     statement = sql.replace("{", "{{").replace("}", "}}")
     text = f"WITH {name} AS (SELECT * FROM {{rows}}) (\n{statement}\n)"
     return rows.sparkSession.sql(text, args=dict(values or {}), rows=rows)
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
