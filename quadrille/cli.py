@@ -1,6 +1,7 @@
-"""Command line for the four file-to-answer jobs. It exits with 0 on success and 1 on failure."""
+"""Command line for the file-to-answer jobs, the loads and the reports. It exits with 0 on success and 1 on failure."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 
@@ -14,7 +15,21 @@ from quadrille.jobs.rank_dump import rank_dump
 from quadrille.jobs.regression_models import fit_file
 from quadrille.operators.naive_bayes import SCORINGS
 from quadrille.operators.pagerank import DAMPING, ITERATIONS
+from quadrille.plans import forecasting, hotspots, incidents, link_graph, ranking, regression
 from quadrille.session import build_session
+from quadrille.sources.incident_csv import load_exports
+from quadrille.sources.lines import OnError, read_numbered_lines
+from quadrille.sources.numeric_rows import load_rows
+from quadrille.sources.wiki_dump import load_pages
+
+LOADS = {"pages": load_pages, "numbers": load_rows, "incidents": load_exports}
+
+REPORTS = {
+    name: report
+    for module in (link_graph, ranking, regression, incidents, forecasting, hotspots)
+    for name, report in inspect.getmembers(module, inspect.isfunction)
+    if report.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -46,6 +61,16 @@ def _hotspots(spark: SparkSession, **options) -> None:
     _print(hotspots_from_csv(spark, **options))
 
 
+def _load(spark: SparkSession, kind: str, inputs: list[str], output: str, on_error: OnError) -> None:
+    load = LOADS[kind](read_numbered_lines(spark, inputs), output, on_error)
+    print(f"{load.accepted.count()} lines accepted and {load.quarantine.count()} quarantined under {output}")
+
+
+def _report(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+    REPORTS[name](spark, data_dir).write.parquet(output)
+    print(f"{name} written to {output}")
+
+
 def _print(answer: DataFrame) -> None:
     """Print one row per term, place or cluster, in the order of the first column."""
     for row in [answer.columns, *sorted(answer.collect())]:
@@ -82,10 +107,24 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("-k", type=int, default=PLACES, help="how many categories to name")
     forecast.set_defaults(run=_forecast)
 
-    hotspots = commands.add_parser("hotspots", parents=[csv, lenient], help="cluster one category's incidents")
-    hotspots.add_argument("k", type=int)
-    hotspots.add_argument("iterations", type=int)
-    hotspots.add_argument("category")
-    hotspots.add_argument("--seed", type=int, default=SEED)
-    hotspots.set_defaults(run=_hotspots)
+    cluster = commands.add_parser("hotspots", parents=[csv, lenient], help="cluster one category's incidents")
+    cluster.add_argument("k", type=int)
+    cluster.add_argument("iterations", type=int)
+    cluster.add_argument("category")
+    cluster.add_argument("--seed", type=int, default=SEED)
+    cluster.set_defaults(run=_hotspots)
+
+    load = commands.add_parser("load", parents=[lenient], help="turn raw files into a table and a quarantine")
+    load.add_argument("kind", choices=LOADS)
+    load.add_argument("inputs", nargs="+", help="text files, folders or glob patterns")
+    load.add_argument("output", help="new folder for both tables")
+    load.set_defaults(run=_load)
+
+    reports = commands.add_parser("report", help="run a ready-made report over a folder of tables")
+    names = reports.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in REPORTS.items():
+        report = names.add_parser(name, help=inspect.getdoc(function).splitlines()[0])
+        report.add_argument("data_dir", help="folder of Parquet tables")
+        report.add_argument("output", help="new folder for the result")
+    reports.set_defaults(run=_report)
     return parser

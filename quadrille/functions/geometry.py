@@ -2,10 +2,14 @@
 
 A point joins the first centre that equals it at six decimals on both axes. Otherwise it joins the
 nearest, and of equally near ones the last. Coordinates are taken as they are, degrees included.
+
+The expressions are written as SQL text. They have a few terms per centre and are rebuilt in every
+iteration, and as columns each term would cost a call into the JVM.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,62 +25,75 @@ _MATCH_REACH = 3 * 10.0 ** (-2 * MATCH_DECIMALS)
 UNROLLED_CENTRES = 64
 
 
+class SqlCentre(NamedTuple):
+    """A centre's coordinates as SQL: literals, or the names of columns."""
+
+    x: str
+    y: str
+
+
 def distance_to(cx: Column | float, cy: Column | float) -> Column:
     """The Euclidean distance of ``x, y`` to a centre."""
     return F.hypot(F.col("x") - cx, F.col("y") - cy)
 
 
-def centres_literal(centres: Sequence[Position]) -> list[tuple[str, str]]:
-    """Fixed centres in the form that ``with_nearest`` takes."""
-    return [(_double(cx), _double(cy)) for cx, cy in centres]
+def sql_double(value: float) -> str:
+    """A literal that Spark reads back as exactly this double."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
 
+def literal_centres(centres: Sequence[Position]) -> list[SqlCentre]:
+    """Fixed centres as SQL."""
+    return [SqlCentre(sql_double(cx), sql_double(cy)) for cx, cy in centres]
 
-def squared_distances(centres: Sequence[tuple[str, str]], extras: Sequence[float] | None = None) -> str:
-    """SQL for the array of the squared distances of ``x, y`` to the centres, each plus its extra if given."""
-    fields = ["_c.col1", "_c.col2"]
-    if extras is not None:
-        centres = [(*centre, _double(extra)) for centre, extra in zip(centres, extras, strict=True)]
-        fields.append("_c.col3")
-    if len(centres) <= UNROLLED_CENTRES:
-        return f"array({', '.join(_squared_distance(*centre) for centre in centres)})"
-    listed = ", ".join(f"struct({', '.join(f'double({term})' for term in centre)})" for centre in centres)
-    return f"transform(array({listed}), _c -> {_squared_distance(*fields)})"
 
+def squared_distances(centres: Sequence[SqlCentre], offsets: Sequence[float] = ()) -> str:
+    """SQL for the array of the squared distances of ``x, y`` to the centres, each plus its offset if given."""
+    terms = [[*centre, *map(sql_double, offsets[at : at + 1])] for at, centre in enumerate(centres)]
+    if len(terms) <= UNROLLED_CENTRES:
+        return _array([_squared_distance(*term) for term in terms])
+    fields = [f"_centre[{at}]" for at in range(len(terms[0]))]
+    return f"transform({_array([_array(term) for term in terms])}, _centre -> {_squared_distance(*fields)})"
 
-def match_keys(centres: Sequence[tuple[str, str]]) -> str:
+
+def match_keys(centres: Sequence[SqlCentre]) -> str:
     """SQL for the array of the centres at six decimals."""
-    return f"array({', '.join(_match_key(cx, cy) for cx, cy in centres)})"
+    return _array([_match_key(*centre) for centre in centres])
 
 
-def with_nearest(points: DataFrame, centres: Sequence[tuple[str, str]], keys: str | None = None) -> DataFrame:
+def with_nearest(points: DataFrame, centres: Sequence[SqlCentre], keys: str | None = None) -> DataFrame:
     """Add ``cluster`` (from 1), whether it was ``matched`` at six decimals, and ``squared_distance``.
 
-    Each centre is a pair of SQL expressions, literals or column names; a centre of NaN is never joined.
-    ``keys`` names a column with the centres' ``match_keys``, if they have been worked out already.
-    The result is a projection within generated code: no join, no row per pair of point and centre.
+    A centre of NaN is never joined. ``keys`` names a column with the centres' ``match_keys``, if they have
+    been worked out already. The result is a projection: no join, no row per pair of point and centre.
     """
     if not centres:
         raise ValueError("there must be at least one centre")
-    count = len(centres)
+    # The distances are listed backwards, so that the first of the least belongs to the last such centre.
+    count, squares = len(centres), squared_distances(centres[::-1])
     first_match = f"array_position({keys or match_keys(centres)}, {_match_key('x', 'y')})"
     last_nearest = f"{count + 1} - array_position(_squares, _least)"
-    kept = points.columns
-    # The coalesce tells Catalyst that a cluster is never null, or a later join would test all this twice.
+    # Each coalesce tells Catalyst that a value is never null. For the coordinates that halves the generated
+    # code; for the cluster it keeps a later join from evaluating all of this again as a null test.
+    coordinates = {axis: F.expr(f"coalesce({axis}, double('NaN'))") for axis in "xy"}
+    cluster = f"int(coalesce(if(_match > 0, _match, {last_nearest}), 0))"
+    results = ["cluster", "_match > 0 AS matched", f"_squares[{count} - cluster] AS squared_distance"]
     return (
-        points.selectExpr("*", f"{squared_distances(centres[::-1])} AS _squares")
+        points.withColumns(coordinates)
+        .selectExpr("*", f"{squares} AS _squares")
         .selectExpr("*", "array_min(_squares) AS _least")
-        .selectExpr("*", f"if(_least <= {_MATCH_REACH}D, {first_match}, 0) AS _match")
-        .selectExpr("*", f"int(coalesce(if(_match > 0, _match, {last_nearest}), 0)) AS cluster")
-        .selectExpr(*kept, "cluster", "_match > 0 AS matched", f"_squares[{count} - cluster] AS squared_distance")
+        .selectExpr("*", f"if(_least <= {sql_double(_MATCH_REACH)}, {first_match}, 0) AS _match")
+        .selectExpr("*", f"{cluster} AS cluster")
+        .selectExpr(*points.columns, *results)
     )
 
 
-def _double(value: float) -> str:
-    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+def _array(elements: Sequence[str]) -> str:
+    return f"array({', '.join(elements)})"
 
 
-def _squared_distance(cx: str, cy: str, *extras: str) -> str:
-    return " + ".join([f"(x - {cx}) * (x - {cx})", f"(y - {cy}) * (y - {cy})", *extras])
+def _squared_distance(cx: str, cy: str, *offset: str) -> str:
+    return " + ".join([f"(x - {cx}) * (x - {cx})", f"(y - {cy}) * (y - {cy})", *offset])
 
 
 def _match_key(x: str, y: str) -> str:

@@ -31,15 +31,13 @@ def find_hotspots(
     with scratch.scope():
         points = Staged(kmeans.to_points(chosen, "incident_id", on_error=on_error)).frame
         starts = kmeans.seed_centres(points, "incident_id", k, seed).orderBy("cluster").collect()
-        clusters = []
+        rows = []
         if starts:
             positions = kmeans.distinct_positions(points)
             centres = kmeans.fit(positions, [(start.x, start.y) for start in starts], iterations).centres
-            clusters = kmeans.describe_clusters(positions, centres).collect()
-    rows = [
-        (end.cluster, start.label, start.incident_id, end.cx, end.cy, end.n, end.total)
-        for start, end in zip(starts, clusters, strict=True)
-    ]
+            sizes = [cluster.n for cluster in kmeans.measure_clusters(positions, centres)]
+            for start, centre, n in zip(starts, centres, sizes, strict=True):
+                rows.append((start.cluster, start.label, start.incident_id, *centre, n, sum(sizes)))
     return small_table(incidents.sparkSession, rows, _HOTSPOTS)
 
 

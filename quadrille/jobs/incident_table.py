@@ -53,7 +53,8 @@ class ModelCounts:
 
     def create(self, incidents: DataFrame) -> None:
         """Store the counts of the reports."""
-        self._store.commit(None, {"counts": self._store.write(feature_counts(incidents, LABEL, FEATURES))}, **MODEL_NOTES)
+        counts = self._store.write(feature_counts(incidents, LABEL, FEATURES))
+        self._store.commit(None, {"counts": counts}, **MODEL_NOTES)
 
     def counts(self) -> DataFrame:
         """``feature, feature_value, category, cnt`` as they stand now."""

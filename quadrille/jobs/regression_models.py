@@ -45,4 +45,5 @@ def fit_statistics(lines: DataFrame) -> DataFrame:
     fits = fit_files(lines).withColumn("n_terms", F.size("coefficients")).where("n_rows > n_terms")
     models = fits.selectExpr("file_name", "n_rows", "n_terms", "sqrt(sse / n_rows) AS rmse", "r2", "coefficients")
     per_file = score_lines(lines, models).groupBy("file_name", "n_rows", "n_terms", "rmse", "r2")
-    return per_file.agg(F.expr("avg(abs(residual)) AS mae")).select("file_name", "n_rows", "n_terms", "rmse", "mae", "r2")
+    statistics = per_file.agg(F.expr("avg(abs(residual)) AS mae"))
+    return statistics.select("file_name", "n_rows", "n_terms", "rmse", "mae", "r2")

@@ -117,7 +117,8 @@ def _with_shortcuts(edges: DataFrame, labels: Staged) -> DataFrame:
 
 
 def _with_leaders(edges: DataFrame, labels: Staged, dst_join: str) -> DataFrame:
-    of_src, of_dst = (labels.join_side().selectExpr(f"id AS {end}", f"leader AS {end}_leader") for end in ("src", "dst"))
+    of_src = labels.join_side().selectExpr("id AS src", "leader AS src_leader")
+    of_dst = labels.join_side().selectExpr("id AS dst", "leader AS dst_leader")
     return edges.join(of_src, "src").join(of_dst, "dst", dst_join)
 
 

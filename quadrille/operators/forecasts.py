@@ -6,7 +6,7 @@ rows only meet the finished answers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.ordering import decimal_key
@@ -37,9 +37,12 @@ def answer_rows(
     """
     question = [*model.features, "smoothing"]
     asked = rows.where("smoothing IS NOT NULL").groupBy(question).agg(F.count("*").alias("_asked"))
-    ranked = model.ranked(model.score(asked, F.col("smoothing"), scoring, skip_null), question)
+    # Questions are placed before they multiply by the classes, and their scores then stay where they are.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = asked.withColumn("_hash", F.xxhash64(*question)).repartition(partitions, "_hash")
+    ranked = model.ranked(model.score(placed, F.col("smoothing"), scoring, skip_null), ["_hash", *question])
     best = F.sort_array(F.collect_list(F.struct("place", model.label, "score", "probability")))
-    answers = ranked.where(F.col("place") <= k).groupBy(*question, "_asked").agg(best.alias("answers"))
+    answers = ranked.where(F.col("place") <= k).groupBy("_hash", *question, "_asked").agg(best.alias("answers"))
     # Unlike a plain key, a struct equals another in which the same fields are null.
     key = F.struct(*question).alias("_question")
     table = Staged(answers.select(key, "_asked", "answers"))
@@ -115,21 +118,21 @@ def search_alpha(
 def feature_information(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Per feature, over the rows that have it: the class's entropy and their mutual information, in bits."""
     counts = feature_counts(rows, label, features).where(F.col("feature") != TOTAL)
-    both, value_only, class_only = ["feature", "feature_value", label], ["feature", "feature_value"], ["feature", label]
-    margins = counts.groupingSets([both, value_only, class_only], *both).agg(
-        F.sum("cnt").alias("cnt"), (F.grouping(label) == 0).alias("by_class"), F.expr("grouping(feature_value) = 0 AS by_value")
-    )
-    unseen = small_table(rows.sparkSession, [(feature,) for feature in features], "feature string")
-
-    def entropy(margin: str) -> str:
-        part = f"FILTER (WHERE {margin})"
+    of_pair, of_value = ["feature", "feature_value", label], ["feature", "feature_value"]
+    margin = F.when(F.isnull(label), "value").when(F.isnull("feature_value"), "class").otherwise("pair")
+    sums = counts.groupingSets([of_pair, of_value, ["feature", label]], *of_pair).agg(F.sum("cnt").alias("cnt"))
+    listed = small_table(rows.sparkSession, [(feature,) for feature in features], "feature string")
+    margins = sums.withColumn("margin", margin).unionByName(listed, allowMissingColumns=True)
+
+    def entropy(name: str) -> str:
+        part = f"FILTER (WHERE margin = '{name}')"
         return f"greatest(0D, log2(sum(cnt) {part}) - sum(cnt * log2(cnt)) {part} / sum(cnt) {part})"
 
-    measured = margins.unionByName(unseen, allowMissingColumns=True).groupBy("feature").agg(
-        F.expr("sum(if(NOT by_class, cnt, 0)) AS n_rows"),
-        F.expr("count_if(NOT by_class) AS n_values"),
-        F.expr(f"{entropy('NOT by_value')} AS class_bits"),
-        F.expr(f"{entropy('by_class AND by_value')} - {entropy('NOT by_class')} AS open_bits"),
+    measured = margins.groupBy("feature").agg(
+        F.expr("sum(if(margin = 'value', cnt, 0)) AS n_rows"),
+        F.expr("count_if(margin = 'value') AS n_values"),
+        F.expr(f"{entropy('class')} AS class_bits"),
+        F.expr(f"{entropy('pair')} - {entropy('value')} AS open_bits"),
     )
     shared = "least(class_bits, greatest(0D, class_bits - open_bits)) AS shared_bits"
     return measured.selectExpr("feature", "n_rows", "n_values", "class_bits", shared)

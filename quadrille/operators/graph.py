@@ -72,13 +72,6 @@ class LinkGraph:
         """``page`` and ``out_degree`` of the pages with links."""
         return self.adjacency.groupBy("page").agg(F.max("out_degree").alias("out_degree"))
 
-    def out_links(self) -> DataFrame:
-        """Each linking page's targets as one sorted array with repeats, for display."""
-        links = self.adjacency.selectExpr("page", "inline(targets)")
-        return links.groupBy("page").agg(
-            F.expr("sort_array(flatten(collect_list(array_repeat(dst, int(n_links))))) AS out_links")
-        )
-
     def contributions(self, values: DataFrame | None, defaults: Mapping[str, Column]) -> DataFrame:
         """``src, dst`` rows with the share of each value that flows along them.
 
@@ -116,6 +109,11 @@ class LinkGraph:
         return values.hint("merge")
 
 
+def target_names() -> Column:
+    """The targets of an adjacency row as plain names, with repeats, in no particular order."""
+    return F.expr("flatten(transform(targets, link -> array_repeat(link.dst, int(link.n_links))))")
+
+
 def _row_key(hubs: Staged) -> list[str]:
     """Without hubs the rows are keyed by page alone, as the sums are, which saves a shuffle per iteration."""
     return ["page", "slice"] if hubs.rows else ["page"]

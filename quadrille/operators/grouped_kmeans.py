@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import Position, centres_literal, match_keys, with_nearest
+from quadrille.functions.geometry import Position, SqlCentre, literal_centres, match_keys, with_nearest
 from quadrille.functions.ordering import random_key
 from quadrille.operators.joins import lookup
 from quadrille.operators.kmeans import distinct_positions
@@ -44,10 +44,8 @@ def fit_groups(positions: DataFrame, centres: DataFrame, by: Sequence[str], iter
 
 def same_start(positions: DataFrame, by: Sequence[str], centres: Sequence[Position]) -> DataFrame:
     """A centres table in which every group starts from the same centres."""
-    listed = ", ".join(
-        f"struct({cluster} AS cluster, {cx} AS cx, {cy} AS cy)" for cluster, (cx, cy) in enumerate(centres_literal(centres), 1)
-    )
-    return positions.select(*by).distinct().selectExpr(*by, f"inline(array({listed}))")
+    listed = ", ".join(f"{number}, {cx}, {cy}" for number, (cx, cy) in enumerate(literal_centres(centres), 1))
+    return positions.select(*by).distinct().selectExpr(*by, f"stack({len(centres)}, {listed}) AS (cluster, cx, cy)")
 
 
 def first_seen_positions(points: DataFrame, point_id: str, *by: str) -> DataFrame:
@@ -69,7 +67,9 @@ def compare_counts(points: DataFrame, point_id: str, max_k: int, iterations: int
     firsts = top_k(positions, ["first_id"], max_k, "cluster").withColumn("found", F.expr("count(*) OVER ()"))
     centres = firsts.selectExpr("explode(sequence(cluster, int(found))) AS k", "cluster", "x AS cx", "y AS cy")
     clusters = fit_groups(_in_every_run(positions, "k", max_k), centres, ["k"], iterations)
-    return clusters.groupBy("k").agg(F.sum("sse").alias("sse"), F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    return clusters.groupBy("k").agg(
+        F.sum("sse").alias("sse"), F.min("n").alias("smallest"), F.max("n").alias("largest")
+    )
 
 
 def best_of_restarts(points: DataFrame, point_id: str, k: int, runs: int, iterations: int, seed: int) -> DataFrame:
@@ -93,12 +93,15 @@ def _in_every_run(positions: DataFrame, name: str, runs: int) -> DataFrame:
 
 def _assign(positions: DataFrame, centres: Staged, by: list[str], k: int) -> DataFrame:
     """Lay each group's centres out in one row, NaN where it has fewer than ``k``, and join that row."""
-    columns = [(f"_x{cluster}", f"_y{cluster}") for cluster in range(1, k + 1)]
-    listed = centres.frame.groupBy(*by, "_positions").agg(F.expr("sort_array(collect_list(struct(cluster, cx, cy))) AS _all"))
-    side_by_side = (
-        f"coalesce(get(_all, {index}).c{axis}, double('NaN')) AS _{axis}{index + 1}" for index in range(k) for axis in "xy"
+    columns = [SqlCentre(f"_x{at}", f"_y{at}") for at in range(k)]
+    in_order = F.expr("sort_array(collect_list(struct(cluster, cx, cy))) AS _all")
+    coordinates = (f"nvl(get(_all, {at}).c{axis}, double('NaN')) AS _{axis}{at}" for at in range(k) for axis in "xy")
+    wide = (
+        centres.frame.groupBy(*by, "_positions")
+        .agg(in_order)
+        .selectExpr(*by, "_positions", *coordinates)
+        .selectExpr("*", f"{match_keys(columns)} AS _keys")
     )
-    wide = listed.selectExpr(*by, "_positions", *side_by_side).selectExpr("*", f"{match_keys(columns)} AS _keys")
     if centres.small:
         joined = positions.join(centres.join_side(wide), by)
     else:

@@ -52,4 +52,5 @@ def daily_trends(incidents: DataFrame, *by: str) -> DataFrame:
     twice_off_centre = 2 * F.col("day_sum") - F.col("n") * (first + last)
     slope = F.try_divide(twice_off_centre, F.lit(n_days * (n_days**2 - 1) / 6))
     intercept = F.col("n") / n_days - slope * ((n_days - 1) / 2)
-    return groups.frame.select(*by, "n", F.lit(n_days).alias("n_days"), intercept.alias("intercept"), slope.alias("slope"))
+    lines = groups.frame.withColumns({"n_days": F.lit(n_days), "intercept": intercept, "slope": slope})
+    return lines.select(*by, "n", "n_days", "intercept", "slope")

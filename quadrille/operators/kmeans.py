@@ -1,7 +1,8 @@
 """k-means in the plane (Lloyd, 1982) around one list of centres.
 
-*Points* have finite ``x`` and ``y``. An iteration assigns them to centres and moves each centre to the
-mean of its points. Clusters are numbered from 1 and keep their number; an empty one keeps its centre.
+*Points* have finite ``x`` and ``y``; a row with a ``weight`` stands for that many. An iteration assigns
+them to centres and moves each centre to the mean of its points. Clusters are numbered from 1 and keep
+their number; an empty one keeps its centre.
 
 The centres travel inside the plan and one row per cluster comes back, so points are never shuffled
 during an iteration, however unevenly they fall into clusters.
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import Position, centres_literal, squared_distances, with_nearest
+from quadrille.functions.geometry import Position, literal_centres, squared_distances, with_nearest
 from quadrille.functions.ordering import random_key
 from quadrille.functions.text import finite_number
 from quadrille.operators.selection import Order, top_k, with_computed
@@ -25,6 +26,14 @@ from quadrille.sources.tables import small_table
 MAX_CENTRES = 100_000
 
 
+class Cluster(NamedTuple):
+    """The points that join a centre: their number, their mean, and their summed squared distance to it."""
+
+    n: int
+    mean: Position
+    sse: float
+
+
 class Clustering(NamedTuple):
     """Where a run ended, after how many iterations, and whether the centres had come to rest."""
 
@@ -67,7 +76,7 @@ def seed_centres(points: DataFrame, point_id: str, k: int, seed: int) -> DataFra
 
 def assign(points: DataFrame, centres: Sequence[Position]) -> DataFrame:
     """Add each point's ``cluster``, ``matched`` and ``squared_distance``."""
-    return with_nearest(points, centres_literal(centres))
+    return with_nearest(points, literal_centres(centres))
 
 
 def members(points: DataFrame, centres: Sequence[Position], cluster: int) -> DataFrame:
@@ -76,67 +85,70 @@ def members(points: DataFrame, centres: Sequence[Position], cluster: int) -> Dat
     return assigned.where(F.col("cluster") == cluster)
 
 
-def move_centres(positions: DataFrame, centres: Sequence[Position]) -> list[Position]:
-    """One iteration over weighted positions."""
-    means = (F.expr(f"sum({axis} * weight) / sum(weight)") for axis in "xy")
-    rows = assign(positions, centres).groupBy("cluster").agg(*means).collect()
-    moved = {cluster: (cx, cy) for cluster, cx, cy in rows}
-    return [moved.get(cluster, centre) for cluster, centre in enumerate(centres, 1)]
+def measure_clusters(points: DataFrame, centres: Sequence[Position]) -> list[Cluster]:
+    """Every centre's cluster, from one pass; the mean of an empty one is the centre itself."""
+    sums = "sum(weight)", "sum(weight * x)", "sum(weight * y)", "sum(weight * squared_distance)"
+    rows = assign(_weighted(points), centres).groupBy("cluster").agg(*map(F.expr, sums)).collect()
+    found = {number: Cluster(n, (x / n, y / n), sse) for number, n, x, y, sse in rows}
+    return [found.get(number, Cluster(0, centre, 0.0)) for number, centre in enumerate(centres, 1)]
+
 
+def move_centres(points: DataFrame, centres: Sequence[Position]) -> list[Position]:
+    """One iteration."""
+    return [cluster.mean for cluster in measure_clusters(points, centres)]
 
-def fit(
-    positions: DataFrame, centres: Sequence[Position], iterations: int, tolerance: float = 0.0
-) -> Clustering:
+
+def fit(points: DataFrame, centres: Sequence[Position], iterations: int, tolerance: float = 0.0) -> Clustering:
     """Iterate, but stop after the first iteration in which no centre moves farther than ``tolerance``."""
     if iterations < 0:
         raise ValueError(f"iterations must be at least 0, not {iterations}")
     for done in range(1, iterations + 1):
-        before, centres = centres, move_centres(positions, centres)
+        before, centres = centres, move_centres(points, centres)
         if max(map(math.dist, before, centres)) <= tolerance:
-            return Clustering(centres, done, True)
-    return Clustering(list(centres), iterations, False)
+            return Clustering(centres, done, converged=True)
+    return Clustering(list(centres), iterations, converged=False)
 
 
 def centre_table(spark: SparkSession, centres: Sequence[Position]) -> DataFrame:
     """``cluster, cx, cy`` of the centres."""
-    rows = [(cluster, *centre) for cluster, centre in enumerate(centres, 1)]
+    rows = [(number, *centre) for number, centre in enumerate(centres, 1)]
     return small_table(spark, rows, "cluster int, cx double, cy double")
 
 
-def describe_clusters(positions: DataFrame, centres: Sequence[Position]) -> DataFrame:
+def describe_clusters(points: DataFrame, centres: Sequence[Position]) -> DataFrame:
     """Every cluster, also an empty one: its centre, ``n`` points, their ``sse``, and the ``total`` of all."""
-    sums = F.expr("sum(weight)"), F.expr("sum(weight * squared_distance)")
-    found = {cluster: (n, sse) for cluster, n, sse in assign(positions, centres).groupBy("cluster").agg(*sums).collect()}
-    total = sum(n for n, _ in found.values())
-    rows = [(cluster, *centre, *found.get(cluster, (0, 0.0)), total) for cluster, centre in enumerate(centres, 1)]
-    return small_table(positions.sparkSession, rows, "cluster int, cx double, cy double, n bigint, sse double, total bigint")
+    clusters = measure_clusters(points, centres)
+    total = sum(cluster.n for cluster in clusters)
+    rows = [(at + 1, *centres[at], cluster.n, cluster.sse, total) for at, cluster in enumerate(clusters)]
+    schema = "cluster int, cx double, cy double, n bigint, sse double, total bigint"
+    return small_table(points.sparkSession, rows, schema)
 
 
-def silhouettes(positions: DataFrame, centres: Sequence[Position]) -> DataFrame:
+def silhouettes(points: DataFrame, centres: Sequence[Position]) -> DataFrame:
     """Each non-empty cluster's ``n`` and mean ``silhouette`` under squared distances.
 
     A point's mean squared distance to a cluster is its squared distance to the cluster's mean plus the
-    cluster's variance. So a few passes give the exact value, and no two points are ever compared.
+    cluster's variance. So three passes give the exact value, and no two points are ever compared.
     """
-    means = centres_literal(move_centres(positions, centres))
-    assigned = Staged(assign(positions, centres).select("cluster", "x", "y", "weight")).frame
-    to_own_mean = F.expr(f"sum(weight * element_at({squared_distances(means)}, cluster)) / sum(weight)")
-    found = {row[0]: row[1:] for row in assigned.groupBy("cluster").agg(F.sum("weight"), to_own_mean).collect()}
-    sizes, variances = zip(*(found.get(cluster, (0, math.inf)) for cluster in range(1, len(centres) + 1)), strict=True)
-
-    measured = assigned.select(
-        "cluster",
-        "weight",
-        F.element_at(F.lit(list(sizes)), F.col("cluster")).alias("n"),
-        F.expr(f"{squared_distances(means, variances)} AS to_clusters"),
-    ).selectExpr(
-        "cluster",
-        "weight",
-        "element_at(to_clusters, cluster) * try_divide(n, n - 1) AS a",
-        f"least(array_min(slice(to_clusters, 1, cluster - 1)), array_min(slice(to_clusters, cluster + 1, {len(means)}))) AS b",
-    )
-    # Alone in its cluster a point has no a; without another cluster its b is null or infinite.
+    clusters = measure_clusters(points, centres)
+    means = literal_centres([cluster.mean for cluster in clusters])
+    assigned = Staged(assign(_weighted(points), centres).select("cluster", "x", "y", "weight")).frame
+
+    variance = F.expr(f"sum(weight * element_at({squared_distances(means)}, cluster)) / sum(weight)")
+    variances = dict(assigned.groupBy("cluster").agg(variance).collect())
+    offsets = [variances.get(number, math.inf) for number in range(1, len(clusters) + 1)]
+
+    own_size = F.element_at(F.lit([cluster.n for cluster in clusters]), F.col("cluster"))
+    measured = assigned.withColumns({"n": own_size, "to_all": F.expr(squared_distances(means, offsets))})
+    to_own = "element_at(to_all, cluster) * try_divide(n, n - 1)"
+    to_others = "concat(slice(to_all, 1, cluster - 1), slice(to_all, cluster + 1, size(to_all)))"
+    compared = measured.selectExpr("cluster", "weight", f"{to_own} AS a", f"array_min({to_others}) AS b")
+    # Alone in its cluster a point has no a; without another non-empty cluster its b is null or infinite.
     value = "nvl(nanvl(try_divide(b - a, greatest(a, b)), 0D), 0D)"
-    return measured.groupBy("cluster").agg(
+    return compared.groupBy("cluster").agg(
         F.expr("sum(weight) AS n"), F.expr(f"sum(weight * {value}) / sum(weight) AS silhouette")
     )
+
+
+def _weighted(points: DataFrame) -> DataFrame:
+    return points if "weight" in points.columns else points.withColumn("weight", F.lit(1))

@@ -1,4 +1,4 @@
-"""Judging and refining one regression: errors, influence, validation, penalties and robust weights.
+"""Checking and refining one regression: errors, influence, validation, penalties and robust weights.
 
 All passes over the rows are Spark jobs. What is collected is their summary, a matrix with one row and
 column per term, however many rows there are.
@@ -56,9 +56,8 @@ def influential_rows(rows: DataFrame, k: int) -> DataFrame:
     measured = with_computed(rows, residual=_residual(solution), leverage=leverage_of("features"))
     influence = F.expr("residual * residual * leverage / pow(1 - leverage, 2)") / scale
     scored = measured.where(1 - F.col("leverage") > 100 * NOISE).withColumn("influence", influence)
-    return top_k(scored.select("line_id", "residual", "leverage", "influence"), [F.desc("influence"), "line_id"], k).select(
-        "place", "line_id", "residual", "leverage", "influence"
-    )
+    greatest = top_k(scored, [F.desc("influence"), "line_id"], k)
+    return greatest.select("place", "line_id", "residual", "leverage", "influence")
 
 
 def robust_fit(rows: DataFrame, threshold: float, iterations: int) -> DataFrame:

@@ -35,7 +35,8 @@ def heavy_targets(links: DataFrame, share: float) -> DataFrame:
     merged = lanes.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_links) AS total_links")
     )
-    frequent = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (dst, approx_links)", "total_links")
+    estimates = f"inline(approx_top_k_estimate(sketch, {reported})) AS (dst, approx_links)"
+    frequent = merged.selectExpr(estimates, "total_links")
     return frequent.where(F.col("approx_links") >= F.col("total_links") * (0.75 * share))
 
 

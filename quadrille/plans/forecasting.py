@@ -33,6 +33,11 @@ def category_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive_bayes.class_priors(_incidents(spark, data_dir), LABEL)
 
 
+def outcome_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each case outcome's incidents and its share of all."""
+    return naive_bayes.class_priors(_incidents(spark, data_dir), "outcome")
+
+
 def matching_counts(spark: SparkSession, data_dir: str, district: str = DISTRICT, weekday: str = WEEKDAY) -> DataFrame:
     """Category counts in one district, and separately on one weekday, from a single scan."""
     evidence = F.create_map(*map(F.lit, ("pd_district", district, "day_of_week", weekday)))

@@ -65,6 +65,11 @@ CATEGORY_COUNTS = "SELECT category, count(*) AS n FROM incidents WHERE category
 
 CATEGORY_PRIORS = f"SELECT *, (sum(n) OVER ())::BIGINT AS total, n / total AS prior FROM ({CATEGORY_COUNTS})"
 
+OUTCOME_PRIORS = """
+SELECT outcome, count(*) AS n, (sum(n) OVER ())::BIGINT AS total, n / total AS prior
+FROM incidents WHERE outcome IS NOT NULL GROUP BY outcome
+"""
+
 MATCHING_COUNTS = f"""
 FROM ({count_table("incidents")})
 WHERE feature = 'pd_district' AND feature_value = 'SKELL''S REACH'

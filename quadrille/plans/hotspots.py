@@ -70,14 +70,14 @@ def matching_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of points that join each post, possibly 0."""
     posts = _posts(spark, data_dir)
-    clusters = kmeans.describe_clusters(_points(spark, data_dir).withColumn("weight", F.lit(1)), posts.centres)
+    clusters = kmeans.describe_clusters(_points(spark, data_dir), posts.centres)
     return posts.identify(clusters.select("cluster", kmeans.cluster_label(), "n"))
 
 
 def moved_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post moved to the mean of the points that join it; one without points stays."""
     posts = _posts(spark, data_dir)
-    centres = kmeans.move_centres(_points(spark, data_dir).withColumn("weight", F.lit(1)), posts.centres)
+    centres = kmeans.move_centres(_points(spark, data_dir), posts.centres)
     return posts.identify(kmeans.centre_table(spark, centres))
 
 
@@ -121,7 +121,7 @@ def sampled_fit(
     posts, points = _posts(spark, data_dir), Staged(located_incidents(spark, data_dir))
     sample = sample_share(points.frame, "incident_id", max(share, at_least / max(points.rows, 1)), seed)
     centres = kmeans.fit(kmeans.distinct_positions(sample), posts.centres, ITERATIONS).centres
-    return posts.identify(kmeans.describe_clusters(points.frame.withColumn("weight", F.lit(1)), centres))
+    return posts.identify(kmeans.describe_clusters(points.frame, centres))
 
 
 def largest_hotspot(spark: SparkSession, data_dir: str, category: str = "CAR BREAK-IN") -> DataFrame:
@@ -129,8 +129,9 @@ def largest_hotspot(spark: SparkSession, data_dir: str, category: str = "CAR BRE
     posts, points = _posts(spark, data_dir), _points(spark, data_dir, "incident_id", category=category)
     positions = kmeans.distinct_positions(points)
     centres = kmeans.fit(positions, posts.centres, ITERATIONS).centres
-    largest = kmeans.describe_clusters(positions, centres).orderBy(F.desc("n"), "cluster").first()
-    return posts.identify(kmeans.members(points, centres, largest.cluster)).select("incident_id", "post_id", "x", "y")
+    sizes = [cluster.n for cluster in kmeans.measure_clusters(positions, centres)]
+    members = kmeans.members(points, centres, sizes.index(max(sizes)) + 1)
+    return posts.identify(members).select("incident_id", "post_id", "x", "y")
 
 
 def first_post_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +141,19 @@ def first_post_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.identify(members).select("incident_id", "post_id", "x", "y")
 
 
-def outliers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The incidents farthest from their hot spot's centre, which are likely to be misplaced."""
+def nearest_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot spot that each point belongs to, named by the post it started at, and the distance to its centre."""
     posts, points = _posts(spark, data_dir), located_incidents(spark, data_dir)
     centres = kmeans.fit(kmeans.distinct_positions(points), posts.centres, ITERATIONS).centres
-    measured = kmeans.assign(points, centres).selectExpr("cluster", "incident_id", "sqrt(squared_distance) AS distance")
-    farthest = top_k_per_group(measured, ["cluster"], [decimal_key("distance").desc(), "incident_id"], k)
-    return posts.identify(farthest).select("post_id", "place", "incident_id", "distance")
+    assigned = posts.identify(kmeans.assign(points, centres))
+    return assigned.selectExpr("incident_id", "post_id", "sqrt(squared_distance) AS distance")
+
+
+def outliers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The incidents farthest from their hot spot's centre, which are likely to be misplaced."""
+    keyed = nearest_hotspots(spark, data_dir).withColumn("key", decimal_key("distance"))
+    farthest = top_k_per_group(keyed, ["post_id"], [F.desc("key"), "incident_id"], k)
+    return farthest.select("post_id", "place", "incident_id", "distance")
 
 
 def yearly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +184,9 @@ def restarts(spark: SparkSession, data_dir: str, k: int = 8, runs: int = 5, seed
     """Clusterings from several random starts, the best one marked, since one start can be unlucky."""
     points = located_incidents(spark, data_dir)
     clusters = grouped_kmeans.best_of_restarts(points, "incident_id", k, runs, ITERATIONS, seed)
-    return clusters.selectExpr("run_no", "cluster AS cluster_id", "start_id", "cx", "cy", "n", "total", "run_sse", "best")
+    return clusters.selectExpr(
+        "run_no", "cluster AS cluster_id", "start_id", "cx", "cy", "n", "total", "run_sse", "best"
+    )
 
 
 def hotspot_forecast(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -186,7 +195,8 @@ def hotspot_forecast(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
     points = points.where("category IS NOT NULL")
     centres = kmeans.fit(kmeans.distinct_positions(points), posts.centres, ITERATIONS).centres
     model = NaiveBayes.train(posts.identify(kmeans.assign(points, centres)), "category", ["post_id", "day_of_week"])
-    return model.forecast(model.grid(), k).selectExpr("bigint(post_id) AS post_id", "day_of_week", "place", "category", "score")
+    forecast = model.forecast(model.grid(), k)
+    return forecast.selectExpr("bigint(post_id) AS post_id", "day_of_week", "place", "category", "score")
 
 
 def _posts(spark: SparkSession, data_dir: str) -> Posts:

@@ -48,7 +48,11 @@ SELECT incident_id, sqrt((points.x - post.x) ^ 2 + (points.y - post.y) ^ 2) AS d
 FROM points, (FROM patrol_posts ORDER BY post_id LIMIT 1) AS post
 """
 
-NEAREST_POSTS = f"{clustering(0)} SELECT incident_id, cluster AS post_id, matched, sqrt(square) AS distance FROM assigned"
+NEAREST_POSTS = f"""{clustering(0)}
+SELECT incident_id, cluster AS post_id, matched, sqrt(square) AS distance FROM assigned
+"""
+
+NEAREST_HOTSPOTS = f"{clustering(3)} SELECT incident_id, cluster AS post_id, sqrt(square) AS distance FROM assigned"
 
 MATCHING_POSTS = f"{clustering(0)} SELECT incident_id, if(matched, cluster, NULL) AS post_id FROM assigned"
 

@@ -21,17 +21,10 @@ GROUP BY pd_district, category
 """
 
 EVIDENCE_QUESTION = """
-WITH matches AS (
-    SELECT 'pd_district' AS feature, pd_district AS feature_value, category
-    FROM incidents WHERE array_contains(:districts, pd_district)
-    UNION ALL
-    SELECT 'day_of_week', day_of_week, category
-    FROM incidents WHERE array_contains(:weekdays, day_of_week)
-)
 SELECT feature, feature_value, category, count(*) AS cnt,
        row_number() OVER (PARTITION BY feature, feature_value ORDER BY count(*), category) AS place
-FROM matches
-WHERE category IS NOT NULL
+FROM incidents UNPIVOT (feature_value FOR feature IN (pd_district, day_of_week))
+WHERE category IS NOT NULL AND array_contains(if(feature = 'pd_district', :districts, :weekdays), feature_value)
 GROUP BY feature, feature_value, category
 """
 
@@ -39,7 +32,8 @@ GROUP BY feature, feature_value, category
 def loaded_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV exports into one typed table and a quarantine, and show what became of every line."""
     load = load_exports(load_lines(spark, data_dir, "incident_lines"), output or scratch.new_path(spark))
-    return load_statuses(load).select("line_id", "status", "category", "day_of_week", "pd_district", "details", "x", "y")
+    shown = "category", "day_of_week", "pd_district", "details", "x", "y"
+    return load_statuses(load).select("line_id", "status", *shown)
 
 
 def incidents_after_updates(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
 """Reports on wiki pages and the shape of their link graph."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrille import scratch
 from quadrille.jobs.link_table import LinkTable
 from quadrille.operators import connectivity, links, sketches
-from quadrille.operators.graph import LinkGraph
+from quadrille.operators.graph import LinkGraph, target_names
 from quadrille.plans.inputs import exported_links, wiki_pages
 from quadrille.sources.lines import load_statuses
 from quadrille.sources.tables import load_lines, load_table
@@ -55,8 +56,8 @@ def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linking page's sorted targets, one per line of text; a hub takes one row per slice."""
     adjacency = LinkGraph.from_links(exported_links(spark, data_dir)).adjacency
-    listed = "flatten(transform(sort_array(targets), link -> array_repeat(link.dst, int(link.n_links))))"
-    return adjacency.selectExpr("page", "slice", "out_degree", f"array_join({listed}, '\\n') AS out_links")
+    out_links = F.array_join(F.sort_array(target_names()), "\n")
+    return adjacency.select("page", "slice", "out_degree", out_links.alias("out_links"))
 
 
 def page_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from quadrille import scratch
 from quadrille.functions.markup import namespace_of
 from quadrille.jobs import rank_state
 from quadrille.operators import pagerank, sketches
-from quadrille.operators.graph import LinkGraph
+from quadrille.operators.graph import LinkGraph, target_names
 from quadrille.operators.least_squares import coefficient_rows, fit
 from quadrille.operators.links import extract_links, missing_pages, resolve_links
 from quadrille.operators.pagerank import BASE_RANK, ITERATIONS, Walk, rank_pages
@@ -45,12 +45,15 @@ def resolved_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def starting_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the dump's linking pages with their targets and first rank, and show the state as read back."""
+    """Save the dump's linking pages with their targets and first rank, and show the state as read back.
+
+    The state keeps a hub's targets in slices. Only this view of it puts them into one text per page.
+    """
     links = extract_links(wiki_outlines(spark, data_dir))
     state = rank_state.start_run(links, output or scratch.new_path(spark))
-    listed = state.ranks.join(LinkGraph.from_adjacency(state.links).out_links(), "page")
-    out_links = F.array_join("out_links", TARGET_SEPARATOR).alias("out_links")
-    return listed.select("page", "page_rank", "out_degree", out_links)
+    names = F.sort_array(F.flatten(F.collect_list(target_names())))
+    listed = state.links.groupBy("page").agg(F.array_join(names, TARGET_SEPARATOR).alias("out_links"))
+    return state.ranks.join(listed, "page").select("page", "page_rank", "out_degree", "out_links")
 
 
 def refreshed_ranks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -135,7 +138,7 @@ def settled_ranks(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -
 
 
 def iteration_trace(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """How far the ranks still move in each iteration, to judge how many a graph needs."""
+    """How far the ranks still move in each iteration, to decide how many a graph needs."""
     trace = pagerank.trace_iterations(exported_links(spark, data_dir), iterations)
     return trace.withColumnRenamed("iteration", "round_no")
 

@@ -76,9 +76,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     split = with_computed(records, fields=split_fields("line")).withColumn("status", status)
-    picked = split.selectExpr(
-        *lines.columns, "status", *(f"if(status = '{OK}', get(fields, {column}_at), NULL) AS {column}" for column in fields)
-    )
+    by_heading = (f"if(status = '{OK}', get(fields, {column}_at), NULL) AS {column}" for column in fields)
+    picked = split.selectExpr(*lines.columns, "status", *by_heading)
     texts = picked.withColumns({column: unquoted(F.col(column)) for column in fields})
     return texts.withColumns({"occurred": valid_time("occurred"), "x": finite_number("x"), "y": finite_number("y")})
 

@@ -6,9 +6,11 @@ Readers give each line a ``status``, which is ``ok`` or the reason why not.
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quadrille.scratch import Staged
+
 OK = "ok"
 
 OnError = Literal["fail", "drop"]
@@ -23,8 +25,21 @@ class Load(NamedTuple):
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``file_name`` and ``line`` of text files, folders or glob patterns; compressed files are unpacked."""
-    text = spark.read.text([paths] if isinstance(paths, str) else list(paths))
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
+    return _read_blocks(spark, paths).drop("block_start")
+
+
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``read_lines`` with a ``line_id`` that counts from 1 through the files in name order.
+
+    Tasks number the lines of their own file blocks, and these numbers are stored before anything uses
+    them. Only the blocks' line counts, one row per block, are summed up in order.
+    """
+    block = ["file_name", "block_start"]
+    lines = Staged(_read_blocks(spark, paths).withColumn("serial", F.monotonically_increasing_id())).frame
+    sizes = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+    lines_so_far = F.sum("n_lines").over(Window.orderBy(block))
+    shifts = Staged(sizes.select(*block, (lines_so_far - F.col("last_serial")).alias("shift")))
+    return lines.join(shifts.join_side(), block).selectExpr("serial + shift AS line_id", "file_name", "line")
 
 
 def accepted_lines(classified: DataFrame, on_error: OnError) -> DataFrame:
@@ -60,6 +75,12 @@ def load_statuses(load: Load) -> DataFrame:
     return load.accepted.withColumn("status", F.lit(OK)).unionByName(set_aside, allowMissingColumns=True)
 
 
+def _read_blocks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    text = spark.read.text([paths] if isinstance(paths, str) else list(paths))
+    origin = "_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start"
+    return text.selectExpr(*origin, "value AS line")
+
+
 def _enforce(classified: DataFrame, on_error: OnError) -> DataFrame:
     if on_error == "drop":
         return classified

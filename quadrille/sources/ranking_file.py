@@ -1,11 +1,11 @@
 """Rankings as text: one ``rank<TAB>page`` line per page, best first, without header or quoting."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille import scratch
-from quadrille.scratch import Staged
 from quadrille.sources import files
+from quadrille.sources.lines import read_lines, read_numbered_lines
 
 SINGLE_FILE_NAME = "ranking.tsv"
 
@@ -41,31 +41,14 @@ def write_ranking(ranks: DataFrame, folder: str, single_file: bool = False) -> N
 
 def read_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """``page`` and ``page_rank`` of a written ranking."""
-    return _split_lines(spark.read.text(folder))
+    return _split_lines(read_lines(spark, folder))
 
 
 def read_numbered_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """A written ranking with ``line_no``, counted from 1 through the files in name order.
-
-    Tasks number the lines of their own file blocks. Only the blocks' line counts, one row per block,
-    are summed up in order.
-    """
-    block = ["file_name", "block_start"]
-    lines = Staged(
-        spark.read.text(folder).selectExpr(
-            "value",
-            "_metadata.file_name AS file_name",
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS serial",
-        )
-    ).frame
-    sizes = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-    lines_so_far = F.sum("n_lines").over(Window.orderBy(block))
-    shifts = Staged(sizes.select(*block, (lines_so_far - F.col("last_serial")).alias("shift")))
-    numbered = lines.join(shifts.join_side(), block).selectExpr("value", "serial + shift AS line_no")
-    return _split_lines(numbered, "line_no")
+    """A written ranking with ``line_no``, counted from 1 through the files in name order."""
+    return _split_lines(read_numbered_lines(spark, folder), F.col("line_id").alias("line_no"))
 
 
-def _split_lines(lines: DataFrame, *kept: str) -> DataFrame:
-    fields = F.split("value", "\t", 2)
+def _split_lines(lines: DataFrame, *kept: Column) -> DataFrame:
+    fields = F.split("line", "\t", 2)
     return lines.select(fields[1].alias("page"), fields[0].cast("double").alias("page_rank"), *kept)

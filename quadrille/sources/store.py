@@ -9,6 +9,7 @@ a retention job what may go.
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -44,10 +45,10 @@ class Store:
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        names = files.visible_names(self.spark, f"{self.path}/versions")
-        if not names:
+        count = self._version_count()
+        if not count:
             return None
-        entry = json.loads(files.read_text(self.spark, f"{self.path}/versions/{names[-1]}"))
+        entry = json.loads(files.read_text(self.spark, self._entry(count - 1)))
         parts = {name: Part(*part) for name, part in entry["parts"].items()}
         return Version(entry["number"], parts, entry["notes"])
 
@@ -72,8 +73,7 @@ class Store:
     def commit(self, previous: Version | None, parts: dict[str, Part], **notes: Any) -> Version:
         """Publish the version after ``previous``; it fails if that version exists already."""
         version = Version(previous.number + 1 if previous else 0, parts, notes)
-        entry = f"{self.path}/versions/{version.number:010d}.json"
-        files.publish_text(self.spark, entry, json.dumps(vars(version)))
+        files.publish_text(self.spark, self._entry(version.number), json.dumps(vars(version)))
         return version
 
     def unused_folders(self) -> list[str]:
@@ -82,3 +82,17 @@ class Store:
         used = {part.folder for part in version.parts.values()} if version else set()
         names = files.visible_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
+
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _version_count(self) -> int:
+        """Versions have no gaps, so a few probes find their end even after a stream has run for years."""
+
+        def missing(number: int) -> bool:
+            return not files.exists(self.spark, self._entry(number))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=missing)

@@ -67,4 +67,5 @@ class RequestAnswers:
         answered = answer_rows(model, Staged(with_smoothing(unanswered)).frame, k=1, scoring=scoring)
         leaders = answered.selectExpr("request_id", "smoothing", "if(answers[0].score > 0, answers[0], NULL) AS leader")
         status = "CASE WHEN smoothing IS NULL THEN 'bad_alpha' WHEN leader IS NULL THEN 'no_match' ELSE 'ok' END"
-        self._table.merge(leaders.selectExpr("request_id", f"{status} AS status", "leader.category", "leader.score"), batch_id)
+        answers = leaders.selectExpr("request_id", f"{status} AS status", "leader.category", "leader.score")
+        self._table.merge(answers, batch_id)

@@ -1,6 +1,7 @@
 """Hot spots on a stream of reports: the load around each post, and centres that follow the incidents."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,20 @@ class WindowCounts:
         return self._table.read()
 
 
+class _Centre(NamedTuple):
+    post_id: int
+    cx: float
+    cy: float
+    weight: float = 0.0
+    n: int = 0
+
+    def after(self, arrived: kmeans.Cluster, decay: float) -> "_Centre":
+        weight = self.weight * decay + arrived.n
+        pull = arrived.n / weight if arrived.n else 0.0
+        cx, cy = (old + pull * (new - old) for old, new in zip((self.cx, self.cy), arrived.mean, strict=True))
+        return _Centre(self.post_id, cx, cy, weight, self.n + arrived.n)
+
+
 class MovingCentres:
     """Online k-means with forgetting.
 
@@ -49,30 +64,27 @@ class MovingCentres:
     def __init__(self, spark: SparkSession, path: str):
         self._store = Store(spark, path)
 
-    def start(self, incidents: DataFrame, posts: Posts, decay: float = 0.5, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+    def start(
+        self, incidents: DataFrame, posts: Posts, decay: float = 0.5, trigger: Trigger = CATCH_UP
+    ) -> StreamingQuery:
         """Follow a stream of reports, starting from the posts unless centres are stored already."""
         if not 0 <= decay <= 1:
             raise ValueError(f"decay must lie between 0 and 1, not {decay}")
         if not self._store.latest():
-            clusters = [(post_id, *centre, 0.0, 0) for post_id, centre in zip(*posts, strict=True)]
-            self._store.commit(None, {}, clusters=clusters)
+            centres = [_Centre(post_id, *position) for post_id, position in zip(posts.ids, posts.centres, strict=True)]
+            self._store.commit(None, {}, centres=centres)
         points = kmeans.to_points(incidents, on_error="drop")
         return start_committing(points, self._store, partial(self._follow, decay), trigger)
 
     def read(self) -> DataFrame:
         """Each centre by the post it started at, with its faded ``weight`` and all ``n`` points it has had."""
         schema = "post_id bigint, cx double, cy double, weight double, n bigint"
-        return small_table(self._store.spark, self._store.current().notes["clusters"], schema)
+        return small_table(self._store.spark, self._store.current().notes["centres"], schema)
 
     def _follow(self, decay: float, points: DataFrame, batch_id: int) -> None:
         version = self._store.current()
-        before = version.notes["clusters"]
-        assigned = kmeans.assign(points, [(cx, cy) for _, cx, cy, _, _ in before])
-        arrived = {row[0]: row[1:] for row in assigned.groupBy("cluster").agg(F.count("*"), F.avg("x"), F.avg("y")).collect()}
-        after = []
-        for cluster, (post_id, cx, cy, weight, seen) in enumerate(before, 1):
-            n, x, y = arrived.get(cluster, (0, cx, cy))
-            weight = weight * decay + n
-            pull = n / weight if n else 0.0
-            after.append((post_id, cx + pull * (x - cx), cy + pull * (y - cy), weight, seen + n))
-        self._store.commit(version, {}, batch_id=batch_id, clusters=after if arrived else before)
+        centres = [_Centre(*fields) for fields in version.notes["centres"]]
+        arrivals = kmeans.measure_clusters(points, [(centre.cx, centre.cy) for centre in centres])
+        if any(arrived.n for arrived in arrivals):
+            centres = [centre.after(arrived, decay) for centre, arrived in zip(centres, arrivals, strict=True)]
+        self._store.commit(version, {}, batch_id=batch_id, centres=centres)

@@ -30,7 +30,10 @@ def start_committing(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         latest = store.latest()
-        if latest and latest.notes.get("batch_id", -1) >= batch_id:
+        committed = latest.notes.get("batch_id", -1) if latest else -1
+        if committed > batch_id:
+            raise RuntimeError(f"{store.path} holds batch {committed}, but its checkpoint is back at {batch_id}")
+        if committed == batch_id:
             # Spark's own state for the batch only advances if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return

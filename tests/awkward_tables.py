@@ -1,6 +1,7 @@
 """Small tables crowded with odd rows. All of it, the corrupted text included, is made up for the tests."""
 
 import random
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from xml.sax.saxutils import escape
 
@@ -11,7 +12,8 @@ NAMES = [
     *("Category:A", "Category", "category:a", "Portal:P", "Help:", "File:x.png", "Template:T:U"),
     *('say "hi", twice', "it's", "a####b", "$$$$$", "tab\tinside", "back\\slash", "null", "{x}", "%s", "<&>"),
 ]
-CATEGORIES = ["PETTY THEFT"] * 4 + ["CAR BREAK-IN"] * 3 + ["petty theft", " ARSON", "", 'A,"B"', "𐌰", "\uff21", "a\r\nb", None]
+ODD_CATEGORIES = ["petty theft", " ARSON", "", 'A,"B"', "𐌰", "\uff21", "a\r\nb", None]
+CATEGORIES = ["PETTY THEFT"] * 4 + ["CAR BREAK-IN"] * 3 + ODD_CATEGORIES
 DISTRICTS = ["ARVENMOOR"] * 3 + ["SKELL'S REACH"] * 2 + ["Arvenmoor", "", "Tuesday", "null", None]
 WEEKDAYS = ["Tuesday"] * 3 + ["Saturday"] * 2 + ["Tue", "Monday ", "", None]
 TIMES = [
@@ -20,12 +22,22 @@ TIMES = [
     *("2023-02-29 12:00:00", "2023-01-01 24:00:00", "2023-01-01 10:00:60", "2023-1-1 1:00:00", "2023-01-01"),
     *("2023-01-01T10:00:00", " 2023-01-01 10:00:00", "2023-01-01 10:00:00\n", "0000-01-01 00:00:00", "", None),
 ]
-NON_NUMBERS = ["", " ", "NaN", "Infinity", "-inf", "1e999", "1,5", "0x10", "1d", "1_0", "1 2", "--1", ".", "e5", "\t1", "1\n"]
-POSTS = [(7, "seventh", 1.0, 1.0), (-2, None, 4.0, 0.5), (3, "third", 1.0, 1.0), (40, "far", 900.0, 900.0), (9, "", 2.5, 4.0)]
+NON_NUMBERS = [
+    *("", " ", "NaN", "Infinity", "-inf", "1e999"),
+    *("1,5", "0x10", "1d", "1_0", "1 2", "--1", ".", "e5", "\t1", "1\n"),
+]
+POSTS = [
+    (7, "seventh", 1.0, 1.0),
+    (-2, None, 4.0, 0.5),
+    (3, "third", 1.0, 1.0),
+    (40, "far", 900.0, 900.0),
+    (9, "", 2.5, 4.0),
+]
 
 
 def _text() -> str:
-    pieces = [f"[[{name}]]" for name in NAMES] + ["[[]]", "[[ ]]", "[[open\n", "[[x [[A]] y]]", "[[[A]]]", "[[a\u2028b]]", "word"]
+    pieces = [f"[[{name}]]" for name in NAMES]
+    pieces += ["[[]]", "[[ ]]", "[[open\n", "[[x [[A]] y]]", "[[[A]]]", "[[a\u2028b]]", "word"]
     start = _random.choice([""] * 6 + ["#REDIRECT ", "#redirect", " #REDIRECT"])
     return start + " ".join(_random.choices(pieces, k=_random.randrange(6)))
 
@@ -38,8 +50,10 @@ def _wiki_lines() -> list[str]:
     return [
         *pages,
         *pages[:5],
-        *("", " ", "<title>A</title>", "<text>[[A]]</text>", "<title> </title><text>[[A]]</text>", "<title>E</title><text/>"),
-        *("<title>A & B</title><text/>", "<title>&nbsp;</title><text/>", "<title>A</title><text>[[B]]", "</line><line>"),
+        *("", " ", "<title>A</title>", "<text>[[A]]</text>"),
+        *("<title> </title><text>[[A]]</text>", "<title>E</title><text/>"),
+        *("<title>A & B</title><text/>", "<title>&nbsp;</title><text/>"),
+        *("<title>A</title><text>[[B]]", "</line><line>"),
         "<title>two&#10;lines&#13;</title><text>&#91;&#x5B;A]]</text><text>[[second]]</text>",
         "<title>Alone</title><text>[[Alone]]</text>",
     ]
@@ -60,7 +74,8 @@ def _time() -> datetime:
     return datetime(2025, 1, 1) + timedelta(hours=_random.randrange(4))
 
 
-def _feed(rows: list[tuple]) -> list[tuple]:
+def _feed(sent: Iterable[tuple]) -> list[tuple]:
+    rows = list(sent)
     delivered = rows + _random.choices(rows, k=len(rows) // 4)
     return _random.sample(delivered, len(delivered))
 
@@ -78,19 +93,23 @@ def _numeric_file(n_rows: int, n_features: int) -> list[str]:
 def _build() -> dict[str, list[tuple]]:
     reports = [_report() for _ in range(300)]
     main = _numeric_file(60, 3)
+    spoilt = [f"1,2,3,{bad}" for bad in NON_NUMBERS[:-1]]
     names = [*NAMES, "", " ", None]
     alphas = ["1", "0", "-0", " .5", "1e-3", "10", "-1", None, *NON_NUMBERS[:6]]
     return {
         "wiki_lines": _lines({"dump": _wiki_lines()}),
         "wiki_edits": _feed(
-            [(at, _time(), _random.choice([*names[::2], "New"]), at % 5 == 0, _text() if at % 7 else None) for at in range(40)]
+            (at, _time(), _random.choice([*names[::2], "New"]), at % 5 == 0, _text() if at % 7 else None)
+            for at in range(40)
         ),
         "link_pairs": [
             *((_random.choice(names[:20]), _random.choice(names)) for _ in range(90)),
             *[("ring 1", "ring 2"), ("ring 2", "ring 1"), ("A", "ring 1"), ("self", "self"), (None, "A")] * 2,
         ],
         "incidents": [(7 * at - 100, *report) for at, report in enumerate(reports + reports[:20])],
-        "incident_updates": _feed([(at, 7 * _random.randrange(-9, 30) - 100, _time(), at % 4 == 0, *_report()) for at in range(90)]),
+        "incident_updates": _feed(
+            (at, 7 * _random.randrange(-9, 30) - 100, _time(), at % 4 == 0, *_report()) for at in range(90)
+        ),
         "incident_lines": _lines(
             {
                 "plain": [
@@ -105,12 +124,12 @@ def _build() -> dict[str, list[tuple]]:
             }
         ),
         "forecast_requests": _feed(
-            [(at, _time(), _random.choice([*DISTRICTS, "?"]), _random.choice(WEEKDAYS), _random.choice(alphas)) for at in range(80)]
+            (at, _time(), *map(_random.choice, [[*DISTRICTS, "?"], WEEKDAYS, alphas])) for at in range(80)
         ),
         "patrol_posts": POSTS,
         "yx_lines": _lines(
             {
-                "yx_main.csv": ["y,a,b,c,d", "", *main, *main[:3], "1,2", "1,2,3,4,", *(f"1,2,3,{bad}" for bad in NON_NUMBERS[:-1])],
+                "yx_main.csv": ["y,a,b,c,d", "", *main, *main[:3], "1,2", "1,2,3,4,", *spoilt],
                 "yx_wide.csv": _numeric_file(40, 12),
                 "doubled": ["3,1,1", "5,2,2", " 7 , 3 ,+3e0", "8,4,4"],
                 "constant": ["4,0.1", "6,0.1", "5,0.1"],

@@ -17,7 +17,7 @@ oops,ARSON,,SOUTH,Monday,1
 def run(spark, tmp_path, capsys):
     def command(name, text, *arguments):
         (tmp_path / "input").write_text(text)
-        code = main([name, str(tmp_path / "input"), *arguments])
+        code = main([*name.split(), str(tmp_path / "input"), *arguments])
         printed = capsys.readouterr()
         return code, [line.split("\t") for line in printed.out.splitlines()], printed.err
 
@@ -53,3 +53,18 @@ def test_hotspots(run):
     assert (code, [(row[1], row[5]) for row in rows]) == (0, [("C1", "2"), ("C2", "1")])
     assert run("hotspots", INCIDENTS, "2", "3", "ARSON")[0] == 1
     assert run("hotspots", INCIDENTS, "0", "3", "THEFT")[0] == 1
+
+
+@pytest.mark.parametrize(
+    ("kind", "text"),
+    [("pages", "<title>A</title><text/>\n<"), ("numbers", "1,2\n3"), ("incidents", "Category,X\nA,1\nB")],
+)
+def test_load(run, tmp_path, kind, text):
+    code, printed, _ = run(f"load {kind}", text, str(tmp_path / "out"), "--on-error", "drop")
+    assert (code, printed) == (0, [[f"1 lines accepted and 1 quarantined under {tmp_path / 'out'}"]])
+
+
+def test_report(spark, tmp_path, awkward_dir):
+    assert main(["report", "incident_count", awkward_dir, str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).first().n == 320
+    assert main(["report", "incident_count", awkward_dir, str(tmp_path / "out")]) == 1

@@ -22,7 +22,8 @@ def ring(name, length):
 
 def sparse_graph(seed):
     draw = random.Random(seed)
-    return [(f"n{at}", f"n{at + draw.randrange(-4, 5)}") for at in range(300) for _ in range(draw.choice([0, 1, 1, 1, 1, 2, 2]))]
+    sources = (at for at in range(300) for _ in range(draw.choice([0, 1, 1, 1, 1, 2, 2])))
+    return [(f"n{at}", f"n{at + draw.randrange(-4, 5)}") for at in sources]
 
 
 GRAPHS = {
@@ -34,7 +35,12 @@ GRAPHS = {
         ("leaky5", "out0"),
         *chain("out", 600),
     ],
-    "rings in a row": [*ring("a", 3), *ring("b", 4), *ring("c", 2), ("a0", "b0"), ("b1", "c0"), ("a1", "s"), ("s", "s")],
+    "rings in a row": [
+        *ring("a", 3),
+        *ring("b", 4),
+        *ring("c", 2),
+        *[("a0", "b0"), ("b1", "c0"), ("a1", "s"), ("s", "s")],
+    ],
     "sparse 1": sparse_graph(1),
     "sparse 2": sparse_graph(2),
 }

@@ -16,7 +16,8 @@ POINTS = [(0.0, 0.0), (0.0, 2.0), (2.0, 0.0), (2.0, 2.0), (10.0, 10.0), (10.0, 1
 
 
 def points_of(spark, positions):
-    return spark.createDataFrame([(at, *position) for at, position in enumerate(positions)], "id bigint, x double, y double")
+    rows = [(at, *position) for at, position in enumerate(positions)]
+    return spark.createDataFrame(rows, "id bigint, x double, y double")
 
 
 def incidents_of(spark, positions):
@@ -66,7 +67,8 @@ def test_a_continued_run_does_not_repeat_iterations(tmp_path, positions, monkeyp
     start, moves, move = [(0.0, 0.0), (0.0, 2.0)], [], kmeans.move_centres
     monkeypatch.setattr(kmeans, "move_centres", lambda *arguments: moves.append(1) or move(*arguments))
     for iterations in (1, 3, 3):
-        assert_rows(continue_fit(positions, start, iterations, str(tmp_path)), brute_force.moved_centres(POINTS, start, iterations))
+        centres = continue_fit(positions, start, iterations, str(tmp_path))
+        assert_rows(centres, brute_force.moved_centres(POINTS, start, iterations))
     assert len(moves) == 3
 
 
@@ -75,7 +77,8 @@ def test_hotspots_follow_from_their_starts(spark, k):
     rows = sorted(find_hotspots(incidents_of(spark, POINTS), k, 2, "it's").collect())
     starts = [row.start_id for row in rows]
     assert (starts[0], len(set(starts))) == (0, min(k, 7))
-    clusters = brute_force.described_clusters(POINTS, brute_force.moved_centres(POINTS, [POINTS[at] for at in starts], 2))
+    centres = brute_force.moved_centres(POINTS, [POINTS[at] for at in starts], 2)
+    clusters = brute_force.described_clusters(POINTS, centres)
     assert_rows(rows, [(at + 1, f"C{at + 1}", starts[at], *cluster[:3], 7) for at, cluster in enumerate(clusters)])
 
 

@@ -49,7 +49,8 @@ def dependent_tables(draw):
         columns.append({"fresh": numbers.integers(-999, 999, n_rows), "copy": a, "sum": a + b}[kind])
     columns[0] = numbers.integers(-99, 99, n_rows)
     powers = [0, *(draw(st.integers(-7, 3)) for _ in columns[1:])]
-    return [[Decimal(int(value)).scaleb(power) for value, power in zip(row, powers, strict=True)] for row in zip(*columns, strict=True)]
+    scaled = [[Decimal(int(value)).scaleb(powers[at]) for value in column] for at, column in enumerate(columns)]
+    return list(zip(*scaled, strict=True))
 
 
 @given(dependent_tables())
@@ -95,7 +96,8 @@ def test_an_exact_fit_has_no_error_and_no_influence(spark):
 
 def test_a_row_of_leverage_one_is_left_out(spark):
     table = [*((y, x, 0) for y, x in NOISY_LINE), (9, 1, 1)]
-    assert {row.line_id for row in regression_checks.influential_rows(rows_of(spark, table), 9).collect()} == {0, 1, 2, 3}
+    influential = regression_checks.influential_rows(rows_of(spark, table), 9)
+    assert {row.line_id for row in influential.collect()} == {0, 1, 2, 3}
 
 
 def test_selection_gains_nothing_from_copies_and_constants(spark):

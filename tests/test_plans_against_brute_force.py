@@ -233,9 +233,11 @@ def test_post_radii(spark, data_dir):
     for _, post_id, _, distance in sql_rows(data_dir, hotspots_sql.NEAREST_POSTS):
         distances[post_id].append(distance)
     rows = hotspots.post_radii(spark, data_dir).collect()
-    assert_rows([row[:3] for row in rows], [(post, pct, len(own)) for post, own in distances.items() for pct in (50, 90, 99)])
+    expected = [(post, pct, len(own)) for post, own in distances.items() for pct in (50, 90, 99)]
+    assert_rows([row[:3] for row in rows], expected)
     for row in rows:
-        assert_near_position(sorted(distances[row.post_id]), row.approx_radius, row.n * row.pct / 100, 0.005 * row.n + 1)
+        ascending = sorted(distances[row.post_id])
+        assert_near_position(ascending, row.approx_radius, row.n * row.pct / 100, 0.005 * row.n + 1)
 
 
 def test_converged_posts(spark, data_dir, posts):
@@ -245,7 +247,8 @@ def test_converged_posts(spark, data_dir, posts):
         before, centres = centres, brute_force.moved_centres(points, centres, 1)
         done, converged = done + 1, max(map(math.dist, before, centres)) <= 0.0005
     clusters = zip(posts, brute_force.described_clusters(points, centres), strict=True)
-    assert_rows(hotspots.converged_posts(spark, data_dir), [(post, *cluster[:3], done, converged) for post, cluster in clusters])
+    expected = [(post, *cluster[:3], done, converged) for post, cluster in clusters]
+    assert_rows(hotspots.converged_posts(spark, data_dir), expected)
 
 
 def test_sampled_fit_uses_all_points_of_a_small_table(spark, data_dir, posts):

@@ -61,7 +61,8 @@ def test_any_number_of_iterations(links, iterations, damping):
 
 def test_a_hub_is_spread_over_small_rows(spark, monkeypatch):
     monkeypatch.setattr("quadrille.operators.graph.SLICE_LINKS", 100)
-    pairs = [("hub", f"p{at}") for at in range(1000)] + [("hub", "p0")] * 1000 + [(f"p{at}", "hub") for at in range(1000)]
+    pages = [f"p{at}" for at in range(1000)]
+    pairs = [link for page in pages for link in [("hub", page), ("hub", "p0"), (page, "hub")]]
     links = spark.createDataFrame(pairs, SCHEMAS["link_pairs"])
     with LinkGraph.from_links(links) as graph:
         slices = graph.adjacency.select("page", F.size("targets"), F.spark_partition_id()).collect()

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from quadrille.functions.page_xml import first_contents
 from quadrille.sources.incident_csv import load_exports, read_incident_csv, write_incident_csv
-from quadrille.sources.lines import read_lines
+from quadrille.sources.lines import read_lines, read_numbered_lines
 from quadrille.sources.numeric_rows import load_rows, read_numeric_file
 from quadrille.sources.ranking_file import read_numbered_ranking, write_ranking
 from quadrille.sources.tables import SCHEMAS, load_table, query_view
@@ -30,7 +30,8 @@ def lines_of(spark, *lines):
         ("<title>a<title>b</title><text>c</text></title>", {"title": "abc", "text": "c"}),
         ("<x:title>no</x:title><title xmlns='u'/><Text>no</Text>", {"title": ""}),
         ("<!-- <title>no</title> -->", {}),
-        *((bad, None) for bad in ["<a>", "a & b", "&nbsp;", "&#1;", "]]>", "</line><line>", "<!DOCTYPE a>", "<a b=c/>"]),
+        *((bad, None) for bad in ["<a>", "a & b", "&nbsp;", "&#1;", "]]>"]),
+        *((bad, None) for bad in ["</line><line>", "<!DOCTYPE a>", "<a b=c/>"]),
     ],
 )
 def test_first_title_and_text_of_a_fragment(fragment, expected):
@@ -44,6 +45,14 @@ def test_lines_come_from_several_paths_and_compressed_files(spark, tmp_path):
     assert_rows(lines.select("line"), [("one",), ("",), (" two ",), ("three",)])
 
 
+def test_lines_are_numbered_through_files_and_blocks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
+    for name, numbers in {"a": range(1, 4), "b": range(4, 400), "c": range(400, 410)}.items():
+        (tmp_path / name).write_text("\n".join(map(str, numbers)))
+    numbered = read_numbered_lines(spark, str(tmp_path)).select("line_id", "line")
+    assert_rows(numbered, [(number, str(number)) for number in range(1, 410)])
+
+
 @pytest.mark.parametrize(
     ("load", "lines", "reason"),
     [

@@ -114,3 +114,10 @@ def test_link_table_ignores_order_and_repeats(spark, tmp_path, awkward_dir, out_
     for edits in out_of_order(load_table(spark, awkward_dir, "wiki_edits")):
         table.merge(edits)
     assert_matches_sql(table.link_counts(), awkward_dir, link_graph_sql.EDITED_LINKS)
+
+
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    store, version = Store(spark, str(tmp_path)), None
+    for _ in range(20):
+        version = store.commit(version, {})
+        assert store.latest() == version

@@ -99,3 +99,9 @@ def test_centres_follow_new_reports_and_forget_old_ones(spark, follow):
     deliveries = [spark.createDataFrame(rows, "x string, y string") for rows in batches]
     centres = follow(MovingCentres, deliveries, Posts([5, 6, 7], [(0.0, 0.0), (90.0, 90.0), (-50.0, 0.0)]), 0.5)
     assert_rows(centres, [(5, 5.0, 1.5, 4.0, 6), (6, 99.0, 99.0, 0.5, 1), (7, -50.0, 0.0, 0.0, 0)])
+
+
+def test_a_table_ahead_of_its_checkpoint_stops_the_stream(spark, tmp_path, follow, newest_first):
+    Store(spark, str(tmp_path / "state")).commit(None, {}, batch_id=5)
+    with pytest.raises(StreamingQueryException, match="holds batch 5"):
+        follow(LatestPages, newest_first("wiki_edits"))

@@ -22,8 +22,8 @@ def check(spark):
 
 
 def test_trimming_strips_control_characters_but_no_wider_spaces(check):
-    expected = {"a": "a", "\0\t a  b\r\n": "a  b", " é ": " é ", "a ": "a ", " ": "", "": ""}
-    check(trimmed("text"), {**expected, "𐌰 ": "𐌰", None: None})
+    expected = {"a": "a", "\0\t a  b\r\n": "a  b", "\u00a0é\u00a0": "\u00a0é\u00a0", "a\u2028": "a\u2028"}
+    check(trimmed("text"), {**expected, " ": "", "": "", "𐌰 ": "𐌰", None: None})
 
 
 def test_finite_numbers(check):
@@ -48,7 +48,7 @@ def test_link_targets(check):
         "[[File:x|see [[C]] too]]": ["File:x|see [[C"],
         "[[]] [[ ]] [[open": [],
         "[[a####b]] [[[c]]]": ["a####b", "[c"],
-        **{f"[[cut{line_break}off]] [[E]]": ["E"] for line_break in "\n\r\x85  "},
+        **{f"[[cut{line_break}off]] [[E]]": ["E"] for line_break in "\n\r\x85\u2028\u2029"},
     }
     check(link_targets("text"), expected)
 
@@ -80,7 +80,8 @@ def test_csv_fields(check):
 
 def test_scores_tie_at_ten_significant_digits(spark):
     groups = [[0.0], [1e-310], [1.234567891e-20, 1.2345678912e-20], [1.234567892e-20], [0.99999999999, 1.0], [1e308]]
-    rows = spark.createDataFrame([(at, value) for at, group in enumerate(groups) for value in group], "at int, v double")
+    values = [(at, value) for at, group in enumerate(groups) for value in group]
+    rows = spark.createDataFrame(values, "at int, v double")
     keyed = sorted(rows.select(significant_key("v"), "at").distinct().collect())
     assert [row.at for row in keyed] == list(range(len(groups)))
     assert len({row[0] for row in keyed}) == len(groups)
