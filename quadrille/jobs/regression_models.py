@@ -35,7 +35,7 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
 
 def score_lines(lines: DataFrame, models: DataFrame) -> DataFrame:
     """``prediction`` and ``residual`` of every numeric line that suits its file's model, with that model."""
-    modelled = lookup(lines, Staged(models), ["file_name"], weight="n_rows")
+    modelled = lookup(lines, Staged(models), ["file_name"])
     rows = numeric_lines(modelled).where("size(features) + 1 = size(coefficients)")
     return rows.withColumn("prediction", prediction("coefficients")).withColumn("residual", F.expr("y - prediction"))
 

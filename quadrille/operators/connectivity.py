@@ -1,13 +1,14 @@
 """Where rank can flow: islands of the link graph, and traps that it enters but never leaves."""
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.stars import STAR_SCHEMA, to_stars
-from quadrille.operators.joins import lookup
-from quadrille.operators.page_ids import number_pages, relabel
+from quadrille.operators.joins import JoinType, lookup
+from quadrille.operators.page_ids import NumberedLinks, number_pages
 from quadrille.scratch import Staged
 
 LINKS_IN_MEMORY = 1_000_000
@@ -29,19 +30,20 @@ def link_components(links: DataFrame) -> DataFrame:
     while contracted is None or contracted.rows:
         combine = partial(to_stars, seed=len(levels), max_links=LINKS_IN_MEMORY)
         stars = Staged(edges.mapInArrow(combine, STAR_SCHEMA)).replacing(contracted)
-        levels.append(Staged(stars.frame.groupBy(F.col("src").alias("id")).agg(F.expr("min_by(dst, lot) AS leader"))))
-        merged = relabel(stars.frame, levels[-1], "id", "leader").where("src != dst")
-        undirected = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-        contracted = Staged(undirected).replacing(stars)
+        leaders = Staged(stars.frame.groupBy(F.col("src").alias("id")).agg(F.expr("min_by(dst, lot) AS leader")))
+        between_leaders = _with_leaders(stars.frame, leaders).where("src_leader != dst_leader")
+        undirected = between_leaders.selectExpr(
+            "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
+        )
+        contracted = Staged(undirected.distinct()).replacing(stars)
         edges = contracted.frame
+        levels.append(leaders)
 
-    above = levels.pop()
-    labels = above.frame
+    labels = levels.pop()
     for level in reversed(levels):
-        onward = above.join_side(labels.selectExpr("id AS leader", "leader AS top"))
-        labels = level.frame.join(onward, "leader", "left").selectExpr("id", "nvl(top, leader) AS leader")
-        above = level
-    return _describe_groups(labels.join(numbered.pages.join_side(), "id"), "component")
+        followed = lookup(level.frame, labels.select("id AS leader", "leader AS top"), ["leader"], "left")
+        labels = Staged(followed.selectExpr("id", "nvl(top, leader) AS leader")).replacing(labels)
+    return _describe_groups(numbered.pages.frame.join(labels.join_side(), "id"), "component")
 
 
 def rank_traps(links: DataFrame) -> DataFrame:
@@ -52,34 +54,36 @@ def rank_traps(links: DataFrame) -> DataFrame:
     way are strongly connected, and those that no link leaves are the traps.
     """
     numbered = number_pages(links)
-    edges = _peel_leaking_pages(numbered.links)
+    edges = _peel_leaking_pages(numbered)
     onward = _lowest_reachable(edges)
-    alike = _with_leaders(_with_shortcuts(edges, onward), onward, "inner").where("src_leader = dst_leader")
+    alike = _with_leaders(_with_shortcuts(edges, onward), onward).where("src_leader = dst_leader")
     backward = _lowest_reachable(Staged(alike.selectExpr("dst AS src", "src AS dst")).frame)
-    rings = Staged(backward.frame.join(onward.join_side(), ["id", "leader"], "semi"))
+    connected = Staged(backward.frame.select("id", "leader").join(onward.join_side(), ["id", "leader"], "semi"))
     closed = (
-        _with_leaders(edges, rings, "left")
+        _with_leaders(edges, connected, "left")
         .groupBy(F.col("src_leader").alias("leader"))
         .agg(F.expr("every(src_leader <=> dst_leader) AS closed"))
         .where("closed")
     )
-    trapped = rings.frame.join(rings.join_side(closed), "leader", "semi")
+    trapped = connected.derive(lookup(connected.frame, connected.derive(closed), ["leader"], "semi"))
     # No link leaves a trap, so whatever reaches its pages beyond their own links comes from outside.
     entering = F.expr("sum(in_degree - out_degree)")
-    return _describe_groups(numbered.pages.frame.join(rings.join_side(trapped), "id"), "trap", entering_links=entering)
+    return _describe_groups(numbered.pages.frame.join(trapped.join_side(), "id"), "trap", entering_links=entering)
 
 
-def _peel_leaking_pages(edges: DataFrame) -> DataFrame:
-    """Drop pages that link to a dead end or to a dropped page; the others keep all their links."""
-    kept = None
+def _peel_leaking_pages(numbered: NumberedLinks) -> DataFrame:
+    """Drop pages that link to a dead end or to a dropped page; the others keep all their distinct links."""
+    pages = numbered.pages
+    candidates = pages.derive(pages.frame.where("out_degree > 0"))
+    edges, kept, size_before = numbered.links, None, math.inf
     while True:
-        sources = edges.selectExpr("src AS dst").distinct()
-        leaking = edges.join(sources, "dst", "anti").select("src").distinct()
-        before = kept
-        kept = Staged(edges.join(leaking, "src", "anti").distinct()).replacing(before)
-        edges = kept.frame
-        if before and kept.rows >= _PEELING_PAYS_BELOW * before.rows:
-            return edges
+        marked = lookup(edges, candidates.select("id AS dst", "true AS stays"), ["dst"], "left")
+        sources = marked.groupBy(F.col("src").alias("id")).agg(F.expr("every(stays IS NOT NULL) AS tight"))
+        candidates = Staged(sources.where("tight"))
+        kept = Staged(lookup(edges, candidates.select("id AS src"), ["src"], "semi").distinct()).replacing(kept)
+        if kept.rows >= _PEELING_PAYS_BELOW * size_before:
+            return kept.frame
+        edges, size_before = kept.frame, kept.rows
 
 
 def _lowest_reachable(edges: DataFrame) -> Staged:
@@ -103,11 +107,11 @@ def _lowest_reachable(edges: DataFrame) -> Staged:
     direct = both_ways(edges).selectExpr("id", "onward", "other AS leader", "other AS origin")
     labels = Staged(lowest(direct).selectExpr("*", f"{found} AS shortcuts"))
     while True:
-        known = labels.join_side().selectExpr("id AS other", "leader", "origin")
-        before = labels.join_side().selectExpr("id", "leader AS old_leader", "shortcuts")
-        updated = lowest(both_ways(_with_shortcuts(edges, labels)).join(known, "other")).join(before, "id")
-        extended = updated.withColumn("shortcuts", F.expr(f"array_union(shortcuts, {found})"))
-        labels = Staged(extended, changed=F.expr("count_if(leader != old_leader)")).replacing(labels)
+        routes = both_ways(_with_shortcuts(edges, labels))
+        heard = lookup(routes, labels.select("id AS other", "leader", "origin"), ["other"])
+        before = labels.select("id", "leader AS old_leader", "shortcuts").join_side()
+        updated = lowest(heard).join(before, "id").withColumn("shortcuts", F.expr(f"array_union(shortcuts, {found})"))
+        labels = Staged(updated, changed=F.expr("count_if(leader != old_leader)")).replacing(labels)
         if not labels.metrics["changed"]:
             return labels
 
@@ -116,10 +120,12 @@ def _with_shortcuts(edges: DataFrame, labels: Staged) -> DataFrame:
     return edges.select("src", "dst").union(labels.frame.selectExpr("inline(shortcuts)"))
 
 
-def _with_leaders(edges: DataFrame, labels: Staged, dst_join: str) -> DataFrame:
-    of_src = labels.join_side().selectExpr("id AS src", "leader AS src_leader")
-    of_dst = labels.join_side().selectExpr("id AS dst", "leader AS dst_leader")
-    return edges.join(of_src, "src").join(of_dst, "dst", dst_join)
+def _with_leaders(edges: DataFrame, labels: Staged, dst_join: JoinType = "inner") -> DataFrame:
+    """Add ``src_leader`` and ``dst_leader``."""
+    with_src = lookup(edges, labels.select("id AS src", "leader AS src_leader"), ["src"])
+    if not labels.small:
+        with_src = Staged(with_src).frame
+    return lookup(with_src, labels.select("id AS dst", "leader AS dst_leader"), ["dst"], dst_join)
 
 
 def _describe_groups(members: DataFrame, name: str, **measures: Column) -> DataFrame:
@@ -127,4 +133,4 @@ def _describe_groups(members: DataFrame, name: str, **measures: Column) -> DataF
     pages = Staged(members).frame
     measures = {name: F.min("page"), "n_pages": F.count("*"), **measures}
     groups = Staged(pages.groupBy("leader").agg(*(value.alias(key) for key, value in measures.items())))
-    return lookup(pages, groups, ["leader"], weight="n_pages").select("page", *measures)
+    return lookup(pages, groups, ["leader"]).select("page", *measures)

@@ -36,17 +36,17 @@ def answer_rows(
     trained class, ``answers`` is null.
     """
     question = [*model.features, "smoothing"]
-    asked = rows.where("smoothing IS NOT NULL").groupBy(question).agg(F.count("*").alias("_asked"))
+    asked = rows.where("smoothing IS NOT NULL").select(question).distinct()
     # Questions are placed before they multiply by the classes, and their scores then stay where they are.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = asked.withColumn("_hash", F.xxhash64(*question)).repartition(partitions, "_hash")
     ranked = model.ranked(model.score(placed, F.col("smoothing"), scoring, skip_null), ["_hash", *question])
     best = F.sort_array(F.collect_list(F.struct("place", model.label, "score", "probability")))
-    answers = ranked.where(F.col("place") <= k).groupBy("_hash", *question, "_asked").agg(best.alias("answers"))
+    answers = ranked.where(F.col("place") <= k).groupBy("_hash", *question).agg(best.alias("answers"))
     # Unlike a plain key, a struct equals another in which the same fields are null.
     key = F.struct(*question).alias("_question")
-    table = Staged(answers.select(key, "_asked", "answers"))
-    return lookup(rows.select("*", key), table, ["_question"], "_asked", "left").drop("_question", "_asked")
+    table = Staged(answers.select(key, "answers"))
+    return lookup(rows.select("*", key), table, ["_question"], "left").drop("_question")
 
 
 def suggest_labels(rows: DataFrame, row_id: str, label: str, features: Sequence[str]) -> DataFrame:
@@ -71,7 +71,7 @@ def back_test(rows: DataFrame, label: str, features: Sequence[str], period: str)
     leaders = verdicts.frame.where("place = 1").select("evidence", F.col(label).alias("predicted"))
     return (
         tests.select(period, _evidence(features), label, "n_rows")
-        .join(verdicts.join_side(leaders), "evidence")
+        .join(verdicts.derive(leaders).join_side(), "evidence")
         .join(verdicts.join_side(), ["evidence", label], "left")
     )
 

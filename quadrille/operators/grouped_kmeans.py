@@ -26,20 +26,19 @@ def fit_groups(positions: DataFrame, centres: DataFrame, by: Sequence[str], iter
     if iterations < 0:
         raise ValueError(f"iterations must be at least 0, not {iterations}")
     by = list(by)
-    sizes = positions.groupBy(by).agg(F.count("*").alias("_positions"))
-    current = Staged(centres.join(sizes, by), k=F.expr("nvl(max(cluster), 1)"))
+    current = Staged(centres, k=F.expr("nvl(max(cluster), 1)"))
     k = current.metrics["k"]
 
     def with_sums(*sums: Column) -> DataFrame:
         found = _assign(positions, current, by, k).groupBy(*by, "cluster").agg(*sums)
-        return current.frame.join(current.join_side(found), [*by, "cluster"], "left")
+        return current.frame.join(current.derive(found).join_side(), [*by, "cluster"], "left")
 
     for _ in range(iterations):
         means = with_sums(*(F.expr(f"sum({axis} * weight) / sum(weight) AS _{axis}") for axis in "xy"))
         moved = means.withColumns({f"c{axis}": F.coalesce(f"_{axis}", f"c{axis}") for axis in "xy"})
         current = Staged(moved.drop("_x", "_y")).replacing(current)
     final = with_sums(F.expr("sum(weight) AS n"), F.expr("sum(weight * squared_distance) AS sse"))
-    return final.fillna(0, ["n", "sse"]).drop("_positions")
+    return final.fillna(0, ["n", "sse"])
 
 
 def same_start(positions: DataFrame, by: Sequence[str], centres: Sequence[Position]) -> DataFrame:
@@ -97,13 +96,9 @@ def _assign(positions: DataFrame, centres: Staged, by: list[str], k: int) -> Dat
     in_order = F.expr("sort_array(collect_list(struct(cluster, cx, cy))) AS _all")
     coordinates = (f"nvl(get(_all, {at}).c{axis}, double('NaN')) AS _{axis}{at}" for at in range(k) for axis in "xy")
     wide = (
-        centres.frame.groupBy(*by, "_positions")
+        centres.frame.groupBy(by)
         .agg(in_order)
-        .selectExpr(*by, "_positions", *coordinates)
+        .selectExpr(*by, *coordinates)
         .selectExpr("*", f"{match_keys(columns)} AS _keys")
     )
-    if centres.small:
-        joined = positions.join(centres.join_side(wide), by)
-    else:
-        joined = lookup(positions, Staged(wide), by, weight="_positions")
-    return with_nearest(joined, columns, "_keys")
+    return with_nearest(lookup(positions, centres.derive(wide), by), columns, "_keys")

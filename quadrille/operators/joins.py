@@ -7,40 +7,45 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.operators.sketches import heavy_values
 from quadrille.scratch import Staged
 
-HOT_KEYS = 10_000
+HOT_SHARE = 0.001
 OPTIONS_PER_BLOCK = 10_000
 
+JoinType = Literal["inner", "left", "semi", "anti"]
 
-def lookup(
-    rows: DataFrame,
-    table: Staged,
-    on: Sequence[str],
-    weight: str,
-    how: Literal["inner", "left"] = "inner",
-) -> DataFrame:
-    """Join many rows to a table with one row per key, whose ``weight`` counts that key's rows.
 
-    A small table is broadcast. Of a large one only the heaviest keys are, and their rows never move.
-    The other rows are shuffled, and no key among them holds more than ``1 / HOT_KEYS`` of all rows.
+def lookup(rows: DataFrame, table: Staged, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Join many rows to a table with at most one row per key.
+
+    A small table is broadcast. For a large one, a sketch finds the keys that each hold more than
+    ``HOT_SHARE`` of the rows. Only their entries are broadcast, at most ``2 / HOT_SHARE``, and their rows
+    never move; all other rows are shuffled. The sketch decides a row's route, never its result.
+
+    Adaptive execution alone would not do: it goes by compressed bytes, and equal keys compress to little.
     """
     on = list(on)
     if table.small:
         return rows.join(table.join_side(), on, how)
-    hot = Staged(table.frame.orderBy(F.desc(weight), *on).limit(HOT_KEYS))
-    others = rows.join(hot.join_side(hot.frame.select(on)), on, "anti")
-    return rows.join(hot.join_side(), on).unionByName(others.join(table.frame, on, how))
-
-
-def with_options(rows: DataFrame, options: DataFrame, source: Staged, on: Sequence[str] = ()) -> DataFrame:
+    if rows.select(on).dtypes != table.frame.select(on).dtypes:
+        raise TypeError(f"both sides must have the same types in {on}")
+    key = f"xxhash64({', '.join(on)})"
+    hot_keys = [f"{row.value}L" for row in heavy_values(rows, F.expr(key), HOT_SHARE).collect()]
+    if not hot_keys:
+        return rows.join(table.frame, on, how)
+    is_hot = F.expr(f"{key} IN ({', '.join(hot_keys)})")
+    in_place = rows.where(is_hot).join(F.broadcast(table.frame.where(is_hot)), on, how)
+    return in_place.unionByName(rows.where(~is_hot).join(table.frame, on, how))
+
+
+def with_options(rows: DataFrame, options: Staged, on: Sequence[str] = ()) -> DataFrame:
     """One row for each option that a row has to be weighed against, such as each class of a model.
 
-    The options are drawn from ``source``, whose measured size bounds theirs, and ``on`` restricts a row
-    to those of its own group. They are broadcast if the source is small. Otherwise they are hashed into
-    blocks and met block by block, which shares them out among tasks like any other join side.
+    ``on`` restricts a row to the options of its own group. Few options are broadcast. Many are hashed
+    into blocks and met block by block, which shares them out among tasks like any other join side.
     """
-    blocks = 1 if source.small else max(1, math.ceil(options.count() / OPTIONS_PER_BLOCK))
-    blocked = options.withColumn("_block", F.expr(f"pmod(hash(*), {blocks})"))
+    blocks = 1 if options.small else max(1, math.ceil(options.frame.count() / OPTIONS_PER_BLOCK))
+    blocked = options.frame.withColumn("_block", F.expr(f"pmod(hash(*), {blocks})"))
     asking = rows.withColumn("_block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
     return asking.join(F.broadcast(blocked) if blocks == 1 else blocked, [*on, "_block"]).drop("_block")

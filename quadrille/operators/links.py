@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.markup import LINK_PATTERN, canonical_name, is_redirect, link_targets
 from quadrille.functions.text import trimmed
+from quadrille.operators.joins import lookup
 from quadrille.operators.selection import latest_per_key, with_computed
 from quadrille.scratch import Staged
 
@@ -59,8 +60,9 @@ def resolve_links(pages: DataFrame) -> DataFrame:
         .groupBy(F.col("src").alias("dst"))
         .agg(F.min_by("dst", F.struct("line_id", "link_no")).alias("forward"))
     )
-    followed = meant.where("NOT redirect").join(redirects.join_side(), "dst", "left")
-    return followed.selectExpr("src", "coalesce(forward, dst) AS dst")
+    followed = lookup(meant.where("NOT redirect"), redirects, ["dst"], "left")
+    links = followed.selectExpr("src", "coalesce(forward, dst) AS dst")
+    return links if redirects.small else Staged(links).frame
 
 
 def link_ends(links: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ class NaiveBayes:
         )
         classes = self._of(TOTAL).select(*self.by, self.label, F.col("cnt").alias("n"))
         if self.by:
-            classes = classes.join(self._counts.join_side(sizes), self.by)
+            classes = classes.join(self._counts.derive(sizes).join_side(), self.by)
         else:
             classes = classes.select("*", F.inline(sizes.select(F.array(F.struct("*"))).scalar()))
         return classes.withColumn("prior", F.expr("n / n_all")).drop("n_all")
@@ -127,15 +127,15 @@ class NaiveBayes:
     def grid(self) -> DataFrame:
         """Every combination of the features' trained values, also those that never met."""
         first, *others = (self.values(feature) for feature in self.features)
-        return reduce(lambda rows, values: with_options(rows, values, self._counts, self.by), others, first)
+        return reduce(lambda rows, values: with_options(rows, self._counts.derive(values), self.by), others, first)
 
     def match_counts(self, evidence: DataFrame) -> DataFrame:
         """One row per row of evidence and class, with ``<feature>_cnt``; null or unknown values count 0."""
-        rows = with_options(evidence, self.classes(), self._counts, self.by)
+        rows = with_options(evidence, self._counts.derive(self.classes()), self.by)
         for feature in self.features:
             value = F.col("feature_value").try_cast(evidence.schema[feature].dataType).alias(feature)
             matches = self._of(feature).select(*self.by, self.label, value, F.col("cnt").alias(f"{feature}_cnt"))
-            rows = rows.join(self._counts.join_side(matches), [*self.by, self.label, feature], "left")
+            rows = rows.join(self._counts.derive(matches).join_side(), [*self.by, self.label, feature], "left")
         return rows.fillna(0, [f"{feature}_cnt" for feature in self.features])
 
     def score(
@@ -180,7 +180,7 @@ class NaiveBayes:
         """Every feature value against every class: ``cnt`` (possibly 0), ``n``, ``prior``, ``likelihood``."""
         cell = [*self.by, "feature", "feature_value"]
         values = self.counts.where(F.col("feature") != TOTAL).select(cell).distinct()
-        table = with_options(values, self.classes(), self._counts, self.by)
+        table = with_options(values, self._counts.derive(self.classes()), self.by)
         counted = table.join(self._counts.join_side(), [*cell, self.label], "left").fillna(0, ["cnt"])
         n_values = F.coalesce(*(F.when(F.col("feature") == name, F.col(f"{name}_values")) for name in self.features))
         smoothed = likelihood(F.col("cnt"), n_values, F.lit(check_alpha(alpha)), "laplace")

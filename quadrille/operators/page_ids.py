@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.operators.joins import lookup
 from quadrille.scratch import Staged
 
 
@@ -41,15 +42,7 @@ def number_pages(links: DataFrame) -> NumberedLinks:
 
     # The numbers are stored before anything uses them, so a repeated task cannot hand out others.
     pages = Staged(pages.frame.withColumn("id", F.monotonically_increasing_id()))
-    return NumberedLinks(Staged(relabel(links, pages, "page", "id")).frame, pages)
-
-
-def relabel(links: DataFrame, table: Staged, old: str, new: str) -> DataFrame:
-    """Replace both ends of every link through a table from ``old`` to ``new``.
-
-    Beyond broadcast size both are plain shuffle joins, whose hot keys adaptive execution splits.
-    """
-    for end in ("src", "dst"):
-        mapping = table.join_side().selectExpr(f"{old} AS {end}", f"{new} AS new_{end}")
-        links = links.join(mapping, end)
-    return links.selectExpr("new_src AS src", "new_dst AS dst")
+    for end, other in [("src", "dst"), ("dst", "src")]:
+        joined = lookup(links, pages.select(f"page AS {end}", "id"), [end])
+        links = Staged(joined.selectExpr(other, f"id AS {end}")).frame
+    return NumberedLinks(links, pages)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MERGE_LANES = 64
@@ -19,25 +19,26 @@ def distinct_sources(links: DataFrame, log2_entries: int = 14) -> DataFrame:
     return links.groupBy("dst").agg(F.count("*").alias("n_links"), estimate.alias("approx_sources"))
 
 
-def heavy_targets(links: DataFrame, share: float) -> DataFrame:
-    """Every ``dst`` with more than ``share`` of all links, and none with less than half that share.
+def heavy_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    """``value, approx_n, total``: every value in more than ``share`` of the rows, none in less than half that.
 
-    Each task keeps one frequent-items sketch, so no row per target is shuffled. The sketch is sized to
+    Each task keeps one frequent-items sketch, so no row per value is shuffled. The sketch is sized to
     miscount by less than a quarter of ``share``, and the cut lies midway between the two limits.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must lie above 0 and be at most 1, not {share}")
     tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
-    lanes = links.groupBy(F.expr(f"spark_partition_id() % {_MERGE_LANES} AS lane")).agg(
-        F.expr(f"approx_top_k_accumulate(dst, {tracked}) AS sketch"), F.expr("count(*) AS n_links")
+    values = rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+    lanes = values.groupBy("lane").agg(
+        F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.expr("count(*) AS n")
     )
     # Under a constant key, a task without rows emits nothing instead of an empty sketch, which cannot be sent.
     merged = lanes.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_links) AS total_links")
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS total")
     )
-    estimates = f"inline(approx_top_k_estimate(sketch, {reported})) AS (dst, approx_links)"
-    frequent = merged.selectExpr(estimates, "total_links")
-    return frequent.where(F.col("approx_links") >= F.col("total_links") * (0.75 * share))
+    estimates = f"inline(approx_top_k_estimate(sketch, {reported})) AS (value, approx_n)"
+    frequent = merged.selectExpr(estimates, "total")
+    return frequent.where(F.col("approx_n") >= F.col("total") * (0.75 * share))
 
 
 def quantiles(

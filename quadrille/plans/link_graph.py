@@ -82,4 +82,5 @@ def estimated_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_targets(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The few targets that each draw more than ``share`` of all links."""
-    return sketches.heavy_targets(exported_links(spark, data_dir), share)
+    heavy = sketches.heavy_values(exported_links(spark, data_dir), F.col("dst"), share)
+    return heavy.toDF("dst", "approx_links", "total_links")

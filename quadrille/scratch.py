@@ -11,6 +11,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from copy import copy
 from functools import cached_property
 from typing import Any, Self
 from uuid import uuid4
@@ -79,10 +80,19 @@ class Staged:
             return False
         return files.size_in_bytes(self.frame.sparkSession, self._path) <= BROADCAST_BYTES
 
-    def join_side(self, derived: DataFrame | None = None) -> DataFrame:
-        """The table, or a no larger frame derived from it, marked for broadcast if the table is small."""
-        side = self.frame if derived is None else derived
-        return F.broadcast(side) if self.small else side
+    def join_side(self) -> DataFrame:
+        """The table, marked for broadcast if it is small."""
+        return F.broadcast(self.frame) if self.small else self.frame
+
+    def derive(self, frame: DataFrame) -> Self:
+        """A filter, projection or summary of this table, which inherits the table's size as its bound."""
+        derived = copy(self)
+        derived.frame = frame
+        return derived
+
+    def select(self, *expressions: str) -> Self:
+        """``derive`` for a projection."""
+        return self.derive(self.frame.selectExpr(*expressions))
 
     def replacing(self, superseded: "Staged | None") -> Self:
         """Free the space of the table that this one follows in a loop; nothing may read that afterwards."""

@@ -62,14 +62,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     fields = {column: heading for column, heading in _HEADINGS.items() if column != "incident_id"}
     firsts = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"), F.count("*").alias("n_lines")
+        F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header")
     )
     headers = firsts.withColumn("headings", F.transform(split_fields("header"), unquoted)).selectExpr(
         *firsts.columns,
         "array_size(headings) AS width",
         *(f"int(array_position(headings, '{heading}')) - 1 AS {column}_at" for column, heading in fields.items()),
     )
-    records = lookup(lines, Staged(headers), ["file_name"], weight="n_lines").where("line_id != header_id")
+    records = lookup(lines, Staged(headers), ["file_name"]).where("line_id != header_id")
     status = (
         F.when(F.col("line") == F.col("header"), "header")
         .when((trimmed("line") != "") & (F.array_size("fields") == F.col("width")), OK)

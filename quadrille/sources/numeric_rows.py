@@ -36,13 +36,8 @@ def of_first_width(fits: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (``ok``, ``not_numeric`` or ``wrong_width``), and ``y`` and ``features`` for good rows."""
-    widths = (
-        parse_numbers(lines)
-        .groupBy("file_name")
-        .agg(F.expr("min_by(size(features), if(y IS NULL, NULL, line_id)) AS width"), F.expr("count(*) AS n_lines"))
-    )
-    with_widths = lookup(lines, Staged(widths), ["file_name"], weight="n_lines")
-    return _classified(with_widths, F.col("width")).drop("width", "n_lines")
+    widths = numeric_lines(lines).groupBy("file_name").agg(F.expr("min_by(size(features), line_id) AS width"))
+    return _classified(lookup(lines, Staged(widths), ["file_name"], "left"), F.col("width")).drop("width")
 
 
 def good_rows(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:

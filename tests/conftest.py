@@ -39,7 +39,7 @@ def configure(spark):
 def as_if_huge(monkeypatch, configure):
     """Lower every size limit, so that small tables take the paths meant for very large ones."""
     monkeypatch.setattr("quadrille.scratch.BROADCAST_ROWS", 2)
-    monkeypatch.setattr("quadrille.operators.joins.HOT_KEYS", 2)
+    monkeypatch.setattr("quadrille.operators.joins.HOT_SHARE", 0.1)
     monkeypatch.setattr("quadrille.operators.joins.OPTIONS_PER_BLOCK", 3)
     monkeypatch.setattr("quadrille.operators.graph.SLICE_LINKS", 3)
     monkeypatch.setattr("quadrille.operators.connectivity.LINKS_IN_MEMORY", 5)

@@ -1,6 +1,7 @@
 """What large runs depend on: pruned scans, no needless shuffle, bounded tasks and survival of failures."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from quadrille.operators import connectivity, kmeans, least_squares, pagerank
 from quadrille.operators.graph import LinkGraph
 from quadrille.operators.joins import lookup
-from quadrille.operators.page_ids import relabel
 from quadrille.operators.selection import top_k_per_group
 from quadrille.plans import hotspots, link_graph
 from quadrille.scratch import Staged
@@ -62,27 +62,13 @@ def test_an_iteration_neither_shuffles_nor_sorts_the_links(spark, monkeypatch, s
     assert not re.search("Exchange|Sort", link_side)
 
 
-def test_rows_of_a_hot_key_stay_spread_over_tasks(spark, as_if_huge):
-    rows = spark.range(0, 9000, 1, 9).selectExpr("id", "if(id % 2 = 0, -1, id % 50) AS key")
-    joined = lookup(rows, Staged(rows.groupBy("key").count()), ["key"], weight="count")
-    per_task = [n for _, n in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-    assert sum(per_task) == 9000
-    assert max(per_task) < 3000
-
-
-def test_a_hot_target_is_split_when_links_are_relabelled(spark, as_if_huge, configure):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "16",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
-    links = spark.range(0, 90_000, 1, 9).selectExpr("id AS src", "if(id % 3 = 0, 0, id) AS dst")
-    relabelled = relabel(links, Staged(spark.range(90_000).selectExpr("id", "xxhash64(id) AS new")), "id", "new")
-    assert len(relabelled.collect()) == 90_000
-    assert "skew=true" in physical_plan(relabelled)
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_rows_of_hot_keys_stay_spread_over_tasks(spark, as_if_huge, how):
+    rows = spark.range(0, 9000, 1, 9).selectExpr("id", "if(id % 5 < 4, id % 2, nullif(id % 49, 9)) AS key")
+    table = Staged(spark.range(0, 50, 2).selectExpr("id AS key", "-id AS value"))
+    joined = lookup(rows, table, ["key"], how).select(F.spark_partition_id(), "*").collect()
+    assert_rows([row[1:] for row in joined], rows.join(table.frame, "key", how).collect())
+    assert max(Counter(row[0] for row in joined).values()) <= 1000
 
 
 def test_iterations_survive_the_loss_of_all_executor_data(spark, monkeypatch):

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadrille.operators import sketches
 from quadrille.operators.selection import sample_rows, sample_share, split_by_range
@@ -40,5 +41,5 @@ def test_source_estimates_ignore_repeats_and_partitioning(spark):
 
 def test_heavy_targets_among_far_more_targets_than_the_sketch_holds(spark):
     target = "CASE WHEN id % 450 = 0 THEN 'heavy' WHEN id % 1100 = 1 THEN 'light' ELSE string(id) END"
-    (row,) = sketches.heavy_targets(spark.range(900_000).selectExpr(f"{target} AS dst"), 0.002).collect()
+    (row,) = sketches.heavy_values(spark.range(900_000), F.expr(target), 0.002).collect()
     assert tuple(row) == ("heavy", pytest.approx(2000, abs=450), 900_000)
