@@ -125,9 +125,16 @@ def summarize_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -
 
 def product_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Batches:
     """The plain sums of products, ``gram`` and ``moment``, for each key's rows in each batch."""
-    products = ((values, (rows.T @ rows)[:-1]) for batch in batches for values, _, rows in _groups(batch, key))
-    records = ({**values, "gram": sums[:, :-1].ravel(), "moment": sums[:, -1]} for values, sums in products)
-    return _to_batches(records, schema)
+
+    def records() -> Iterator[Record]:
+        for batch in batches:
+            line_ids = batch["line_id"].to_numpy()
+            for values, at, rows in _groups(batch, key):
+                sums = rows.T @ rows
+                gram, moment = sums[:-1, :-1].ravel(), sums[-1, :-1]
+                yield {**values, "first_line": line_ids[at].min(), "gram": gram, "moment": moment}
+
+    return _to_batches(records(), schema)
 
 
 def merge_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Batches:

@@ -42,10 +42,10 @@ class Clustering(NamedTuple):
     converged: bool
 
 
-def to_points(rows: DataFrame, *kept: str, on_error: OnError = "fail") -> DataFrame:
-    """``kept`` and the text columns ``x`` and ``y`` as numbers; rows without two finite ones are bad."""
-    typed = rows.select(*kept, "x", "y", F.format_string("%s, %s", "x", "y").alias("line"))
-    parsed = with_computed(typed, x=finite_number("x"), y=finite_number("y"))
+def to_points(rows: DataFrame, *kept: str, x: str = "x", y: str = "y", on_error: OnError = "fail") -> DataFrame:
+    """``kept`` and two coordinate columns as the numbers ``x`` and ``y``; rows without two finite ones are bad."""
+    typed = rows.select(*kept, x, y, F.format_string("%s, %s", x, y).alias("line"))
+    parsed = with_computed(typed, x=finite_number(x), y=finite_number(y))
     status = F.when(F.isnotnull("x") & F.isnotnull("y"), OK).otherwise("no_position")
     return accepted_lines(parsed.withColumn("status", status), on_error).select(*kept, "x", "y")
 

@@ -13,12 +13,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quadrille.functions import factors
-from quadrille.functions.text import as_column
+from quadrille.functions.text import all_finite, as_column, finite_number
+from quadrille.operators.selection import with_computed
+from quadrille.sources.lines import OK, OnError, accepted_lines
 
 _SUMMARY = "n_rows bigint, first_line bigint, factor array<double>, low array<double>, high array<double>"
+_PRODUCTS = "first_line bigint, gram array<double>, moment array<double>"
 _SOLUTION = "coefficients array<double>, rank int, sse double, sst double"
 
 # With more cores than this, a group's summaries are merged in lanes before one task merges the lanes.
@@ -27,6 +30,22 @@ CORES_PER_LANE = 32
 UNROLLED_TERMS = 32
 
 
+def from_columns(
+    table: DataFrame, label: str, features: Sequence[str], *kept: str, on_error: OnError = "fail"
+) -> DataFrame:
+    """Input rows from a table's numeric or text columns; a row is bad unless all are finite numbers."""
+
+    def number(name: str) -> Column:
+        is_text = isinstance(table.schema[name].dataType, StringType)
+        return finite_number(name) if is_text else F.col(name).cast("double")
+
+    numbers = F.array(*map(number, [label, *features]))
+    rows = with_computed(table.withColumn("line", F.struct(label, *features).cast("string")), numbers=numbers)
+    classified = rows.withColumn("status", F.when(all_finite("numbers"), OK).otherwise("not_numeric"))
+    split = "numbers[0] AS y", f"slice(numbers, 2, {len(features)}) AS features"
+    return accepted_lines(classified, on_error).selectExpr(*kept, *split)
+
+
 def with_intercept(features: Column | str) -> Column:
     """The terms of a row: the constant 1, then its features."""
     return F.array_prepend(features, 1.0)
@@ -34,8 +53,7 @@ def with_intercept(features: Column | str) -> Column:
 
 def summarize(rows: DataFrame, by: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
     """Partial summaries of the rows, any number per group; ``first_line`` is the least ``line_id``, if any."""
-    line_id = "line_id" if "line_id" in rows.columns else F.lit(0).alias("line_id")
-    prepared = _prepared(rows, by, line_id, F.lit(1.0 if weight is None else weight).alias("weight"))
+    prepared = _prepared(rows, by, F.lit(1.0 if weight is None else weight).alias("weight"))
     return _per_key(prepared, factors.summarize_batches, [*by, "n_features"], _SUMMARY)
 
 
@@ -83,13 +101,13 @@ def normal_equations(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per pair of terms ``i, j``: ``gram``, the sum of their product, and ``moment``, that of term i and y.
 
     These plain sums can be added to those of other data. Tasks form them batch by batch as matrix
-    products, and Spark adds up the cells.
+    products, and Spark adds up the cells. ``first_line`` is the least ``line_id`` behind them.
     """
     key = [*by, "n_features"]
-    sums = _per_key(_prepared(rows, by), factors.product_batches, key, "gram array<double>, moment array<double>")
-    cells = sums.selectExpr(*key, "moment", "posexplode(gram) AS (cell, gram)").withColumns(_cell_position())
-    totals = cells.groupBy(*key, "i", "j").agg(F.expr("sum(gram) AS gram"), F.expr("sum(moment[i]) AS moment"))
-    return totals.drop("n_features")
+    sums = _per_key(_prepared(rows, by), factors.product_batches, key, _PRODUCTS)
+    cells = sums.selectExpr(*key, "first_line", "moment", "posexplode(gram) AS (cell, gram)")
+    totals = map(F.expr, ("sum(gram) AS gram", "sum(moment[i]) AS moment", "min(first_line) AS first_line"))
+    return cells.withColumns(_cell_position()).groupBy(*key, "i", "j").agg(*totals).drop("n_features")
 
 
 def correlations(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -99,8 +117,9 @@ def correlations(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.withColumns(_cell_position()).where("i < j").select(*by, "i", "j", "n_rows", "correlation")
 
 
-def _prepared(rows: DataFrame, by: Sequence[str], *extras: Column | str) -> DataFrame:
-    return rows.select(*by, F.size("features").alias("n_features"), "y", "features", *extras)
+def _prepared(rows: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
+    line_id = "line_id" if "line_id" in rows.columns else F.lit(0).alias("line_id")
+    return rows.select(*by, F.size("features").alias("n_features"), "y", "features", line_id, *extras)
 
 
 def _cell_position() -> dict[str, Column]:

@@ -52,12 +52,13 @@ def ranked_scores(
         FROM scores)"""
 
 
-def _one_question(district: str, weekday: str, scoring: str) -> str:
+def one_question(district: str, weekday: str, scoring: str) -> str:
+    """All categories of ``labelled``, ranked for one district and weekday at alpha 1."""
     asked = f"SELECT '{district}' AS pd_district, '{weekday}' AS day_of_week, 1::DOUBLE AS alpha"
     return ranked_scores("FROM labelled", asked, "alpha", scoring=scoring)
 
 
-_SCORES = _one_question("SKELL''S REACH", "Saturday", "as_written")
+_SCORES = one_question("SKELL''S REACH", "Saturday", "as_written")
 
 _LOG_LOSS = "avg(-ln(greatest(coalesce(probability, 0), 1e-15))) AS log_loss"
 
@@ -95,16 +96,9 @@ FROM ({CATEGORY_SCORES})
 
 LIKELIEST_CATEGORIES = f"""
 WITH {LABELLED}
-SELECT place, category, score FROM {_one_question("SKELL''S REACH", "Saturday", "laplace")} WHERE place <= 3
+SELECT place, category, score FROM {one_question("SKELL''S REACH", "Saturday", "laplace")} WHERE place <= 3
 """
 
-LIKELIEST_UNDER_BOTH_SCORINGS = f"WITH {LABELLED}" + " UNION ALL ".join(
-    f"""
-    SELECT '{scoring}' AS scoring, place, category, score
-    FROM {_one_question("ARVENMOOR", "Tuesday", scoring)} WHERE place <= 3"""
-    for scoring in ("as_written", "laplace")
-)
-
 STORED_MODEL = f"""
 WITH counts AS ({count_table("incidents")}),
 seen AS (SELECT DISTINCT feature, feature_value FROM counts WHERE feature != 'total'),

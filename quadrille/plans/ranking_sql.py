@@ -40,8 +40,6 @@ def _canonical(name: str) -> str:
 _DUMP = f"WITH {DUMP_LINKS}, {_iterations(3)}"
 _EXPORT = f"WITH {EXPORTED_LINKS}, {_iterations(3)}"
 
-DUMP_RANKS = f"{_DUMP} SELECT page, page_rank FROM r3"
-
 DUMP_RANKING = f"{_DUMP} SELECT page_rank, page FROM r3 ORDER BY page_rank DESC, page"
 
 TOP_PAGES = f"{_DUMP} SELECT {_place()}, page, page_rank FROM r3 QUALIFY place <= 100"

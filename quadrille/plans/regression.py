@@ -11,7 +11,7 @@ from quadrille.jobs.regression_models import fit_files
 from quadrille.operators import least_squares, regression_checks
 from quadrille.operators.selection import filter_in
 from quadrille.sources.lines import load_statuses
-from quadrille.sources.numeric_rows import good_rows, load_rows, staged_good_rows
+from quadrille.sources.numeric_rows import good_rows, load_rows, numeric_lines, of_first_width, staged_good_rows
 from quadrille.sources.tables import load_lines
 
 MAIN_FILE = "yx_main.csv"
@@ -38,7 +38,8 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file reduced to the sums of products from which its regression can be solved or merged."""
-    return least_squares.normal_equations(_good_rows(spark, data_dir), ["file_name"])
+    sums = least_squares.normal_equations(numeric_lines(_lines(spark, data_dir)), ["file_name"])
+    return of_first_width(sums).drop("first_line")
 
 
 def gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,17 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from copy import copy
-from functools import cached_property
 from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from quadrille.sources import files
 
 BROADCAST_ROWS = 500_000
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 32 << 20
 
 _own_folders: dict[str, str] = {}
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -59,26 +59,22 @@ def scope() -> Iterator[None]:
 class Staged:
     """A DataFrame computed once and kept as a table.
 
-    ``frame`` reads the table and ``rows`` is its row count. Aggregates passed as keywords are measured
-    during the write, at no further pass, and found in ``metrics``.
+    ``frame`` reads the table. Its ``rows``, its uncompressed size and any aggregates passed as keywords
+    are measured during the write, at no further pass; the latter are found in ``metrics``. ``small`` tells
+    whether the table may be sent to every executor.
     """
 
     def __init__(self, frame: DataFrame, **metrics: Column):
         spark = frame.sparkSession
         self._path = new_path(spark)
         observation = Observation()
-        measures = [metric.alias(name) for name, metric in metrics.items()]
-        frame.observe(observation, F.expr("count(*) AS rows"), *measures).write.parquet(self._path)
+        sizes = F.expr("count(*) AS rows"), F.expr(f"nvl(sum({_row_bytes(frame.schema)}), 0) AS bytes")
+        measures = (metric.alias(name) for name, metric in metrics.items())
+        frame.observe(observation, *sizes, *measures).write.parquet(self._path)
         self.frame = spark.read.schema(frame.schema).parquet(self._path)
         self.metrics: dict[str, Any] = dict(observation.get)
         self.rows: int = self.metrics.pop("rows")
-
-    @cached_property
-    def small(self) -> bool:
-        """Whether the measured rows and bytes are few enough to send to every executor."""
-        if self.rows > BROADCAST_ROWS:
-            return False
-        return files.size_in_bytes(self.frame.sparkSession, self._path) <= BROADCAST_BYTES
+        self.small: bool = self.metrics.pop("bytes") <= BROADCAST_BYTES and self.rows <= BROADCAST_ROWS
 
     def join_side(self) -> DataFrame:
         """The table, marked for broadcast if it is small."""
@@ -101,6 +97,25 @@ class Staged:
         return self
 
 
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for the bytes that a row takes in memory: a word per field, and what lies behind that word."""
+    fields = (_extra_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)
+    return " + ".join([f"{8 * len(schema)}L", *filter(None, fields)])
+
+
+def _extra_bytes(value: str, kind: DataType) -> str | None:
+    match kind:
+        case StringType() | BinaryType() | MapType():
+            return f"nvl(octet_length(string({value})), 0)"
+        case StructType():
+            return _row_bytes(kind, f"{value}.")
+        case ArrayType() if each := _extra_bytes("element", kind.elementType):
+            return f"nvl(aggregate({value}, 0L, (total, element) -> total + 8 + {each}), 0)"
+        case ArrayType():
+            return f"8L * nvl(array_size({value}), 0)"
+    return None
+
+
 def _own_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _own_folders:

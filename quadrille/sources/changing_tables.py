@@ -1,8 +1,9 @@
 """Stored tables that take a batch of changes at the cost of the batch, not of the table.
 
 A batch is written as a layer of its own and combined with the earlier layers on reading. Once the
-layers pile up they are folded into one. Every change is one commit of a ``Store``, so a stopped merge
-leaves the previous table readable.
+layers pile up, the newer ones are folded into one. A large layer takes part only when those after it
+have outgrown it, so a row is rewritten logarithmically often. Every change is one commit of a ``Store``,
+and a stopped merge leaves the previous table readable.
 """
 
 from abc import ABC, abstractmethod
@@ -44,17 +45,23 @@ class LayeredTable(ABC):
         layers[f"layer_{len(layers)}"] = self.store.write(self._condense(batch))
         self.store.commit(previous, layers, **notes)
         if len(layers) > MAX_LAYERS:
-            self.compact()
+            sizes = [self.store.size_in_bytes(part) for part in layers.values()]
+            outgrown = (at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :]))
+            self.compact(keep=next(outgrown, len(sizes) - 2))
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
         first, *later = (self.store.read(part) for part in self.store.current().parts.values())
         return self._combine(first, reduce(DataFrame.unionByName, later)) if later else first
 
-    def compact(self) -> None:
-        """Fold all layers into one, which makes reading a plain scan again."""
+    def compact(self, keep: int = 0) -> None:
+        """Fold all layers but the first ``keep`` into one. With none kept, reading is a plain scan again."""
         previous = self.store.current()
-        self.store.commit(previous, {"layer_0": self.store.write(self.read())}, **previous.notes)
+        layers = list(previous.parts.items())
+        later = (self.store.read(part) for _, part in layers[keep:])
+        folded = self._condense(reduce(DataFrame.unionByName, later)) if keep else self.read()
+        parts = {**dict(layers[:keep]), f"layer_{keep}": self.store.write(folded)}
+        self.store.commit(previous, parts, **previous.notes)
 
     @abstractmethod
     def _condense(self, batch: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.text import all_finite, decimal_fields
 from quadrille.operators.joins import lookup
-from quadrille.operators.selection import top_k_per_group, with_computed
+from quadrille.operators.selection import with_computed
 from quadrille.scratch import Staged
 from quadrille.sources.lines import OK, Load, OnError, accepted_lines, read_lines, write_load
 
@@ -29,9 +29,10 @@ def numeric_lines(lines: DataFrame) -> DataFrame:
     return parse_numbers(lines).where("y IS NOT NULL").drop("line")
 
 
-def of_first_width(fits: DataFrame) -> DataFrame:
-    """Of fits per file and width, those of the good rows. Fitting all widths saves a pass to find them."""
-    return top_k_per_group(fits, ["file_name"], ["first_line"], 1).drop("place")
+def of_first_width(summaries: DataFrame) -> DataFrame:
+    """Of summaries per file and width, those of the good rows. Summing all widths saves a pass to find them."""
+    first_of_file = F.expr("first_line = min(first_line) OVER (PARTITION BY file_name)")
+    return summaries.withColumn("_good", first_of_file).where("_good").drop("_good")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

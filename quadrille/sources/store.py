@@ -62,13 +62,17 @@ class Store:
     def write(self, rows: DataFrame) -> Part:
         """Write a table, which stays invisible until a commit names it."""
         part = Part(uuid4().hex, rows.schema.jsonValue())
-        rows.write.parquet(f"{self.path}/data/{part.folder}")
+        rows.write.parquet(self._data(part.folder))
         return part
 
     def read(self, part: Part) -> DataFrame:
         """A written table."""
         reader = self.spark.read.schema(StructType.fromJson(part.schema))
-        return reader.parquet(f"{self.path}/data/{part.folder}")
+        return reader.parquet(self._data(part.folder))
+
+    def size_in_bytes(self, part: Part) -> int:
+        """The space that a written table takes."""
+        return files.size_in_bytes(self.spark, self._data(part.folder))
 
     def commit(self, previous: Version | None, parts: dict[str, Part], **notes: Any) -> Version:
         """Publish the version after ``previous``; it fails if that version exists already."""
@@ -81,7 +85,10 @@ class Store:
         version = self.latest()
         used = {part.folder for part in version.parts.values()} if version else set()
         names = files.visible_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        return [self._data(name) for name in names if name not in used]
+
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
     def _entry(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from quadrille.functions.factors import solve
 from quadrille.operators import least_squares, regression_checks
@@ -76,9 +77,19 @@ def test_dependence_is_still_found_after_many_merges(spark, as_if_huge, configur
     assert fit.coefficients == pytest.approx([1, 1, 1, 0.1, 0.5, 0.5])
 
 
+def test_groups_of_an_ordinary_table(spark):
+    rows = [("a", 1, "0"), ("a", 3, "1"), ("b", 5, "0"), ("b", 4, "1"), ("b", None, "2"), ("b", 9, "NaN")]
+    table = spark.createDataFrame(rows, "shop string, sold int, price string")
+    fits = least_squares.fit(least_squares.from_columns(table, "sold", ["price"], "shop", on_error="drop"), ["shop"])
+    expected = [("a", 0, 1.0), ("a", 1, 2.0), ("b", 0, 5.0), ("b", 1, -1.0)]
+    assert_rows(least_squares.coefficient_rows(fits, "shop"), expected)
+    with pytest.raises(PySparkException, match="not_numeric"):
+        least_squares.fit(least_squares.from_columns(table, "sold", ["price"])).collect()
+
+
 def test_normal_equations(spark):
     expected = [(0, 0, 4.0, 17.0), (0, 1, 6.0, 17.0), (1, 0, 6.0, 37.0), (1, 1, 14.0, 37.0)]
-    assert_rows(least_squares.normal_equations(rows_of(spark, NOISY_LINE)), expected)
+    assert_rows(least_squares.normal_equations(rows_of(spark, NOISY_LINE)).drop("first_line"), expected)
 
 
 @pytest.mark.parametrize("table", [[*DOUBLED, (1, 5, 5)], NOISY_LINE[:2]], ids=["dependent", "too short"])

@@ -32,9 +32,13 @@ def test_staged_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark
     assert kept.frame.count() == 2
 
 
-def test_few_but_wide_rows_are_not_small(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 10_000)
-    assert not Staged(spark.range(1000).select(F.sha2(F.col("id").cast("string"), 512))).small
+@pytest.mark.parametrize(
+    "value", ["repeat('x', 800)", "array_repeat(1D, 100)", "array(struct(array(repeat('x', 800)), string(NULL)))"]
+)
+def test_wide_rows_are_not_small_however_well_they_compress(spark, monkeypatch, value):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 100_000)
+    assert Staged(spark.range(100).selectExpr(f"{value} AS value")).small
+    assert not Staged(spark.range(150).selectExpr(f"{value} AS value")).small
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -121,3 +125,15 @@ def test_the_newest_of_many_versions_is_found(spark, tmp_path):
     for _ in range(20):
         version = store.commit(version, {})
         assert store.latest() == version
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quadrille.sources.changing_tables.MAX_LAYERS", 3)
+    table = SummedTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(50_000).selectExpr("id", "1L AS n"))
+    first = table.store.current().parts["layer_0"]
+    for _ in range(5):
+        table.merge(spark.range(2).selectExpr("id", "1L AS n"))
+    layers = table.store.current().parts
+    assert (layers["layer_0"], len(layers)) == (first, 2)
+    assert_rows(table.read().where("id < 3"), [(0, 6), (1, 6), (2, 1)])
