@@ -15,6 +15,7 @@ from quadrille.operators.joins import lookup
 from quadrille.operators.naive_bayes import TOTAL, NaiveBayes, Scoring, check_alpha, feature_counts
 from quadrille.operators.selection import top_k, with_computed
 from quadrille.scratch import Staged
+from quadrille.session import shuffle_partitions
 from quadrille.sources.tables import small_table
 
 # A forecast that rules out the true class is charged as if it had given it this probability.
@@ -38,7 +39,7 @@ def answer_rows(
     question = [*model.features, "smoothing"]
     asked = rows.where("smoothing IS NOT NULL").select(question).distinct()
     # Questions are placed before they multiply by the classes, and their scores then stay where they are.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     placed = asked.withColumn("_hash", F.xxhash64(*question)).repartition(partitions, "_hash")
     ranked = model.ranked(model.score(placed, F.col("smoothing"), scoring, skip_null), ["_hash", *question])
     best = F.sort_array(F.collect_list(F.struct("place", model.label, "score", "probability")))

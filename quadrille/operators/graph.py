@@ -5,17 +5,22 @@ The links are shuffled once, into one *adjacency* row per linking page. A page w
 repeated links are merged. So neither a row nor a task grows with any one page.
 """
 
+import math
 from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.operators.joins import lookup
 from quadrille.operators.links import link_counts, out_degrees
 from quadrille.scratch import Staged
+from quadrille.session import core_count, shuffle_partitions
 
 SLICE_LINKS = 50_000
 
+_LEAST_LINKS_PER_TASK = 100_000
+
 
 class LinkGraph:
     """Adjacency rows (``page, slice, out_degree, targets``) and the hubs among their pages.
@@ -24,45 +29,36 @@ class LinkGraph:
     iteration moves and sorts only values, never the links. Lost cache blocks are rebuilt from the input.
     """
 
-    def __init__(self, adjacency: DataFrame, hubs: Staged):
+    def __init__(self, adjacency: DataFrame, degrees: "_Degrees"):
         self.adjacency = adjacency
-        self._hubs = hubs
+        self._degrees = degrees
 
     @classmethod
     def from_links(cls, links: DataFrame) -> Self:
         """Lay out ``src, dst`` rows. They are read more than once, so stage links that are costly to make."""
-        hubs = Staged(
-            out_degrees(links)
-            .where(f"out_degree > {SLICE_LINKS}")
-            .selectExpr("page", "out_degree", f"int(ceil(out_degree / {SLICE_LINKS})) AS slices")
-        )
+        degrees = _Degrees(out_degrees(links))
         targets = F.expr("collect_list(struct(dst, n_links)) AS targets")
-        single = links.selectExpr("src AS page", "dst", "1L AS n_links")
-        if not hubs.rows:
-            whole = single.groupBy("page").agg(targets)
-            return cls(whole.selectExpr("page", "0 AS slice", "bigint(size(targets)) AS out_degree", "targets"), hubs)
-
-        of_hubs = links.join(hubs.join_side().withColumnRenamed("page", "src"), "src")
-        sliced = link_counts(of_hubs, "out_degree", "slices").selectExpr(
-            "src AS page", "dst", "n_links", "int(pmod(xxhash64(dst), slices)) AS slice", "out_degree"
-        )
-        ordinary = single.join(hubs.join_side(), "page", "anti").withColumn("slice", F.lit(0))
-        adjacency = (
-            ordinary.unionByName(sliced, allowMissingColumns=True)
-            .groupBy("page", "slice")
-            .agg(F.expr("coalesce(max(out_degree), count(*)) AS out_degree"), targets)
+        if degrees.hubs is None:
+            whole = links.selectExpr("src AS page", "dst", "1L AS n_links").groupBy("page")
+            return cls(whole.agg(F.expr("0 AS slice"), F.expr("count(*) AS out_degree"), targets), degrees)
+
+        hubs = degrees.hubs.select("page AS src", "out_degree", "slices")
+        ordinary = lookup(links, hubs, ["src"], "anti").selectExpr("src AS page", "0 AS slice", "dst", "1L AS n_links")
+        sliced = link_counts(lookup(links, hubs, ["src"]), "out_degree", "slices").selectExpr(
+            "src AS page", "int(pmod(xxhash64(dst), slices)) AS slice", "dst", "n_links", "out_degree"
         )
-        return cls(adjacency, hubs)
+        rows = ordinary.unionByName(sliced, allowMissingColumns=True).groupBy("page", "slice")
+        return cls(rows.agg(F.expr("coalesce(max(out_degree), count(*)) AS out_degree"), targets), degrees)
 
     @classmethod
     def from_adjacency(cls, adjacency: DataFrame) -> Self:
         """Take up stored adjacency rows."""
-        beyond_first = adjacency.where("slice > 0")
-        hubs = Staged(beyond_first.groupBy("page").agg(F.expr("max(slice) + 1 AS slices")))
-        return cls(adjacency.repartition(*_row_key(hubs)), hubs)
+        sizes = F.expr("max(out_degree) AS out_degree"), F.expr("max(slice) + 1 AS slices")
+        degrees = _Degrees(adjacency.groupBy("page").agg(*sizes))
+        return cls(adjacency.repartition(*degrees.row_key), degrees)
 
     def __enter__(self) -> Self:
-        self.adjacency = self.adjacency.sortWithinPartitions(_row_key(self._hubs)).persist()
+        self.adjacency = self._placed(self.adjacency).sortWithinPartitions(self._degrees.row_key).persist()
         return self
 
     def __exit__(self, *_exception: object) -> None:
@@ -70,7 +66,7 @@ class LinkGraph:
 
     def sources(self) -> DataFrame:
         """``page`` and ``out_degree`` of the pages with links."""
-        return self.adjacency.groupBy("page").agg(F.max("out_degree").alias("out_degree"))
+        return self._degrees.sources.frame.select("page", "out_degree")
 
     def contributions(self, values: DataFrame | None, defaults: Mapping[str, Column]) -> DataFrame:
         """``src, dst`` rows with the share of each value that flows along them.
@@ -79,15 +75,13 @@ class LinkGraph:
         gives each one's value for pages that ``values`` lacks. If ``values`` has this graph's
         ``out_degree``, its dead ends are dropped before the join.
         """
-        rows = self.adjacency
         if values is None:
-            held = defaults
+            rows = self.adjacency.withColumns(dict(defaults))
         else:
-            if "out_degree" in values.columns:
-                values = values.where("out_degree > 0")
-            rows = rows.join(self._per_slice(values.select("page", *defaults)), _row_key(self._hubs), "left")
-            held = {name: F.coalesce(name, default) for name, default in defaults.items()}
-        links = rows.withColumns(dict(held)).selectExpr("page", "out_degree", *defaults, "inline(targets)")
+            linking = values.where("out_degree > 0") if "out_degree" in values.columns else values
+            rows = self.adjacency.join(self._per_row(linking.select("page", *defaults)), self._degrees.row_key, "left")
+            rows = rows.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
+        links = rows.selectExpr("page", "out_degree", *defaults, "inline(targets)")
         shares = (f"{name} / out_degree * n_links AS {name}" for name in defaults)
         return links.selectExpr("page AS src", "dst", *shares)
 
@@ -102,11 +96,18 @@ class LinkGraph:
         sums = (F.expr(f"sum({name}) AS {name}") for name in defaults)
         return received.union(linking).groupBy("page").agg(F.expr("max(out_degree) AS out_degree"), *sums)
 
-    def _per_slice(self, values: DataFrame) -> DataFrame:
-        if self._hubs.rows:
-            counted = values.join(self._hubs.join_side().select("page", "slices"), "page", "left")
+    def _per_row(self, values: DataFrame) -> DataFrame:
+        """The values, repeated for each slice of a hub."""
+        if (hubs := self._degrees.hubs) is not None:
+            counted = values.join(hubs.select("page", "slices").join_side(), "page", "left")
             values = counted.selectExpr(*values.columns, "explode(sequence(0, nvl(slices, 1) - 1)) AS slice")
-        return values.hint("merge")
+        return self._placed(values).hint("merge")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Use fewer partitions for a small graph; adaptive execution does not merge cached ones."""
+        spark = rows.sparkSession
+        enough = max(core_count(spark), math.ceil(self._degrees.n_links / _LEAST_LINKS_PER_TASK))
+        return rows.repartition(enough, *self._degrees.row_key) if 2 * enough < shuffle_partitions(spark) else rows
 
 
 def target_names() -> Column:
@@ -114,6 +115,14 @@ def target_names() -> Column:
     return F.expr("flatten(transform(targets, link -> array_repeat(link.dst, int(link.n_links))))")
 
 
-def _row_key(hubs: Staged) -> list[str]:
-    """Without hubs the rows are keyed by page alone, as the sums are, which saves a shuffle per iteration."""
-    return ["page", "slice"] if hubs.rows else ["page"]
+class _Degrees:
+    """The linking pages of a graph, measured before its layout is chosen."""
+
+    def __init__(self, sources: DataFrame):
+        if "slices" not in sources.columns:
+            sources = sources.withColumn("slices", F.expr(f"int(ceil(out_degree / {SLICE_LINKS}))"))
+        self.sources = Staged(sources, links=F.expr("nvl(sum(out_degree), 0)"), hubs=F.expr("count_if(slices > 1)"))
+        self.n_links: int = self.sources.metrics["links"]
+        self.hubs = Staged(self.sources.frame.where("slices > 1")) if self.sources.metrics["hubs"] else None
+        # Without hubs the rows are keyed by page alone, as the sums are, which saves a shuffle per iteration.
+        self.row_key = ["page"] if self.hubs is None else ["page", "slice"]

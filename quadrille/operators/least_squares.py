@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructType
 from quadrille.functions import factors
 from quadrille.functions.text import all_finite, as_column, finite_number
 from quadrille.operators.selection import with_computed
+from quadrille.session import core_count
 from quadrille.sources.lines import OK, OnError, accepted_lines
 
 _SUMMARY = "n_rows bigint, first_line bigint, factor array<double>, low array<double>, high array<double>"
@@ -65,7 +66,7 @@ def solve_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     key = [*by, "n_features"]
     summaries = summaries.select(*key, *factors.Summary._fields)
-    lanes = summaries.sparkSession.sparkContext.defaultParallelism // CORES_PER_LANE
+    lanes = core_count(summaries.sparkSession) // CORES_PER_LANE
     if lanes > 1:
         # A repeated task may cut its rows into other summaries, so all of a task's must share one lane.
         spread = summaries.withColumn("_lane", F.spark_partition_id() % lanes).repartition(*key, "_lane")

@@ -1,9 +1,12 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and what they ask of a session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,3 +23,24 @@ SETTINGS = {
 def build_session(name: str = "quadrille", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and ``spark.checkpoint.dir`` come from the cluster."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for the length of the block."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(before, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)

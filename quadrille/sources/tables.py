@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quadrille.session import core_count
 from quadrille.sources import files
 
 _WORTH_SPREADING_BYTES = 2 << 20
@@ -57,7 +58,7 @@ def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Parsing a line costs far more than moving it. A table with a full split for every core is not shuffled.
     """
-    lines, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    lines, cores = load_table(spark, data_dir, name), core_count(spark)
     if _WORTH_SPREADING_BYTES < files.size_in_bytes(spark, _path(data_dir, name)) < cores * _SPLIT_BYTES:
         return lines.repartition(cores, F.expr(f"line_id DIV {_LINES_KEPT_TOGETHER}"))
     return lines

@@ -5,12 +5,14 @@ Each batch's result is committed together with its id, so a replay of a committe
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrille import scratch
+from quadrille.session import at_most_partitions, core_count
 from quadrille.sources.store import Store
 
 Trigger = Mapping[str, Any]
@@ -18,6 +20,8 @@ Trigger = Mapping[str, Any]
 # Work off what has arrived and stop. Pass ``{"processingTime": "1 minute"}`` instead to keep running.
 CATCH_UP: Trigger = {"availableNow": True}
 
+_STATE_PARTITIONS = 64
+
 
 def start_committing(
     stream: DataFrame,
@@ -41,4 +45,8 @@ def start_committing(
             commit(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{store.path}/checkpoint")
+    # A stream keeps the setting that it starts with. The aggregates here hold little state, and each shuffle
+    # partition would be one more state store to commit in every batch.
+    few_stores = at_most_partitions(stream.sparkSession, min(core_count(stream.sparkSession), _STATE_PARTITIONS))
+    with nullcontext() if output_mode == "append" else few_stores:
+        return writer.start(checkpointLocation=f"{store.path}/checkpoint")
