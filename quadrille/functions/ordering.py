@@ -8,13 +8,16 @@ from quadrille.functions.text import as_column
 TIE_DECIMALS = 9
 TIE_DIGITS = 10
 
+# Equal results often lie exactly between two keys. This lifts them all to the upper one, whatever their noise.
+_PAST_NOISE = 1e-5
+
 _LOWEST_EXPONENT = -307
 _HIGHEST_EXPONENT = 308
 
 
 def decimal_key(value: Column | str) -> Column:
     """A key under which values that agree at nine decimals tie."""
-    return F.round(value, TIE_DECIMALS)
+    return F.rint(as_column(value) * 10.0**TIE_DECIMALS + _PAST_NOISE)
 
 
 def significant_key(value: Column | str) -> Column:
@@ -26,7 +29,7 @@ def significant_key(value: Column | str) -> Column:
     value = as_column(value)
     exponent = F.least(F.greatest(F.floor(F.log10(value)), F.lit(_LOWEST_EXPONENT)), F.lit(_HIGHEST_EXPONENT))
     unit = 10.0 ** (TIE_DIGITS - 1)
-    return exponent * (9 * unit) + F.rint(value / F.pow(10.0, exponent) * unit)
+    return exponent * (9 * unit) + F.rint(value / F.pow(10.0, exponent) * unit + _PAST_NOISE)
 
 
 def random_key(row_id: Column | str, *seeds: Column | int) -> Column:

@@ -3,10 +3,13 @@
 The links are shuffled once, into one *adjacency* row per linking page. A page with more than
 ``SLICE_LINKS`` links is a *hub*: its row is cut into slices that land in different tasks, and its
 repeated links are merged. So neither a row nor a task grows with any one page.
+
+A row's ``targets`` are pairs of ``dst`` and ``n_links``. The page itself is always among them with 0
+links, so that a page which nobody links to still turns up in every sum over targets.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +40,7 @@ class LinkGraph:
     def from_links(cls, links: DataFrame) -> Self:
         """Lay out ``src, dst`` rows. They are read more than once, so stage links that are costly to make."""
         degrees = _Degrees(out_degrees(links))
-        targets = F.expr("collect_list(struct(dst, n_links)) AS targets")
+        targets = F.expr("collect_list(struct(dst, n_links)) || array(struct(page AS dst, 0L AS n_links)) AS targets")
         if degrees.hubs is None:
             whole = links.selectExpr("src AS page", "dst", "1L AS n_links").groupBy("page")
             return cls(whole.agg(F.expr("0 AS slice"), F.expr("count(*) AS out_degree"), targets), degrees)
@@ -69,32 +72,34 @@ class LinkGraph:
         return self._degrees.sources.frame.select("page", "out_degree")
 
     def contributions(self, values: DataFrame | None, defaults: Mapping[str, Column]) -> DataFrame:
-        """``src, dst`` rows with the share of each value that flows along them.
+        """Each distinct ``src, dst`` with the share of each value that flows along it.
 
         A page divides its values evenly among its links. ``defaults`` names the value columns and
         gives each one's value for pages that ``values`` lacks. If ``values`` has this graph's
         ``out_degree``, its dead ends are dropped before the join.
         """
+        # Repeated links lie in one slice, so with the slice in the key they are merged without a shuffle.
+        links = self._flows(values, defaults).where("n_links > 0").groupBy("src", "slice", "dst")
+        return links.agg(*_sums(defaults)).drop("slice")
+
+    def inbound(self, values: DataFrame | None, defaults: Mapping[str, Column]) -> DataFrame:
+        """Every page with its ``out_degree`` and the sum of the contributions that reach it, possibly 0.
+
+        Tasks sum their own contributions first, so a popular target costs one row per task.
+        """
+        own_degree = F.expr("max(if(n_links = 0, out_degree, 0L)) AS out_degree")
+        return self._flows(values, defaults).groupBy(F.expr("dst AS page")).agg(own_degree, *_sums(defaults))
+
+    def _flows(self, values: DataFrame | None, defaults: Mapping[str, Column]) -> DataFrame:
         if values is None:
             rows = self.adjacency.withColumns(dict(defaults))
         else:
             linking = values.where("out_degree > 0") if "out_degree" in values.columns else values
             rows = self.adjacency.join(self._per_row(linking.select("page", *defaults)), self._degrees.row_key, "left")
             rows = rows.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
-        links = rows.selectExpr("page", "out_degree", *defaults, "inline(targets)")
+        links = rows.selectExpr("page", "slice", "out_degree", *defaults, "inline(targets)")
         shares = (f"{name} / out_degree * n_links AS {name}" for name in defaults)
-        return links.selectExpr("page AS src", "dst", *shares)
-
-    def inbound(self, values: DataFrame | None, defaults: Mapping[str, Column]) -> DataFrame:
-        """Every page with its ``out_degree`` and the sum of the contributions that reach it, possibly 0.
-
-        Tasks sum their own contributions first, so a popular target costs one row per task. Linking
-        pages join the same aggregate with nothing to add, which spares an outer join.
-        """
-        received = self.contributions(values, defaults).selectExpr("dst AS page", "0L AS out_degree", *defaults)
-        linking = self.adjacency.selectExpr("page", "out_degree", *(f"0D AS {name}" for name in defaults))
-        sums = (F.expr(f"sum({name}) AS {name}") for name in defaults)
-        return received.union(linking).groupBy("page").agg(F.expr("max(out_degree) AS out_degree"), *sums)
+        return links.selectExpr("page AS src", "slice", "dst", "out_degree", "n_links", *shares)
 
     def _per_row(self, values: DataFrame) -> DataFrame:
         """The values, repeated for each slice of a hub."""
@@ -115,6 +120,10 @@ def target_names() -> Column:
     return F.expr("flatten(transform(targets, link -> array_repeat(link.dst, int(link.n_links))))")
 
 
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
 class _Degrees:
     """The linking pages of a graph, measured before its layout is chosen."""
 

@@ -85,13 +85,15 @@ def iterate(
     """Several iterations. Lineage is cut every few of them; the last few are left to the caller's action."""
     if iterations < 0:
         raise ValueError(f"iterations must be at least 0, not {iterations}")
+    if iterations == 0 and ranks is None:
+        return graph.inbound(None, _first_ranks(walks)).withColumns(_first_ranks(walks))
     saved = None
     for done in range(iterations):
         if done and done % ITERATIONS_PER_PLAN == 0:
             saved = Staged(ranks).replacing(saved)
             ranks = saved.frame
         ranks = step(graph, ranks, walks)
-    return step(graph, None, walks).withColumns(_first_ranks(walks)) if ranks is None else ranks
+    return ranks
 
 
 def rank_pages(links: DataFrame, iterations: int = ITERATIONS, walks: Sequence[Walk] = STANDARD) -> DataFrame:
@@ -187,12 +189,8 @@ def top_pages(ranks: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
 def top_contributors(links: DataFrame, k: int, iterations: int = ITERATIONS) -> DataFrame:
     """For each page, the ``k`` sources that pass it most in the last iteration, and their share of its rank."""
     with LinkGraph.from_links(links) as graph:
-        before_last = iterate(graph, iterations - 1)
-        flows = Staged(
-            graph.contributions(before_last, _first_ranks(STANDARD))
-            .groupBy(F.col("dst").alias("page"), "src")
-            .agg((F.sum("page_rank") * DAMPING).alias("contribution"))
-        ).frame
+        sent = graph.contributions(iterate(graph, iterations - 1), _first_ranks(STANDARD))
+        flows = Staged(sent.selectExpr("dst AS page", "src", f"page_rank * {DAMPING}D AS contribution")).frame
     ranks = flows.groupBy("page").agg((F.sum("contribution") + BASE_RANK).alias("page_rank"))
     leaders = top_k_per_group(flows, ["page"], [decimal_key("contribution").desc(), "src"], k)
     return leaders.join(ranks, "page").selectExpr(

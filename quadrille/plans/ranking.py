@@ -112,8 +112,7 @@ def first_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank that each page sends to each of its targets in the first iteration."""
-    sent = _graph(spark, data_dir).contributions(None, {"contribution": F.lit(BASE_RANK)})
-    return sent.groupBy("src", "dst").agg(F.sum("contribution").alias("contribution"))
+    return _graph(spark, data_dir).contributions(None, {"contribution": F.lit(BASE_RANK)})
 
 
 def first_inbound(spark: SparkSession, data_dir: str) -> DataFrame:

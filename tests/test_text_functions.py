@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.csv_fields import split_fields, unquoted
 from quadrille.functions.markup import canonical_name, is_redirect, link_targets, namespace_of
-from quadrille.functions.ordering import significant_key
+from quadrille.functions.ordering import decimal_key, significant_key
 from quadrille.functions.text import all_finite, decimal_fields, finite_number, trimmed, valid_time
 from tests.awkward_tables import NON_NUMBERS
 
@@ -78,10 +78,17 @@ def test_csv_fields(check):
     check(F.transform(split_fields("text"), unquoted), {**expected, **dict.fromkeys(['"a', 'a"b', '"a"b', ' "a"'])})
 
 
-def test_scores_tie_at_ten_significant_digits(spark):
-    groups = [[0.0], [1e-310], [1.234567891e-20, 1.2345678912e-20], [1.234567892e-20], [0.99999999999, 1.0], [1e308]]
+@pytest.mark.parametrize(
+    ("key", "groups"),
+    [
+        (significant_key, [[0.0], [1e-310], [1.234567891e-20, 1.2345678912e-20], [1.234567892e-20], [1e308]]),
+        (significant_key, [[0.9999999999], [0.99999999999, 1.0], [1.0000000005 - 2e-16, 1.0000000005 + 2e-16]]),
+        (decimal_key, [[0.001992187], [0.0019921875 - 1e-18, 0.0019921875 + 1e-18], [3.0, 3.0000000001], [1e12]]),
+    ],
+)
+def test_values_tie_within_their_groups_only(spark, key, groups):
     values = [(at, value) for at, group in enumerate(groups) for value in group]
     rows = spark.createDataFrame(values, "at int, v double")
-    keyed = sorted(rows.select(significant_key("v"), "at").distinct().collect())
+    keyed = sorted(rows.select(key("v"), "at").distinct().collect())
     assert [row.at for row in keyed] == list(range(len(groups)))
     assert len({row[0] for row in keyed}) == len(groups)
