@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command, run = options.pop("command"), options.pop("run")
     try:
         run(SparkSession.getActiveSession() or build_session(f"quadrille {command}"), **options)
-    except (ValueError, OSError, PySparkException, Py4JError) as error:
+    except (ValueError, OSError, RuntimeError, PySparkException, Py4JError) as error:
         print(f"{command} failed: {error}", file=sys.stderr)
         return 1
     return 0

@@ -11,7 +11,7 @@ TIE_DIGITS = 10
 # Equal results often lie exactly between two keys. This lifts them all to the upper one, whatever their noise.
 _PAST_NOISE = 1e-5
 
-_LOWEST_EXPONENT = -307
+_LOWEST_EXPONENT = -324
 _HIGHEST_EXPONENT = 308
 
 
@@ -24,12 +24,13 @@ def significant_key(value: Column | str) -> Column:
     """A key for values of at least 0 under which those that agree at ten significant digits tie.
 
     It numbers the ten-digit decimals consecutively across powers of ten, so a value that rises to the
-    next power ties with it.
+    next power ties with it. Scaling in two halves keeps that true for the very smallest doubles.
     """
     value = as_column(value)
     exponent = F.least(F.greatest(F.floor(F.log10(value)), F.lit(_LOWEST_EXPONENT)), F.lit(_HIGHEST_EXPONENT))
     unit = 10.0 ** (TIE_DIGITS - 1)
-    return exponent * (9 * unit) + F.rint(value / F.pow(10.0, exponent) * unit + _PAST_NOISE)
+    half_scale = F.pow(10.0, exponent / 2)
+    return exponent * (9 * unit) + F.rint(value / half_scale / half_scale * unit + _PAST_NOISE)
 
 
 def random_key(row_id: Column | str, *seeds: Column | int) -> Column:

@@ -109,7 +109,8 @@ SELECT run AS category, cluster::INT AS cluster_id, cx, cy, n FROM clusters
 """
 
 CLUSTER_COUNTS = f"""{clustering(3, "SELECT *, unnest(range(1, 11)) AS run FROM points", _first_positions("run"))}
-SELECT run::INT AS k, sum(sse) AS sse, min(n) AS smallest, max(n) AS largest FROM clusters GROUP BY run
+SELECT run::INT AS k, sum(sse) AS sse, min(n) AS smallest, max(n) AS largest
+FROM clusters GROUP BY run HAVING count(*) = run
 """
 
 _CLUSTER_DAYS = """

@@ -1,8 +1,12 @@
 """The command line, from files to printed answers and exit codes."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from quadrille.cli import main
+from quadrille.cli import REPORTS, main
+from quadrille.sources.tables import SCHEMAS
 
 INCIDENTS = """\
 Y,Category,Note,PdDistrict,DayOfWeek,X
@@ -68,3 +72,8 @@ def test_report(spark, tmp_path, awkward_dir):
     assert main(["report", "incident_count", awkward_dir, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).first().n == 320
     assert main(["report", "incident_count", awkward_dir, str(tmp_path / "out")]) == 1
+
+
+def test_the_catalogue_lists_every_report():
+    catalogue = (Path(__file__).parents[1] / "docs" / "reports.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == {*REPORTS, *SCHEMAS}

@@ -81,7 +81,8 @@ def test_csv_fields(check):
 @pytest.mark.parametrize(
     ("key", "groups"),
     [
-        (significant_key, [[0.0], [1e-310], [1.234567891e-20, 1.2345678912e-20], [1.234567892e-20], [1e308]]),
+        (significant_key, [[0.0], [5e-324], [3.5e-323], [1e-310], [1e308]]),
+        (significant_key, [[1.234567891e-20, 1.2345678912e-20], [1.234567892e-20]]),
         (significant_key, [[0.9999999999], [0.99999999999, 1.0], [1.0000000005 - 2e-16, 1.0000000005 + 2e-16]]),
         (decimal_key, [[0.001992187], [0.0019921875 - 1e-18, 0.0019921875 + 1e-18], [3.0, 3.0000000001], [1e12]]),
     ],
