@@ -1,9 +1,58 @@
+"""The shared session, and the four sets of tables that reports are tested on."""
+
+from contextlib import ExitStack, contextmanager, nullcontext
+
 import pytest
 
 from quadrille.session import build_session
 from tests.awkward_tables import AWKWARD_TABLES, POSTS
 from tests.support import sample_tables, write_tables
 
+# The tests run thousands of tiny jobs, so these trade peak speed for a quick start.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+TINY_LIMITS = {
+    "quadrille.scratch.BROADCAST_ROWS": 2,
+    "quadrille.operators.joins.HOT_SHARE": 0.1,
+    "quadrille.operators.joins.OPTIONS_PER_BLOCK": 3,
+    "quadrille.operators.graph.SLICE_LINKS": 3,
+    "quadrille.operators.connectivity.LINKS_IN_MEMORY": 5,
+    "quadrille.operators.least_squares.CORES_PER_LANE": 1,
+    "quadrille.operators.least_squares.UNROLLED_TERMS": 1,
+    "quadrille.functions.geometry.UNROLLED_CENTRES": 2,
+    "quadrille.sources.changing_tables.MAX_LAYERS": 1,
+}
+TINY_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Europe/Berlin",
+}
+
+
+@contextmanager
+def changed_settings(spark, settings):
+    with ExitStack() as undo:
+        for key, value in settings.items():
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+        yield
+
+
+@contextmanager
+def tiny_limits(spark):
+    with pytest.MonkeyPatch.context() as patch, changed_settings(spark, TINY_SETTINGS):
+        for name, value in TINY_LIMITS.items():
+            patch.setattr(name, value)
+        yield
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +64,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "OFF",
     }
-    session = build_session("quadrille tests", settings)
+    session = build_session("quadrille tests", {**settings, **QUICK_START})
     yield session
     session.stop()
 
@@ -23,40 +72,15 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch, configure):
+def as_if_huge(spark):
     """Lower every size limit, so that small tables take the paths meant for very large ones."""
-    monkeypatch.setattr("quadrille.scratch.BROADCAST_ROWS", 2)
-    monkeypatch.setattr("quadrille.operators.joins.HOT_SHARE", 0.1)
-    monkeypatch.setattr("quadrille.operators.joins.OPTIONS_PER_BLOCK", 3)
-    monkeypatch.setattr("quadrille.operators.graph.SLICE_LINKS", 3)
-    monkeypatch.setattr("quadrille.operators.connectivity.LINKS_IN_MEMORY", 5)
-    monkeypatch.setattr("quadrille.operators.least_squares.CORES_PER_LANE", 1)
-    monkeypatch.setattr("quadrille.operators.least_squares.UNROLLED_TERMS", 1)
-    monkeypatch.setattr("quadrille.functions.geometry.UNROLLED_CENTRES", 2)
-    monkeypatch.setattr("quadrille.sources.changing_tables.MAX_LAYERS", 1)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.optimizer.windowGroupLimitThreshold": "2",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "Europe/Berlin",
-        }
-    )
+    with tiny_limits(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -69,11 +93,9 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), patrol_posts=POSTS)
 
 
-@pytest.fixture(params=["sample", "awkward", "huge", "empty"])
-def data_dir(request, awkward_dir, empty_dir):
+@pytest.fixture(scope="module", params=["sample", "awkward", "huge", "empty"])
+def data_dir(request, spark, awkward_dir, empty_dir):
     """The sample tables; small tables full of odd rows, also treated as if huge; tables without rows."""
-    if request.param == "sample":
-        return sample_tables("sf0.01")
-    if request.param == "huge":
-        request.getfixturevalue("as_if_huge")
-    return empty_dir if request.param == "empty" else awkward_dir
+    folders = {"sample": sample_tables("sf0.01"), "awkward": awkward_dir, "huge": awkward_dir, "empty": empty_dir}
+    with tiny_limits(spark) if request.param == "huge" else nullcontext():
+        yield folders[request.param]

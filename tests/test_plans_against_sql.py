@@ -1,6 +1,7 @@
 """Every report that SQL can state gives what its statement gives, on ordinary, odd and empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -38,6 +39,19 @@ STATED_REPORTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side: each alone would leave most cores idle."""
+
+    def compare(report, sql):
+        assert_matches_sql(report(spark, data_dir), data_dir, sql)
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    statements = {parameters["report"]: parameters["sql"] for parameters in selected}
+    with ThreadPoolExecutor(5) as pool:
+        yield {report: pool.submit(compare, report, sql) for report, sql in statements.items()}
+
+
 @pytest.mark.parametrize(("report", "sql"), STATED_REPORTS)
-def test_report_matches_its_statement(spark, data_dir, report, sql):
-    assert_matches_sql(report(spark, data_dir), data_dir, sql)
+def test_report_matches_its_statement(comparisons, report, sql):
+    comparisons[report].result()
