@@ -9,6 +9,7 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrille.bad_rows import OnError
 from quadrille.jobs.category_forecast import PLACES, forecast_from_csv
 from quadrille.jobs.hotspots import SEED, hotspots_from_csv
 from quadrille.jobs.rank_dump import rank_dump
@@ -18,7 +19,7 @@ from quadrille.operators.pagerank import DAMPING, ITERATIONS
 from quadrille.plans import forecasting, hotspots, incidents, link_graph, ranking, regression
 from quadrille.session import build_session
 from quadrille.sources.incident_csv import load_exports
-from quadrille.sources.lines import OnError, read_numbered_lines
+from quadrille.sources.lines import read_numbered_lines
 from quadrille.sources.numeric_rows import load_rows
 from quadrille.sources.wiki_dump import load_pages
 

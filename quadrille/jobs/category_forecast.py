@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.frames import small_table
 from quadrille.operators.forecasts import answer_rows, with_smoothing
 from quadrille.operators.naive_bayes import NaiveBayes, Scoring, check_alpha
 from quadrille.scratch import Staged
 from quadrille.sources.incident_csv import read_incident_csv
-from quadrille.sources.tables import small_table
 
 LABEL = "category"
 FEATURES = ("pd_district", "day_of_week")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille import scratch
+from quadrille.bad_rows import OnError
+from quadrille.frames import small_table
 from quadrille.functions.geometry import Position
 from quadrille.operators import kmeans
 from quadrille.operators.selection import filter_in
 from quadrille.scratch import Staged
 from quadrille.sources.incident_csv import read_incident_csv
-from quadrille.sources.lines import OnError
-from quadrille.sources.store import Store
-from quadrille.sources.tables import small_table
+from quadrille.store import Store
 
 SEED = 42
 

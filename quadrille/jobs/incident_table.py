@@ -13,8 +13,8 @@ from quadrille.operators.naive_bayes import feature_counts
 from quadrille.operators.selection import latest_per_key
 from quadrille.scratch import Staged
 from quadrille.sources.changing_tables import NewestTable
-from quadrille.sources.store import Store
 from quadrille.sources.tables import REPORT_FIELDS
+from quadrille.store import Store
 
 UPDATE_VERSION = ("changed_at", "update_id")
 
@@ -35,6 +35,10 @@ class IncidentTable:
         """Apply a batch of corrections, new reports and withdrawals."""
         self._table.merge(updates.select("incident_id", *REPORT_FIELDS, *UPDATE_VERSION, "deleted"))
 
+    def compact(self) -> None:
+        """Fold the merged changes into the table, ahead of many reads."""
+        self._table.compact()
+
     def reports(self) -> DataFrame:
         """The reports that stand, each with the update that decided it, if any, as ``last_update_id``."""
         standing = self._table.read().where("NOT deleted")

@@ -22,6 +22,10 @@ class LinkTable:
         """Apply edits and deletions, in any order and however often; the dump is not read again."""
         self._table.merge(latest_edits(edits).select("title", "targets", *EDIT_VERSION))
 
+    def compact(self) -> None:
+        """Fold the merged changes into the table, ahead of many reads."""
+        self._table.compact()
+
     def links(self) -> DataFrame:
         """One row per link occurrence, with its ``origin``: ``dump`` or ``edit``."""
         outlines = self._table.read().withColumn("origin", F.expr("if(edit_id IS NULL, 'dump', 'edit')"))

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille import scratch
+from quadrille import files, scratch
+from quadrille.bad_rows import OnError
 from quadrille.operators.links import extract_links, outline_pages
 from quadrille.operators.pagerank import DAMPING, ITERATIONS, Walk, rank_pages
 from quadrille.scratch import Staged
-from quadrille.sources import files
-from quadrille.sources.lines import OnError, read_lines
+from quadrille.sources.lines import read_lines
 from quadrille.sources.ranking_file import read_ranking, write_ranking
 from quadrille.sources.wiki_dump import parse_pages
 

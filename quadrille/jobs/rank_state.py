@@ -13,7 +13,7 @@ from quadrille.operators import pagerank
 from quadrille.operators.graph import LinkGraph
 from quadrille.operators.links import extract_links, latest_edits
 from quadrille.scratch import Staged
-from quadrille.sources.store import Store, Version
+from quadrille.store import Store, Version
 
 
 class RankState(NamedTuple):

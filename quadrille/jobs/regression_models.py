@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.bad_rows import OnError
 from quadrille.operators.joins import lookup
 from quadrille.operators.least_squares import coefficient_rows, fit, prediction
 from quadrille.scratch import Staged
-from quadrille.sources.lines import OnError
 from quadrille.sources.numeric_rows import numeric_lines, of_first_width, read_numeric_file
 
 MODEL_SCHEMA = "file_name string, n_rows bigint, coefficients array<double>"

@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.frames import small_table, with_computed
 from quadrille.functions.ordering import decimal_key
 from quadrille.functions.text import finite_number
 from quadrille.operators.joins import lookup
 from quadrille.operators.naive_bayes import TOTAL, NaiveBayes, Scoring, check_alpha, feature_counts
-from quadrille.operators.selection import top_k, with_computed
+from quadrille.operators.selection import top_k
 from quadrille.scratch import Staged
 from quadrille.session import shuffle_partitions
-from quadrille.sources.tables import small_table
 
 # A forecast that rules out the true class is charged as if it had given it this probability.
 LEAST_PROBABILITY = 1e-15

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.frames import with_computed
 from quadrille.functions.text import finite_number, valid_time
-from quadrille.operators.selection import with_computed
 from quadrille.scratch import Staged
-from quadrille.sources.tables import REPORT_FIELDS
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -19,9 +18,10 @@ def with_valid_time(incidents: DataFrame) -> DataFrame:
 def quality_report(incidents: DataFrame) -> DataFrame:
     """Per district, null included, its rows and how many of them show each fault.
 
-    Equal reports are merged first, which both counts the repeated ones and checks each text only once.
+    Reports equal in all but their id are merged first, which counts the repeated ones and saves checks.
     """
-    reports = incidents.groupBy(*REPORT_FIELDS).agg(F.count("*").alias("copies"))
+    fields = [name for name in incidents.columns if name != "incident_id"]
+    reports = incidents.groupBy(fields).agg(F.count("*").alias("copies"))
     time = F.col("time")
     faults = {
         "no_category": F.isnull("category"),

@@ -15,13 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.bad_rows import OK, OnError, accepted_rows
+from quadrille.frames import small_table, with_computed
 from quadrille.functions.geometry import Position, literal_centres, squared_distances, with_nearest
 from quadrille.functions.ordering import random_key
 from quadrille.functions.text import finite_number
-from quadrille.operators.selection import Order, top_k, with_computed
+from quadrille.operators.selection import Order, top_k
 from quadrille.scratch import Staged
-from quadrille.sources.lines import OK, OnError, accepted_lines
-from quadrille.sources.tables import small_table
 
 MAX_CENTRES = 100_000
 
@@ -47,7 +47,7 @@ def to_points(rows: DataFrame, *kept: str, x: str = "x", y: str = "y", on_error:
     typed = rows.select(*kept, x, y, F.format_string("%s, %s", x, y).alias("line"))
     parsed = with_computed(typed, x=finite_number(x), y=finite_number(y))
     status = F.when(F.isnotnull("x") & F.isnotnull("y"), OK).otherwise("no_position")
-    return accepted_lines(parsed.withColumn("status", status), on_error).select(*kept, "x", "y")
+    return accepted_rows(parsed.withColumn("status", status), on_error).select(*kept, "x", "y")
 
 
 def distinct_positions(points: DataFrame, *by: str) -> DataFrame:

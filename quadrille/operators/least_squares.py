@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from quadrille.bad_rows import OK, OnError, accepted_rows
+from quadrille.frames import with_computed
 from quadrille.functions import factors
 from quadrille.functions.text import all_finite, as_column, finite_number
-from quadrille.operators.selection import with_computed
 from quadrille.session import core_count
-from quadrille.sources.lines import OK, OnError, accepted_lines
 
 _SUMMARY = "n_rows bigint, first_line bigint, factor array<double>, low array<double>, high array<double>"
 _PRODUCTS = "first_line bigint, gram array<double>, moment array<double>"
@@ -44,7 +44,7 @@ def from_columns(
     rows = with_computed(table.withColumn("line", F.struct(label, *features).cast("string")), numbers=numbers)
     classified = rows.withColumn("status", F.when(all_finite("numbers"), OK).otherwise("not_numeric"))
     split = "numbers[0] AS y", f"slice(numbers, 2, {len(features)}) AS features"
-    return accepted_lines(classified, on_error).selectExpr(*kept, *split)
+    return accepted_rows(classified, on_error).selectExpr(*kept, *split)
 
 
 def with_intercept(features: Column | str) -> Column:
@@ -108,7 +108,7 @@ def normal_equations(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sums = _per_key(_prepared(rows, by), factors.product_batches, key, _PRODUCTS)
     cells = sums.selectExpr(*key, "first_line", "moment", "posexplode(gram) AS (cell, gram)")
     totals = map(F.expr, ("sum(gram) AS gram", "sum(moment[i]) AS moment", "min(first_line) AS first_line"))
-    return cells.withColumns(_cell_position()).groupBy(*key, "i", "j").agg(*totals).drop("n_features")
+    return cells.withColumns(_cell_position()).groupBy(*key, "i", "j").agg(*totals)
 
 
 def correlations(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:

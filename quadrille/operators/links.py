@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.frames import with_computed
 from quadrille.functions.markup import LINK_PATTERN, canonical_name, is_redirect, link_targets
 from quadrille.functions.text import trimmed
 from quadrille.operators.joins import lookup
-from quadrille.operators.selection import latest_per_key, with_computed
+from quadrille.operators.selection import latest_per_key
 from quadrille.scratch import Staged
 
 EDIT_VERSION = ("edited_at", "edit_id")

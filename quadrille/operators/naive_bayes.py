@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quadrille.functions.ordering import significant_key
 from quadrille.operators.joins import with_options
 from quadrille.scratch import Staged
-from quadrille.sources.store import Store
+from quadrille.store import Store
 
 Scoring = Literal["laplace", "as_written"]
 SCORINGS: tuple[Scoring, ...] = ("as_written", "laplace")

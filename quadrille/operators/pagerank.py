@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.frames import small_table
 from quadrille.functions.ordering import decimal_key
 from quadrille.operators.graph import LinkGraph
 from quadrille.operators.page_ids import number_pages
 from quadrille.operators.selection import top_k, top_k_per_group
 from quadrille.scratch import Staged
-from quadrille.sources.tables import small_table
 
 # The standard ranking: share of rank that follows links, rank that every page is granted, iterations.
 DAMPING = 0.85

@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.frames import small_table, with_computed
 from quadrille.functions.factors import NOISE, Solution, Summary, leverages, solve
 from quadrille.functions.ordering import TIE_DECIMALS
 from quadrille.operators.least_squares import fit, prediction
-from quadrille.operators.selection import top_k, with_computed
-from quadrille.sources.tables import small_table
+from quadrille.operators.selection import top_k
+
+_NOT_ONE_REGRESSION = "expected one regression, but found several groups or rows of different widths"
 
 
 def coefficient_errors(rows: DataFrame) -> DataFrame:
@@ -76,13 +78,20 @@ def robust_fit(rows: DataFrame, threshold: float, iterations: int) -> DataFrame:
     return small_table(rows.sparkSession, table, "iteration int, term int, coefficient double")
 
 
-def cross_validate(rows: DataFrame, folds: int) -> DataFrame:
-    """Per ``fold`` (``line_id`` modulo ``folds``), the errors of a fit to the other folds, in one pass.
+def fit_folds(rows: DataFrame, folds: int, by: Sequence[str] = ()) -> DataFrame:
+    """One fit per ``fold``, which is a row's ``line_id`` modulo ``folds``."""
+    return fit(rows.withColumn("fold", F.pmod("line_id", F.lit(folds)).cast("int")), [*by, "fold"])
+
+
+def cross_validate(fold_fits: DataFrame, folds: int) -> DataFrame:
+    """Per ``fold``, the errors of a fit to the other folds. The rows behind the fits are not read again.
 
     ``baseline_rmse`` is the fold's error when the training mean is predicted for every row.
     """
-    fits = fit(rows.withColumn("fold", F.pmod("line_id", F.lit(folds)).cast("int")), ["fold"])
-    by_fold = {record["fold"]: Summary.from_record(record) for record in fits.collect()}
+    records = fold_fits.take(folds + 1)
+    by_fold = {record["fold"]: Summary.from_record(record) for record in records}
+    if len(by_fold) < len(records):
+        raise ValueError(_NOT_ONE_REGRESSION)
 
     def rmse(summary: Summary, coefficients: np.ndarray) -> float:
         return np.linalg.norm(summary.factor @ np.append(coefficients, -1.0)) / np.sqrt(summary.n_rows)
@@ -97,7 +106,7 @@ def cross_validate(rows: DataFrame, folds: int) -> DataFrame:
             errors = rmse(train, coefficients), rmse(test, coefficients), rmse(test, mean_only)
             table.append((fold, train.n_rows, test.n_rows, *errors))
     schema = "fold int, n_train bigint, n_test bigint, train_rmse double, test_rmse double, baseline_rmse double"
-    return small_table(rows.sparkSession, table, schema)
+    return small_table(fold_fits.sparkSession, table, schema)
 
 
 def ridge_path(single_fit: DataFrame, penalties: Sequence[float]) -> DataFrame:
@@ -142,7 +151,7 @@ def select_features(single_fit: DataFrame, steps: int) -> DataFrame:
 def _summary(single_fit: DataFrame) -> Summary | None:
     records = single_fit.take(2)
     if len(records) > 1:
-        raise ValueError("expected one regression, but found several groups or rows of different widths")
+        raise ValueError(_NOT_ONE_REGRESSION)
     return Summary.from_record(records[0]) if records else None
 
 

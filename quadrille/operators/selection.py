@@ -12,17 +12,6 @@ Order = Sequence[Column | str]
 _LANES = 256
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace costly columns so that each is evaluated once per row.
-
-    Catalyst copies an expression into every filter that mentions its column. It does not look through
-    a generator, so the values are passed through a generator of one row.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [f"`{name}`" for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
-
-
 def filter_in(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """The rows whose ``column`` is exactly one of ``values``; the test reaches the scan."""
     return rows.where(F.col(column).isin(list(values)))

@@ -39,7 +39,7 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file reduced to the sums of products from which its regression can be solved or merged."""
     sums = least_squares.normal_equations(numeric_lines(_lines(spark, data_dir)), ["file_name"])
-    return of_first_width(sums).drop("first_line")
+    return of_first_width(sums).drop("n_features", "first_line")
 
 
 def gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def coefficient_errors(spark: SparkSession, data_dir: str, file_name: str = MAIN
 
 def cross_validation(spark: SparkSession, data_dir: str, file_name: str = MAIN_FILE, folds: int = 5) -> DataFrame:
     """A regression's error on rows that it has not seen."""
-    return regression_checks.cross_validate(staged_good_rows(_lines(spark, data_dir, file_name)), folds)
+    fits = regression_checks.fit_folds(numeric_lines(_lines(spark, data_dir, file_name)), folds, ["file_name"])
+    return regression_checks.cross_validate(of_first_width(fits), folds)
 
 
 def influential_rows(spark: SparkSession, data_dir: str, file_name: str = MAIN_FILE, k: int = 100) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from quadrille.sources import files
+from quadrille import files
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.selection import latest_per_key
-from quadrille.sources.store import Store
+from quadrille.store import Store
 
 MAX_LAYERS = 12
 

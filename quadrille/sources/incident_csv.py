@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.bad_rows import OK, OnError
+from quadrille.frames import with_computed
 from quadrille.functions.csv_fields import split_fields, unquoted
 from quadrille.functions.text import finite_number, trimmed, valid_time
 from quadrille.operators.joins import lookup
-from quadrille.operators.selection import with_computed
 from quadrille.scratch import Staged
-from quadrille.sources.lines import OK, Load, OnError, write_load
+from quadrille.sources.lines import Load, write_load
 
 # Column name for each heading of an export.
 COLUMNS = {

@@ -1,20 +1,14 @@
-"""Raw text lines, and what becomes of those that a reader cannot use.
-
-Readers give each line a ``status``, which is ``ok`` or the reason why not.
-"""
+"""Raw text lines, and loading them into a table with a quarantine beside it."""
 
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quadrille.bad_rows import OK, OnError, enforce
 from quadrille.scratch import Staged
 
-OK = "ok"
-
-OnError = Literal["fail", "drop"]
-
 
 class Load(NamedTuple):
     """The two tables that a load leaves behind, as read back."""
@@ -42,11 +36,6 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
     return lines.join(shifts.join_side(), block).selectExpr("serial + shift AS line_id", "file_name", "line")
 
 
-def accepted_lines(classified: DataFrame, on_error: OnError) -> DataFrame:
-    """The ``ok`` rows. Any other line ends the job with its reason and text, or is dropped."""
-    return _enforce(classified, on_error).where(F.col("status") == OK).drop("status")
-
-
 def write_load(classified: DataFrame, columns: Sequence[str], path: str, on_error: OnError) -> Load:
     """Write ``columns`` of the ``ok`` rows to ``path/table=accepted``, the rest to ``table=quarantine``.
 
@@ -54,7 +43,7 @@ def write_load(classified: DataFrame, columns: Sequence[str], path: str, on_erro
     input and one commit, so a failed load publishes neither.
     """
     accepted = F.col("status") == OK
-    routed = _enforce(classified, on_error).withColumns(
+    routed = enforce(classified, on_error).withColumns(
         {
             "line": F.when(~accepted, F.col("line")),
             "table": F.when(accepted, "accepted").otherwise("quarantine"),
@@ -79,12 +68,3 @@ def _read_blocks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     text = spark.read.text([paths] if isinstance(paths, str) else list(paths))
     origin = "_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start"
     return text.selectExpr(*origin, "value AS line")
-
-
-def _enforce(classified: DataFrame, on_error: OnError) -> DataFrame:
-    if on_error == "drop":
-        return classified
-    if on_error != "fail":
-        raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
-    complaint = F.raise_error(F.format_string("bad input (%s): %s", "status", "line"))
-    return classified.withColumn("status", F.when(F.col("status") == OK, OK).otherwise(complaint))

@@ -9,11 +9,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.bad_rows import OK, OnError, accepted_rows
+from quadrille.frames import with_computed
 from quadrille.functions.text import all_finite, decimal_fields
 from quadrille.operators.joins import lookup
-from quadrille.operators.selection import with_computed
 from quadrille.scratch import Staged
-from quadrille.sources.lines import OK, Load, OnError, accepted_lines, read_lines, write_load
+from quadrille.sources.lines import Load, read_lines, write_load
 
 
 def parse_numbers(lines: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def numeric_lines(lines: DataFrame) -> DataFrame:
 
 def of_first_width(summaries: DataFrame) -> DataFrame:
     """Of summaries per file and width, those of the good rows. Summing all widths saves a pass to find them."""
-    first_of_file = F.expr("first_line = min(first_line) OVER (PARTITION BY file_name)")
-    return summaries.withColumn("_good", first_of_file).where("_good").drop("_good")
+    first_width = F.expr("min_by(n_features, first_line) OVER (PARTITION BY file_name)")
+    return summaries.withColumn("_first", first_width).where("n_features = _first").drop("_first")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def good_rows(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:
     """The good rows of any number of files."""
-    return accepted_lines(classify_lines(lines), on_error).drop("line")
+    return accepted_rows(classify_lines(lines), on_error).drop("line")
 
 
 def staged_good_rows(lines: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def read_numeric_file(spark: SparkSession, path: str, on_error: OnError = "fail"
     lines = read_lines(spark, path)
     heads = (numeric_lines(read_lines(spark, part)).head() for part in sorted(map(unquote, lines.inputFiles())))
     width = next((len(head.features) for head in heads if head), 0)
-    return accepted_lines(_classified(lines, F.lit(width)), on_error).select("y", "features")
+    return accepted_rows(_classified(lines, F.lit(width)), on_error).select("y", "features")
 
 
 def _classified(lines: DataFrame, width: Column) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille import scratch
-from quadrille.sources import files
+from quadrille import files, scratch
 from quadrille.sources.lines import read_lines, read_numbered_lines
 
 SINGLE_FILE_NAME = "ranking.tsv"

@@ -1,16 +1,13 @@
 """The Parquet tables that the ready-made reports read, and SQL access to any DataFrame."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from quadrille import files
 from quadrille.session import core_count
-from quadrille.sources import files
 
 _WORTH_SPREADING_BYTES = 2 << 20
 _SPLIT_BYTES = 128 << 20
@@ -64,13 +61,6 @@ def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return lines
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A few computed rows, such as coefficients or centres, as a DataFrame that needs no task to read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def query_view(rows: DataFrame, name: str, sql: str, values: Mapping[str, Any] | None = None) -> DataFrame:
     """Answer SQL text in which ``rows`` go by ``name``.
 

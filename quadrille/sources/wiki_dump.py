@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.bad_rows import OK, OnError, accepted_rows
+from quadrille.frames import with_computed
 from quadrille.functions.page_xml import page_fields
 from quadrille.functions.text import trimmed
-from quadrille.operators.selection import with_computed
-from quadrille.sources.lines import OK, Load, OnError, accepted_lines, write_load
+from quadrille.sources.lines import Load, write_load
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_pages(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:
     """``title`` and ``body`` of every page line, in place of its ``line``."""
-    return accepted_lines(classify_lines(lines), on_error).drop("line")
+    return accepted_rows(classify_lines(lines), on_error).drop("line")
 
 
 def load_pages(lines: DataFrame, path: str, on_error: OnError = "fail") -> Load:

@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quadrille.sources import files
+from quadrille import files
 
 
 class Part(NamedTuple):

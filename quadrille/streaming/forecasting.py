@@ -11,7 +11,7 @@ from quadrille.operators.forecasts import answer_rows, with_smoothing
 from quadrille.operators.naive_bayes import NaiveBayes, Scoring, feature_counts
 from quadrille.scratch import Staged
 from quadrille.sources.changing_tables import AppendedTable
-from quadrille.sources.store import Store
+from quadrille.store import Store
 from quadrille.streaming.sink import CATCH_UP, Trigger, start_committing
 
 
@@ -59,13 +59,18 @@ class RequestAnswers:
         return self._table.read()
 
     def _answer(self, model: NaiveBayes, scoring: Scoring, requests: DataFrame, batch_id: int) -> None:
-        unanswered = requests.select("request_id", *FEATURES, "alpha").distinct()
-        if self._table.exists():
-            # Ids rise over time, so the range lets the scan skip nearly all stored answers.
-            recent = self.read().where(F.col("request_id") >= requests.agg(F.min("request_id")).first()[0])
-            unanswered = unanswered.join(recent, "request_id", "anti")
-        answered = answer_rows(model, Staged(with_smoothing(unanswered)).frame, k=1, scoring=scoring)
+        answered = answer_rows(model, self._unanswered(requests), k=1, scoring=scoring)
         leaders = answered.selectExpr("request_id", "smoothing", "if(answers[0].score > 0, answers[0], NULL) AS leader")
         status = "CASE WHEN smoothing IS NULL THEN 'bad_alpha' WHEN leader IS NULL THEN 'no_match' ELSE 'ok' END"
         answers = leaders.selectExpr("request_id", f"{status} AS status", "leader.category", "leader.score")
         self._table.merge(answers, batch_id)
+
+    def _unanswered(self, requests: DataFrame) -> DataFrame:
+        distinct = with_smoothing(requests.select("request_id", *FEATURES, "alpha").distinct())
+        batch = Staged(distinct, lowest=F.min("request_id"))
+        if not self._table.exists():
+            return batch.frame
+        # Ids rise over time, so the range lets the scan skip older answers; the rest meet the batch in place.
+        recent = self.read().select("request_id").where(F.col("request_id") >= batch.metrics["lowest"])
+        repeated = batch.derive(recent.join(batch.join_side(), "request_id", "semi"))
+        return Staged(batch.frame.join(repeated.join_side(), "request_id", "anti")).frame

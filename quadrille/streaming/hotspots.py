@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quadrille.frames import small_table
 from quadrille.operators import kmeans
 from quadrille.operators.incident_reports import with_valid_time
 from quadrille.operators.posts import Posts
 from quadrille.sources.changing_tables import NewestTable
-from quadrille.sources.store import Store
-from quadrille.sources.tables import small_table
+from quadrille.store import Store
 from quadrille.streaming.sink import CATCH_UP, Trigger, start_committing
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadrille import scratch
 from quadrille.session import at_most_partitions, core_count
-from quadrille.sources.store import Store
+from quadrille.store import Store
 
 Trigger = Mapping[str, Any]
 

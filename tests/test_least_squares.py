@@ -89,7 +89,7 @@ def test_groups_of_an_ordinary_table(spark):
 
 def test_normal_equations(spark):
     expected = [(0, 0, 4.0, 17.0), (0, 1, 6.0, 17.0), (1, 0, 6.0, 37.0), (1, 1, 14.0, 37.0)]
-    assert_rows(least_squares.normal_equations(rows_of(spark, NOISY_LINE)).drop("first_line"), expected)
+    assert_rows(least_squares.normal_equations(rows_of(spark, NOISY_LINE)).select("i", "j", "gram", "moment"), expected)
 
 
 @pytest.mark.parametrize("table", [[*DOUBLED, (1, 5, 5)], NOISY_LINE[:2]], ids=["dependent", "too short"])
@@ -119,7 +119,8 @@ def test_selection_gains_nothing_from_copies_and_constants(spark):
 
 
 def test_one_fold_cannot_be_validated(spark):
-    assert regression_checks.cross_validate(rows_of(spark, NOISY_LINE[:1]), 5).isEmpty()
+    fits = regression_checks.fit_folds(rows_of(spark, NOISY_LINE[:1]), 5)
+    assert regression_checks.cross_validate(fits, 5).isEmpty()
 
 
 def test_rows_of_different_widths_are_not_one_regression(spark):

@@ -10,8 +10,8 @@ from quadrille.jobs.rank_dump import rank_dump
 from quadrille.operators import pagerank
 from quadrille.operators.graph import LinkGraph
 from quadrille.operators.pagerank import NotSettledError, Walk, rank_pages
-from quadrille.sources.store import Store
 from quadrille.sources.tables import SCHEMAS
+from quadrille.store import Store
 from tests import brute_force
 from tests.support import assert_rows, scratch_tables
 

@@ -17,8 +17,8 @@ from quadrille.plans import forecasting_sql, incidents_sql, link_graph_sql
 from quadrille.plans.inputs import wiki_pages
 from quadrille.scratch import Staged
 from quadrille.sources.changing_tables import NewestTable, SummedTable
-from quadrille.sources.store import Store
 from quadrille.sources.tables import load_table
+from quadrille.store import Store
 from tests.support import assert_matches_sql, assert_rows, scratch_tables, sql_rows
 
 
@@ -108,6 +108,8 @@ def test_incidents_and_counts_ignore_order_and_repeats(spark, tmp_path, awkward_
         table.merge(updates)
         model.merge(updates, incidents)
     assert_matches_sql(table.reports(), awkward_dir, incidents_sql.INCIDENTS_AFTER_UPDATES)
+    table.compact()
+    assert_matches_sql(table.reports(), awkward_dir, incidents_sql.INCIDENTS_AFTER_UPDATES)
     fresh = sql_rows(awkward_dir, forecasting_sql.count_table(f"({incidents_sql.INCIDENTS_AFTER_UPDATES})"))
     assert_rows(NaiveBayes.load(spark, str(tmp_path / "model")).counts, fresh)
 
@@ -118,6 +120,8 @@ def test_link_table_ignores_order_and_repeats(spark, tmp_path, awkward_dir, out_
     for edits in out_of_order(load_table(spark, awkward_dir, "wiki_edits")):
         table.merge(edits)
     assert_matches_sql(table.link_counts(), awkward_dir, link_graph_sql.EDITED_LINKS)
+    table.compact()
+    assert_matches_sql(table.link_counts(), awkward_dir, link_graph_sql.EDITED_LINKS)
 
 
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):

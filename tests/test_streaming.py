@@ -7,8 +7,8 @@ from quadrille.jobs.category_forecast import train_model
 from quadrille.operators.naive_bayes import NaiveBayes
 from quadrille.operators.posts import Posts
 from quadrille.operators.selection import split_by_range
-from quadrille.sources.store import Store
 from quadrille.sources.tables import load_table
+from quadrille.store import Store
 from quadrille.streaming import results_sql
 from quadrille.streaming.forecasting import ClassCounts, RequestAnswers
 from quadrille.streaming.hotspots import MovingCentres, WindowCounts
