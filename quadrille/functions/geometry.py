@@ -9,6 +9,7 @@ iteration, and as columns each term would cost a call into the JVM.
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,9 @@ _MATCH_REACH = 3 * 10.0 ** (-2 * MATCH_DECIMALS)
 # Beyond this many centres, written-out distances would exceed what the JVM compiles to machine code.
 UNROLLED_CENTRES = 64
 
+# Up to this many fixed centres fit into generated code as columns.
+CENTRES_AS_COLUMNS = 40
+
 
 class SqlCentre(NamedTuple):
     """A centre's coordinates as SQL: literals, or the names of columns."""
@@ -47,6 +51,11 @@ def literal_centres(centres: Sequence[Position]) -> list[SqlCentre]:
     return [SqlCentre(sql_double(cx), sql_double(cy)) for cx, cy in centres]
 
 
+def centre_columns(count: int) -> list[SqlCentre]:
+    """Names for centres that lie side by side in a row."""
+    return [SqlCentre(f"_x{at}", f"_y{at}") for at in range(count)]
+
+
 def squared_distances(centres: Sequence[SqlCentre], offsets: Sequence[float] = ()) -> str:
     """SQL for the array of the squared distances of ``x, y`` to the centres, each plus its offset if given."""
     terms = [[*centre, *map(sql_double, offsets[at : at + 1])] for at, centre in enumerate(centres)]
@@ -67,8 +76,6 @@ def with_nearest(points: DataFrame, centres: Sequence[SqlCentre], keys: str | No
     A centre of NaN is never joined. ``keys`` names a column with the centres' ``match_keys``, if they have
     been worked out already. The result is a projection: no join, no row per pair of point and centre.
     """
-    if not centres:
-        raise ValueError("there must be at least one centre")
     # The distances are listed backwards, so that the first of the least belongs to the last such centre.
     count, squares = len(centres), squared_distances(centres[::-1])
     first_match = f"array_position({keys or match_keys(centres)}, {_match_key('x', 'y')})"
@@ -88,6 +95,22 @@ def with_nearest(points: DataFrame, centres: Sequence[SqlCentre], keys: str | No
     )
 
 
+def with_nearest_fixed(points: DataFrame, centres: Sequence[Position]) -> DataFrame:
+    """``with_nearest`` for centres that are the same for all points.
+
+    Plain literals become part of the generated code, which every iteration would then compile anew. Handed
+    over as columns by a generator of one row they are data, and all iterations share the same warm code.
+    """
+    if not centres:
+        raise ValueError("there must be at least one centre")
+    literals, columns = literal_centres(centres), centre_columns(len(centres))
+    if len(centres) > CENTRES_AS_COLUMNS:
+        return with_nearest(points, literals)
+    values, names = [*chain(*literals), match_keys(literals)], [*chain(*columns), "_keys"]
+    beside = points.selectExpr("*", f"inline(array(struct({', '.join(values)}))) AS ({', '.join(names)})")
+    return with_nearest(beside, columns, "_keys").drop(*names)
+
+
 def _array(elements: Sequence[str]) -> str:
     return f"array({', '.join(elements)})"
 

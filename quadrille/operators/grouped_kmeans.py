@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import Position, SqlCentre, literal_centres, match_keys, with_nearest
+from quadrille.functions.geometry import Position, centre_columns, literal_centres, match_keys, with_nearest
 from quadrille.functions.ordering import random_key
 from quadrille.operators.joins import lookup
 from quadrille.operators.kmeans import distinct_positions
@@ -92,9 +92,13 @@ def _in_every_run(positions: DataFrame, name: str, runs: int) -> DataFrame:
 
 def _assign(positions: DataFrame, centres: Staged, by: list[str], k: int) -> DataFrame:
     """Lay each group's centres out in one row, NaN where it has fewer than ``k``, and join that row."""
-    columns = [SqlCentre(f"_x{at}", f"_y{at}") for at in range(k)]
+    columns = centre_columns(k)
     in_order = F.expr("sort_array(collect_list(struct(cluster, cx, cy))) AS _all")
-    coordinates = (f"nvl(get(_all, {at}).c{axis}, double('NaN')) AS _{axis}{at}" for at in range(k) for axis in "xy")
+    coordinates = (
+        f"nvl(get(_all, {at}).c{axis}, double('NaN')) AS {name}"
+        for at, centre in enumerate(columns)
+        for axis, name in centre._asdict().items()
+    )
     wide = (
         centres.frame.groupBy(by)
         .agg(in_order)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadrille.bad_rows import OK, OnError, accepted_rows
 from quadrille.frames import small_table, with_computed
-from quadrille.functions.geometry import Position, literal_centres, squared_distances, with_nearest
+from quadrille.functions.geometry import Position, literal_centres, squared_distances, with_nearest_fixed
 from quadrille.functions.ordering import random_key
 from quadrille.functions.text import finite_number
 from quadrille.operators.selection import Order, top_k
@@ -76,7 +76,7 @@ def seed_centres(points: DataFrame, point_id: str, k: int, seed: int) -> DataFra
 
 def assign(points: DataFrame, centres: Sequence[Position]) -> DataFrame:
     """Add each point's ``cluster``, ``matched`` and ``squared_distance``."""
-    return with_nearest(points, literal_centres(centres))
+    return with_nearest_fixed(points, centres)
 
 
 def members(points: DataFrame, centres: Sequence[Position], cluster: int) -> DataFrame:

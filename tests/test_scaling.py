@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from quadrille.functions.geometry import CENTRES_AS_COLUMNS, UNROLLED_CENTRES
 from quadrille.operators import connectivity, kmeans, least_squares, pagerank
 from quadrille.operators.graph import LinkGraph
 from quadrille.operators.joins import lookup
@@ -38,7 +39,7 @@ def test_points_meet_their_centres_without_join_shuffle_or_python(spark, awkward
     assert not re.search("Join|Exchange|Python", physical_plan(hotspots.nearest_posts(spark, awkward_dir)))
 
 
-@pytest.mark.parametrize("k", [24, 64])
+@pytest.mark.parametrize("k", [24, CENTRES_AS_COLUMNS, UNROLLED_CENTRES])
 def test_assignment_stays_small_enough_to_be_compiled(spark, awkward_dir, configure, capsys, k):
     configure({"spark.sql.adaptive.enabled": "false"})
     positions = kmeans.distinct_positions(hotspots.located_incidents(spark, awkward_dir))
