@@ -84,14 +84,15 @@ def with_nearest(points: DataFrame, centres: Sequence[SqlCentre], keys: str | No
     # code; for the cluster it keeps a later join from evaluating all of this again as a null test.
     coordinates = {axis: F.expr(f"coalesce({axis}, double('NaN'))") for axis in "xy"}
     cluster = f"int(coalesce(if(_match > 0, _match, {last_nearest}), 0))"
-    results = ["cluster", "_match > 0 AS matched", f"_squares[{count} - cluster] AS squared_distance"]
+    results = ["_match > 0 AS matched", f"_squares[{count} - cluster] AS squared_distance"]
     return (
         points.withColumns(coordinates)
         .selectExpr("*", f"{squares} AS _squares")
         .selectExpr("*", "array_min(_squares) AS _least")
         .selectExpr("*", f"if(_least <= {sql_double(_MATCH_REACH)}, {first_match}, 0) AS _match")
         .selectExpr("*", f"{cluster} AS cluster")
-        .selectExpr(*points.columns, *results)
+        .selectExpr("*", *results)
+        .drop("_squares", "_least", "_match")
     )
 
 

@@ -63,9 +63,11 @@ def continue_fit(positions: DataFrame, start: Sequence[Position], iterations: in
 
     A new folder begins at ``start``; otherwise the run goes on from its last complete iteration.
     """
-    store = Store(positions.sparkSession, folder)
-    version = store.latest() or store.commit(None, {}, iteration=0, centres=list(start))
+    store, start = Store(positions.sparkSession, folder), [list(centre) for centre in start]
+    version = store.latest() or store.commit(None, {}, iteration=0, centres=start, start=start)
+    if version.notes["start"] != start:
+        raise ValueError(f"the run in {folder} began at other centres")
     while (done := version.notes["iteration"]) < iterations:
         moved = kmeans.move_centres(positions, version.notes["centres"])
-        version = store.commit(version, {}, iteration=done + 1, centres=moved)
+        version = store.commit(version, {}, iteration=done + 1, centres=moved, start=start)
     return [(cx, cy) for cx, cy in version.notes["centres"]]

@@ -40,7 +40,8 @@ class LinkGraph:
     def from_links(cls, links: DataFrame) -> Self:
         """Lay out ``src, dst`` rows. They are read more than once, so stage links that are costly to make."""
         degrees = _Degrees(out_degrees(links))
-        targets = F.expr("collect_list(struct(dst, n_links)) || array(struct(page AS dst, 0L AS n_links)) AS targets")
+        itself = "struct(page AS dst, 0L AS n_links)"
+        targets = F.expr(f"concat(collect_list(struct(dst, n_links)), array({itself})) AS targets")
         if degrees.hubs is None:
             whole = links.selectExpr("src AS page", "dst", "1L AS n_links").groupBy("page")
             return cls(whole.agg(F.expr("0 AS slice"), F.expr("count(*) AS out_degree"), targets), degrees)

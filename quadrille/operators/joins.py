@@ -30,7 +30,7 @@ def lookup(rows: DataFrame, table: Staged, on: Sequence[str], how: JoinType = "i
         return rows.join(table.join_side(), on, how)
     if rows.select(on).dtypes != table.frame.select(on).dtypes:
         raise TypeError(f"both sides must have the same types in {on}")
-    key = f"xxhash64({', '.join(on)})"
+    key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
     hot_keys = [f"{row.value}L" for row in heavy_values(rows, F.expr(key), HOT_SHARE).collect()]
     if not hot_keys:
         return rows.join(table.frame, on, how)

@@ -8,6 +8,7 @@ folder is ever removed, and the folder itself goes when the application ends.
 """
 
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -23,6 +24,7 @@ from quadrille import files
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20
+METRICS_WAIT_SECONDS = 30
 
 _own_folders: dict[str, str] = {}
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -69,10 +71,10 @@ class Staged:
         self._path = new_path(spark)
         observation = Observation()
         sizes = F.expr("count(*) AS rows"), F.expr(f"nvl(sum({_row_bytes(frame.schema)}), 0) AS bytes")
-        measures = (metric.alias(name) for name, metric in metrics.items())
-        frame.observe(observation, *sizes, *measures).write.parquet(self._path)
+        measures = [*sizes, *(metric.alias(name) for name, metric in metrics.items())]
+        frame.observe(observation, *measures).write.parquet(self._path)
         self.frame = spark.read.schema(frame.schema).parquet(self._path)
-        self.metrics: dict[str, Any] = dict(observation.get)
+        self.metrics: dict[str, Any] = _observed(observation) or self.frame.agg(*measures).first().asDict()
         self.rows: int = self.metrics.pop("rows")
         self.small: bool = self.metrics.pop("bytes") <= BROADCAST_BYTES and self.rows <= BROADCAST_ROWS
 
@@ -97,6 +99,16 @@ class Staged:
         return self
 
 
+def _observed(observation: Observation) -> dict[str, Any] | None:
+    """The metrics of a finished write, unless they are lost: a busy listener bus drops events."""
+    result, deadline = observation._jo.future(), time.monotonic() + METRICS_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if result.isCompleted():
+            return dict(observation.get)
+        time.sleep(0.002)
+    return None
+
+
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for the bytes that a row takes in memory: a word per field, and what lies behind that word."""
     fields = (_extra_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)

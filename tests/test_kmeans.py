@@ -53,6 +53,12 @@ def test_a_match_at_six_decimals_beats_a_nearer_centre(spark):
     assert_rows(assigned.select("id", "cluster", "matched"), [(0, 1, True), (1, 2, True), (2, 3, False), (3, 3, False)])
 
 
+def test_points_from_columns_of_any_name(spark):
+    rows = spark.createDataFrame([("a", 1.5, "2"), ("b", float("nan"), "2")], ["shop name", "lon", "lat"])
+    points = kmeans.to_points(rows, "shop name", x="lon", y="lat", on_error="drop")
+    assert_rows(kmeans.assign(points, [(1.5, 0.0)]), [("a", 1.5, 2.0, 1, False, 4.0)])
+
+
 def test_more_centres_than_are_written_out(spark):
     draw = random.Random(3)
     places = [(draw.random(), draw.random()) for _ in range(600)]
@@ -70,6 +76,8 @@ def test_a_continued_run_does_not_repeat_iterations(tmp_path, positions, monkeyp
         centres = continue_fit(positions, start, iterations, str(tmp_path))
         assert_rows(centres, brute_force.moved_centres(POINTS, start, iterations))
     assert len(moves) == 3
+    with pytest.raises(ValueError, match="other centres"):
+        continue_fit(positions, start[:1], 4, str(tmp_path))
 
 
 @pytest.mark.parametrize("k", [1, 3, 9])

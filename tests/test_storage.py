@@ -41,6 +41,12 @@ def test_wide_rows_are_not_small_however_well_they_compress(spark, monkeypatch,
     assert not Staged(spark.range(150).selectExpr(f"{value} AS value")).small
 
 
+def test_lost_metrics_are_read_from_the_table(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "METRICS_WAIT_SECONDS", 0)
+    staged = Staged(spark.range(5), top=F.max("id"))
+    assert (staged.rows, staged.metrics, staged.small) == (5, {"top": 4}, True)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
