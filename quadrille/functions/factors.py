@@ -79,35 +79,18 @@ class Solution(NamedTuple):
 def solve(system: np.ndarray) -> Solution:
     """The shortest of the vectors that best explain the last column by the others.
 
-    Columns are eliminated longest first. Each is judged dependent against its own noise level, never
-    against another column's size, and is cleared at once so that its noise cannot pass for a tiny feature.
+    This is a complete orthogonal decomposition in the manner of Hough and Vavasis (1997), which stays
+    accurate when the columns differ in size by many powers of ten.
     """
-    rest = system.astype(float)
-    noise = NOISE * _lengths(rest)
-    pivots, steps = [], []
-    while True:
-        lengths = _lengths(rest)
-        spent = lengths <= noise
-        rest[:, spent] = lengths[spent] = 0.0
-        pivot = int(lengths[:-1].argmax())
-        if spent[pivot] or len(pivots) == min(len(rest), len(lengths) - 1):
-            break
-        direction = rest[:, pivot] / lengths[pivot]
-        along = direction @ rest
-        rest -= np.outer(direction, along)
-        noise = np.maximum(noise, np.abs(along) * (noise[pivot] / lengths[pivot]))
-        pivots.append(pivot)
-        steps.append(along)
-
+    pivots, conditions, residual = _eliminate(system)
     coefficients = np.zeros(system.shape[1] - 1)
     if pivots:
         order = pivots + sorted(set(range(len(coefficients))) - set(pivots))
-        conditions = np.array(steps)
         basis, triangle = np.linalg.qr(conditions[:, order].T)
         # Reversed, the lower triangular system is an upper one, which is solved without row exchanges.
         weights = np.linalg.solve(triangle.T[::-1, ::-1], conditions[::-1, -1])[::-1]
         coefficients[order] = basis @ weights
-    return Solution(coefficients, len(pivots), float(lengths[-1] ** 2))
+    return Solution(coefficients, len(pivots), residual * residual)
 
 
 def summarize_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Batches:
@@ -125,16 +108,9 @@ def summarize_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -
 
 def product_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Batches:
     """The plain sums of products, ``gram`` and ``moment``, for each key's rows in each batch."""
-
-    def records() -> Iterator[Record]:
-        for batch in batches:
-            line_ids = batch["line_id"].to_numpy()
-            for values, at, rows in _groups(batch, key):
-                sums = rows.T @ rows
-                gram, moment = sums[:-1, :-1].ravel(), sums[-1, :-1]
-                yield {**values, "first_line": line_ids[at].min(), "gram": gram, "moment": moment}
-
-    return _to_batches(records(), schema)
+    products = ((values, rows.T @ rows) for batch in batches for values, _, rows in _groups(batch, key))
+    records = ({**values, "gram": sums[:-1, :-1].ravel(), "moment": sums[-1, :-1]} for values, sums in products)
+    return _to_batches(records, schema)
 
 
 def merge_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Batches:
@@ -173,6 +149,31 @@ def correlation_matrices(summaries: pa.Array) -> pa.Array:
     return pa.array(matrices, pa.list_(pa.float64()))
 
 
+def _eliminate(system: np.ndarray) -> tuple[list[int], np.ndarray, float]:
+    """The independent columns, one linear condition for each, and the length left of the last column.
+
+    Columns are eliminated longest first. Each counts as dependent by its own noise level, never by
+    another column's size, and is then cleared so that its noise cannot pass for a tiny feature.
+    """
+    sizes = _lengths(system)
+    rest = system / np.where(sizes > 0, sizes, 1.0)
+    noise = np.full(len(sizes), NOISE)
+    pivots, conditions = [], []
+    while True:
+        left = np.sqrt(np.einsum("ij,ij->j", rest, rest))
+        spent = left <= noise
+        rest[:, spent & (left > 0)] = left[spent] = 0.0
+        pivot = int((left * sizes)[:-1].argmax())
+        if spent[pivot] or len(pivots) == min(len(rest), len(sizes) - 1):
+            return pivots, np.array(conditions), float(left[-1] * sizes[-1])
+        direction = rest[:, pivot] / left[pivot]
+        along = direction @ rest
+        rest -= np.outer(direction, along)
+        noise = np.maximum(noise, np.abs(along) * (noise[pivot] / left[pivot]))
+        pivots.append(pivot)
+        conditions.append(along * sizes)
+
+
 def _groups(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[Record, np.ndarray, np.ndarray]]:
     """Each key of a batch with the positions of its rows and their matrix ``[1, x1, ..., xp, y]``."""
     numbered = pa.table(batch.select(key)).append_column("_at", pa.array(np.arange(len(batch))))

@@ -22,7 +22,7 @@ from quadrille.functions.text import all_finite, as_column, finite_number
 from quadrille.session import core_count
 
 _SUMMARY = "n_rows bigint, first_line bigint, factor array<double>, low array<double>, high array<double>"
-_PRODUCTS = "first_line bigint, gram array<double>, moment array<double>"
+_PRODUCTS = "gram array<double>, moment array<double>"
 _SOLUTION = "coefficients array<double>, rank int, sse double, sst double"
 
 # With more cores than this, a group's summaries are merged in lanes before one task merges the lanes.
@@ -102,13 +102,12 @@ def normal_equations(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per pair of terms ``i, j``: ``gram``, the sum of their product, and ``moment``, that of term i and y.
 
     These plain sums can be added to those of other data. Tasks form them batch by batch as matrix
-    products, and Spark adds up the cells. ``first_line`` is the least ``line_id`` behind them.
+    products, and Spark adds up the cells.
     """
     key = [*by, "n_features"]
     sums = _per_key(_prepared(rows, by), factors.product_batches, key, _PRODUCTS)
-    cells = sums.selectExpr(*key, "first_line", "moment", "posexplode(gram) AS (cell, gram)")
-    totals = map(F.expr, ("sum(gram) AS gram", "sum(moment[i]) AS moment", "min(first_line) AS first_line"))
-    return cells.withColumns(_cell_position()).groupBy(*key, "i", "j").agg(*totals)
+    cells = sums.selectExpr(*key, "moment", "posexplode(gram) AS (cell, gram)").withColumns(_cell_position())
+    return cells.groupBy(*key, "i", "j").agg(F.expr("sum(gram) AS gram"), F.expr("sum(moment[i]) AS moment"))
 
 
 def correlations(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:

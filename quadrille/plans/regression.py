@@ -38,8 +38,8 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file reduced to the sums of products from which its regression can be solved or merged."""
-    sums = least_squares.normal_equations(numeric_lines(_lines(spark, data_dir)), ["file_name"])
-    return of_first_width(sums).drop("n_features", "first_line")
+    # Widths are settled first: the sums of one stray, very long line would grow with its length squared.
+    return least_squares.normal_equations(_good_rows(spark, data_dir), ["file_name"]).drop("n_features")
 
 
 def gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

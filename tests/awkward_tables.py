@@ -131,7 +131,7 @@ def _build() -> dict[str, list[tuple]]:
             {
                 "yx_main.csv": ["y,a,b,c,d", "", *main, *main[:3], "1,2", "1,2,3,4,", *spoilt],
                 "yx_wide.csv": _numeric_file(40, 12),
-                "doubled": ["3,1,1", "5,2,2", " 7 , 3 ,+3e0", "8,4,4"],
+                "doubled": ["3,1,1", "5,2,2", " 7 , 3 ,+3e0", "8,4,4", ",".join("1" * 30_000)],
                 "constant": ["4,0.1", "6,0.1", "5,0.1"],
                 "flat": ["0.1,1", "0.1,2", "0.1,4"],
                 "short": _numeric_file(2, 4),
