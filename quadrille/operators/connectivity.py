@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.stars import STAR_SCHEMA, to_stars
+from quadrille.functions.link_combiners import REACH_SCHEMA, STAR_SCHEMA, local_reach, to_stars
 from quadrille.operators.joins import JoinType, lookup
 from quadrille.operators.page_ids import NumberedLinks, number_pages
 from quadrille.scratch import Staged
@@ -91,26 +91,20 @@ def _lowest_reachable(edges: DataFrame) -> Staged:
 
     Nodes also track their ``origin``, the lowest id known to reach them, and keep every leader and origin
     that they ever had as ``shortcuts``. Shortcuts lengthen as they are used, so a long ring or chain takes
-    a few dozen iterations rather than one per page.
+    a few dozen iterations rather than one per page. Tasks begin with what their own links tell.
     """
-
-    def both_ways(routes: DataFrame) -> DataFrame:
-        return routes.selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, onward)")
-
-    def lowest(neighbours: DataFrame) -> DataFrame:
-        return neighbours.groupBy("id").agg(
-            F.expr("least(id, min(leader) FILTER (WHERE onward)) AS leader"),
-            F.expr("least(id, min(origin) FILTER (WHERE NOT onward)) AS origin"),
-        )
-
+    lowest = F.expr("least(id, min(leader)) AS leader"), F.expr("least(id, min(origin)) AS origin")
     found = "array(struct(id AS src, leader AS dst), struct(origin AS src, id AS dst))"
-    direct = both_ways(edges).selectExpr("id", "onward", "other AS leader", "other AS origin")
-    labels = Staged(lowest(direct).selectExpr("*", f"{found} AS shortcuts"))
+    nearby = edges.mapInArrow(partial(local_reach, max_links=LINKS_IN_MEMORY), REACH_SCHEMA)
+    labels = Staged(nearby.groupBy("id").agg(*lowest).selectExpr("*", f"{found} AS shortcuts"))
     while True:
-        routes = both_ways(_with_shortcuts(edges, labels))
-        heard = lookup(routes, labels.select("id AS other", "leader", "origin"), ["other"])
+        routes = _with_shortcuts(edges, labels)
+        both_ways = routes.selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, onward)")
+        neighbours = lookup(both_ways, labels.select("id AS other", "leader", "origin"), ["other"])
+        heard = neighbours.selectExpr("id", "if(onward, leader, NULL) AS leader", "if(onward, NULL, origin) AS origin")
         before = labels.select("id", "leader AS old_leader", "shortcuts").join_side()
-        updated = lowest(heard).join(before, "id").withColumn("shortcuts", F.expr(f"array_union(shortcuts, {found})"))
+        lowered = heard.groupBy("id").agg(*lowest).join(before, "id")
+        updated = lowered.withColumn("shortcuts", F.expr(f"array_union(shortcuts, {found})"))
         labels = Staged(updated, changed=F.expr("count_if(leader != old_leader)")).replacing(labels)
         if not labels.metrics["changed"]:
             return labels

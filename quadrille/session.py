@@ -1,7 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for, and what they ask of a session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,10 +39,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions for the length of the block."""
+    """Lower the session's shuffle partitions, if they are more, for the length of the block."""
     before = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(before, limit))
-    try:
+    with ExitStack() as undo:
+        if before > limit:
+            undo.callback(spark.conf.set, _SHUFFLE_PARTITIONS, before)
+            spark.conf.set(_SHUFFLE_PARTITIONS, limit)
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)

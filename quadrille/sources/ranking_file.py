@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille import files, scratch
+from quadrille.session import at_most_partitions
 from quadrille.sources.lines import read_lines, read_numbered_lines
 
 SINGLE_FILE_NAME = "ranking.tsv"
 
+# Spark pads part numbers to five digits, so more parts would not be in name order.
+_MOST_PARTS = 100_000
+
 
 def sort_by_rank(ranks: DataFrame) -> DataFrame:
     """All pages, best first. The name is part of the range key, so a mass of tied pages is split up."""
@@ -28,14 +32,12 @@ def write_ranking(ranks: DataFrame, folder: str, single_file: bool = False) -> N
     refusal = F.raise_error(F.concat(F.lit("a page name holds a line break: "), page))
     name = F.when(page.contains("\n") | page.contains("\r"), refusal).otherwise(page)
     lines = sort_by_rank(ranks).select(F.concat_ws("\t", F.col("page_rank").cast("string"), name))
-    if not single_file:
-        lines.write.text(folder)
-        return
-    with scratch.scope():
-        parts = scratch.new_path(spark)
+    with scratch.scope(), at_most_partitions(spark, _MOST_PARTS):
+        parts = scratch.new_path(spark) if single_file else folder
         lines.write.text(parts, compression="none")
-        names = files.visible_names(spark, parts)
-        files.publish_joined(spark, f"{folder}/{SINGLE_FILE_NAME}", (f"{parts}/{name}" for name in names))
+        if single_file:
+            in_order = (f"{parts}/{name}" for name in files.visible_names(spark, parts))
+            files.publish_joined(spark, f"{folder}/{SINGLE_FILE_NAME}", in_order)
 
 
 def read_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,13 @@ def passes(monkeypatch):
     return written
 
 
+@pytest.fixture
+def scattered(monkeypatch, configure):
+    """No task sees two links together, as if they were strewn over a vast table."""
+    monkeypatch.setattr(connectivity, "LINKS_IN_MEMORY", 1)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+
+
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_components(spark, shape, passes):
     links = spark.createDataFrame(GRAPHS[shape], SCHEMAS["link_pairs"])
@@ -66,9 +73,7 @@ def test_components(spark, shape, passes):
     assert len(passes) < 50
 
 
-def test_components_take_few_levels_even_if_no_task_sees_two_adjacent_links(spark, passes, monkeypatch, configure):
-    monkeypatch.setattr(connectivity, "LINKS_IN_MEMORY", 1)
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+def test_components_take_few_levels_without_help_from_tasks(spark, passes, scattered):
     links = spark.createDataFrame(chain("p", 500), SCHEMAS["link_pairs"])
     assert_rows(connectivity.link_components(links), brute_force.components(chain("p", 500)))
     assert len(passes) < 50
@@ -81,6 +86,12 @@ def test_traps(spark, shape, passes):
     assert len(passes) < 80
 
 
+def test_traps_take_few_passes_without_help_from_tasks(spark, passes, scattered):
+    links = spark.createDataFrame(GRAPHS["long shapes"], SCHEMAS["link_pairs"])
+    assert_rows(connectivity.rank_traps(links), brute_force.traps(GRAPHS["long shapes"]))
+    assert len(passes) < 80
+
+
 def test_names_that_share_a_fingerprint_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(page_ids, "fingerprint", lambda name: F.xxhash64(name) % 3)
     pairs = [*GRAPHS["rings in a row"], ("x", "y")]
