@@ -18,15 +18,21 @@ _PEELING_PAYS_BELOW = 0.8
 
 
 def link_components(links: DataFrame) -> DataFrame:
-    """Each ``page`` with its ``component`` (the smallest name in it, ignoring direction) and ``n_pages``.
+    """Each ``page`` with its ``component`` (the smallest name in it, ignoring direction) and ``n_pages``."""
+    numbered = number_pages(links)
+    leaders = component_leaders(numbered.links)
+    return _describe_groups(numbered.pages.frame.join(leaders.join_side(), "id"), "component")
+
+
+def component_leaders(edges: DataFrame) -> Staged:
+    """Each ``id`` among the long ``src, dst`` pairs with a ``leader``, which all ids of its component share.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour that
     comes first in a fresh random order. The graph shrinks by a constant factor per level whatever its
     shape, so even a long chain takes logarithmically many levels. Before each shuffle, tasks merge what
     their own links connect, which removes most links and most levels.
     """
-    numbered = number_pages(links)
-    edges, contracted, levels = numbered.links, None, []
+    contracted, levels = None, []
     while contracted is None or contracted.rows:
         combine = partial(to_stars, seed=len(levels), max_links=LINKS_IN_MEMORY)
         stars = Staged(edges.mapInArrow(combine, STAR_SCHEMA)).replacing(contracted)
@@ -43,7 +49,7 @@ def link_components(links: DataFrame) -> DataFrame:
     for level in reversed(levels):
         followed = lookup(level.frame, labels.select("id AS leader", "leader AS top"), ["leader"], "left")
         labels = Staged(followed.selectExpr("id", "nvl(top, leader) AS leader")).replacing(labels)
-    return _describe_groups(numbered.pages.frame.join(labels.join_side(), "id"), "component")
+    return labels
 
 
 def rank_traps(links: DataFrame) -> DataFrame:
