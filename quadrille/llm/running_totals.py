@@ -1,0 +1,44 @@
+"""Running totals over groups of any size."""
+
+from collections.abc import Sequence
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quadrille.operators.joins import lookup
+from quadrille.scratch import Staged
+
+
+class SortedRuns:
+    """Rows cut into runs that follow each other in ``order``, so that no task has to see a whole group.
+
+    ``rows`` holds them with their ``run``. Groups are the values of the non-null columns ``by``.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: Column):
+        self._by, self._order, self._weight = list(by), list(order), weight
+        self._staged = Staged(rows.repartitionByRange(*by, *order).withColumn("run", F.spark_partition_id()))
+        self.rows = self._staged.frame
+
+    def with_totals(self, runs: Column | None = None) -> DataFrame:
+        """Add ``before``, the weight of the group's earlier rows, and ``total``, the weight of the group.
+
+        ``runs`` limits the result to some runs. It is a condition on the group's columns, on ``total``, and on
+        ``run_start`` and ``run_end``, the weights at which a run begins and ends.
+        """
+        sums = self.rows.groupBy(*self._by, "run").agg(F.sum(self._weight).alias("weight"))
+        group = Window.partitionBy(*self._by)
+        end = F.sum("weight").over(group.orderBy("run"))
+        spans = sums.withColumns(
+            {"run_start": end - F.col("weight"), "run_end": end, "total": F.sum("weight").over(group)}
+        )
+        chosen = Staged((spans if runs is None else spans.where(runs)).drop("weight", "run_end"))
+        run = Window.partitionBy(*self._by, "run").orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
+        before = F.col("run_start") + F.sum(self._weight).over(run) - self._weight
+        return lookup(self.rows, chosen, [*self._by, "run"]).withColumn("before", before).drop("run", "run_start")
+
+    def replacing(self, superseded: "SortedRuns | None") -> Self:
+        """Free the space of the runs that these follow in a loop."""
+        self._staged.replacing(superseded and superseded._staged)
+        return self
