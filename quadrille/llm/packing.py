@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from quadrille.llm.batches import flat_bytes, list_values
 from quadrille.llm.best_fit import best_fit
-from quadrille.llm.running_totals import SortedRuns
 from quadrille.llm.subwords import Vocabulary
 from quadrille.operators.joins import lookup
+from quadrille.operators.running_totals import SortedRuns
 from quadrille.scratch import Staged
 
 PIECES_PER_TASK = 8192

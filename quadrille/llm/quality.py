@@ -33,6 +33,11 @@ class Examples(NamedTuple):
     features: np.ndarray
     targets: np.ndarray
 
+    def prior(self) -> float:
+        """The smoothed log odds of the good class."""
+        bad, good = self.targets.sum(axis=0)
+        return math.log((good + 1) / (bad + 1))
+
 
 class CalibratedViews(NamedTuple):
     """The two classifiers, a calibration of each one's log odds, and the weights that combine those."""
@@ -104,7 +109,8 @@ def co_train(
     taught, counts = [Examples(labelled.features[:0], labelled.targets[:0])] * 2, []
     for exchange in range(1, exchanges + 1):
         quotas = [math.ceil(exchange * labels_per_exchange * share) for share in shares]
-        taught = _pseudo_labels(corpus.where("label IS NULL"), _fit_views(labelled, taught), confidence, quotas)
+        teachers = _fit_views(labelled, taught)
+        taught = _pseudo_labels(corpus.where("label IS NULL"), teachers, labelled.prior(), confidence, quotas)
         counts.append((len(taught[0].targets), len(taught[1].targets)))
     return QualityClassifier(_calibrated_views(labelled, taught), buckets, counts)
 
@@ -147,15 +153,20 @@ def _calibrate(calibrations: Sequence[Softmax], log_odds: np.ndarray) -> np.ndar
 
 
 def _pseudo_labels(
-    unlabelled: DataFrame, classifiers: Sequence[Softmax], confidence: float, quotas: list[int]
+    unlabelled: DataFrame, classifiers: Sequence[Softmax], prior: float, confidence: float, quotas: list[int]
 ) -> list[Examples]:
-    """For each view, documents that the other view is sure of: up to ``quotas`` bad and good ones."""
+    """For each view, documents that the other view is sure of: up to ``quotas`` bad and good ones.
+
+    A view must be sure even without the prior, or one that knows nothing would teach the commoner class. Where the
+    views disagree only the surer one teaches, or they would swap opinions in every exchange.
+    """
     sure = math.log(confidence / (1 - confidence))
 
     def confident_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             log_odds = _log_odds(classifiers, _unpack(batch["features"]))
-            row, teacher = np.nonzero(np.abs(log_odds) >= sure)
+            verdict = np.sign((log_odds - prior).sum(axis=1, keepdims=True))
+            row, teacher = np.nonzero(np.minimum(verdict * log_odds, verdict * (log_odds - prior)) >= sure)
             stratum = 2 * (1 - teacher) + (log_odds[row, teacher] > 0)
             yield pa.record_batch({"features": batch["features"].take(row), "stratum": stratum.astype(np.int32)})
 
@@ -168,7 +179,7 @@ def _pseudo_labels(
 
 
 def _calibrated_views(labelled: Examples, taught: Sequence[Examples]) -> CalibratedViews:
-    """Calibrate on the log odds that labelled rows get from classifiers which have not seen them (Platt, 1999)."""
+    """Calibrate on the log odds that labelled rows get from classifiers which have not seen them."""
     classifiers, sizes = _fit_views(labelled, taught), labelled.targets.sum(axis=0)
     log_odds = _log_odds(classifiers, labelled.features)
     if sizes.min() >= _FOLDS:
@@ -177,6 +188,17 @@ def _calibrated_views(labelled: Examples, taught: Sequence[Examples]) -> Calibra
             others = Examples(labelled.features[~unseen], labelled.targets[~unseen])
             log_odds[unseen] = _log_odds(_fit_views(others, taught), labelled.features[unseen])
     softened = labelled.targets @ ((np.diag(sizes) + 1) / (sizes[:, None] + 2))
-    calibrations = [Softmax.fit(log_odds[:, [view]], softened, _PENALTY) for view in range(len(VIEWS))]
-    combination = Softmax.fit(_calibrate(calibrations, log_odds), softened, _PENALTY)
+    calibrations = [_rescaling(log_odds[:, [view]], [0], softened) for view in range(len(VIEWS))]
+    # Both views contain the prior, which must count only once.
+    combination = _rescaling(_calibrate(calibrations, log_odds), [0, labelled.prior()], softened)
     return CalibratedViews(classifiers, calibrations, combination)
+
+
+def _rescaling(log_odds: np.ndarray, neutral: list[float], targets: np.ndarray) -> Softmax:
+    """The best weights for log odds beyond ``neutral`` (Guo et al., 2017).
+
+    Mirroring the rows rules out an intercept, which would undo what the pseudo-labels taught about the boundary.
+    """
+    evidence = log_odds - neutral
+    weights = Softmax.fit(np.vstack([evidence, -evidence]), np.vstack([targets, targets[:, ::-1]]), _PENALTY).weights
+    return Softmax(weights, -(neutral @ weights))

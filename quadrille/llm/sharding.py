@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from quadrille.frames import with_computed
-from quadrille.llm.running_totals import SortedRuns
 from quadrille.operators.joins import lookup
+from quadrille.operators.running_totals import SortedRuns
 from quadrille.scratch import Staged
 
 RECORD_OVERHEAD_BYTES = 8

@@ -41,7 +41,8 @@ def test_traversal_starts_at_the_own_leaf_and_reaches_all():
 def test_calibration_holds_for_other_queries_and_skips_most_leaves(spark):
     rows = list(enumerate(np.random.default_rng(0).normal(size=(4000, 6)).tolist()))
     vectors = table(spark, rows)
-    index, queries = NeighbourIndex(vectors, branching=8, leaf_rows=32, sample_rows=1500), vectors.where("vec_id % 20 = 0")
+    index = NeighbourIndex(vectors, branching=8, leaf_rows=32, sample_rows=1500)
+    queries = vectors.where("vec_id % 20 = 0")
     visits = index.calibrate(vectors.where("vec_id % 20 = 1"), 10)
     assert 1 < visits < index.leaves / 4
     assert recall(index.search(queries, 10, visits).collect(), brute_force(rows, 20, 10)) >= 0.9
@@ -52,7 +53,8 @@ def test_recall_on_the_sample_embeddings(spark):
     found, truth = reports.similar_embeddings(spark, sample_tables("sf0.1")).collect(), brute_force(rows, 100, 10)
     assert len(found) == len(truth) and recall(found, truth) >= 0.9
     vectors = dict(rows)
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-14) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-14)
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -43,12 +43,14 @@ def test_odd_documents_can_be_read_back_from_their_sequences(odd_docs, vocabular
     pieces = defaultdict(list)
     for row in packing.pack_sequences(odd_docs, vocabulary, {64: 80, 256: 280}).collect():
         assert len(row.token_ids) == row.n_tokens == sum(row.lengths) <= row.capacity
-        for doc_id, start, length, end in zip(row.doc_ids, row.starts, row.lengths, accumulate(row.lengths), strict=True):
+        ends = accumulate(row.lengths)
+        for doc_id, start, length, end in zip(row.doc_ids, row.starts, row.lengths, ends, strict=True):
             pieces[doc_id].append((start, row.token_ids[end - length : end]))
     for (doc_id, text), copies in Counter(ODD_TEXTS).items():
         assert set(Counter(start for start, _ in pieces[doc_id]).values()) == {copies}
         *ids, last = (token for _, tokens in sorted(pieces[doc_id])[::copies] for token in tokens)
-        assert last == vocabulary.end_id and b"".join(vocabulary.pieces[token] for token in ids).decode() == (text or "")
+        assert last == vocabulary.end_id
+        assert b"".join(vocabulary.pieces[token] for token in ids).decode() == (text or "")
 
 
 def test_the_plan_does_not_depend_on_partitions(spark, vocabulary, monkeypatch, request):
@@ -63,7 +65,7 @@ def test_sample_documents_are_packed_whole_and_tightly(spark, subwords_of):
     rows = reports.packing_plan(spark, sample_tables("sf0.01")).collect()
     docs = reports.read_table(spark, sample_tables("sf0.01"), "documents").collect()
     lengths = {doc.doc_id: len(subwords_of(doc.text)) for doc in docs}
-    pieces = [(n, start, min(8192, length - start)) for n, length in lengths.items() for start in range(0, length, 8192)]
+    pieces = [(n, start, min(8192, size - start)) for n, size in lengths.items() for start in range(0, size, 8192)]
     assert_rows([(row.doc_id, row.start, row.n_tokens) for row in rows], pieces)
     capacities = {row.sequence_id: row.capacity for row in rows}
     assert sum(lengths.values()) > 0.99 * sum(capacities.values()) and len(set(capacities.values())) > 2

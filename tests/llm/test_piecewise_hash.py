@@ -22,7 +22,8 @@ def signature(data, block_size):
 
 def scores(spark, pairs, fingerprint=piecewise_hash):
     first, second = fingerprint(F.col("a")), fingerprint(F.col("b"))
-    rows = small_table(spark, pairs, "a string, b string").select(likeness(first, second), likeness(second, first)).collect()
+    table = small_table(spark, pairs, "a string, b string")
+    rows = table.select(likeness(first, second), likeness(second, first)).collect()
     assert all(one_way == other_way for one_way, other_way in rows)
     return [row[0] for row in rows]
 

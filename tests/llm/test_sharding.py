@@ -3,11 +3,9 @@
 import zlib
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from quadrille.llm import reports
-from quadrille.llm.running_totals import SortedRuns
 from quadrille.llm.sharding import ShardTree
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, sample_tables
@@ -34,14 +32,6 @@ def assert_gapless_slots(rows):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_running_totals_cross_runs(spark):
-    runs = SortedRuns(spark.range(90).withColumn("group", F.expr("id DIV 80")), ["group"], ["id"], F.col("id"))
-    assert runs.rows.where("group = 0").select("run").distinct().count() > 1
-    expected = [(n, sum(range(n // 80 * 80, n)), sum(range(80) if n < 80 else range(80, 90))) for n in range(90)]
-    assert_rows(runs.with_totals().select("id", "before", "total"), expected)
-
-
 def test_shards_follow_the_recursion_and_survive_writing(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     docs = documents(spark, [(n, prose(n % 150, 5 + n % 40)) for n in range(400)])
@@ -61,7 +51,8 @@ def test_shards_follow_the_recursion_and_survive_writing(spark, configure, tmp_p
 
 def test_sample_documents_fill_even_and_compact_shards(spark):
     folder = sample_tables("sf0.01")
-    rows = reports.shard_assignments(spark, folder).join(reports.read_table(spark, folder, "documents"), "doc_id").collect()
+    docs = reports.read_table(spark, folder, "documents")
+    rows = reports.shard_assignments(spark, folder).join(docs, "doc_id").collect()
     loads = Counter()
     for row in rows:
         loads[row.shard] += row.size

@@ -86,8 +86,8 @@ def test_groups_of_the_sample_documents(spark):
 
 
 def test_groups_of_odd_rows(odd_docs):
-    found = [(doc_id, value % 2**64, first) for doc_id, value, first in simhash.near_duplicate_groups(odd_docs).collect()]
-    assert_rows(found, expected_groups(ODD_TEXTS))
+    found = simhash.near_duplicate_groups(odd_docs).collect()
+    assert_rows([(doc_id, value % 2**64, first) for doc_id, value, first in found], expected_groups(ODD_TEXTS))
 
 
 def test_one_row_of_each_group_stays_unchanged(odd_docs):
