@@ -4,6 +4,9 @@ Rows ``[1, x1, ..., xp, y]`` are summarised by the triangular factor R of their
 equals their sums of products, so R answers every least-squares question about them, but it loses half
 as many digits as the sums would. Stacking two factors and factoring again merges them (the tall and
 skinny QR of Demmel, Grigori, Hoemmen and Langou, 2012).
+
+Each column is measured from its *origin*, the value in its range that is nearest to 0. So a small spread
+beside a huge offset, as in a time in microseconds, keeps all its digits.
 """
 
 import math
@@ -23,87 +26,141 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # What is left of a column counts as noise below this share of the column's own length.
 NOISE = 1e-12
 
+# A task hands on its summaries early once they hold this many numbers.
+NUMBERS_HELD = 4_000_000
+
+_NUMBERS_PER_KEY = 100
 _SUMMARIES_PER_BATCH = 1_000
 
 Record = dict[str, Any]
 Batches = Iterator[pa.RecordBatch]
 
 
+class Solution(NamedTuple):
+    """Coefficients, the number of independent terms, and the summed squared residuals.
+
+    ``anchor`` is a fitted value and then the features that it belongs to. Predictions that start there avoid the
+    cancellation between a huge intercept and huge features.
+    """
+
+    coefficients: np.ndarray
+    rank: int
+    sse: float
+    anchor: np.ndarray
+
+
 class Summary(NamedTuple):
-    """What is kept of a group of rows. ``low`` and ``high`` bound each column, to tell constant ones."""
+    """What is kept of a group of rows. ``low`` and ``high`` bound each column, and so fix its origin."""
 
     n_rows: int
     first_line: int
-    factor: np.ndarray
+    shifted_factor: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
+    @classmethod
+    def of_rows(cls, rows: np.ndarray, weights: np.ndarray | float = 1.0, first_line: int = 0) -> "Summary":
+        """The summary of a matrix ``[1, x1, ..., xp, y]``."""
+        low, high = rows.min(0), rows.max(0)
+        shifted = (rows - _origin(low, high)) * np.sqrt(np.reshape(weights, (-1, 1)))
+        return cls(len(rows), first_line, np.linalg.qr(shifted, mode="r"), low, high)
+
     @classmethod
     def from_record(cls, record: Any) -> "Summary":
         """The summary held by a row or a dictionary."""
         low, high = np.array(record["low"]), np.array(record["high"])
-        return cls(record["n_rows"], record["first_line"], np.reshape(record["factor"], (-1, len(low))), low, high)
+        factor = np.reshape(record["shifted_factor"], (-1, len(low)))
+        return cls(record["n_rows"], record["first_line"], factor, low, high)
 
     def to_record(self) -> Record:
         """The fields as the values of a row."""
-        return {**self._asdict(), "factor": self.factor.ravel()}
+        return {**self._asdict(), "shifted_factor": self.shifted_factor.ravel()}
+
+    @property
+    def origin(self) -> np.ndarray:
+        """What has been subtracted from each column."""
+        return _origin(self.low, self.high)
 
     def merged(self, other: "Summary") -> "Summary":
         """The summary of the rows of both."""
-        return Summary(
-            self.n_rows + other.n_rows,
-            min(self.first_line, other.first_line),
-            np.linalg.qr(np.vstack([self.factor, other.factor]), mode="r"),
-            np.minimum(self.low, other.low),
-            np.maximum(self.high, other.high),
-        )
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        origin = _origin(low, high)
+        factor = np.linalg.qr(np.vstack([self._measured_from(origin), other._measured_from(origin)]), mode="r")
+        return Summary(self.n_rows + other.n_rows, min(self.first_line, other.first_line), factor, low, high)
+
+    def penalised(self, penalty: float) -> "Summary":
+        """With one more row per feature, which asks for a slope of 0 with the weight ``penalty``."""
+        restraints = math.sqrt(penalty) * np.eye(len(self.low))[1:-1]
+        return self._replace(shifted_factor=np.linalg.qr(np.vstack([self.shifted_factor, restraints]), mode="r"))
+
+    def means(self) -> np.ndarray:
+        """The means of ``[x1, ..., xp, y]``."""
+        return (self.origin + self.shifted_factor[0] / (self.shifted_factor[0, 0] or 1.0))[1:]
 
     def centred(self) -> np.ndarray:
         """The factor of ``[x1, ..., xp, y]`` less their means; constant columns are exactly 0."""
-        return np.where(self.low < self.high, self.factor, 0.0)[1:, 1:]
+        return self.shifted_factor[1:, 1:]
+
+    def noise(self) -> np.ndarray:
+        """The length up to which a centred column may stem from arithmetic or from the last bit of its values."""
+        last_bits = np.finfo(float).eps * np.abs(self.origin) * abs(self.shifted_factor[0, 0])
+        return (NOISE * _lengths(self.shifted_factor) + last_bits)[1:]
 
     def sst(self) -> float:
         """The summed squared deviations of y from its mean; 0 if they are only noise."""
-        spread, size = math.hypot(*self.factor[1:, -1]), math.hypot(*self.factor[:, -1])
-        return spread * spread if spread > NOISE * size else 0.0
+        spread = math.hypot(*self.centred()[:, -1])
+        return spread * spread if spread > self.noise()[-1] else 0.0
 
+    def rmse(self, slopes: np.ndarray, anchor: np.ndarray) -> float:
+        """The root mean squared residual of these rows under any slopes through any anchor."""
+        level = anchor[0] - self.origin[-1] + slopes @ (self.origin[1:-1] - anchor[1:])
+        return math.hypot(*self.shifted_factor @ [level, *slopes, -1.0]) / math.sqrt(self.n_rows)
 
-class Solution(NamedTuple):
-    """Coefficients, the number of independent terms, and the summed squared residuals."""
-
-    coefficients: np.ndarray
-    rank: int
-    sse: float
+    def _measured_from(self, origin: np.ndarray) -> np.ndarray:
+        return self.shifted_factor + np.outer(self.shifted_factor[:, 0], self.origin - origin)
 
 
-def solve(system: np.ndarray) -> Solution:
-    """The shortest of the vectors that best explain the last column by the others.
+def solve(summary: Summary) -> Solution:
+    """The shortest of the coefficient vectors that best explain y.
 
-    This is a complete orthogonal decomposition in the manner of Hough and Vavasis (1997), which stays
-    accurate when the columns differ in size by many powers of ten.
+    Independent features are chosen among the centred columns, where offsets play no part. Every other column, y
+    included, is then written as a constant plus multiples of those, which gives one equation per independent term.
     """
-    pivots, conditions, residual = _eliminate(system)
-    coefficients = np.zeros(system.shape[1] - 1)
-    if pivots:
-        order = pivots + sorted(set(range(len(coefficients))) - set(pivots))
-        basis, triangle = np.linalg.qr(conditions[:, order].T)
-        # Reversed, the lower triangular system is an upper one, which is solved without row exchanges.
-        weights = np.linalg.solve(triangle.T[::-1, ::-1], conditions[::-1, -1])[::-1]
-        coefficients[order] = basis @ weights
-    return Solution(coefficients, len(pivots), residual * residual)
+    centred, means = summary.centred(), summary.means()
+    pivots, conditions, residual, noise = _eliminate(centred, summary.noise())
+    multiples = np.linalg.solve(np.triu(conditions[:, pivots]), conditions)
+    doubt = noise[:-1] / np.abs(np.diag(conditions[:, pivots]))[:, None]
+    shares = np.where(np.abs(multiples[:, :-1]) > doubt, multiples[:, :-1], 0.0)
+    shares[:, pivots] = np.eye(len(pivots))
+    constants = means[:-1] - means[pivots] @ shares
+    constants[np.abs(constants) <= NOISE * np.abs(means[pivots]) @ np.abs(shares)] = 0.0
+
+    equations = np.block([[np.ones((1, 1)), constants[None]], [np.zeros((len(pivots), 1)), shares]])
+    coefficients = _shortest(equations, np.append(means[-1] - means[pivots] @ multiples[:, -1], multiples[:, -1]))
+    first_row = summary.shifted_factor[0] / (summary.shifted_factor[0, 0] or 1.0)
+    level = summary.origin[-1] + (first_row[-1] - first_row[1:-1] @ coefficients[1:])
+    return Solution(coefficients, len(equations), residual * residual, np.append(level, summary.origin[1:-1]))
 
 
 def summarize_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Batches:
-    """One summary for each key's rows in each batch, merged while the key stays the same."""
+    """One summary for each key of a task, or a few if its keys are too many to hold."""
 
-    def summaries() -> Iterator[tuple[Record, Summary]]:
+    def summaries() -> Iterator[tuple[tuple, Summary]]:
+        held: dict[tuple, Summary] = {}
+        numbers = 0
         for batch in batches:
             line_ids, weights = batch["line_id"].to_numpy(), batch["weight"].to_numpy()
             for values, at, rows in _groups(batch, key):
-                factor = np.linalg.qr(rows * np.sqrt(weights[at, None]), mode="r")
-                yield values, Summary(len(at), int(line_ids[at].min()), factor, rows.min(0), rows.max(0))
-
-    return _to_batches(({**values, **summary.to_record()} for values, summary in _merge_runs(summaries())), schema)
+                group, summary = tuple(values.values()), Summary.of_rows(rows, weights[at], int(line_ids[at].min()))
+                numbers += 0 if group in held else rows.shape[1] ** 2 + _NUMBERS_PER_KEY
+                held[group] = held[group].merged(summary) if group in held else summary
+            if numbers > NUMBERS_HELD:
+                yield from held.items()
+                held, numbers = {}, 0
+        yield from held.items()
+
+    records = ({**dict(zip(key, group, strict=True)), **summary.to_record()} for group, summary in summaries())
+    return _to_batches(records, schema)
 
 
 def product_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Batches:
@@ -118,7 +175,7 @@ def merge_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Ba
 
     def record(values: Record, summary: Summary) -> Record:
         if "coefficients" in schema.names:
-            values = {**values, **solve(summary.factor)._asdict(), "sst": summary.sst()}
+            values = {**values, **solve(summary)._asdict(), "sst": summary.sst()}
         return {**values, **summary.to_record()}
 
     rows = (row for batch in batches for row in batch.to_pylist())
@@ -126,9 +183,9 @@ def merge_batches(batches: Batches, key: Sequence[str], schema: pa.Schema) -> Ba
     return _to_batches((record(*run) for run in _merge_runs(summaries)), schema)
 
 
-def leverages(features: pa.Array, inverse_factor: np.ndarray) -> pa.Array:
-    """The leverage of each row of features, given the inverse of the design's factor."""
-    values = features.flatten().to_numpy().reshape(len(features), len(inverse_factor) - 1)
+def leverages(features: pa.Array, origin: np.ndarray, inverse_factor: np.ndarray) -> pa.Array:
+    """The leverage of each row of features, given their origin and the inverse of the shifted design's factor."""
+    values = features.flatten().to_numpy().reshape(len(features), len(origin)) - origin
     # A matrix product may treat a row by its place in the batch; this gives equal rows equal results.
     mapped = np.tile(inverse_factor[0], (len(values), 1))
     for column, weights in zip(values.T, inverse_factor[1:], strict=True):
@@ -149,31 +206,46 @@ def correlation_matrices(summaries: pa.Array) -> pa.Array:
     return pa.array(matrices, pa.list_(pa.float64()))
 
 
-def _eliminate(system: np.ndarray) -> tuple[list[int], np.ndarray, float]:
-    """The independent columns, one linear condition for each, and the length left of the last column.
+def _origin(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.append(0.0, np.clip(0.0, low[1:], high[1:]))
+
+
+def _eliminate(system: np.ndarray, noise: np.ndarray) -> tuple[list[int], np.ndarray, float, np.ndarray]:
+    """The independent columns, a linear condition for each, the length left of the last column, and the noise.
 
     Columns are eliminated longest first. Each counts as dependent by its own noise level, never by
     another column's size, and is then cleared so that its noise cannot pass for a tiny feature.
     """
     sizes = _lengths(system)
-    rest = system / np.where(sizes > 0, sizes, 1.0)
-    noise = np.full(len(sizes), NOISE)
+    units = np.where(sizes > 0, sizes, 1.0)
+    rest, noise = system / units, noise / units
     pivots, conditions = [], []
     while True:
         left = np.sqrt(np.einsum("ij,ij->j", rest, rest))
         spent = left <= noise
         rest[:, spent & (left > 0)] = left[spent] = 0.0
+        if spent[:-1].all() or len(pivots) == len(rest):
+            return pivots, np.reshape(conditions, (-1, len(sizes))), float(left[-1] * sizes[-1]), noise * units
         pivot = int((left * sizes)[:-1].argmax())
-        if spent[pivot] or len(pivots) == min(len(rest), len(sizes) - 1):
-            return pivots, np.array(conditions), float(left[-1] * sizes[-1])
         direction = rest[:, pivot] / left[pivot]
         along = direction @ rest
         rest -= np.outer(direction, along)
+        rest[:, pivot] = 0.0
         noise = np.maximum(noise, np.abs(along) * (noise[pivot] / left[pivot]))
         pivots.append(pivot)
         conditions.append(along * sizes)
 
 
+def _shortest(equations: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The shortest solution of independent equations. Each one's largest term leads, which keeps small ones exact."""
+    order = list(dict.fromkeys([*np.abs(equations).argmax(axis=1).tolist(), *range(equations.shape[1])]))
+    basis, triangle = np.linalg.qr(equations[:, order].T)
+    solution = np.empty(len(order))
+    # Reversed, the lower triangular system is an upper one, which is solved without row exchanges.
+    solution[order] = basis @ np.linalg.solve(triangle.T[::-1, ::-1], values[::-1])[::-1]
+    return solution
+
+
 def _groups(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[Record, np.ndarray, np.ndarray]]:
     """Each key of a batch with the positions of its rows and their matrix ``[1, x1, ..., xp, y]``."""
     numbered = pa.table(batch.select(key)).append_column("_at", pa.array(np.arange(len(batch))))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.bad_rows import OnError
+from quadrille.bad_rows import OK, OnError
+from quadrille.frames import with_computed
+from quadrille.functions.text import all_finite, decimal_fields
 from quadrille.operators.joins import lookup
 from quadrille.operators.least_squares import coefficient_rows, fit, prediction
 from quadrille.scratch import Staged
+from quadrille.sources.lines import Load, write_load
 from quadrille.sources.numeric_rows import numeric_lines, of_first_width, read_numeric_file
 
-MODEL_SCHEMA = "file_name string, n_rows bigint, coefficients array<double>"
+MODEL_SCHEMA = "file_name string, n_rows bigint, coefficients array<double>, anchor array<double>"
 
 
 def fit_file(spark: SparkSession, path: str, on_error: OnError = "fail") -> DataFrame:
@@ -25,7 +28,7 @@ def fit_files(lines: DataFrame) -> DataFrame:
 
 def save_models(fits: DataFrame, path: str) -> None:
     """Write every file's coefficients as a new model table."""
-    fits.select("file_name", "n_rows", "coefficients").write.parquet(path)
+    fits.select("file_name", "n_rows", "coefficients", "anchor").write.parquet(path)
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
@@ -37,13 +40,31 @@ def score_lines(lines: DataFrame, models: DataFrame) -> DataFrame:
     """``prediction`` and ``residual`` of every numeric line that suits its file's model, with that model."""
     modelled = lookup(lines, Staged(models), ["file_name"])
     rows = numeric_lines(modelled).where("size(features) + 1 = size(coefficients)")
-    return rows.withColumn("prediction", prediction("coefficients")).withColumn("residual", F.expr("y - prediction"))
+    return rows.withColumn("prediction", prediction()).withColumn("residual", F.expr("y - prediction"))
+
+
+def score_new_lines(lines: DataFrame, models: DataFrame, path: str, on_error: OnError = "fail") -> Load:
+    """Write the ``prediction`` for lines of features alone, each under the model that its ``file_name`` names.
+
+    With ``on_error="drop"`` other lines go to a quarantine, as ``no_model``, ``not_numeric`` or ``wrong_width``.
+    """
+    parsed = with_computed(lookup(lines, Staged(models), ["file_name"], "left"), features=decimal_fields("line"))
+    status = (
+        F.when(F.isnull("coefficients"), "no_model")
+        .when(~all_finite("features"), "not_numeric")
+        .when(F.size("features") + 1 != F.size("coefficients"), "wrong_width")
+        .otherwise(OK)
+    )
+    predicted = F.when(F.col("status") == OK, prediction()).alias("prediction")
+    classified = parsed.withColumn("status", status).select(*lines.columns, "status", predicted)
+    return write_load(classified, ["prediction"], path, on_error)
 
 
 def fit_statistics(lines: DataFrame) -> DataFrame:
     """``rmse``, ``mae`` and ``r2`` of each file that has more good rows than terms."""
     fits = fit_files(lines).withColumn("n_terms", F.size("coefficients")).where("n_rows > n_terms")
-    models = fits.selectExpr("file_name", "n_rows", "n_terms", "sqrt(sse / n_rows) AS rmse", "r2", "coefficients")
+    rmse = "sqrt(sse / n_rows) AS rmse"
+    models = fits.selectExpr("file_name", "n_rows", "n_terms", rmse, "r2", "coefficients", "anchor")
     per_file = score_lines(lines, models).groupBy("file_name", "n_rows", "n_terms", "rmse", "r2")
     statistics = per_file.agg(F.expr("avg(abs(residual)) AS mae"))
     return statistics.select("file_name", "n_rows", "n_terms", "rmse", "mae", "r2")

@@ -18,15 +18,16 @@ from pyspark.sql.types import StringType, StructType
 from quadrille.bad_rows import OK, OnError, accepted_rows
 from quadrille.frames import with_computed
 from quadrille.functions import factors
-from quadrille.functions.text import all_finite, as_column, finite_number
-from quadrille.session import core_count
+from quadrille.functions.geometry import sql_double
+from quadrille.functions.text import all_finite, finite_number
+from quadrille.session import core_count, shuffle_partitions
 
-_SUMMARY = "n_rows bigint, first_line bigint, factor array<double>, low array<double>, high array<double>"
+_SUMMARY = "n_rows bigint, first_line bigint, shifted_factor array<double>, low array<double>, high array<double>"
 _PRODUCTS = "gram array<double>, moment array<double>"
-_SOLUTION = "coefficients array<double>, rank int, sse double, sst double"
+_SOLUTION = "coefficients array<double>, rank int, sse double, anchor array<double>, sst double"
 
-# With more cores than this, a group's summaries are merged in lanes before one task merges the lanes.
-CORES_PER_LANE = 32
+# With more tasks than this, a group's summaries are merged in lanes before one task merges the lanes.
+TASKS_PER_LANE = 256
 
 UNROLLED_TERMS = 32
 
@@ -61,15 +62,15 @@ def summarize(rows: DataFrame, by: Sequence[str] = (), weight: Column | None = N
 def solve_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge partial summaries into one *fit* per group.
 
-    A fit is again a summary, so it can be merged with later rows, and also has ``coefficients``, the
-    ``rank`` of its terms, the summed squares ``sse`` (residual) and ``sst`` (about the mean), and ``r2``.
+    A fit is again a summary, so it can be merged with later rows, and also has ``coefficients``, an
+    ``anchor``, its terms' ``rank``, the summed squares ``sse`` (residual) and ``sst`` (about the mean), and ``r2``.
     """
     key = [*by, "n_features"]
     summaries = summaries.select(*key, *factors.Summary._fields)
-    lanes = core_count(summaries.sparkSession) // CORES_PER_LANE
-    if lanes > 1:
+    if max(core_count(summaries.sparkSession), shuffle_partitions(summaries.sparkSession)) > TASKS_PER_LANE:
         # A repeated task may cut its rows into other summaries, so all of a task's must share one lane.
-        spread = summaries.withColumn("_lane", F.spark_partition_id() % lanes).repartition(*key, "_lane")
+        spread = summaries.withColumn("_lane", F.expr(f"spark_partition_id() DIV {TASKS_PER_LANE}"))
+        spread = spread.repartition(*key, "_lane")
         summaries = _per_key(spread.sortWithinPartitions(key), factors.merge_batches, key, _SUMMARY)
     gathered = summaries.repartition(*key).sortWithinPartitions(key)
     fits = _per_key(gathered, factors.merge_batches, key, f"{_SUMMARY}, {_SOLUTION}")
@@ -86,16 +87,19 @@ def coefficient_rows(fits: DataFrame, *kept: str) -> DataFrame:
     return fits.select(*kept, F.posexplode("coefficients").alias("term", "coefficient"))
 
 
-def prediction(coefficients: Column | str | Sequence[float]) -> Column:
-    """The fitted value of a row's ``features``, under a column of coefficients or fixed ones."""
-    if not isinstance(coefficients, Column | str):
-        intercept, *slopes = map(float, coefficients)
-        if len(slopes) <= UNROLLED_TERMS:
-            products = (f" + double('{slope!r}') * features[{i}]" for i, slope in enumerate(slopes))
-            return F.expr(f"double('{intercept!r}'){''.join(products)}")
-        coefficients = F.lit([intercept, *slopes])
-    products = F.zip_with(with_intercept("features"), as_column(coefficients), lambda term, slope: term * slope)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def prediction(solution: factors.Solution | None = None) -> Column:
+    """The fitted value of a row's ``features``, under a solution or the columns ``coefficients`` and ``anchor``."""
+    if solution is None:
+        coefficients, anchor = F.col("coefficients"), F.col("anchor")
+    elif len(solution.anchor) > UNROLLED_TERMS:
+        coefficients, anchor = F.lit(solution.coefficients), F.lit(solution.anchor)
+    else:
+        level, *starts = map(sql_double, solution.anchor)
+        slopes = map(sql_double, solution.coefficients[1:])
+        terms = (f"{slope} * (features[{at}] - {starts[at]})" for at, slope in enumerate(slopes))
+        return F.expr(" + ".join([*terms, level]))
+    products = F.transform("features", lambda feature, at: coefficients[at + 1] * (feature - anchor[at + 1]))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product) + anchor[0]
 
 
 def normal_equations(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -30,10 +30,12 @@ def coefficient_errors(rows: DataFrame) -> DataFrame:
     table = []
     if identified := _identified_fit(rows):
         summary, solution, inverse = identified
-        covariance = inverse @ inverse.T
+        # Only the intercept changes when the features are measured from 0 again.
+        unshifted = np.vstack([inverse[0] - summary.origin[:-1] @ inverse, inverse[1:]])
         variance = solution.sse / (summary.n_rows - solution.rank)
-        spread = _summary(fit(rows, weight=_residual(solution) ** 2)).factor[:, :-1]
-        errors = np.sqrt(np.diag(covariance) * variance), np.linalg.norm(spread @ covariance, axis=0)
+        spread = _summary(fit(rows, weight=_residual(solution) ** 2)).shifted_factor[:, :-1]
+        classical = np.linalg.norm(unshifted, axis=1) * np.sqrt(variance)
+        errors = classical, np.linalg.norm(spread @ inverse @ unshifted.T, axis=0)
         table = zip(range(solution.rank), solution.coefficients, *errors, strict=True)
     return small_table(rows.sparkSession, table, schema).withColumn("t_value", F.try_divide("coefficient", "std_error"))
 
@@ -53,7 +55,7 @@ def influential_rows(rows: DataFrame, k: int) -> DataFrame:
 
     @F.arrow_udf("double")
     def leverage_of(features: pa.Array) -> pa.Array:
-        return leverages(features, inverse)
+        return leverages(features, summary.origin[1:-1], inverse)
 
     measured = with_computed(rows, residual=_residual(solution), leverage=leverage_of("features"))
     influence = F.expr("residual * residual * leverage / pow(1 - leverage, 2)") / scale
@@ -72,7 +74,7 @@ def robust_fit(rows: DataFrame, threshold: float, iterations: int) -> DataFrame:
         summary = _summary(fit(rows, weight=weight))
         if summary is None:
             break
-        solution = solve(summary.factor)
+        solution = solve(summary)
         table += [(iteration, *entry) for entry in enumerate(solution.coefficients)]
         weight = threshold / F.greatest(F.abs(_residual(solution)), F.lit(threshold))
     return small_table(rows.sparkSession, table, "iteration int, term int, coefficient double")
@@ -93,17 +95,14 @@ def cross_validate(fold_fits: DataFrame, folds: int) -> DataFrame:
     if len(by_fold) < len(records):
         raise ValueError(_NOT_ONE_REGRESSION)
 
-    def rmse(summary: Summary, coefficients: np.ndarray) -> float:
-        return np.linalg.norm(summary.factor @ np.append(coefficients, -1.0)) / np.sqrt(summary.n_rows)
-
     table = []
     for fold, test in sorted(by_fold.items()):
         if others := [summary for other, summary in by_fold.items() if other != fold]:
             train = reduce(Summary.merged, others)
-            coefficients = solve(train.factor).coefficients
-            mean_only = np.zeros_like(coefficients)
-            mean_only[0] = train.factor[0, -1] / train.factor[0, 0]
-            errors = rmse(train, coefficients), rmse(test, coefficients), rmse(test, mean_only)
+            solution = solve(train)
+            slopes, anchor = solution.coefficients[1:], solution.anchor
+            baseline = test.rmse(np.zeros_like(slopes), np.roll(train.means(), 1))
+            errors = train.rmse(slopes, anchor), test.rmse(slopes, anchor), baseline
             table.append((fold, train.n_rows, test.n_rows, *errors))
     schema = "fold int, n_train bigint, n_test bigint, train_rmse double, test_rmse double, baseline_rmse double"
     return small_table(fold_fits.sparkSession, table, schema)
@@ -118,11 +117,9 @@ def ridge_path(single_fit: DataFrame, penalties: Sequence[float]) -> DataFrame:
         raise ValueError(f"penalties must be at least 0, not {list(penalties)}")
     table = []
     if summary := _summary(single_fit):
-        # A penalty acts like one more row per feature, which asks for a slope of 0.
-        restraints = np.eye(summary.factor.shape[1])[1:-1]
         for penalty in penalties:
-            system = np.vstack([summary.factor, np.sqrt(penalty * summary.n_rows) * restraints])
-            table += [(penalty, *entry) for entry in enumerate(solve(system).coefficients)]
+            coefficients = solve(summary.penalised(penalty * summary.n_rows)).coefficients
+            table += [(penalty, *entry) for entry in enumerate(coefficients)]
     return small_table(single_fit.sparkSession, table, "penalty double, term int, coefficient double")
 
 
@@ -134,7 +131,7 @@ def select_features(single_fit: DataFrame, steps: int) -> DataFrame:
     table = []
     if (summary := _summary(single_fit)) and summary.low[-1] < summary.high[-1]:
         rest = summary.centred()
-        noise = NOISE * np.linalg.norm(summary.factor[:, 1:], axis=0)
+        noise = summary.noise()
         total = np.square(rest[:, -1]).sum()
         unused, r2 = list(range(rest.shape[1] - 1)), 0.0
         for step in range(1, min(steps, len(unused)) + 1):
@@ -160,13 +157,13 @@ def _identified_fit(rows: DataFrame) -> tuple[Summary, Solution, np.ndarray] | N
     summary = _summary(fit(rows))
     if summary is None:
         return None
-    solution = solve(summary.factor)
+    solution = solve(summary)
     terms = len(solution.coefficients)
     if solution.rank < terms or summary.n_rows <= terms:
         return None
-    return summary, solution, np.linalg.inv(summary.factor[:terms, :terms])
+    return summary, solution, np.linalg.inv(summary.shifted_factor[:terms, :terms])
 
 
 def _residual(solution: Solution) -> Column:
     """A row's residual; those of an exact fit are 0 rather than noise."""
-    return F.col("y") - prediction(solution.coefficients) if solution.sse else F.lit(0.0)
+    return F.col("y") - prediction(solution) if solution.sse else F.lit(0.0)

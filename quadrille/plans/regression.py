@@ -66,6 +66,16 @@ def predictions(spark: SparkSession, data_dir: str, output: str | None = None) -
     return scored.select("line_id", "file_name", "y", "prediction", "residual")
 
 
+def new_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save every file's model, apply the models as read back to new lines, and say why a line has no prediction."""
+    folder = output or scratch.new_path(spark)
+    regression_models.save_models(fit_files(_lines(spark, data_dir)), f"{folder}/models")
+    models = regression_models.load_models(spark, f"{folder}/models")
+    lines = load_lines(spark, data_dir, "x_lines").withColumnRenamed("model_name", "file_name")
+    scored = load_statuses(regression_models.score_new_lines(lines, models, f"{folder}/scores", on_error="drop"))
+    return scored.selectExpr("line_id", "file_name AS model_name", "status", "prediction")
+
+
 def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each file's regression fits."""
     return regression_models.fit_statistics(_lines(spark, data_dir))

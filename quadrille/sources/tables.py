@@ -1,6 +1,7 @@
 """The Parquet tables that the ready-made reports read, and SQL access to any DataFrame."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ SCHEMAS = {
     ),
     "patrol_posts": "post_id bigint, post_name string, x double, y double",
     "yx_lines": _LINES,
+    "x_lines": "line_id bigint, model_name string, line string",
 }
 
 
@@ -69,10 +71,25 @@ def query_view(rows: DataFrame, name: str, sql: str, values: Mapping[str, Any] |
     """
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not a table name")
-    statement = sql.replace("{", "{{").replace("}", "}}")
+    statement = sql.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
     text = f"WITH {name} AS (SELECT * FROM {{rows}}) (\n{statement}\n)"
     return rows.sparkSession.sql(text, args=dict(values or {}), rows=rows)
 
 
+@contextmanager
+def registered(rows: DataFrame, name: str) -> Iterator[Callable[..., DataFrame]]:
+    """Register ``rows`` once under an unused name, and yield ``ask(sql, **values)`` for any number of statements.
+
+    ``values`` are bound to a statement's ``:markers``. The name is free again after the block; answers stay valid.
+    """
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} is not a table name")
+    spark = rows.sparkSession
+    rows.createTempView(name)
+    with ExitStack() as undo:
+        undo.callback(spark.catalog.dropTempView, name)
+        yield lambda sql, /, **values: spark.sql(sql, args=values)
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

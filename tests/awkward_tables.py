@@ -140,6 +140,14 @@ def _build() -> dict[str, list[tuple]]:
                 "nothing": ["NA", ""],
             }
         ),
+        "x_lines": _lines(
+            {
+                "yx_main.csv": ["1,2", "1,2,3", "1,2,3", " +1e1 ,0,-.5", "1,2,3,4", "1,2,", "", "1,2,NaN", "1,2,1e999"],
+                "doubled": ["1,5"],
+                "first line rules": ["", "1"],
+                **dict.fromkeys(["nothing", "YX_MAIN.CSV", None], ["1,2,3", "x"]),
+            }
+        ),
     }
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from quadrille.functions.factors import solve
+from quadrille.functions.factors import Summary, solve
 from quadrille.operators import least_squares, regression_checks
 from tests.brute_force import exact_least_squares
 from tests.support import assert_rows
@@ -58,7 +58,7 @@ def dependent_tables(draw):
 @settings(max_examples=1000, deadline=None, derandomize=True)
 def test_solver_agrees_with_rational_arithmetic(table):
     matrix = np.array([[1, *row[1:], row[0]] for row in table], dtype=float)
-    found = solve(np.linalg.qr(matrix, mode="r")).coefficients
+    found = solve(Summary.of_rows(matrix)).coefficients
     assert list(found) == pytest.approx(exact_least_squares(table), rel=1e-7, abs=1e-9)
 
 
@@ -68,6 +68,30 @@ def test_a_large_offset_does_not_hide_a_feature(spark):
     assert found == pytest.approx(exact_least_squares(table), rel=1e-7)
 
 
+def test_copies_of_a_feature_with_a_huge_offset_share_its_slope(spark):
+    table = [(2 * at + at % 3, 10**15 + at, 10**15 + at, at % 2) for at in range(50)]
+    found = least_squares.fit(rows_of(spark, table)).first().coefficients
+    assert found == pytest.approx(exact_least_squares(table), rel=1e-9)
+
+
+def test_errors_and_influence_do_not_change_with_an_offset(spark):
+    near, far = (rows_of(spark, [(y, x + offset) for y, x in NOISY_LINE]) for offset in (0, 10**14))
+    errors, influential = regression_checks.coefficient_errors, regression_checks.influential_rows
+    assert_rows(errors(far).where("term = 1"), errors(near).where("term = 1").collect())
+    assert_rows(influential(far, 4), influential(near, 4).collect())
+
+
+def test_a_task_hands_on_one_summary_per_key_while_memory_lasts(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    features = "array_repeat(double(id), if(id % 7 = 0, 2, 1)) AS features"
+    rows = spark.range(0, 6000, 1, 3).selectExpr("id % 5 AS fold", "sin(id) AS y", features)
+    fits = least_squares.coefficient_rows(least_squares.fit(rows, ["fold"]), "fold", "n_features").collect()
+    assert least_squares.summarize(rows, ["fold"]).count() == 3 * 5 * 2
+    monkeypatch.setattr("quadrille.functions.factors.NUMBERS_HELD", 10)
+    assert least_squares.summarize(rows, ["fold"]).count() == 60 * 5 * 2
+    assert_rows(least_squares.coefficient_rows(least_squares.fit(rows, ["fold"]), "fold", "n_features"), fits)
+
+
 def test_dependence_is_still_found_after_many_merges(spark, as_if_huge, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     features = "array(id % 97 / 10, id % 97 / 10, 0.1, id % 2, 1 - id % 2)"

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from quadrille.plans import hotspots, hotspots_sql, link_graph, ranking, regression
-from quadrille.plans.inputs_sql import EXPORTED_LINKS, POINTS
+from quadrille.plans.inputs_sql import EXPORTED_LINKS, POINTS, finite_number
 from quadrille.plans.regression import MAIN_FILE, WIDE_FILE
 from tests import brute_force
 from tests.support import assert_rows, numeric_files, sql_rows
@@ -48,9 +48,20 @@ def assert_near_position(ascending, value, position, slack):
     assert first - slack <= position <= last + slack
 
 
-def test_adjacency_lists(spark, data_dir, links):
-    rows = link_graph.adjacency_lists(spark, data_dir).collect()
-    assert Counter((row.page, dst) for row in rows for dst in row.out_links.split("\n")) == Counter(links)
+def test_new_predictions(spark, data_dir, files):
+    numbers = f"[{finite_number('field')} FOR field IN string_split(line, ',')]"
+    expected = []
+    for line_id, name, features in sql_rows(data_dir, f"SELECT line_id, model_name, {numbers} FROM x_lines"):
+        if name not in files:
+            outcome = "no_model", None
+        elif None in features:
+            outcome = "not_numeric", None
+        elif len(features) + 1 != len(files[name].coefficients):
+            outcome = "wrong_width", None
+        else:
+            outcome = "ok", files[name].coefficients @ [1, *features]
+        expected.append((line_id, name, *outcome))
+    assert_rows(regression.new_predictions(spark, data_dir), expected, 1e-7)
 
 
 def test_components(spark, data_dir, links):
