@@ -4,24 +4,34 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from quadrille.operators.sketches import heavy_values
 from quadrille.scratch import Staged
+from quadrille.session import shuffle_partitions
 
-HOT_SHARE = 0.001
 OPTIONS_PER_BLOCK = 10_000
 
+# Spark's frequent-items sketch cannot tell smaller shares apart.
+_FINEST_SHARE = 2.5e-5
+_KEYS_PER_PARTITION = 4
+
 JoinType = Literal["inner", "left", "semi", "anti"]
 
 
+def hot_share(spark: SparkSession) -> float:
+    """The share of the rows from which a key is hot: half of what a shuffle partition gets on average."""
+    return max(0.5 / shuffle_partitions(spark), _FINEST_SHARE)
+
+
 def lookup(rows: DataFrame, table: Staged, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join many rows to a table with at most one row per key.
 
-    A small table is broadcast. For a large one, a sketch finds the keys that each hold more than
-    ``HOT_SHARE`` of the rows. Only their entries are broadcast, at most ``2 / HOT_SHARE``, and their rows
-    never move; all other rows are shuffled. The sketch decides a row's route, never its result.
+    A small table is broadcast. For a large one, a sketch finds the hot keys. If their entries are small, these
+    are broadcast and their rows never move; otherwise the entries are copied to many lanes, over which the rows
+    are spread. All other rows are shuffled by key. The sketch decides a row's route, never its result.
 
     Adaptive execution alone would not do: it goes by compressed bytes, and equal keys compress to little.
     """
@@ -31,21 +41,46 @@ def lookup(rows: DataFrame, table: Staged, on: Sequence[str], how: JoinType = "i
     if rows.select(on).dtypes != table.frame.select(on).dtypes:
         raise TypeError(f"both sides must have the same types in {on}")
     key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    hot_keys = [f"{row.value}L" for row in heavy_values(rows, F.expr(key), HOT_SHARE).collect()]
+    hot_keys = [f"{row.value}L" for row in heavy_values(rows, F.expr(key), hot_share(rows.sparkSession)).collect()]
     if not hot_keys:
         return rows.join(table.frame, on, how)
     is_hot = F.expr(f"{key} IN ({', '.join(hot_keys)})")
-    in_place = rows.where(is_hot).join(F.broadcast(table.frame.where(is_hot)), on, how)
-    return in_place.unionByName(rows.where(~is_hot).join(table.frame, on, how))
+    hot = _join_hot_keys(rows.where(is_hot), table.frame.where(is_hot), on, how)
+    return hot.unionByName(rows.where(~is_hot).join(table.frame, on, how))
 
 
 def with_options(rows: DataFrame, options: Staged, on: Sequence[str] = ()) -> DataFrame:
     """One row for each option that a row has to be weighed against, such as each class of a model.
 
-    ``on`` restricts a row to the options of its own group. Few options are broadcast. Many are hashed
-    into blocks and met block by block, which shares them out among tasks like any other join side.
+    This is a product, so pass distinct rows. ``on`` restricts a row to the options of its own group. Options of a
+    measured small size are broadcast. Otherwise both sides are hashed into blocks, with enough pairs of blocks to
+    occupy every partition.
     """
-    blocks = 1 if options.small else max(1, math.ceil(options.frame.count() / OPTIONS_PER_BLOCK))
-    blocked = options.frame.withColumn("_block", F.expr(f"pmod(hash(*), {blocks})"))
-    asking = rows.withColumn("_block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-    return asking.join(F.broadcast(blocked) if blocks == 1 else blocked, [*on, "_block"]).drop("_block")
+    if options.small:
+        asking = rows.withColumn("_block", F.expr("explode(array(0))"))
+        offered = options.frame.withColumn("_block", F.expr("explode(array(0))"))
+        return asking.join(F.broadcast(offered), [*on, "_block"]).drop("_block")
+    pairs = _KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    blocks = max(1, math.ceil(options.frame.count() / OPTIONS_PER_BLOCK))
+    lanes = math.ceil(pairs / blocks)
+    asking = rows.withColumn("_lane", F.expr(f"pmod(hash(*), {lanes})")).withColumn("_block", _each_below(blocks))
+    offered = options.frame.withColumn("_block", F.expr(f"pmod(hash(*), {blocks})"))
+    offered = offered.withColumn("_lane", _each_below(lanes)).hint("shuffle_hash")
+    spread = asking.repartition(shuffle_partitions(rows.sparkSession), *on, "_lane", "_block")
+    return spread.join(offered, [*on, "_lane", "_block"]).drop("_lane", "_block")
+
+
+def _join_hot_keys(rows: DataFrame, entries: DataFrame, on: list[str], how: JoinType) -> DataFrame:
+    """Hot keys are few, so entries of plain numbers are small without being measured."""
+    if all(isinstance(field.dataType, NumericType | BooleanType) for field in entries.schema):
+        return rows.join(F.broadcast(entries), on, how)
+    if (measured := Staged(entries)).small:
+        return rows.join(measured.join_side(), on, how)
+    lanes = shuffle_partitions(rows.sparkSession)
+    # A repeated task may give its rows in another order, so all of a task's rows share one lane.
+    spread = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    return spread.join(measured.frame.withColumn("_lane", _each_below(lanes)), [*on, "_lane"], how).drop("_lane")
+
+
+def _each_below(limit: int) -> Column:
+    return F.expr(f"explode(sequence(0, {limit - 1}))")
