@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.bad_rows import OnError
 from quadrille.frames import small_table
 from quadrille.operators.forecasts import answer_rows, with_smoothing
 from quadrille.operators.naive_bayes import NaiveBayes, Scoring, check_alpha
@@ -38,11 +39,12 @@ def forecast_from_csv(
     alpha: float | str = 1.0,
     scorings: Sequence[Scoring] = ("laplace",),
     k: int = PLACES,
+    on_error: OnError = "fail",
     multi_line: bool = False,
 ) -> DataFrame:
     """``scoring, place, category, score`` of the likeliest categories, from an incident CSV."""
     smoothing = check_alpha(alpha)
-    model = train_model(read_incident_csv(spark, path, [LABEL, *FEATURES], multi_line))
+    model = train_model(read_incident_csv(spark, path, [LABEL, *FEATURES], on_error, multi_line))
     question = one_question(spark, district, weekday)
 
     def leaders(scoring: Scoring) -> DataFrame:

@@ -41,7 +41,8 @@ def outcome_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 def matching_counts(spark: SparkSession, data_dir: str, district: str = DISTRICT, weekday: str = WEEKDAY) -> DataFrame:
     """Category counts in one district, and separately on one weekday, from a single scan."""
     evidence = F.create_map(*map(F.lit, ("pd_district", district, "day_of_week", weekday)))
-    counts = naive_bayes.feature_counts(_incidents(spark, data_dir), LABEL, FEATURES)
+    either = (F.col("pd_district") == district) | (F.col("day_of_week") == weekday)
+    counts = naive_bayes.feature_counts(_incidents(spark, data_dir).where(either), LABEL, FEATURES)
     return counts.where(F.col("feature_value") == evidence[F.col("feature")])
 
 

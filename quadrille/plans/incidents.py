@@ -1,6 +1,7 @@
 """Loading, maintaining and inspecting the incident reports."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from quadrille import scratch
 from quadrille.jobs.incident_table import IncidentTable
 from quadrille.operators import incident_reports
 from quadrille.operators.selection import filter_in, first_row, split_by_range
+from quadrille.sources.headed_csv import field_rows
 from quadrille.sources.incident_csv import load_exports
 from quadrille.sources.lines import load_statuses
-from quadrille.sources.tables import load_lines, load_table, query_view
+from quadrille.sources.tables import load_lines, load_table, query_view, registered
 
 DISTRICT_QUESTION = """
 SELECT pd_district, category, count(*) AS cnt
@@ -23,11 +25,20 @@ GROUP BY pd_district, category
 EVIDENCE_QUESTION = """
 SELECT feature, feature_value, category, count(*) AS cnt,
        row_number() OVER (PARTITION BY feature, feature_value ORDER BY count(*), category) AS place
-FROM incidents UNPIVOT (feature_value FOR feature IN (pd_district, day_of_week))
-WHERE category IS NOT NULL AND array_contains(if(feature = 'pd_district', :districts, :weekdays), feature_value)
+FROM (SELECT * FROM incidents WHERE pd_district IN ({districts}) OR day_of_week IN ({weekdays}))
+     UNPIVOT (feature_value FOR feature IN (pd_district, day_of_week))
+WHERE category IS NOT NULL
+  AND if(feature = 'pd_district', feature_value IN ({districts}), feature_value IN ({weekdays}))
 GROUP BY feature, feature_value, category
 """
 
+SESSION_QUESTIONS = (
+    "SELECT count(*) AS cnt FROM filed_reports;",
+    "SELECT category, count(*) AS cnt FROM filed_reports WHERE pd_district = :district GROUP BY category",
+    "SELECT category, count(*) AS cnt FROM filed_reports WHERE day_of_week = :weekday GROUP BY category",
+    "SELECT x, y, count(*) AS cnt FROM filed_reports WHERE category = :category GROUP BY x, y",
+)
+
 
 def loaded_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV exports into one typed table and a quarantine, and show what became of every line."""
@@ -36,6 +47,11 @@ def loaded_exports(spark: SparkSession, data_dir: str, output: str | None = None
     return load_statuses(load).select("line_id", "status", *shown)
 
 
+def export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the CSV exports as text under its own heading, known or not."""
+    return field_rows(load_lines(spark, data_dir, "incident_lines"), on_error="drop")
+
+
 def incidents_after_updates(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
     """Store the reports, work off the update feed in ``runs`` merges, and return the table as read back."""
     table = IncidentTable(spark, output or scratch.new_path(spark))
@@ -84,5 +100,23 @@ def evidence_counts(
     weekdays: Sequence[str] = ("Tuesday", "Saturday"),
 ) -> DataFrame:
     """Category counts for each chosen district and weekday, rarest first, asked in SQL."""
-    values = {"districts": list(districts), "weekdays": list(weekdays)}
-    return query_view(load_table(spark, data_dir, "incidents"), "incidents", EVIDENCE_QUESTION, values)
+    lists = {"districts": list(districts) or [None], "weekdays": list(weekdays) or [None]}
+    values = {f"{name}_{at}": value for name, chosen in lists.items() for at, value in enumerate(chosen)}
+    markers = {name: ", ".join(f":{name}_{at}" for at in range(len(chosen))) for name, chosen in lists.items()}
+    question = EVIDENCE_QUESTION.format_map(markers)
+    return query_view(load_table(spark, data_dir, "incidents"), "incidents", question, values)
+
+
+def session_answers(
+    spark: SparkSession,
+    data_dir: str,
+    district: str = "SKELL'S REACH",
+    weekday: str = "Tuesday",
+    category: str = "PETTY THEFT",
+) -> DataFrame:
+    """Register the reports once and answer four separate SQL statements on them."""
+    with registered(load_table(spark, data_dir, "incidents"), "filed_reports") as ask:
+        answers = [ask(sql, district=district, weekday=weekday, category=category) for sql in SESSION_QUESTIONS]
+    numbered = (answer.withColumn("statement_no", F.lit(number)) for number, answer in enumerate(answers, 1))
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
+    return together.select("statement_no", "category", "x", "y", "cnt")

@@ -9,7 +9,7 @@ def _headed(heading: str) -> str:
     return f"if(status = 'ok', fields[list_position(headings, '{heading}')], NULL)"
 
 
-LOADED_EXPORTS = f"""
+_CLASSIFIED = f"""
 WITH split AS (
     SELECT *, if(regexp_full_match(line || ',', '(({_FIELD}),)+'),
                  [nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')
@@ -17,7 +17,8 @@ WITH split AS (
     FROM incident_lines
 ),
 headers AS (
-    SELECT file_name, line_id AS header_id, line AS header, fields AS headings
+    SELECT file_name, line_id AS header_id, line AS header,
+           if({trimmed("line")} != '', fields, NULL) AS headings
     FROM split QUALIFY line_id = min(line_id) OVER (PARTITION BY file_name)
 ),
 classified AS (
@@ -25,13 +26,21 @@ classified AS (
                    WHEN {trimmed("line")} != '' AND len(fields) = len(headings) THEN 'ok'
                    ELSE 'malformed' END AS status
     FROM split JOIN headers USING (file_name) WHERE line_id != header_id
-)
+)"""
+
+LOADED_EXPORTS = f"""{_CLASSIFIED}
 SELECT line_id, status, {_headed("Category")} AS category, {_headed("DayOfWeek")} AS day_of_week,
        {_headed("PdDistrict")} AS pd_district, {_headed("Details")} AS details,
        {finite_number(_headed("X"))} AS x, {finite_number(_headed("Y"))} AS y
 FROM classified
 """
 
+EXPORT_FIELDS = f"""{_CLASSIFIED}
+SELECT line_id, generate_subscripts(fields, 1)::INT AS column_no, file_name, unnest(headings) AS heading,
+       unnest(fields) AS field_value
+FROM classified WHERE status = 'ok'
+"""
+
 INCIDENTS_AFTER_UPDATES = f"WITH {UPDATED_INCIDENTS} FROM updated"
 
 QUALITY_REPORT = f"""
@@ -89,3 +98,14 @@ WITH counts AS (
 SELECT *, (row_number() OVER (PARTITION BY feature, feature_value ORDER BY cnt, category))::INT AS place
 FROM counts WHERE category IS NOT NULL
 """
+
+SESSION_ANSWERS = """
+SELECT 1 AS statement_no, NULL::VARCHAR AS category, NULL::VARCHAR AS x, NULL::VARCHAR AS y, count(*) AS cnt
+FROM incidents
+UNION ALL
+SELECT 2, category, NULL, NULL, count(*) FROM incidents WHERE pd_district = 'SKELL''S REACH' GROUP BY category
+UNION ALL
+SELECT 3, category, NULL, NULL, count(*) FROM incidents WHERE day_of_week = 'Tuesday' GROUP BY category
+UNION ALL
+SELECT 4, NULL, x, y, count(*) FROM incidents WHERE category = 'PETTY THEFT' GROUP BY x, y
+"""

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.bad_rows import OK, OnError
-from quadrille.frames import with_computed
-from quadrille.functions.csv_fields import split_fields, unquoted
-from quadrille.functions.text import finite_number, trimmed, valid_time
-from quadrille.operators.joins import lookup
+from quadrille.functions.csv_fields import unquoted
+from quadrille.functions.text import finite_number, valid_time
 from quadrille.scratch import Staged
-from quadrille.sources.lines import Load, write_load
+from quadrille.sources.headed_csv import headers_of, match_headers, parse_headers, read_joined_lines, records
+from quadrille.sources.lines import Load, read_first_lines, read_lines, read_numbered_lines, write_load
 
 # Column name for each heading of an export.
 COLUMNS = {
@@ -32,21 +31,35 @@ _HEADINGS = {column: heading for heading, column in COLUMNS.items()}
 # Quotes are doubled, and white space belongs to its field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# No field is spelt like this, so only a bare empty field is null and a quoted one is the empty text.
-_NEVER_NULL = "\0null"
 
+def read_incident_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    columns: Sequence[str],
+    on_error: OnError = "fail",
+    multi_line: bool = False,
+) -> DataFrame:
+    """The named ``columns`` of CSV files, as text. Every file must have them, in any order.
 
-def read_incident_csv(spark: SparkSession, path: str, needed: Sequence[str], multi_line: bool = False) -> DataFrame:
-    """A CSV file, or a folder of files with the same header, read by heading with every field as text.
-
-    ``needed`` names the columns that must be there. ``multi_line`` allows line breaks in quoted fields,
-    at the price that a file is then read by a single task.
+    The exception is ``incident_id``, a number: unless all files have it, it is the report's line number, counted
+    through the files in name order. An empty field is null. A quoted one is the empty text, unless its file quotes
+    even its headings. ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
     """
-    rows = spark.read.csv(path, enforceSchema=False, multiLine=multi_line, nullValue=_NEVER_NULL, **_DIALECT)
-    known = rows.select(*(F.col(heading).alias(COLUMNS[heading]) for heading in rows.columns if heading in COLUMNS))
-    if missing := [_HEADINGS[column] for column in needed if column not in known.columns]:
-        raise ValueError(f"{path} has no column headed {', '.join(missing)}")
-    return known
+    joined = Staged(read_joined_lines(spark, paths)).frame if multi_line else None
+    parsed = headers_of(joined) if multi_line else parse_headers(read_first_lines(spark, paths))
+    lacking = {column: F.expr(f"count_if({column}_at < 0)") for column in columns}
+    headers = Staged(_with_positions(parsed, columns), **lacking)
+    if missing := [_HEADINGS[column] for column in columns if headers.metrics[column] and column != "incident_id"]:
+        raise ValueError(f"a file of {paths} has no column headed {', '.join(missing)}")
+
+    by_line = headers.metrics.get("incident_id")
+    lines = joined if multi_line else (read_numbered_lines if by_line else read_lines)(spark, paths)
+    picked = records(lines, headers, on_error).withColumns({name: F.get("fields", f"{name}_at") for name in columns})
+    quoted_empty = F.when(~F.col("header").startswith('"'), "")
+    values = {name: F.when(F.col(name) == '""', quoted_empty).otherwise(unquoted(F.col(name))) for name in columns}
+    if "incident_id" in columns:
+        values["incident_id"] = F.col("line_id") if by_line else values["incident_id"].cast("bigint")
+    return picked.select(*(value.alias(name) for name, value in values.items()))
 
 
 def write_incident_csv(incidents: DataFrame, path: str) -> None:
@@ -61,22 +74,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     badly quoted or of another width, else ``ok``. An ``ok`` line gets the typed report columns; empty
     or absent fields, invalid times and positions that are no numbers are null.
     """
-    fields = {column: heading for column, heading in _HEADINGS.items() if column != "incident_id"}
-    firsts = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header")
-    )
-    headers = firsts.withColumn("headings", F.transform(split_fields("header"), unquoted)).selectExpr(
-        *firsts.columns,
-        "array_size(headings) AS width",
-        *(f"int(array_position(headings, '{heading}')) - 1 AS {column}_at" for column, heading in fields.items()),
-    )
-    records = lookup(lines, Staged(headers), ["file_name"]).where("line_id != header_id")
-    status = (
-        F.when(F.col("line") == F.col("header"), "header")
-        .when((trimmed("line") != "") & (F.array_size("fields") == F.col("width")), OK)
-        .otherwise("malformed")
-    )
-    split = with_computed(records, fields=split_fields("line")).withColumn("status", status)
+    fields = [column for column in _HEADINGS if column != "incident_id"]
+    split = match_headers(lines, Staged(_with_positions(headers_of(lines), fields))).where("line_id != header_id")
     by_heading = (f"if(status = '{OK}', get(fields, {column}_at), NULL) AS {column}" for column in fields)
     picked = split.selectExpr(*lines.columns, "status", *by_heading)
     texts = picked.withColumns({column: unquoted(F.col(column)) for column in fields})
@@ -87,3 +86,8 @@ def load_exports(lines: DataFrame, path: str, on_error: OnError = "drop") -> Loa
     """Write exports with differing headers as one typed table, and their other lines to a quarantine."""
     classified = classify_lines(lines)
     return write_load(classified, [name for name in classified.columns if name in _HEADINGS], path, on_error)
+
+
+def _with_positions(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    places = (f"int(array_position(headings, '{_HEADINGS[column]}')) - 1 AS {column}_at" for column in columns)
+    return headers.selectExpr("*", *places)

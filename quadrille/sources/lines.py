@@ -22,14 +22,20 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _read_blocks(spark, paths).drop("block_start")
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_first_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``file_name`` and the first ``line`` of each file that has one."""
+    starts = _read_blocks(spark, paths).where("block_start = 0").withColumn("serial", F.monotonically_increasing_id())
+    return starts.groupBy("file_name").agg(F.min_by("line", "serial").alias("line"))
+
+
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None) -> DataFrame:
     """``read_lines`` with a ``line_id`` that counts from 1 through the files in name order.
 
     Tasks number the lines of their own file blocks, and these numbers are stored before anything uses
     them. Only the blocks' line counts, one row per block, are summed up in order.
     """
     block = ["file_name", "block_start"]
-    lines = Staged(_read_blocks(spark, paths).withColumn("serial", F.monotonically_increasing_id())).frame
+    lines = Staged(_read_blocks(spark, paths, line_end).withColumn("serial", F.monotonically_increasing_id())).frame
     sizes = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
     lines_so_far = F.sum("n_lines").over(Window.orderBy(block))
     shifts = Staged(sizes.select(*block, (lines_so_far - F.col("last_serial")).alias("shift")))
@@ -64,7 +70,7 @@ def load_statuses(load: Load) -> DataFrame:
     return load.accepted.withColumn("status", F.lit(OK)).unionByName(set_aside, allowMissingColumns=True)
 
 
-def _read_blocks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    text = spark.read.text([paths] if isinstance(paths, str) else list(paths))
+def _read_blocks(spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None) -> DataFrame:
+    text = spark.read.text([paths] if isinstance(paths, str) else list(paths), lineSep=line_end)
     origin = "_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start"
     return text.selectExpr(*origin, "value AS line")
