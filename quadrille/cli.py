@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.bad_rows import OnError
+from quadrille.jobs.briefing import brief_patrol
 from quadrille.jobs.category_forecast import PLACES, forecast_from_csv
 from quadrille.jobs.hotspots import SEED, hotspots_from_csv
 from quadrille.jobs.rank_dump import rank_dump
@@ -62,6 +63,10 @@ def _hotspots(spark: SparkSession, **options) -> None:
     _print(hotspots_from_csv(spark, **options))
 
 
+def _briefing(spark: SparkSession, **options) -> None:
+    _print(brief_patrol(spark, **options))
+
+
 def _load(spark: SparkSession, kind: str, inputs: list[str], output: str, on_error: OnError) -> None:
     load = LOADS[kind](read_numbered_lines(spark, inputs), output, on_error)
     print(f"{load.accepted.count()} lines accepted and {load.quarantine.count()} quarantined under {output}")
@@ -85,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     lenient = argparse.ArgumentParser(add_help=False)
     lenient.add_argument("--on-error", choices=["fail", "drop"], default="fail", help="what bad input rows do")
     csv = argparse.ArgumentParser(add_help=False)
-    csv.add_argument("path", help="incident CSV with a header")
+    csv.add_argument("path", help="incident CSV with a header, or a folder or glob pattern of such files")
     csv.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
 
     rank = commands.add_parser("rank", parents=[lenient], help="rank the pages of a wiki dump")
@@ -100,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     regress.add_argument("path", help="file of y,x1,...,xp lines")
     regress.set_defaults(run=_regress)
 
-    forecast = commands.add_parser("forecast", parents=[csv], help="name the likeliest offence categories")
+    forecast = commands.add_parser("forecast", parents=[csv, lenient], help="name the likeliest offence categories")
     forecast.add_argument("district")
     forecast.add_argument("weekday")
     forecast.add_argument("alpha", help="smoothing value, at least 0")
@@ -115,6 +120,15 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--seed", type=int, default=SEED)
     cluster.set_defaults(run=_hotspots)
 
+    briefing = commands.add_parser("briefing", parents=[csv, lenient], help="likeliest categories and their hot spots")
+    briefing.add_argument("district")
+    briefing.add_argument("weekday")
+    briefing.add_argument("alpha", help="smoothing value, at least 0")
+    briefing.add_argument("-k", type=int, default=3, help="hot spots per category")
+    briefing.add_argument("--iterations", type=int, default=3)
+    briefing.add_argument("--seed", type=int, default=SEED)
+    briefing.set_defaults(run=_briefing)
+
     load = commands.add_parser("load", parents=[lenient], help="turn raw files into a table and a quarantine")
     load.add_argument("kind", choices=LOADS)
     load.add_argument("inputs", nargs="+", help="text files, folders or glob patterns")

@@ -1,4 +1,4 @@
-"""Two ways of building DataFrames that all parts of the package need."""
+"""Ways of building DataFrames that all parts of the package need."""
 
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -17,6 +17,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def small_array(spark: SparkSession, rows: Iterable[Sequence[Any]], fields: str) -> Column:
+    """Computed rows as one array of structs, which reaches the tasks as data and not as text of the plan."""
+    return small_table(spark, [(list(map(tuple, rows)),)], f"rows array<struct<{fields}>>").scalar()
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is evaluated once per row.
 

@@ -1,20 +1,29 @@
 """Distances in the plane, and the rule by which a point ``x, y`` joins one of several centres.
 
 A point joins the first centre that equals it at six decimals on both axes. Otherwise it joins the
-nearest, and of equally near ones the last. Coordinates are taken as they are, degrees included.
+nearest, and of equally near ones the last. Coordinates are taken as they are, degrees included, and are
+rounded by their exact binary value, exact halves to even.
 
-The expressions are written as SQL text. They have a few terms per centre and are rebuilt in every
-iteration, and as columns each term would cost a call into the JVM.
+A few centres become columns of generated code. Those expressions are written as SQL text, since they are
+rebuilt in every iteration and each term would otherwise cost a call into the JVM. More centres travel as
+data, so the plan does not grow with their number.
 """
 
 import math
+import sys
 from collections.abc import Sequence
 from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The module travels with its tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Position = tuple[float, float]
 
 MATCH_DECIMALS = 6
@@ -23,10 +32,9 @@ MATCH_DECIMALS = 6
 _MATCH_REACH = 3 * 10.0 ** (-2 * MATCH_DECIMALS)
 
 # Beyond this many centres, written-out distances would exceed what the JVM compiles to machine code.
-UNROLLED_CENTRES = 64
+CENTRES_AS_COLUMNS = 32
 
-# Up to this many fixed centres fit into generated code as columns.
-CENTRES_AS_COLUMNS = 40
+_DISTANCES_AT_ONCE = 1 << 16
 
 
 class SqlCentre(NamedTuple):
@@ -46,40 +54,29 @@ def sql_double(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
-def literal_centres(centres: Sequence[Position]) -> list[SqlCentre]:
-    """Fixed centres as SQL."""
-    return [SqlCentre(sql_double(cx), sql_double(cy)) for cx, cy in centres]
-
-
 def centre_columns(count: int) -> list[SqlCentre]:
     """Names for centres that lie side by side in a row."""
     return [SqlCentre(f"_x{at}", f"_y{at}") for at in range(count)]
 
 
-def squared_distances(centres: Sequence[SqlCentre], offsets: Sequence[float] = ()) -> str:
-    """SQL for the array of the squared distances of ``x, y`` to the centres, each plus its offset if given."""
-    terms = [[*centre, *map(sql_double, offsets[at : at + 1])] for at, centre in enumerate(centres)]
-    if len(terms) <= UNROLLED_CENTRES:
-        return _array([_squared_distance(*term) for term in terms])
-    fields = [f"_centre[{at}]" for at in range(len(terms[0]))]
-    return f"transform({_array([_array(term) for term in terms])}, _centre -> {_squared_distance(*fields)})"
+def match_key(x: str, y: str) -> str:
+    """SQL for a position at six decimals."""
+    return f"named_struct('x', {_rounded(x)}, 'y', {_rounded(y)})"
 
 
-def match_keys(centres: Sequence[SqlCentre]) -> str:
-    """SQL for the array of the centres at six decimals."""
-    return _array([_match_key(*centre) for centre in centres])
-
-
-def with_nearest(points: DataFrame, centres: Sequence[SqlCentre], keys: str | None = None) -> DataFrame:
+def with_nearest(points: DataFrame, centres: Sequence[SqlCentre] | str, keys: str) -> DataFrame:
     """Add ``cluster`` (from 1), whether it was ``matched`` at six decimals, and ``squared_distance``.
 
-    A centre of NaN is never joined. ``keys`` names a column with the centres' ``match_keys``, if they have
-    been worked out already. The result is a projection: no join, no row per pair of point and centre.
+    ``centres`` are columns, or one array of ``cx, cy``; a centre of NaN is never joined. ``keys`` is the array of
+    their ``match_key``. The result is a projection: no join, no row per pair of point and centre.
     """
     # The distances are listed backwards, so that the first of the least belongs to the last such centre.
-    count, squares = len(centres), squared_distances(centres[::-1])
-    first_match = f"array_position({keys or match_keys(centres)}, {_match_key('x', 'y')})"
-    last_nearest = f"{count + 1} - array_position(_squares, _least)"
+    if isinstance(centres, str):
+        count, squares = "size(_squares)", f"reverse(transform({centres}, c -> {_squared_distance('c.cx', 'c.cy')}))"
+    else:
+        count, squares = len(centres), f"array({', '.join(_squared_distance(*centre) for centre in centres[::-1])})"
+    first_match = f"array_position({keys}, {match_key('x', 'y')})"
+    last_nearest = f"{count} + 1 - array_position(_squares, _least)"
     # Each coalesce tells Catalyst that a value is never null. For the coordinates that halves the generated
     # code; for the cluster it keeps a later join from evaluating all of this again as a null test.
     coordinates = {axis: F.expr(f"coalesce({axis}, double('NaN'))") for axis in "xy"}
@@ -97,28 +94,60 @@ def with_nearest(points: DataFrame, centres: Sequence[SqlCentre], keys: str | No
 
 
 def with_nearest_fixed(points: DataFrame, centres: Sequence[Position]) -> DataFrame:
-    """``with_nearest`` for centres that are the same for all points.
+    """``with_nearest`` for any number of centres that are the same for all points.
 
     Plain literals become part of the generated code, which every iteration would then compile anew. Handed
     over as columns by a generator of one row they are data, and all iterations share the same warm code.
     """
     if not centres:
         raise ValueError("there must be at least one centre")
-    literals, columns = literal_centres(centres), centre_columns(len(centres))
     if len(centres) > CENTRES_AS_COLUMNS:
-        return with_nearest(points, literals)
-    values, names = [*chain(*literals), match_keys(literals)], [*chain(*columns), "_keys"]
+        nearest = _nearest_of_many(centres)
+        return points.select("*", F.inline(F.array(nearest)))
+    columns = centre_columns(len(centres))
+    keys = (f"named_struct('x', {sql_double(x)}, 'y', {sql_double(y)})" for x, y in map(_at_decimals, centres))
+    values, names = [*map(sql_double, chain(*centres)), f"array({', '.join(keys)})"], [*chain(*columns), "_keys"]
     beside = points.selectExpr("*", f"inline(array(struct({', '.join(values)}))) AS ({', '.join(names)})")
     return with_nearest(beside, columns, "_keys").drop(*names)
 
 
-def _array(elements: Sequence[str]) -> str:
-    return f"array({', '.join(elements)})"
+def _nearest_of_many(centres: Sequence[Position]) -> Column:
+    cx, cy = np.array(centres, float).T.copy()
+    first_equal = {_at_decimals(centre): at for at, centre in reversed(list(enumerate(centres)))}
+
+    @F.arrow_udf("cluster int, matched boolean, squared_distance double")
+    def nearest_centre(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        x, y, step = np.asarray(xs, float), np.asarray(ys, float), math.ceil(_DISTANCES_AT_ONCE / len(cx))
+        chosen = np.empty(len(x), np.int32)
+        for some in (slice(start, start + step) for start in range(0, len(x), step)):
+            backwards = np.square(x[some, None] - cx[::-1]) + np.square(y[some, None] - cy[::-1])
+            chosen[some] = len(cx) - 1 - backwards.argmin(axis=1)
+        close = np.square(x - cx[chosen]) + np.square(y - cy[chosen]) <= _MATCH_REACH
+        equal = np.full(len(x), -1, np.int32)
+        equal[close] = [first_equal.get(_at_decimals(point), -1) for point in zip(x[close], y[close], strict=True)]
+        chosen = np.where(equal >= 0, equal, chosen)
+        fields = [chosen + 1, equal >= 0, np.square(x - cx[chosen]) + np.square(y - cy[chosen])]
+        return pa.StructArray.from_arrays(fields, ["cluster", "matched", "squared_distance"])
 
+    return nearest_centre("x", "y")
 
-def _squared_distance(cx: str, cy: str, *offset: str) -> str:
-    return " + ".join([f"(x - {cx}) * (x - {cx})", f"(y - {cy}) * (y - {cy})", *offset])
 
+def _squared_distance(cx: str, cy: str) -> str:
+    return f"(x - {cx}) * (x - {cx}) + (y - {cy}) * (y - {cy})"
 
-def _match_key(x: str, y: str) -> str:
-    return f"named_struct('x', round({x}, {MATCH_DECIMALS}), 'y', round({y}, {MATCH_DECIMALS}))"
+
+def _at_decimals(position: Position) -> Position:
+    return round(float(position[0]), MATCH_DECIMALS), round(float(position[1]), MATCH_DECIMALS)
+
+
+def _rounded(value: str) -> str:
+    """SQL for Python's ``round``; Spark's own goes by the shortest decimal instead of the binary value.
+
+    Scaling can only mislead where it lands on a half. Its error then decides, and that is exact because the
+    value's leading and trailing bits each scale without loss (Dekker, 1971).
+    """
+    scale = sql_double(10**MATCH_DECIMALS)
+    scaled, leading = f"{value} * {scale}", f"double(float({value}))"
+    error = f"{leading} * {scale} - {scaled} + ({value} - {leading}) * {scale}"
+    nudge = f"if(abs({scaled} - rint({scaled})) = 0.5D, signum({error}) * 0.5D, 0D)"
+    return f"if(abs({value}) < {sql_double(2**33)}, rint({scaled} + {nudge}) / {scale}, {value})"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille import scratch
@@ -10,6 +10,8 @@ from quadrille.bad_rows import OnError
 from quadrille.frames import small_table
 from quadrille.functions.geometry import Position
 from quadrille.operators import kmeans
+from quadrille.operators.joins import lookup
+from quadrille.operators.running_totals import SortedRuns
 from quadrille.operators.selection import filter_in
 from quadrille.scratch import Staged
 from quadrille.sources.incident_csv import read_incident_csv
@@ -17,6 +19,7 @@ from quadrille.store import Store
 
 SEED = 42
 
+_RADIUS_SLACK = 1e-9
 _HOTSPOTS = "cluster_id int, label string, start_id bigint, cx double, cy double, n bigint, total bigint"
 
 
@@ -51,11 +54,34 @@ def hotspots_from_csv(
     on_error: OnError = "fail",
     multi_line: bool = False,
 ) -> DataFrame:
-    """``find_hotspots`` over an incident CSV. Without an ``IncidentId`` column, rows are numbered as read."""
-    incidents = read_incident_csv(spark, path, ["category", "x", "y"], multi_line)
-    has_ids = "incident_id" in incidents.columns
-    incident_id = F.col("incident_id").cast("bigint") if has_ids else F.monotonically_increasing_id()
-    return find_hotspots(incidents.withColumn("incident_id", incident_id), k, iterations, category, seed, on_error)
+    """``find_hotspots`` over incident CSV files. Without an ``IncidentId`` column, ids are line numbers."""
+    incidents = read_incident_csv(spark, path, ["incident_id", "category", "x", "y"], on_error, multi_line)
+    return find_hotspots(incidents, k, iterations, category, seed, on_error)
+
+
+def back_test(points: DataFrame, trains: Column, start: Sequence[Position], iterations: int) -> DataFrame:
+    """Fit centres to the points for which ``trains`` holds, and see whether the other points gather there too.
+
+    A cluster's ``radius`` is the least distance that covers half its training points, exactly; it is null if there
+    are none. ``train_inside`` and ``test_inside`` count its points of each kind within that radius.
+    """
+    positions = kmeans.distinct_positions(points.withColumn("trains", trains), "trains")
+    centres = kmeans.fit(positions.where("trains"), start, iterations).centres
+    measured = kmeans.assign(positions, centres).withColumn("distance", F.sqrt("squared_distance"))
+    assigned = Staged(measured.select("cluster", "trains", "weight", "distance")).frame
+
+    runs = SortedRuns(assigned.where("trains"), ["cluster"], ["distance"], F.col("weight"))
+    halfway = runs.with_totals(F.expr("2 * run_start < total AND total <= 2 * run_end"))
+    covering = halfway.where("total <= 2 * (before + weight)")
+    radii = Staged(covering.groupBy("cluster").agg(F.min("distance").alias("radius")))
+
+    inside = f"distance <= radius + {_RADIUS_SLACK}"
+    kinds = {"n_train": "trains", "n_test": "NOT trains"}
+    kinds |= {"train_inside": f"trains AND {inside}", "test_inside": f"NOT trains AND {inside}"}
+    sums = (F.expr(f"sum(weight) FILTER (WHERE {condition}) AS {name}") for name, condition in kinds.items())
+    counts = lookup(assigned, radii, ["cluster"], "left").groupBy("cluster", "radius").agg(*sums)
+    clusters = kmeans.centre_table(points.sparkSession, centres).join(counts, "cluster", "left").fillna(0, list(kinds))
+    return clusters.select("cluster", "cx", "cy", "n_train", "n_test", "radius", "train_inside", "test_inside")
 
 
 def continue_fit(positions: DataFrame, start: Sequence[Position], iterations: int, folder: str) -> list[Position]:

@@ -10,7 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import Position, centre_columns, literal_centres, match_keys, with_nearest
+from quadrille import scratch
+from quadrille.frames import small_array
+from quadrille.functions import geometry
+from quadrille.functions.geometry import Position, centre_columns, match_key, with_nearest
 from quadrille.functions.ordering import random_key
 from quadrille.operators.joins import lookup
 from quadrille.operators.kmeans import distinct_positions
@@ -26,11 +29,11 @@ def fit_groups(positions: DataFrame, centres: DataFrame, by: Sequence[str], iter
     if iterations < 0:
         raise ValueError(f"iterations must be at least 0, not {iterations}")
     by = list(by)
-    current = Staged(centres, k=F.expr("nvl(max(cluster), 1)"))
-    k = current.metrics["k"]
+    current = Staged(centres, k=F.expr("nvl(max(cluster), 1)"), groups=F.expr("count_if(cluster = 1)"))
+    k, groups = current.metrics["k"], current.metrics["groups"]
 
     def with_sums(*sums: Column) -> DataFrame:
-        found = _assign(positions, current, by, k).groupBy(*by, "cluster").agg(*sums)
+        found = _assign(positions, current, by, k, groups).groupBy(*by, "cluster").agg(*sums)
         return current.frame.join(current.derive(found).join_side(), [*by, "cluster"], "left")
 
     for _ in range(iterations):
@@ -43,8 +46,9 @@ def fit_groups(positions: DataFrame, centres: DataFrame, by: Sequence[str], iter
 
 def same_start(positions: DataFrame, by: Sequence[str], centres: Sequence[Position]) -> DataFrame:
     """A centres table in which every group starts from the same centres."""
-    listed = ", ".join(f"{number}, {cx}, {cy}" for number, (cx, cy) in enumerate(literal_centres(centres), 1))
-    return positions.select(*by).distinct().selectExpr(*by, f"stack({len(centres)}, {listed}) AS (cluster, cx, cy)")
+    numbered = [(number, *centre) for number, centre in enumerate(centres, 1)]
+    listed = small_array(positions.sparkSession, numbered, "cluster int, cx double, cy double")
+    return positions.select(*by).distinct().withColumn("_all", listed).select(*by, F.inline("_all"))
 
 
 def first_seen_positions(points: DataFrame, point_id: str, *by: str) -> DataFrame:
@@ -60,6 +64,15 @@ def fit_each(points: DataFrame, point_id: str, by: Sequence[str], k: int, iterat
     return fit_groups(positions, firsts.selectExpr(*by, "cluster", "x AS cx", "y AS cy"), by, iterations)
 
 
+def fit_each_from_seeds(points: DataFrame, point_id: str, by: str, k: int, iterations: int, seed: int) -> DataFrame:
+    """Cluster every group from its first point and ``k - 1`` random others, which stay as ``start_x, start_y``."""
+    groups = Staged(points.groupBy(by).agg(F.min(point_id).alias("_lowest"), F.count("*").alias("total")))
+    order = {"_later": F.col(point_id) != F.col("_lowest"), "_lot": random_key(point_id, seed)}
+    starts = top_k_per_group(lookup(points, groups, [by]).withColumns(order), [by], [*order, point_id], k, "cluster")
+    centres = starts.selectExpr(by, "cluster", "x AS start_x", "y AS start_y", "x AS cx", "y AS cy", "total")
+    return fit_groups(distinct_positions(points, by), centres, [by], iterations)
+
+
 def compare_counts(points: DataFrame, point_id: str, max_k: int, iterations: int) -> DataFrame:
     """For each ``k`` up to ``max_k``, a run from the first k distinct positions: its ``sse`` and extreme sizes."""
     positions = first_seen_positions(points, point_id)
@@ -90,19 +103,17 @@ def _in_every_run(positions: DataFrame, name: str, runs: int) -> DataFrame:
     return positions.withColumn(name, F.expr(f"explode(sequence(1, {runs}))"))
 
 
-def _assign(positions: DataFrame, centres: Staged, by: list[str], k: int) -> DataFrame:
-    """Lay each group's centres out in one row, NaN where it has fewer than ``k``, and join that row."""
+def _assign(positions: DataFrame, centres: Staged, by: list[str], k: int, groups: int) -> DataFrame:
+    """Join each group's centres as one row: an array, or columns padded with NaN if that keeps the table small."""
+    in_order = F.expr(f"sort_array(collect_list(struct(cluster, cx, cy, {match_key('cx', 'cy')} AS key))) AS _all")
+    listed = centres.frame.groupBy(by).agg(in_order)
+    if k > geometry.CENTRES_AS_COLUMNS or k * groups > scratch.BROADCAST_ROWS:
+        return with_nearest(lookup(positions, centres.derive(listed), by), "_all", "_all.key")
     columns = centre_columns(k)
-    in_order = F.expr("sort_array(collect_list(struct(cluster, cx, cy))) AS _all")
     coordinates = (
         f"nvl(get(_all, {at}).c{axis}, double('NaN')) AS {name}"
         for at, centre in enumerate(columns)
         for axis, name in centre._asdict().items()
     )
-    wide = (
-        centres.frame.groupBy(by)
-        .agg(in_order)
-        .selectExpr(*by, *coordinates)
-        .selectExpr("*", f"{match_keys(columns)} AS _keys")
-    )
+    wide = listed.selectExpr(*by, *coordinates, "_all.key AS _keys")
     return with_nearest(lookup(positions, centres.derive(wide), by), columns, "_keys")

@@ -4,7 +4,7 @@
 them to centres and moves each centre to the mean of its points. Clusters are numbered from 1 and keep
 their number; an empty one keeps its centre.
 
-The centres travel inside the plan and one row per cluster comes back, so points are never shuffled
+The centres travel with the tasks and one row per cluster comes back, so points are never shuffled
 during an iteration, however unevenly they fall into clusters.
 """
 
@@ -16,15 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.bad_rows import OK, OnError, accepted_rows
-from quadrille.frames import small_table, with_computed
-from quadrille.functions.geometry import Position, literal_centres, squared_distances, with_nearest_fixed
+from quadrille.frames import small_array, small_table, with_computed
+from quadrille.functions.geometry import Position, with_nearest_fixed
 from quadrille.functions.ordering import random_key
 from quadrille.functions.text import finite_number
 from quadrille.operators.selection import Order, top_k
 from quadrille.scratch import Staged
 
-MAX_CENTRES = 100_000
-
 
 class Cluster(NamedTuple):
     """The points that join a centre: their number, their mean, and their summed squared distance to it."""
@@ -62,8 +60,8 @@ def cluster_label() -> Column:
 
 def number_centres(candidates: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` candidates as centres, with ``cluster`` and ``label`` in that order."""
-    if not 1 <= k <= MAX_CENTRES:
-        raise ValueError(f"k must lie between 1 and {MAX_CENTRES}, not {k}")
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
     return top_k(candidates, order, k, "cluster").select("*", cluster_label())
 
 
@@ -131,15 +129,18 @@ def silhouettes(points: DataFrame, centres: Sequence[Position]) -> DataFrame:
     cluster's variance. So three passes give the exact value, and no two points are ever compared.
     """
     clusters = measure_clusters(points, centres)
-    means = literal_centres([cluster.mean for cluster in clusters])
+    spark, fields = points.sparkSession, "cx double, cy double, n bigint"
+    means = small_array(spark, [(*cluster.mean, cluster.n) for cluster in clusters], fields)
     assigned = Staged(assign(_weighted(points), centres).select("cluster", "x", "y", "weight")).frame
+    to_means = "transform(means, mean -> (x - mean.cx) * (x - mean.cx) + (y - mean.cy) * (y - mean.cy)) AS to_means"
+    assigned = assigned.withColumn("means", means).selectExpr("cluster", "weight", to_means, "means[cluster - 1].n n")
 
-    variance = F.expr(f"sum(weight * element_at({squared_distances(means)}, cluster)) / sum(weight)")
+    variance = F.expr("sum(weight * element_at(to_means, cluster)) / sum(weight)")
     variances = dict(assigned.groupBy("cluster").agg(variance).collect())
-    offsets = [variances.get(number, math.inf) for number in range(1, len(clusters) + 1)]
+    offsets = small_array(spark, [[variances.get(at + 1, math.inf)] for at in range(len(clusters))], "variance double")
 
-    own_size = F.element_at(F.lit([cluster.n for cluster in clusters]), F.col("cluster"))
-    measured = assigned.withColumns({"n": own_size, "to_all": F.expr(squared_distances(means, offsets))})
+    measured = assigned.withColumn("offsets", offsets)
+    measured = measured.withColumn("to_all", F.expr("zip_with(to_means, offsets.variance, (a, b) -> a + b)"))
     to_own = "element_at(to_all, cluster) * try_divide(n, n - 1)"
     to_others = "concat(slice(to_all, 1, cluster - 1), slice(to_all, cluster + 1, size(to_all)))"
     compared = measured.selectExpr("cluster", "weight", f"{to_own} AS a", f"array_min({to_others}) AS b")

@@ -5,8 +5,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import Position
-from quadrille.operators.kmeans import MAX_CENTRES
+from quadrille.frames import small_array
+from quadrille.functions.geometry import CENTRES_AS_COLUMNS, Position
 
 
 class Posts(NamedTuple):
@@ -17,14 +17,16 @@ class Posts(NamedTuple):
 
     @classmethod
     def from_table(cls, posts: DataFrame) -> Self:
-        """Read ``post_id, x, y``, checking that the posts are few enough to serve as centres."""
-        rows = sorted(posts.select("post_id", "x", "y").take(MAX_CENTRES + 1))
-        if not 1 <= len(rows) <= MAX_CENTRES:
-            raise ValueError(f"there must be between 1 and {MAX_CENTRES} posts")
+        """Read ``post_id, x, y``. Like all centres of a single clustering, the posts must fit into memory."""
+        rows = sorted(posts.select("post_id", "x", "y").collect())
+        if not rows:
+            raise ValueError("there must be at least one post")
         return cls([row.post_id for row in rows], [(row.x, row.y) for row in rows])
 
     def identify(self, rows: DataFrame) -> DataFrame:
         """Replace the rows' ``cluster`` by the ``post_id`` that it belongs to."""
-        ids = ", ".join(f"{post_id}L" for post_id in self.ids)
-        named = rows.withColumn("cluster", F.expr(f"element_at(array({ids}), cluster)"))
-        return named.withColumnRenamed("cluster", "post_id")
+        if len(self.ids) > CENTRES_AS_COLUMNS:
+            ids = small_array(rows.sparkSession, zip(self.ids), "id bigint")["id"]
+        else:
+            ids = F.expr(f"array({', '.join(f'{post_id}L' for post_id in self.ids)})")
+        return rows.withColumn("cluster", F.element_at(ids, F.col("cluster"))).withColumnRenamed("cluster", "post_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadrille import scratch
 from quadrille.functions.geometry import distance_to
 from quadrille.functions.ordering import decimal_key
-from quadrille.jobs.hotspots import SEED, continue_fit
+from quadrille.jobs.hotspots import SEED, back_test, continue_fit
 from quadrille.operators import grouped_kmeans, kmeans, sketches
 from quadrille.operators.incident_reports import with_valid_time
 from quadrille.operators.naive_bayes import NaiveBayes
@@ -168,6 +168,12 @@ def yearly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.identify(clusters.select("incident_year", "cluster", "cx", "cy", "n", shift.alias("shift")))
 
 
+def hotspot_back_test(spark: SparkSession, data_dir: str, first_test_year: int = 2024) -> DataFrame:
+    """Hot spots and their extent learned from earlier years, and how many later incidents fall inside them."""
+    posts, dated = _posts(spark, data_dir), with_valid_time(_points(spark, data_dir, "occurred"))
+    return posts.identify(back_test(dated, F.year("occurred") < first_test_year, posts.centres, ITERATIONS))
+
+
 def category_hotspots(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The hot spots of every category, all in the same passes."""
     points = _points(spark, data_dir, "category", "incident_id").where("category IS NOT NULL")

@@ -6,20 +6,28 @@ from quadrille.plans.inputs_sql import POINTS
 _POSTS = "SELECT 0 AS run, post_id AS cluster, x AS cx, y AS cy FROM patrol_posts"
 
 
-def clustering(iterations: int, members: str = "SELECT *, 0 AS run FROM points", start: str = _POSTS) -> str:
-    """``assigned`` points and their ``clusters`` after some iterations, each ``run`` by itself."""
+def _equal(a: str, b: str) -> str:
+    rounded_alike = f"printf('%.6f', {a})::DOUBLE = printf('%.6f', {b})::DOUBLE"
+    return f"CASE WHEN abs({a} - {b}) < 2e-6 THEN {rounded_alike} ELSE false END"
+
+
+def clustering(
+    iterations: int, members: str = "SELECT *, 0 AS run FROM points", start: str = _POSTS, moving: str = "true"
+) -> str:
+    """``assigned`` points and their ``clusters``, each ``run`` by itself. Only ``moving`` points pull centres."""
     tables = [POINTS, f"members AS ({members})", f"c0 AS ({start})"]
     for done in range(iterations + 1):
         tables.append(
             f"""a{done} AS MATERIALIZED (
-                SELECT *, round(x, 6) = round(cx, 6) AND round(y, 6) = round(cy, 6) AS matched,
+                SELECT *, {_equal('x', 'cx')} AND {_equal('y', 'cy')} AS matched,
                        (x - cx) * (x - cx) + (y - cy) * (y - cy) AS square
                 FROM members JOIN c{done} USING (run)
                 QUALIFY row_number() OVER (PARTITION BY run, incident_id
                     ORDER BY if(matched, cluster, NULL) NULLS LAST, square, cluster DESC) = 1),
             c{done + 1} AS MATERIALIZED (
                 SELECT run, cluster, coalesce(favg(x), c.cx) AS cx, coalesce(favg(y), c.cy) AS cy
-                FROM c{done} AS c LEFT JOIN a{done} USING (run, cluster) GROUP BY run, cluster, c.cx, c.cy)"""
+                FROM c{done} AS c LEFT JOIN (FROM a{done} WHERE {moving}) USING (run, cluster)
+                GROUP BY run, cluster, c.cx, c.cy)"""
         )
     return f"""WITH {", ".join(tables)},
         assigned AS (FROM a{iterations}),
@@ -123,3 +131,14 @@ SELECT cluster AS post_id, day_of_week, place, category, score
 FROM {ranked_scores("FROM assigned", _CLUSTER_DAYS, "cluster, day_of_week", ("cluster", "day_of_week"))}
 WHERE place <= 3
 """
+
+_SPLIT_BY_YEAR = "SELECT *, 0 AS run, year(occurred) < 2024 AS trains FROM points WHERE occurred IS NOT NULL"
+
+HOTSPOT_BACK_TEST = f"""{clustering(3, _SPLIT_BY_YEAR, moving="trains")},
+radii AS (SELECT cluster, quantile_disc(sqrt(square), 0.5) AS radius FROM assigned WHERE trains GROUP BY cluster)
+SELECT cluster AS post_id, c.cx, c.cy, count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS n_test,
+       radius, count(*) FILTER (trains AND sqrt(square) <= radius + 1e-9) AS train_inside,
+       count(*) FILTER (NOT trains AND sqrt(square) <= radius + 1e-9) AS test_inside
+FROM clusters AS c LEFT JOIN radii USING (cluster) LEFT JOIN assigned USING (cluster)
+GROUP BY cluster, c.cx, c.cy, radius
+"""

@@ -1,7 +1,7 @@
 """Slow, plain versions of the algorithms, to compare the Spark jobs with."""
 
 from collections import Counter, defaultdict
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_EVEN, Decimal
 from fractions import Fraction
 from functools import cache
 from math import fsum
@@ -118,7 +118,7 @@ def described_clusters(points, centres):
 
 @cache
 def _at_six_decimals(position):
-    return tuple(Decimal(repr(value)).quantize(Decimal("1e-6"), ROUND_HALF_UP) for value in position)
+    return tuple(Decimal(value).quantize(Decimal("1e-6"), ROUND_HALF_EVEN) for value in position)
 
 
 def _dot(a, b):

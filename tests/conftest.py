@@ -18,13 +18,13 @@ QUICK_START = {
 
 TINY_LIMITS = {
     "quadrille.scratch.BROADCAST_ROWS": 2,
-    "quadrille.operators.joins.HOT_SHARE": 0.1,
     "quadrille.operators.joins.OPTIONS_PER_BLOCK": 3,
     "quadrille.operators.graph.SLICE_LINKS": 3,
     "quadrille.operators.connectivity.LINKS_IN_MEMORY": 5,
-    "quadrille.operators.least_squares.CORES_PER_LANE": 1,
+    "quadrille.operators.least_squares.TASKS_PER_LANE": 1,
     "quadrille.operators.least_squares.UNROLLED_TERMS": 1,
-    "quadrille.functions.geometry.UNROLLED_CENTRES": 2,
+    "quadrille.functions.geometry.CENTRES_AS_COLUMNS": 2,
+    "quadrille.operators.posts.CENTRES_AS_COLUMNS": 2,
     "quadrille.sources.changing_tables.MAX_LAYERS": 1,
 }
 TINY_SETTINGS = {

@@ -50,6 +50,13 @@ def test_forecast(run):
     assert code == 0
     assert [(row[1], float(row[2])) for row in rows] == [("THEFT", pytest.approx(1 / 3)), ("ARSON", 0)]
     assert run("forecast", INCIDENTS, "SOUTH", "Monday", "-1")[0] == 1
+    assert run("forecast", INCIDENTS + "1,THE", "SOUTH", "Monday", "1")[0] == 1
+    assert len(run("forecast", INCIDENTS + "1,THE", "SOUTH", "Monday", "1", "--on-error", "drop")[1]) == 3
+
+
+def test_briefing(run):
+    code, (_, *rows), _ = run("briefing", INCIDENTS, "O'HARA", "Monday", "0", "-k", "1", "--on-error", "drop")
+    assert (code, [(row[2], row[6], row[8]) for row in rows]) == (0, [("THEFT", "3.0", "3")])
 
 
 def test_hotspots(run):

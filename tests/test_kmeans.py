@@ -10,7 +10,7 @@ from quadrille.jobs.hotspots import continue_fit, find_hotspots
 from quadrille.operators import grouped_kmeans, kmeans
 from quadrille.plans import hotspots
 from tests import brute_force
-from tests.support import assert_rows, sample_tables
+from tests.support import assert_rows, physical_plan, sample_tables
 
 POINTS = [(0.0, 0.0), (0.0, 2.0), (2.0, 0.0), (2.0, 2.0), (10.0, 10.0), (10.0, 12.0), (13.0, 11.0)]
 
@@ -53,6 +53,21 @@ def test_a_match_at_six_decimals_beats_a_nearer_centre(spark):
     assert_rows(assigned.select("id", "cluster", "matched"), [(0, 1, True), (1, 2, True), (2, 3, False), (3, 3, False)])
 
 
+@pytest.mark.parametrize("far_centres", [0, 100], ids=["as columns", "as data"])
+def test_six_decimals_go_by_the_binary_value_and_halves_to_even(spark, far_centres):
+    values = [28.6333845, 0.0078125, 0.0234375, -2.5000005, 7.0000015, 1e-7, 4.5e9 + 0.25]
+    centres = [(round(value, 6), 0.0) for value in values] + [(1e12, at) for at in range(far_centres)]
+    assert centres[:3] == [(28.633384, 0), (0.007812, 0), (0.023438, 0)]
+    assigned = kmeans.assign(points_of(spark, [(value, -1e-9) for value in values]), centres)
+    assert_rows(assigned.select("id", "cluster", "matched"), [(at, at + 1, True) for at in range(len(values))])
+
+
+def test_the_plan_does_not_grow_with_the_centres(spark):
+    few, many = (kmeans.assign(points_of(spark, POINTS), [(at, 0) for at in range(k)]) for k in (100, 150_000))
+    assert len(physical_plan(many)) < 1.1 * len(physical_plan(few))
+    assert_rows(many.select("id", "cluster"), [(at, int(x) + 1) for at, (x, _) in enumerate(POINTS)])
+
+
 def test_points_from_columns_of_any_name(spark):
     rows = spark.createDataFrame([("a", 1.5, "2"), ("b", float("nan"), "2")], ["shop name", "lon", "lat"])
     points = kmeans.to_points(rows, "shop name", x="lon", y="lat", on_error="drop")
