@@ -1,14 +1,11 @@
 """File operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
-from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -46,30 +43,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    system, draft = resolve(spark, _draft_of(path))
-    with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
-    _reveal(spark, draft, path)
-
-
-def publish_joined(spark: SparkSession, path: str, parts: Iterable[str]) -> None:
-    """Create one file from the bytes of ``parts``, in order; it appears whole or not at all."""
-    copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-    system, draft = resolve(spark, _draft_of(path))
-    with closing(system.create(draft, False)) as target:
-        for part in parts:
-            part_system, location = resolve(spark, part)
-            with closing(part_system.open(location)) as source:
-                copy_bytes(source, target, _COPY_BUFFER_BYTES, False)
-    _reveal(spark, draft, path)
-
-
-def _draft_of(path: str) -> str:
     folder, _, name = path.rpartition("/")
-    return f"{folder or '.'}/.{name}.{uuid4().hex}"
+    draft = f"{folder or '.'}/.{name}.{uuid4().hex}"
+    system, location = resolve(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    publish(spark, draft, path)
 
 
-def _reveal(spark: SparkSession, draft: JavaObject, path: str) -> None:
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its final name, which must be free."""
     system, location = resolve(spark, path)
-    if system.exists(location) or not system.rename(draft, location):
+    if system.exists(location) or not system.rename(resolve(spark, draft)[1], location):
         raise FileExistsError(f"{path} already exists")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille import files, scratch
-from quadrille.session import at_most_partitions
+from quadrille import files
+from quadrille.session import shuffle_partitions
 from quadrille.sources.lines import read_lines, read_numbered_lines
 
 SINGLE_FILE_NAME = "ranking.tsv"
@@ -21,9 +21,9 @@ def sort_by_rank(ranks: DataFrame) -> DataFrame:
 def write_ranking(ranks: DataFrame, folder: str, single_file: bool = False) -> None:
     """Write a ranking to a new folder, as files that continue each other in name order.
 
-    Sorting and formatting always run in parallel. With ``single_file`` the finished parts are then
-    joined byte for byte, which one writer has to do; prefer several files for very large rankings.
-    A name with a line break cannot be written and ends the job.
+    With ``single_file`` the lines are still formatted in parallel, but one task has to put them in order and write
+    them; prefer several files for very large rankings. Files appear whole or not at all. A name with a line
+    break cannot be written and ends the job.
     """
     spark = ranks.sparkSession
     if files.exists(spark, folder):
@@ -31,13 +31,18 @@ def write_ranking(ranks: DataFrame, folder: str, single_file: bool = False) -> N
     page = F.col("page")
     refusal = F.raise_error(F.concat(F.lit("a page name holds a line break: "), page))
     name = F.when(page.contains("\n") | page.contains("\r"), refusal).otherwise(page)
-    lines = sort_by_rank(ranks).select(F.concat_ws("\t", F.col("page_rank").cast("string"), name))
-    with scratch.scope(), at_most_partitions(spark, _MOST_PARTS):
-        parts = scratch.new_path(spark) if single_file else folder
-        lines.write.text(parts, compression="none")
-        if single_file:
-            in_order = (f"{parts}/{name}" for name in files.visible_names(spark, parts))
-            files.publish_joined(spark, f"{folder}/{SINGLE_FILE_NAME}", in_order)
+    line = F.concat_ws("\t", F.col("page_rank").cast("string"), name).alias("line")
+    lines, order = ranks.select("page_rank", "page", line), [F.desc("page_rank"), "page"]
+    if single_file:
+        lines = lines.repartition(1).sortWithinPartitions(order)
+    elif shuffle_partitions(spark) > _MOST_PARTS:
+        lines = lines.repartitionByRange(_MOST_PARTS, *order).sortWithinPartitions(order)
+    else:
+        lines = sort_by_rank(ranks).select(line)
+    lines.select("line").write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+    if single_file:
+        (part,) = files.visible_names(spark, folder)
+        files.publish(spark, f"{folder}/{part}", f"{folder}/{SINGLE_FILE_NAME}")
 
 
 def read_ranking(spark: SparkSession, folder: str) -> DataFrame:

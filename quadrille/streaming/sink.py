@@ -20,7 +20,10 @@ Trigger = Mapping[str, Any]
 # Work off what has arrived and stop. Pass ``{"processingTime": "1 minute"}`` instead to keep running.
 CATCH_UP: Trigger = {"availableNow": True}
 
-_STATE_PARTITIONS = 64
+# The session setting for the most partitions that a new streaming aggregate keeps its state in.
+STATE_PARTITIONS = "spark.quadrille.streaming.statePartitions"
+
+_USUAL_STATE_PARTITIONS = 64
 
 
 def start_committing(
@@ -47,6 +50,8 @@ def start_committing(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
     # A stream keeps the setting that it starts with. The aggregates here hold little state, and each shuffle
     # partition would be one more state store to commit in every batch.
-    few_stores = at_most_partitions(stream.sparkSession, min(core_count(stream.sparkSession), _STATE_PARTITIONS))
+    spark = stream.sparkSession
+    limit = spark.conf.get(STATE_PARTITIONS, None) or min(core_count(spark), _USUAL_STATE_PARTITIONS)
+    few_stores = at_most_partitions(spark, int(limit))
     with nullcontext() if output_mode == "append" else few_stores:
         return writer.start(checkpointLocation=f"{store.path}/checkpoint")
