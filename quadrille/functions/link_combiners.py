@@ -1,7 +1,6 @@
 """Map-side combines for graph jobs: before a shuffle, a task works out what its own links already tell."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,25 +39,23 @@ def to_stars(batches: Batches, seed: int, max_links: int) -> Batches:
 
 
 def local_reach(batches: Batches, max_links: int) -> Batches:
-    """Within about ``max_links`` links at a time, the lowest id that each node reaches and that reaches it."""
-    for links in _chunks(batches, max_links):
-        ids, (sources, targets) = np.unique(links).tolist(), links.tolist()
-        leaders, origins = _first_to_arrive(ids, targets, sources), _first_to_arrive(ids, sources, targets)
-        yield pa.record_batch({"id": ids, "leader": leaders, "origin": origins})
-
+    """Within about ``max_links`` links at a time, the lowest id that each node reaches and that reaches it.
 
-def _first_to_arrive(ids: list[int], tails: list[int], heads: list[int]) -> list[int]:
-    """For each of ``ids``, the first of them from which a path of tail-to-head steps leads to it."""
-    steps, first = defaultdict(list), {}
-    for tail, head in zip(tails, heads, strict=True):
-        steps[tail].append(head)
-    for start in ids:
-        waiting = [start]
-        while waiting:
-            if (node := waiting.pop()) not in first:
-                first[node] = start
-                waiting += steps.get(node, ())
-    return [first[node] for node in ids]
+    Labels spread along the links. Each new label becomes a link of its own, so the paths left to go shorten.
+    """
+    for links in _chunks(batches, max_links):
+        ids, (sources, targets) = np.unique(links, return_inverse=True)
+        leaders, origins = labels = np.tile(np.arange(len(ids)), (2, 1))
+        while True:
+            before = labels.copy()
+            np.minimum.at(leaders, sources, leaders[targets])
+            np.minimum.at(origins, targets, origins[sources])
+            led, reached = map(np.flatnonzero, labels != before)
+            if not len(led) + len(reached):
+                break
+            sources = np.concatenate([sources, led, origins[reached]])
+            targets = np.concatenate([targets, leaders[led], reached])
+        yield pa.record_batch({"id": ids, "leader": ids[leaders], "origin": ids[origins]})
 
 
 def _chunks(batches: Batches, max_links: int) -> Iterator[np.ndarray]:

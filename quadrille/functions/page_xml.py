@@ -1,7 +1,8 @@
 """Title and text of one-line XML fragments.
 
 Spark's XPath functions end the job on a malformed line and parse the line again for every field, so
-this reads each line once with the standard library's parser, in Arrow batches.
+this reads each line once with the standard library's parser, in Arrow batches. That is also several times
+faster than checking and reading plain lines with regular expressions in the JVM.
 """
 
 import sys

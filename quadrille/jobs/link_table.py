@@ -34,3 +34,10 @@ class LinkTable:
     def link_counts(self) -> DataFrame:
         """One row per distinct link: ``src, dst, n_links, origin``."""
         return link_counts(self.links(), "origin").select("src", "dst", "n_links", "origin")
+
+    def link_versions(self) -> DataFrame:
+        """``src, dst, n_links`` with the edit behind them. An edit that left no links shows as a ``dst`` of ''."""
+        pages = self._table.read().where("edit_id IS NOT NULL OR size(targets) > 0")
+        links = pages.selectExpr("title AS src", "explode_outer(targets) AS target", *EDIT_VERSION)
+        counts = links.groupBy("src", "target", *EDIT_VERSION).agg(F.count("target").alias("n_links"))
+        return counts.selectExpr("src", "nvl(target, '') AS dst", "n_links", "edit_id", "edited_at")

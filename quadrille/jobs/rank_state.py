@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrille import scratch
 from quadrille.operators import pagerank
 from quadrille.operators.graph import LinkGraph
+from quadrille.operators.joins import lookup
 from quadrille.operators.links import extract_links, latest_edits
 from quadrille.scratch import Staged
 from quadrille.store import Store, Version
@@ -79,7 +80,7 @@ def refresh_run(edits: DataFrame, folder: str, iterations: int = pagerank.ITERAT
     old = _read(store, version)
     with scratch.scope():
         edited = Staged(latest_edits(edits).select("title", "targets"))
-        untouched = old.links.join(edited.join_side().selectExpr("title AS page"), "page", "anti")
+        untouched = lookup(old.links, edited.select("title AS page"), ["page"], "anti")
         rewritten = LinkGraph.from_links(extract_links(edited.frame)).adjacency
         with LinkGraph.from_adjacency(untouched.unionByName(rewritten)) as graph:
             ranks = pagerank.iterate(graph, iterations, old.ranks.select("page", "page_rank"))

@@ -43,7 +43,7 @@ class LinkGraph:
         itself = "struct(page AS dst, 0L AS n_links)"
         targets = F.expr(f"concat(collect_list(struct(dst, n_links)), array({itself})) AS targets")
         if degrees.hubs is None:
-            whole = links.selectExpr("src AS page", "dst", "1L AS n_links").groupBy("page")
+            whole = degrees.placed(links.selectExpr("src AS page", "dst", "1L AS n_links")).groupBy("page")
             return cls(whole.agg(F.expr("0 AS slice"), F.expr("count(*) AS out_degree"), targets), degrees)
 
         hubs = degrees.hubs.select("page AS src", "out_degree", "slices")
@@ -51,7 +51,7 @@ class LinkGraph:
         sliced = link_counts(lookup(links, hubs, ["src"]), "out_degree", "slices").selectExpr(
             "src AS page", "int(pmod(xxhash64(dst), slices)) AS slice", "dst", "n_links", "out_degree"
         )
-        rows = ordinary.unionByName(sliced, allowMissingColumns=True).groupBy("page", "slice")
+        rows = degrees.placed(ordinary.unionByName(sliced, allowMissingColumns=True)).groupBy("page", "slice")
         return cls(rows.agg(F.expr("coalesce(max(out_degree), count(*)) AS out_degree"), targets), degrees)
 
     @classmethod
@@ -59,10 +59,10 @@ class LinkGraph:
         """Take up stored adjacency rows."""
         sizes = F.expr("max(out_degree) AS out_degree"), F.expr("max(slice) + 1 AS slices")
         degrees = _Degrees(adjacency.groupBy("page").agg(*sizes))
-        return cls(adjacency.repartition(*degrees.row_key), degrees)
+        return cls(degrees.placed(adjacency.repartition(*degrees.row_key)), degrees)
 
     def __enter__(self) -> Self:
-        self.adjacency = self._placed(self.adjacency).sortWithinPartitions(self._degrees.row_key).persist()
+        self.adjacency = self.adjacency.sortWithinPartitions(self._degrees.row_key).persist()
         return self
 
     def __exit__(self, *_exception: object) -> None:
@@ -107,18 +107,26 @@ class LinkGraph:
         if (hubs := self._degrees.hubs) is not None:
             counted = values.join(hubs.select("page", "slices").join_side(), "page", "left")
             values = counted.selectExpr(*values.columns, "explode(sequence(0, nvl(slices, 1) - 1)) AS slice")
-        return self._placed(values).hint("merge")
+        return self._degrees.placed(values).hint("merge")
+
+
+def counted_targets(adjacency: DataFrame) -> DataFrame:
+    """``page, out_degree, dst, n_links``: one row per distinct link, however the pages are sliced."""
+    links = adjacency.selectExpr("page", "slice", "out_degree", "inline(targets)").where("n_links > 0")
+    return links.groupBy("page", "slice", "out_degree", "dst").agg(*_sums(["n_links"])).drop("slice")
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """Use fewer partitions for a small graph; adaptive execution does not merge cached ones."""
-        spark = rows.sparkSession
-        enough = max(core_count(spark), math.ceil(self._degrees.n_links / _LEAST_LINKS_PER_TASK))
-        return rows.repartition(enough, *self._degrees.row_key) if 2 * enough < shuffle_partitions(spark) else rows
 
+def listed_targets(adjacency: DataFrame, separator: str) -> DataFrame:
+    """Each ``page`` with ``out_links``, its sorted targets as one text, repeats included.
 
-def target_names() -> Column:
-    """The targets of an adjacency row as plain names, with repeats, in no particular order."""
-    return F.expr("flatten(transform(targets, link -> array_repeat(link.dst, int(link.n_links))))")
+    A hub's targets are sorted and spelt out in ranges by many tasks; only the finished pieces meet in one.
+    """
+    links = adjacency.selectExpr("page", "inline(targets)").where("n_links > 0")
+    ranged = links.repartitionByRange("page", "dst").withColumn("piece", F.spark_partition_id())
+    repeated = "transform(sort_array(collect_list(struct(dst, n_links))), to -> array_repeat(to.dst, int(to.n_links)))"
+    pieces = ranged.groupBy("page", "piece").agg(F.array_join(F.flatten(F.expr(repeated)), separator).alias("text"))
+    in_order = F.expr("sort_array(collect_list(struct(piece, text))).text")
+    return pieces.groupBy("page").agg(F.array_join(in_order, separator).alias("out_links"))
 
 
 def _sums(names: Iterable[str]) -> list[Column]:
@@ -136,3 +144,9 @@ class _Degrees:
         self.hubs = Staged(self.sources.frame.where("slices > 1")) if self.sources.metrics["hubs"] else None
         # Without hubs the rows are keyed by page alone, as the sums are, which saves a shuffle per iteration.
         self.row_key = ["page"] if self.hubs is None else ["page", "slice"]
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Use fewer partitions for a small graph; adaptive execution does not merge cached ones."""
+        spark = rows.sparkSession
+        enough = max(core_count(spark), math.ceil(self.n_links / _LEAST_LINKS_PER_TASK))
+        return rows.repartition(enough, *self.row_key) if 2 * enough < shuffle_partitions(spark) else rows

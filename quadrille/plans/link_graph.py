@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quadrille import scratch
 from quadrille.jobs.link_table import LinkTable
 from quadrille.operators import connectivity, links, sketches
-from quadrille.operators.graph import LinkGraph, target_names
+from quadrille.operators.graph import LinkGraph, counted_targets
+from quadrille.operators.selection import split_by_range
 from quadrille.plans.inputs import exported_links, wiki_pages
 from quadrille.sources.lines import load_statuses
 from quadrille.sources.tables import load_lines, load_table
@@ -33,6 +34,18 @@ def edited_links(spark: SparkSession, data_dir: str, output: str | None = None)
     return table.link_counts()
 
 
+def compacted_links(spark: SparkSession, data_dir: str, runs: int = 8, output: str | None = None) -> DataFrame:
+    """Merge the edit feed in many runs, compact halfway and at the end, replay the first run and compact again."""
+    table = LinkTable(spark, output or scratch.new_path(spark))
+    table.create(wiki_pages(spark, data_dir))
+    batches = split_by_range(load_table(spark, data_dir, "wiki_edits"), "edit_id", runs)
+    for sitting in (batches[: runs // 2], batches[runs // 2 :], batches[:1]):
+        for edits in sitting:
+            table.merge(edits)
+        table.compact()
+    return table.link_versions()
+
+
 def unlinked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's pages that receive no rank, pass none on, or both."""
     return links.unlinked_pages(links.outline_pages(wiki_pages(spark, data_dir)))
@@ -54,10 +67,8 @@ def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each linking page's sorted targets, one per line of text; a hub takes one row per slice."""
-    adjacency = LinkGraph.from_links(exported_links(spark, data_dir)).adjacency
-    out_links = F.array_join(F.sort_array(target_names()), "\n")
-    return adjacency.select("page", "slice", "out_degree", out_links.alias("out_links"))
+    """Each linking page's distinct targets, with the number of links to each and to all."""
+    return counted_targets(LinkGraph.from_links(exported_links(spark, data_dir)).adjacency)
 
 
 def page_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ edited_links AS (
 
 EDITED_LINKS = f"WITH {LINKS_AFTER_EDITS} SELECT src, dst, count(*) AS n_links, origin FROM edited_links GROUP BY ALL"
 
+COMPACTED_LINKS = f"""
+WITH {LINKS_AFTER_EDITS}
+SELECT coalesce(src, page) AS src, coalesce(dst, '') AS dst, count(dst) AS n_links, edit_id, edited_at
+FROM edited_links FULL JOIN latest_edits ON page = src GROUP BY ALL
+"""
+
 UNLINKED_PAGES = f"""
 WITH {DUMP_LINKS},
 titles AS (
@@ -41,6 +47,12 @@ ALL_PAGES = f"WITH {EXPORTED_LINKS} SELECT src AS page FROM links UNION SELECT d
 
 OUT_DEGREES = f"WITH {EXPORTED_LINKS} SELECT src AS page, count(*) AS out_degree FROM links GROUP BY src"
 
+ADJACENCY_LISTS = f"""
+WITH {EXPORTED_LINKS}
+SELECT src AS page, (sum(count(*)) OVER (PARTITION BY src))::BIGINT AS out_degree, dst, count(*) AS n_links
+FROM links GROUP BY src, dst
+"""
+
 PAGE_DEGREES = f"""
 WITH {EXPORTED_LINKS},
 leaving AS (

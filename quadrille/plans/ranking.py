@@ -10,7 +10,7 @@ from quadrille import scratch
 from quadrille.functions.markup import namespace_of
 from quadrille.jobs import rank_state
 from quadrille.operators import pagerank, sketches
-from quadrille.operators.graph import LinkGraph, target_names
+from quadrille.operators.graph import LinkGraph, listed_targets
 from quadrille.operators.least_squares import coefficient_rows, fit
 from quadrille.operators.links import extract_links, missing_pages, resolve_links
 from quadrille.operators.pagerank import BASE_RANK, ITERATIONS, Walk, rank_pages
@@ -51,8 +51,7 @@ def starting_state(spark: SparkSession, data_dir: str, output: str | None = None
     """
     links = extract_links(wiki_outlines(spark, data_dir))
     state = rank_state.start_run(links, output or scratch.new_path(spark))
-    names = F.sort_array(F.flatten(F.collect_list(target_names())))
-    listed = state.links.groupBy("page").agg(F.array_join(names, TARGET_SEPARATOR).alias("out_links"))
+    listed = listed_targets(state.links, TARGET_SEPARATOR)
     return state.ranks.join(listed, "page").select("page", "page_rank", "out_degree", "out_links")
 
 
@@ -105,14 +104,17 @@ def resumed_ranks(
     return state.ranks.select("page", "page_rank", F.lit(resumed_after).alias("resumed_after"))
 
 
-def first_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The starting state without its links: every linking page at its first rank."""
-    return pagerank.starting_ranks(_graph(spark, data_dir)).select("page_rank", "page")
+def saved_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A state saved after one iteration, read back without its links."""
+    state = rank_state.start_run(exported_links(spark, data_dir), scratch.new_path(spark), 1)
+    return state.ranks.select("page_rank", "page")
 
 
-def first_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank that each page sends to each of its targets in the first iteration."""
-    return _graph(spark, data_dir).contributions(None, {"contribution": F.lit(BASE_RANK)})
+def saved_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank that each page of a state saved after one iteration sends to each of its targets in the next."""
+    state = rank_state.start_run(exported_links(spark, data_dir), scratch.new_path(spark), 1)
+    sent = state.ranks.withColumnRenamed("page_rank", "contribution")
+    return LinkGraph.from_adjacency(state.links).contributions(sent, {"contribution": F.lit(BASE_RANK)})
 
 
 def first_inbound(spark: SparkSession, data_dir: str) -> DataFrame:

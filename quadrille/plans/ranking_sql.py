@@ -91,10 +91,10 @@ STEPPED_STATE = f"{_EXPORT} SELECT page, inbound, page_rank, out_degree FROM r1"
 
 RESUMED_RANKS = f"{_EXPORT} SELECT page, page_rank, 2 AS resumed_after FROM r3"
 
-FIRST_RANKS = f"{_EXPORT} SELECT page_rank, page FROM r0 WHERE out_degree > 0"
+SAVED_RANKS = f"{_EXPORT} SELECT page_rank, page FROM r1"
 
-FIRST_CONTRIBUTIONS = f"""{_EXPORT}
-SELECT src, dst, sum(page_rank / out_degree) AS contribution FROM links JOIN r0 ON page = src GROUP BY ALL
+SAVED_CONTRIBUTIONS = f"""{_EXPORT}
+SELECT src, dst, sum(page_rank / out_degree) AS contribution FROM links JOIN r1 ON page = src GROUP BY ALL
 """
 
 FIRST_INBOUND = f"{_EXPORT} SELECT page, out_degree, inbound FROM r1"
