@@ -7,12 +7,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import CENTRES_AS_COLUMNS, UNROLLED_CENTRES
+from quadrille.functions.geometry import CENTRES_AS_COLUMNS
 from quadrille.operators import connectivity, kmeans, least_squares, pagerank
 from quadrille.operators.graph import LinkGraph
-from quadrille.operators.joins import lookup
+from quadrille.operators.joins import lookup, with_options
+from quadrille.operators.running_totals import SortedRuns
 from quadrille.operators.selection import top_k_per_group
-from quadrille.plans import hotspots, link_graph
+from quadrille.plans import forecasting, hotspots, incidents, link_graph
 from quadrille.scratch import Staged
 from tests import brute_force
 from tests.support import assert_rows, physical_plan
@@ -30,6 +31,12 @@ def test_category_and_columns_reach_the_scan(spark, awkward_dir, configure):
     assert "struct<incident_id:bigint,category:string,x:string,y:string>" in plan
 
 
+@pytest.mark.parametrize("report", [forecasting.matching_counts, forecasting.rarest_matches, incidents.evidence_counts])
+def test_district_and_weekday_reach_the_scan(spark, awkward_dir, configure, report):
+    configure({"spark.sql.maxMetadataStringLength": "500"})
+    assert re.search(r"PushedFilters: .*Or\(\w+\(pd_district.*\(day_of_week", physical_plan(report(spark, awkward_dir)))
+
+
 def test_links_are_extracted_from_one_parse_without_a_shuffle(spark, awkward_dir):
     plan = physical_plan(link_graph.numbered_links(spark, awkward_dir))
     assert (plan.count("ArrowEvalPython"), plan.count("regexp_extract_all"), plan.count("Exchange")) == (1, 1, 0)
@@ -39,7 +46,7 @@ def test_points_meet_their_centres_without_join_shuffle_or_python(spark, awkward
     assert not re.search("Join|Exchange|Python", physical_plan(hotspots.nearest_posts(spark, awkward_dir)))
 
 
-@pytest.mark.parametrize("k", [24, CENTRES_AS_COLUMNS, UNROLLED_CENTRES])
+@pytest.mark.parametrize("k", [24, CENTRES_AS_COLUMNS, 64])
 def test_assignment_stays_small_enough_to_be_compiled(spark, awkward_dir, configure, capsys, k):
     configure({"spark.sql.adaptive.enabled": "false"})
     positions = kmeans.distinct_positions(hotspots.located_incidents(spark, awkward_dir))
@@ -63,6 +70,32 @@ def test_an_iteration_neither_shuffles_nor_sorts_the_links(spark, monkeypatch, s
     assert not re.search("Exchange|Sort", link_side)
 
 
+def test_adjacency_is_not_shuffled_again_for_a_small_graph(spark, monkeypatch, configure):
+    monkeypatch.setattr("quadrille.operators.graph.SLICE_LINKS", 3)
+    configure({"spark.sql.shuffle.partitions": "200"})
+    with LinkGraph.from_links(spark.createDataFrame(LINKS, "src string, dst string")) as graph:
+        assert "Exchange" not in physical_plan(graph.adjacency).split("collect_list")[0]
+
+
+@pytest.mark.parametrize(("partitions", "is_hot"), [(4, False), (400, True)])
+def test_what_counts_as_hot_follows_the_partitions(spark, as_if_huge, configure, partitions, is_hot):
+    table = Staged(spark.range(10).toDF("key"))
+    configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    rows = spark.range(0, 10_000, 1, 2).selectExpr("if(id % 100 = 0, 0, id) AS key")
+    assert ("Broadcast" in physical_plan(lookup(rows, table, ["key"]))) == is_hot
+
+
+def test_few_but_heavy_rows_are_not_broadcast(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("quadrille.scratch.BROADCAST_BYTES", 1000)
+    rows = spark.range(0, 900, 1, 9).selectExpr("id", "0L AS key")
+    heavy = Staged(spark.range(2).selectExpr("id AS key", "repeat('x', 2000) AS load"))
+    for joined, count in [(lookup(rows, heavy, ["key"]), 900), (with_options(rows.drop("key"), heavy), 1800)]:
+        assert "Broadcast" not in physical_plan(joined)
+        found = joined.select(F.spark_partition_id(), "id", "key").collect()
+        assert len({row[1:] for row in found}) == len(found) == count
+        assert max(Counter(row[0] for row in found).values()) < 0.7 * count
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_rows_of_hot_keys_stay_spread_over_tasks(spark, as_if_huge, how):
     rows = spark.range(0, 9000, 1, 9).selectExpr("id", "if(id % 5 < 4, id % 2, nullif(id % 49, 9)) AS key")
@@ -99,3 +132,11 @@ def test_tasks_that_fail_halfway_count_nothing_twice(spark):
     rows = spark.range(0, 50, 1, 2).selectExpr("2D * id + 1 AS y", "array(double(id)) AS features")
     fit = least_squares.fit(rows.mapInArrow(fail_once, rows.schema)).first()
     assert (fit.n_rows, fit.coefficients) == (50, pytest.approx([1, 2]))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_running_totals_cross_runs(spark):
+    runs = SortedRuns(spark.range(90).withColumn("group", F.expr("id DIV 80")), ["group"], ["id"], F.col("id"))
+    assert runs.rows.where("group = 0").select("run").distinct().count() > 1
+    expected = [(n, sum(range(n // 80 * 80, n)), sum(range(80) if n < 80 else range(80, 90))) for n in range(90)]
+    assert_rows(runs.with_totals().select("id", "before", "total"), expected)

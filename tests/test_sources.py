@@ -11,7 +11,7 @@ from quadrille.sources.incident_csv import load_exports, read_incident_csv, writ
 from quadrille.sources.lines import read_lines, read_numbered_lines
 from quadrille.sources.numeric_rows import load_rows, read_numeric_file
 from quadrille.sources.ranking_file import read_numbered_ranking, write_ranking
-from quadrille.sources.tables import SCHEMAS, load_table, query_view
+from quadrille.sources.tables import SCHEMAS, load_table, query_view, registered
 from quadrille.sources.wiki_dump import load_pages, parse_pages
 from tests.support import assert_rows
 
@@ -89,7 +89,8 @@ def test_first_numeric_line_of_the_first_part_sets_the_width(spark, tmp_path, co
 def test_incident_csv_reads_back_unchanged(spark, tmp_path, awkward_dir):
     incidents = load_table(spark, awkward_dir, "incidents").drop("incident_id")
     write_incident_csv(incidents.repartition(3), str(tmp_path / "csv"))
-    assert_rows(read_incident_csv(spark, str(tmp_path / "csv"), ["x"], multi_line=True), incidents.collect())
+    read = read_incident_csv(spark, str(tmp_path / "csv"), incidents.columns, multi_line=True)
+    assert_rows(read, incidents.collect())
 
 
 def test_incident_csv_must_have_the_needed_headings(spark, tmp_path):
@@ -101,8 +102,7 @@ def test_incident_csv_must_have_the_needed_headings(spark, tmp_path):
 def test_incident_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("X,Y\n1,2\n")
     (tmp_path / "b.csv").write_text("Y,X\n2,1\n")
-    with pytest.raises(JOB_FAILURE):
-        read_incident_csv(spark, str(tmp_path), ["x", "y"]).collect()
+    assert_rows(read_incident_csv(spark, str(tmp_path), ["x", "y"]), [("1", "2"), ("1", "2")])
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -134,3 +134,11 @@ def test_sql_values_are_never_query_text(spark):
     answer = query_view(rows, "names", "SELECT name, '{}' FROM names WHERE name = :wanted -- only", {"wanted": trick})
     assert_rows(answer, [(trick, "{}")])
     assert not spark.catalog.tableExists("names")
+
+
+def test_statements_may_end_with_a_semicolon_and_outlive_the_name(spark):
+    assert_rows(query_view(spark.range(3), "t", "SELECT count(*) FROM t; "), [(3,)])
+    with registered(spark.range(3), "numbers") as ask:
+        count, total = ask("SELECT count(*) FROM numbers;"), ask("SELECT sum(id), :sql FROM numbers", sql="';")
+    assert not spark.catalog.tableExists("numbers")
+    assert (count.first(), total.first()) == ((3,), (3, "';"))
