@@ -6,8 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Scores are clipped here, which keeps their exponentials within single precision at the cost of one cheap pass.
-_LARGEST_SCORE = 40.0
+# Scores are in bits, since powers of 2 are the cheapest. Clipping them here keeps those within single precision.
+_LARGEST_SCORE = 56.0
 
 
 class Weights(NamedTuple):
@@ -61,7 +61,7 @@ class Architecture(NamedTuple):
         vector = np.random.default_rng(seed).standard_normal(sum(map(math.prod, self.shapes())), np.float32)
         vector *= 0.5 / math.sqrt(self.width)
         weights = self.unpack(vector)
-        weights.distance_bias[:] = -np.log1p(np.arange(self.context))
+        weights.distance_bias[:] = -np.log2(1 + np.arange(self.context))
         weights.output[:] = 0
         return vector
 
@@ -69,7 +69,7 @@ class Architecture(NamedTuple):
 class ForwardPass:
     """The network applied to windows: ``inputs`` are embedding rows, ``targets`` the classes that came next.
 
-    The probability of a class is proportional to its ``prior`` times the exponential of its output score.
+    The probability of a class is proportional to its ``prior`` times 2 to the power of its output score.
     """
 
     def __init__(self, weights: Weights, prior: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
@@ -77,7 +77,7 @@ class ForwardPass:
         (windows, stride), context, width = targets.shape, inputs.shape[1], weights.embedding.shape[1]
         self.per_window = (windows, stride, width)
         self.distance = np.arange(context - stride, context)[:, None] - np.arange(context)
-        causal_mask = np.where(self.distance >= 0, np.exp(weights.distance_bias)[self.distance], 0)
+        causal_mask = np.where(self.distance >= 0, np.exp2(weights.distance_bias)[self.distance], 0)
 
         self.seen = weights.embedding.take(inputs, axis=0)
         self.own = self.seen[:, -stride:].reshape(-1, width)
@@ -103,7 +103,7 @@ class ForwardPass:
         """Add the gradient of the negative log probability of the ``counted`` targets. This uses the pass up."""
         weights, (windows, stride, width) = self.weights, self.per_window
         self.odds.reshape(-1)[self.hits] -= self.total / self.prior.take(self.targets)
-        scale = (counted.ravel() / self.total).repeat(width).reshape(-1, width)
+        scale = (counted.ravel() / self.total * math.log(2)).repeat(width).reshape(-1, width)
         gradient.output[:] += (self.state * scale).T @ self.odds * self.prior
         d_state = self.odds @ _transposed(weights.output * self.prior) * scale
 
@@ -114,19 +114,18 @@ class ForwardPass:
 
         gradient.value[:] += self.attended.T @ d_mixed
         d_attended = d_mixed @ _transposed(weights.value) * self.shares
-        baseline = (d_attended * self.attended) @ np.ones(self.keys.shape[1:], self.prior.dtype)
-        d_attended = d_attended.reshape(self.per_window)
-        d_scores = d_attended @ self.keys
+        per_bit = d_attended * math.log(2)
+        baseline = (per_bit * self.attended) @ np.ones(self.keys.shape[1:], self.prior.dtype)
+        d_scores = per_bit.reshape(self.per_window) @ self.keys
         d_scores -= baseline.reshape(d_scores.shape)
         d_scores *= self.attention
         np.add.at(gradient.distance_bias, self.distance.clip(0).ravel(), d_scores.reshape(windows, -1).sum(axis=0))
 
         d_queries = (d_scores @ self.seen).reshape(-1, width)
         gradient.match[:] += self.own.T @ d_queries
-        d_seen = self.attention.mT @ d_attended + d_scores.mT @ self.queries
+        d_seen = self.attention.mT @ d_attended.reshape(self.per_window) + d_scores.mT @ self.queries
         d_seen[:, -stride:] += (d_mixed + d_queries @ _transposed(weights.match)).reshape(self.per_window)
-        cells = self.inputs.reshape(-1, 1) * np.intp(width) + np.arange(width)
-        np.add.at(gradient.embedding.reshape(-1), cells.ravel(), d_seen.ravel())
+        _add_rows(gradient.embedding, self.inputs.ravel(), d_seen)
 
 
 class Adam:
@@ -148,7 +147,16 @@ class Adam:
 
 
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+    if max(scores.max(), -scores.min()) > _LARGEST_SCORE:
+        scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+    return np.exp2(scores, out=scores)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at`` for whole rows, through its much faster path for flat arrays."""
+    width = table.shape[1]
+    cells = (rows * np.intp(width)).repeat(width) + np.tile(np.arange(width), len(rows))
+    np.add.at(table.reshape(-1), cells, values.ravel())
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# How byte-level BPE vocabularies split a text before they merge bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split a text before they merge bytes. The group is matched without backtracking.
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # Merging takes time quadratic in a word's length. Parts end with a word, unless that has 20,000 characters.
 _PART = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?=[ \n]))|.{1,20000}", re.DOTALL)

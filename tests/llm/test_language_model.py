@@ -37,9 +37,9 @@ def plain_score(model, ids):
     rows = [0] * (SMALL.overlap + 1) + lexicon.rows[ids].tolist()
     for place, target in enumerate(ids):
         seen = weights.embedding[rows[place // SMALL.stride * SMALL.stride : place + SMALL.overlap + 1]]
-        attention = np.exp(seen @ (seen[-1] @ weights.match) + weights.distance_bias[: len(seen)][::-1])
+        attention = np.exp2(seen @ (seen[-1] @ weights.match) + weights.distance_bias[: len(seen)][::-1])
         mixed = seen[-1] + attention / attention.sum() @ seen @ weights.value
-        odds = np.exp((mixed + np.tanh(mixed @ weights.expand) @ weights.contract) @ weights.output) * lexicon.prior
+        odds = np.exp2((mixed + np.tanh(mixed @ weights.expand) @ weights.contract) @ weights.output) * lexicon.prior
         total += math.log(odds[lexicon.classes[target]] / odds.sum()) + lexicon.log_share_of_class[target]
     return total / math.log(10)
 
