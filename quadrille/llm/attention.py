@@ -1,6 +1,7 @@
 """One causal self-attention block with its gradient, evaluated on a batch of windows at a time."""
 
 import math
+from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ class Architecture(NamedTuple):
     """The sizes of the network.
 
     A window has ``context`` positions. The first ``overlap`` of them repeat the end of the window before and
-    only give context; each of the others predicts which of ``classes`` the next subword belongs to.
+    only give context; each of the others predicts which of ``classes`` the next subword belongs to. ``width`` is even.
     """
 
     context: int = 32
@@ -66,66 +67,101 @@ class Architecture(NamedTuple):
         return vector
 
 
+class Network:
+    """Weights, and what every batch of windows would otherwise work out from them again.
+
+    The probability of a class is proportional to its ``prior`` times 2 to the power of its output score.
+    """
+
+    def __init__(self, architecture: Architecture, weights: Weights, prior: np.ndarray):
+        self.weights, self.prior = weights, prior
+        self.distance = np.arange(architecture.overlap, architecture.context)[:, None] - np.arange(architecture.context)
+        self.causal_mask = np.exp2(weights.distance_bias)[self.distance] * (self.distance >= 0)
+        # A product with ones sums short rows and repeats the sums, both much faster than NumPy's own ways.
+        self.ones = np.ones((architecture.context, architecture.width), prior.dtype)
+
+    @cached_property
+    def backwards(self) -> Weights:
+        """The matrices transposed, the output with the prior folded in."""
+        matrices = self.weights._replace(embedding=np.empty(0), output=self.weights.output * self.prior)
+        return Weights(*(np.ascontiguousarray(matrix.T) for matrix in matrices))
+
+
 class ForwardPass:
     """The network applied to windows: ``inputs`` are embedding rows, ``targets`` the classes that came next.
 
-    The probability of a class is proportional to its ``prior`` times 2 to the power of its output score.
+    Arrays are updated in place wherever possible, so that a batch stays in the processor's cache.
     """
 
-    def __init__(self, weights: Weights, prior: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
-        self.weights, self.prior, self.inputs, self.targets = weights, prior, inputs, targets.ravel()
-        (windows, stride), context, width = targets.shape, inputs.shape[1], weights.embedding.shape[1]
-        self.per_window = (windows, stride, width)
-        self.distance = np.arange(context - stride, context)[:, None] - np.arange(context)
-        causal_mask = np.where(self.distance >= 0, np.exp2(weights.distance_bias)[self.distance], 0)
+    def __init__(self, network: Network, inputs: np.ndarray, targets: np.ndarray):
+        self.network, self.inputs, self.targets = network, inputs, targets.ravel()
+        weights, stride, (context, width) = network.weights, targets.shape[1], network.ones.shape
 
         self.seen = weights.embedding.take(inputs, axis=0)
         self.own = self.seen[:, -stride:].reshape(-1, width)
-        self.queries = (self.own @ weights.match).reshape(self.per_window)
+        self.queries = (self.own @ weights.match).reshape(-1, stride, width)
         self.keys = np.ascontiguousarray(self.seen.mT)
         self.attention = _exponentiate(self.queries @ self.keys)
-        self.attention *= causal_mask
-        self.shares = 1 / (self.attention.reshape(-1, context) @ np.ones((context, width), prior.dtype))
-        self.attended = (self.attention @ self.seen).reshape(-1, width) * self.shares
-
-        self.mixed = self.own + self.attended @ weights.value
-        self.hidden = np.tanh(self.mixed @ weights.expand)
-        self.state = self.mixed + self.hidden @ weights.contract
+        self.attention *= network.causal_mask
+        self.attention_totals = self.attention.reshape(-1, context) @ network.ones
+        self.attended = (self.attention @ self.seen).reshape(-1, width)
+        self.attended /= self.attention_totals
+
+        self.mixed = _plus_product(self.own, self.attended, weights.value)
+        self.hidden = self.mixed @ weights.expand
+        np.tanh(self.hidden, out=self.hidden)
+        self.state = _plus_product(self.mixed, self.hidden, weights.contract)
         self.odds = _exponentiate(self.state @ weights.output)
-        self.total = self.odds @ prior
-        self.hits = np.arange(len(self.targets)) * len(prior) + self.targets
+        self.total = self.odds @ network.prior
+        self.hits = np.arange(0, self.odds.size, len(network.prior)) + self.targets
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of each target."""
-        return np.log(self.odds.take(self.hits) * self.prior.take(self.targets)) - np.log(self.total)
+        return np.log(self.odds.take(self.hits) * self.network.prior.take(self.targets)) - np.log(self.total)
 
     def add_gradient(self, gradient: Weights, counted: np.ndarray) -> None:
         """Add the gradient of the negative log probability of the ``counted`` targets. This uses the pass up."""
-        weights, (windows, stride, width) = self.weights, self.per_window
-        self.odds.reshape(-1)[self.hits] -= self.total / self.prior.take(self.targets)
-        scale = (counted.ravel() / self.total * math.log(2)).repeat(width).reshape(-1, width)
-        gradient.output[:] += (self.state * scale).T @ self.odds * self.prior
-        d_state = self.odds @ _transposed(weights.output * self.prior) * scale
-
+        d_mixed = self._through_feed_forward(gradient, self._through_output(gradient, counted))
+        _add_rows(gradient.embedding, self.inputs.ravel(), self._through_attention(gradient, d_mixed))
+
+    def _through_output(self, gradient: Weights, counted: np.ndarray) -> np.ndarray:
+        prior, errors, self.odds = self.network.prior, self.odds, None
+        np.subtract.at(errors.reshape(-1), self.hits, self.total / prior.take(self.targets))
+        scale = (counted.ravel() / self.total * math.log(2)).repeat(self.state.shape[1]).reshape(self.state.shape)
+        self.state *= scale
+        gradient.output[:] += self.state.T @ errors * prior
+        d_state = np.matmul(errors, self.network.backwards.output, out=self.state)
+        d_state *= scale
+        return d_state
+
+    def _through_feed_forward(self, gradient: Weights, d_state: np.ndarray) -> np.ndarray:
         gradient.contract[:] += self.hidden.T @ d_state
-        d_hidden = d_state @ _transposed(weights.contract) * (1 - self.hidden * self.hidden)
+        d_hidden = np.subtract(1, np.square(self.hidden, out=self.hidden), out=self.hidden)
+        d_hidden *= d_state @ self.network.backwards.contract
         gradient.expand[:] += self.mixed.T @ d_hidden
-        d_mixed = d_state + d_hidden @ _transposed(weights.expand)
+        d_state += np.matmul(d_hidden, self.network.backwards.expand, out=self.mixed)
+        return d_state
 
+    def _through_attention(self, gradient: Weights, d_mixed: np.ndarray) -> np.ndarray:
+        network, (windows, stride, width) = self.network, self.queries.shape
         gradient.value[:] += self.attended.T @ d_mixed
-        d_attended = d_mixed @ _transposed(weights.value) * self.shares
-        per_bit = d_attended * math.log(2)
-        baseline = (per_bit * self.attended) @ np.ones(self.keys.shape[1:], self.prior.dtype)
-        d_scores = per_bit.reshape(self.per_window) @ self.keys
-        d_scores -= baseline.reshape(d_scores.shape)
+        d_attended = np.matmul(d_mixed, network.backwards.value, out=self.mixed)
+        d_attended /= self.attention_totals
+        d_seen = self.attention.mT @ d_attended.reshape(self.queries.shape)
+
+        d_attended *= math.log(2)
+        self.attended *= d_attended
+        d_scores = d_attended.reshape(self.queries.shape) @ self.keys
+        d_scores -= (self.attended @ network.ones.reshape(width, -1)).reshape(d_scores.shape)
         d_scores *= self.attention
-        np.add.at(gradient.distance_bias, self.distance.clip(0).ravel(), d_scores.reshape(windows, -1).sum(axis=0))
+        np.add.at(gradient.distance_bias, network.distance.ravel(), d_scores.reshape(windows, -1).sum(axis=0))
 
         d_queries = (d_scores @ self.seen).reshape(-1, width)
         gradient.match[:] += self.own.T @ d_queries
-        d_seen = self.attention.mT @ d_attended.reshape(self.per_window) + d_scores.mT @ self.queries
-        d_seen[:, -stride:] += (d_mixed + d_queries @ _transposed(weights.match)).reshape(self.per_window)
-        _add_rows(gradient.embedding, self.inputs.ravel(), d_seen)
+        d_mixed += np.matmul(d_queries, network.backwards.match, out=self.mixed)
+        d_seen += np.matmul(d_scores.mT, self.queries, out=self.seen)
+        d_seen[:, -stride:] += d_mixed.reshape(self.queries.shape)
+        return d_seen
 
 
 class Adam:
@@ -133,17 +169,23 @@ class Adam:
 
     def __init__(self, vector: np.ndarray, rate: float):
         self._vector, self._rate, self._steps = vector, rate, 0
-        self._mean, self._square = np.zeros_like(vector), np.zeros_like(vector)
+        self._sum, self._squares = np.zeros_like(vector), np.zeros_like(vector)
 
     def step(self, gradient: np.ndarray) -> None:
-        """Move the vector against a gradient."""
+        """Move the vector against a gradient, and clear that for the next step."""
         self._steps += 1
         # The offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-        gradient = gradient + 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self._vector -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
+        gradient += 1e-15
+        self._sum *= 0.9
+        self._sum += gradient
+        self._squares *= 0.99
+        self._squares += np.square(gradient, out=gradient)
+        move = np.sqrt(self._squares, out=gradient)
+        move += 1e-2
+        np.divide(self._sum, move, out=move)
+        move *= self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
+        self._vector -= move
+        gradient.fill(0)
 
 
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
@@ -152,12 +194,14 @@ def _exponentiate(scores: np.ndarray) -> np.ndarray:
     return np.exp2(scores, out=scores)
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at`` for whole rows, through its much faster path for flat arrays."""
-    width = table.shape[1]
-    cells = (rows * np.intp(width)).repeat(width) + np.tile(np.arange(width), len(rows))
-    np.add.at(table.reshape(-1), cells, values.ravel())
+def _plus_product(base: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    result = left @ right
+    result += base
+    return result
 
 
-def _transposed(matrix: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(matrix.T)
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at`` is fast only on one axis, so columns go in pairs, as complex numbers."""
+    pair = np.result_type(table.dtype, np.complex64)
+    for column, addends in zip(table.view(pair).T, values.reshape(len(rows), -1).view(pair).T, strict=True):
+        np.add.at(column, rows, addends)

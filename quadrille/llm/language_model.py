@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.llm.attention import Adam, Architecture, ForwardPass
+from quadrille.llm.attention import Adam, Architecture, ForwardPass, Network, Weights
 from quadrille.llm.batches import bounds_of, flat_bytes, in_slices, owners, ranges
 from quadrille.llm.gather import TERMS, add_terms, as_terms
 from quadrille.llm.subwords import Vocabulary
@@ -21,7 +21,8 @@ from quadrille.llm.subwords import Vocabulary
 # The share of the documents and the learning rate of each phase. Tasks drift apart fastest at the start.
 SCHEDULE = ((1 / 8, 0.02), (3 / 8, 0.01), (1 / 2, 0.003))
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 17
+_SHUFFLED_BYTES = 2 << 20
 _WINDOWS_IN_CACHE = 40
 _WINDOWS_PER_STEP = 120
 
@@ -73,8 +74,8 @@ class Windows:
             padded[places] = values
             return np.lib.stride_tricks.sliding_window_view(padded, width)[starts + offset]
 
-        self.inputs = cut(lexicon.rows[self.ids], 0, architecture.context)
-        self.targets = cut(lexicon.classes[self.ids], lead, stride)
+        self.inputs = cut(lexicon.rows.take(self.ids), 0, architecture.context)
+        self.targets = cut(lexicon.classes.take(self.ids), lead, stride)
         self.counted = cut(np.ones(1, bool), lead, stride)
 
 
@@ -97,8 +98,8 @@ class LanguageModel(NamedTuple):
         all subwords are equally likely.
         """
         architecture, size, id_type = architecture or Architecture(), vocabulary.end_id + 1, vocabulary.id_type
-        if not 0 <= architecture.overlap < architecture.context:
-            raise ValueError("windows must overlap by less than their length")
+        if not 0 <= architecture.overlap < architecture.context or architecture.width % 2:
+            raise ValueError("windows must overlap by less than their length, and the width must be even")
 
         def count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (flat_bytes(part)[0] for batch in batches for part in in_slices(batch["ids"], _SLICE_BYTES))
@@ -124,35 +125,37 @@ class LanguageModel(NamedTuple):
 
     def score_batch(self, packed_ids: pa.Array) -> np.ndarray:
         """``log10_probability`` for the encoded texts of one Arrow batch."""
-        windows, weights = Windows(packed_ids, self.lexicon, self.architecture), self.architecture.unpack(self.weights)
+        windows = Windows(packed_ids, self.lexicon, self.architecture)
+        network = Network(self.architecture, self.architecture.unpack(self.weights), self.lexicon.prior)
         of_class = np.empty(windows.targets.shape, np.float32)
         for start in range(0, len(of_class), _WINDOWS_IN_CACHE):
             some = slice(start, start + _WINDOWS_IN_CACHE)
-            forward = ForwardPass(weights, self.lexicon.prior, windows.inputs[some], windows.targets[some])
+            forward = ForwardPass(network, windows.inputs[some], windows.targets[some])
             of_class[some] = forward.log_probabilities().reshape(-1, self.architecture.stride)
-        of_subword = of_class[windows.counted] + self.lexicon.log_share_of_class[windows.ids]
+        of_subword = of_class[windows.counted] + self.lexicon.log_share_of_class.take(windows.ids)
         return np.bincount(owners(windows.bounds), of_subword, len(packed_ids)) / math.log(10)
 
     def _after_phase(self, encoded: DataFrame, rate: float, seed: int) -> Self:
         def weighted_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, subwords = self.weights.copy(), 0
+            weights, gradient, subwords = self.weights.copy(), np.zeros_like(self.weights), 0
+            named = self.architecture.unpack(weights), self.architecture.unpack(gradient)
             optimiser, shuffler = Adam(weights, rate), np.random.default_rng(seed)
-            for part in (part for batch in batches for part in in_slices(batch["ids"], _SLICE_BYTES)):
+            for part in (part for batch in batches for part in in_slices(batch["ids"], _SHUFFLED_BYTES)):
                 windows = Windows(part, self.lexicon, self.architecture)
                 order = shuffler.permutation(len(windows.inputs))
                 for start in range(0, len(order), _WINDOWS_PER_STEP):
-                    optimiser.step(self._gradient(weights, windows, order[start : start + _WINDOWS_PER_STEP]))
+                    self._add_gradient(*named, windows, order[start : start + _WINDOWS_PER_STEP])
+                    optimiser.step(gradient)
                 subwords += len(windows.ids)
             yield as_terms(np.append(weights - self.weights, 1.0) * subwords)
 
         sums = add_terms(encoded.mapInArrow(weighted_change, TERMS), len(self.weights) + 1)
         return self._replace(weights=self.weights + (sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
-    def _gradient(self, weights: np.ndarray, windows: Windows, chosen: np.ndarray) -> np.ndarray:
-        gradient = np.zeros_like(weights)
-        named_weights, named_gradient = self.architecture.unpack(weights), self.architecture.unpack(gradient)
+    def _add_gradient(self, weights: Weights, gradient: Weights, windows: Windows, chosen: np.ndarray) -> None:
+        network = Network(self.architecture, weights, self.lexicon.prior)
+        inputs, targets = (rows.take(chosen, axis=0).astype(np.intp) for rows in (windows.inputs, windows.targets))
+        counted = windows.counted.take(chosen, axis=0)
         for start in range(0, len(chosen), _WINDOWS_IN_CACHE):
-            some = chosen[start : start + _WINDOWS_IN_CACHE]
-            forward = ForwardPass(named_weights, self.lexicon.prior, windows.inputs[some], windows.targets[some])
-            forward.add_gradient(named_gradient, windows.counted[some])
-        return gradient
+            some = slice(start, start + _WINDOWS_IN_CACHE)
+            ForwardPass(network, inputs[some], targets[some]).add_gradient(gradient, counted[some])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrille.llm import reports, word_frequencies
-from quadrille.llm.attention import Architecture, ForwardPass
+from quadrille.llm.attention import Architecture, ForwardPass, Network
 from quadrille.llm.language_model import LanguageModel, Lexicon
 from quadrille.llm.subwords import Vocabulary
 from quadrille.scratch import Staged
@@ -61,11 +61,14 @@ def test_gradient_matches_finite_differences(untrained):
     inputs, targets = chance.integers(7, size=(3, 6)), chance.integers(4, size=(3, 4))
     counted = chance.random((3, 4)) < 0.8
 
+    def forward(point):
+        return ForwardPass(Network(SMALL, SMALL.unpack(point), prior), inputs, targets)
+
     def loss(point):
-        return -ForwardPass(SMALL.unpack(point), prior, inputs, targets).log_probabilities() @ counted.ravel()
+        return -forward(point).log_probabilities() @ counted.ravel()
 
     gradient = np.zeros_like(vector)
-    ForwardPass(SMALL.unpack(vector), prior, inputs, targets).add_gradient(SMALL.unpack(gradient), counted)
+    forward(vector).add_gradient(SMALL.unpack(gradient), counted)
     numeric = [(loss(vector + step) - loss(vector - step)) / 2e-6 for step in 1e-6 * np.eye(len(vector))]
     assert gradient == pytest.approx(numeric, abs=1e-6)
 
