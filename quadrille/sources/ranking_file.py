@@ -39,7 +39,9 @@ def write_ranking(ranks: DataFrame, folder: str, single_file: bool = False) -> N
         lines = lines.repartitionByRange(_MOST_PARTS, *order).sortWithinPartitions(order)
     else:
         lines = sort_by_rank(ranks).select(line)
-    lines.select("line").write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+    # A single file tells by its final name that it is complete.
+    options = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": not single_file}
+    lines.select("line").write.options(**options).text(folder, compression="none")
     if single_file:
         (part,) = files.visible_names(spark, folder)
         files.publish(spark, f"{folder}/{part}", f"{folder}/{SINGLE_FILE_NAME}")
