@@ -14,6 +14,8 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quadrille.llm.batches import binary_values, bounds_of, flat_bytes, in_slices
+
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # How byte-level BPE vocabularies split a text before they merge bytes. The group is matched without backtracking.
@@ -22,6 +24,8 @@ SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Merging takes time quadratic in a word's length. Parts end with a word, unless that has 20,000 characters.
 _PART = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?=[ \n]))|.{1,20000}", re.DOTALL)
 
+_SLICE_BYTES = 8 << 20
+
 
 class Vocabulary(NamedTuple):
     """The bytes of each subword, by id. The id after the last one ends a text."""
@@ -56,10 +60,9 @@ class Vocabulary(NamedTuple):
 
         @F.arrow_udf("binary")
         def subword_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
-            encoding = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            encoder = Encoder(self)
             for texts in map(pc.ascii_lower, batches) if lower_case else batches:
-                yield pa.array((self._packed_ids(encoding, text.as_py() or "") for text in texts), pa.binary())
+                yield pa.concat_arrays([encoder.encode(part) for part in in_slices(texts, _SLICE_BYTES)])
 
         return subword_ids(text)
 
@@ -67,6 +70,47 @@ class Vocabulary(NamedTuple):
         """The number of ids in a result of ``encode``."""
         return (F.octet_length(packed_ids) / self.id_type.itemsize).cast("long")
 
-    def _packed_ids(self, encoding: tiktoken.Encoding, text: str) -> bytes:
-        parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _PART.findall(text)]
-        return np.concatenate([*parts, [self.end_id]], dtype=self.id_type, casting="unsafe").tobytes()
+
+class Encoder:
+    """Gives the same ids as encoding each text whole, but merges the bytes of each distinct word only once.
+
+    A space beside a printable ASCII character always begins a match of ``SPLIT_PATTERN``, so texts can be cut there.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
+        self._encoding = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._piece_bytes = np.array([len(piece) for piece in vocabulary.pieces])
+        self._vocabulary = vocabulary
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text and its end."""
+        data, bounds = flat_bytes(texts)
+        is_cut = _may_cut(data, bounds)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_values(data, cuts).dictionary_encode()
+        ids, id_bounds = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        id_type = self._vocabulary.id_type
+        ends = id_bounds[np.searchsorted(cuts, bounds)] // id_type.itemsize
+        ended = np.insert(ids.view(id_type), ends[1:], self._vocabulary.end_id)
+        return binary_values(ended, ends + np.arange(len(ends)))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words go to the tokenizer in long runs, wherever it is sure to part them again."""
+        data, bounds = flat_bytes(words)
+        runs = binary_values(data, bounds[~_may_cut(data, bounds)[bounds]]).cast(pa.string())
+        parts = (part for run in runs.to_pylist() for part in _PART.findall(run))
+        merged = [self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+        ids = np.concatenate([np.empty(0, np.uint32), *merged]).astype(self._vocabulary.id_type)
+        return binary_values(ids, np.searchsorted(bounds_of(self._piece_bytes.take(ids)), bounds))
+
+
+def _may_cut(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where a space follows a printable character, or comes before one of its own text."""
+    printable = np.append((data > ord(" ")) & (data <= ord("~")), False)
+    continues = printable.copy()
+    continues[bounds] = False
+    may_cut = np.zeros(len(data) + 1, bool)
+    may_cut[1:-1] = (data[1:] == ord(" ")) & (printable[:-2] | continues[2:])
+    return may_cut
