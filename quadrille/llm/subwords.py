@@ -3,7 +3,7 @@
 import base64
 import os
 import re
-from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -24,7 +24,9 @@ SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Merging takes time quadratic in a word's length. Parts end with a word, unless that has 20,000 characters.
 _PART = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?=[ \n]))|.{1,20000}", re.DOTALL)
 
-_SLICE_BYTES = 8 << 20
+# Texts share a dictionary of words over a long stretch, but are cut into words in slices that stay in cache.
+_DICTIONARY_BYTES = 32 << 20
+_SLICE_BYTES = 1 << 18
 
 
 class Vocabulary(NamedTuple):
@@ -57,12 +59,12 @@ class Vocabulary(NamedTuple):
 
         A null text is empty. ``lower_case`` applies to A-Z only.
         """
+        encoder = Encoder(self)
 
         @F.arrow_udf("binary")
-        def subword_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(self)
-            for texts in map(pc.ascii_lower, batches) if lower_case else batches:
-                yield pa.concat_arrays([encoder.encode(part) for part in in_slices(texts, _SLICE_BYTES)])
+        def subword_ids(texts: pa.Array) -> pa.Array:
+            parts = in_slices(texts, _DICTIONARY_BYTES)
+            return pa.concat_arrays([encoder.encode(pc.ascii_lower(part) if lower_case else part) for part in parts])
 
         return subword_ids(text)
 
@@ -78,21 +80,29 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-        self._encoding = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._piece_bytes = np.array([len(piece) for piece in vocabulary.pieces])
         self._vocabulary = vocabulary
 
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        ranks = {piece: rank for rank, piece in enumerate(self._vocabulary.pieces)}
+        return tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _piece_bytes(self) -> np.ndarray:
+        return np.array([len(piece) for piece in self._vocabulary.pieces])
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text and its end."""
-        data, bounds = flat_bytes(texts)
-        is_cut = _may_cut(data, bounds)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_values(data, cuts).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
-        id_type = self._vocabulary.id_type
-        ends = id_bounds[np.searchsorted(cuts, bounds)] // id_type.itemsize
+        words, word_bounds = zip(*map(_cut_into_words, in_slices(texts, _SLICE_BYTES)), strict=True)
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        known, starts = self._encode_words(coded.dictionary), bounds_of([len(part) for part in words])[:-1]
+        slices = zip(starts, word_bounds, strict=True)
+        ended = [self._ended(known.take(coded.indices.slice(start, bounds[-1])), bounds) for start, bounds in slices]
+        return pa.concat_arrays(ended)
+
+    def _ended(self, encoded_words: pa.Array, word_bounds: np.ndarray) -> pa.Array:
+        (ids, id_bounds), id_type = flat_bytes(encoded_words), self._vocabulary.id_type
+        ends = id_bounds[word_bounds] // id_type.itemsize
         ended = np.insert(ids.view(id_type), ends[1:], self._vocabulary.end_id)
         return binary_values(ended, ends + np.arange(len(ends)))
 
@@ -106,6 +116,15 @@ class Encoder:
         return binary_values(ids, np.searchsorted(bounds_of(self._piece_bytes.take(ids)), bounds))
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All bytes of the texts as words, each with the space before it, and the bounds of each text among these."""
+    data, bounds = flat_bytes(texts)
+    is_cut = _may_cut(data, bounds)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_values(data, cuts), np.searchsorted(cuts, bounds)
+
+
 def _may_cut(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where a space follows a printable character, or comes before one of its own text."""
     printable = np.append((data > ord(" ")) & (data <= ord("~")), False)
