@@ -1,7 +1,8 @@
 """One causal self-attention block with its gradient, evaluated on a batch of windows at a time."""
 
 import math
-from functools import cached_property
+from collections.abc import Callable
+from functools import cache, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ import numpy as np
 
 # Scores are in bits, since powers of 2 are the cheapest. Clipping them here keeps those within single precision.
 _LARGEST_SCORE = 56.0
+_CACHE_LINE_BYTES = 64
 
 
 class Weights(NamedTuple):
@@ -68,56 +70,89 @@ class Architecture(NamedTuple):
 
 
 class Network:
-    """Weights, and what every batch of windows would otherwise work out from them again.
+    """Weights, what every batch of windows would otherwise work out from them again, and room for one batch.
 
     The probability of a class is proportional to its ``prior`` times 2 to the power of its output score.
     """
 
     def __init__(self, architecture: Architecture, weights: Weights, prior: np.ndarray):
-        self.weights, self.prior = weights, prior
+        self.weights, self.prior, number = weights, aligned_copy(prior), prior.dtype
         self.distance = np.arange(architecture.overlap, architecture.context)[:, None] - np.arange(architecture.context)
-        self.causal_mask = np.exp2(weights.distance_bias)[self.distance] * (self.distance >= 0)
+        self.causal_mask = _aligned(number, *self.distance.shape)
         # A product with ones sums short rows and repeats the sums, both much faster than NumPy's own ways.
-        self.ones = np.ones((architecture.context, architecture.width), prior.dtype)
-
-    @cached_property
-    def backwards(self) -> Weights:
-        """The matrices transposed, the output with the prior folded in."""
-        matrices = self.weights._replace(embedding=np.empty(0), output=self.weights.output * self.prior)
-        return Weights(*(np.ascontiguousarray(matrix.T) for matrix in matrices))
+        self.ones = aligned_copy(np.ones((architecture.context, architecture.width), number))
+        self.backwards = Weights(np.empty(0), *(aligned_copy(matrix.T) for matrix in weights[1:]))
+        self.activations = cache(partial(Activations, architecture, number))
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Follow a change of the weights. ``backwards`` has the matrices transposed, the output times the prior."""
+        self.causal_mask[:] = np.exp2(self.weights.distance_bias)[self.distance] * (self.distance >= 0)
+        for transposed, matrix in zip(self.backwards[1:], self.weights[1:], strict=True):
+            transposed[:] = matrix.T
+        self.backwards.output[:] *= self.prior[:, None]
+
+
+class Activations:
+    """The arrays that a batch of windows is worked out in. Each begins on a cache line and serves many batches."""
+
+    def __init__(self, architecture: Architecture, number: np.dtype, windows: int):
+        context, stride, width = architecture.context, architecture.stride, architecture.width
+        new, rows = partial(_aligned, number), windows * stride
+        self.seen, self.keys = new(windows, context, width), new(windows, width, context)
+        self.queries, self.attention = new(windows, stride, width), new(windows, stride, context)
+        self.own, self.attention_totals, self.attended, self.mixed, self.state = (new(rows, width) for _ in range(5))
+        # Arrays that are never needed at the same time share their memory.
+        self.hidden, self.d_mean = _overlaid(number, (rows, architecture.hidden), self.attention.shape)
+        odds = rows, architecture.classes
+        self.odds, self.d_hidden, self.d_scores = _overlaid(number, odds, self.hidden.shape, self.attention.shape)
+        self.scale, self.d_seen = _overlaid(number, self.state.shape, self.seen.shape)
+        self.row_starts = np.arange(rows) * architecture.classes
 
 
 class ForwardPass:
     """The network applied to windows: ``inputs`` are embedding rows, ``targets`` the classes that came next.
 
-    Arrays are updated in place wherever possible, so that a batch stays in the processor's cache.
+    Arrays are updated in place, so that a batch stays in the processor's cache. A pass is therefore valid only
+    until the next one through the same network.
     """
 
     def __init__(self, network: Network, inputs: np.ndarray, targets: np.ndarray):
         self.network, self.inputs, self.targets = network, inputs, targets.ravel()
-        weights, stride, (context, width) = network.weights, targets.shape[1], network.ones.shape
-
-        self.seen = weights.embedding.take(inputs, axis=0)
-        self.own = self.seen[:, -stride:].reshape(-1, width)
-        self.queries = (self.own @ weights.match).reshape(-1, stride, width)
-        self.keys = np.ascontiguousarray(self.seen.mT)
-        self.attention = _exponentiate(self.queries @ self.keys)
-        self.attention *= network.causal_mask
-        self.attention_totals = self.attention.reshape(-1, context) @ network.ones
-        self.attended = (self.attention @ self.seen).reshape(-1, width)
-        self.attended /= self.attention_totals
-
-        self.mixed = _plus_product(self.own, self.attended, weights.value)
-        self.hidden = self.mixed @ weights.expand
-        np.tanh(self.hidden, out=self.hidden)
-        self.state = _plus_product(self.mixed, self.hidden, weights.contract)
-        self.odds = _exponentiate(self.state @ weights.output)
-        self.total = self.odds @ network.prior
-        self.hits = np.arange(0, self.odds.size, len(network.prior)) + self.targets
+        self.batch = network.activations(len(inputs))
+        self.hits = self.batch.row_starts + self.targets
+        # Extreme scores are rare, and cheaper to notice in a few sums afterwards than to look for beforehand.
+        with np.errstate(all="ignore"):
+            self._evaluate(np.exp2)
+            bits = np.log2(np.concatenate([self.batch.attention_totals[:, 0], self.total, self.target_odds]))
+        if not np.abs(bits).max() <= _LARGEST_SCORE:
+            self._evaluate(_clipped_exp2)
+
+    def _evaluate(self, exp2: Callable[..., np.ndarray]) -> None:
+        network, batch, weights = self.network, self.batch, self.network.weights
+        stride, (context, width) = batch.queries.shape[1], network.ones.shape
+
+        weights.embedding.take(self.inputs, axis=0, out=batch.seen, mode="clip")
+        batch.own.reshape(batch.queries.shape)[:] = batch.seen[:, -stride:]
+        batch.keys[:] = batch.seen.mT
+        np.matmul(batch.own, weights.match, out=batch.queries.reshape(-1, width))
+        exp2(np.matmul(batch.queries, batch.keys, out=batch.attention), out=batch.attention)
+        batch.attention *= network.causal_mask
+        np.matmul(batch.attention.reshape(-1, context), network.ones, out=batch.attention_totals)
+        np.matmul(batch.attention, batch.seen, out=batch.attended.reshape(batch.queries.shape))
+        batch.attended /= batch.attention_totals
+
+        np.matmul(batch.attended, weights.value, out=batch.mixed)
+        batch.mixed += batch.own
+        np.tanh(np.matmul(batch.mixed, weights.expand, out=batch.hidden), out=batch.hidden)
+        np.matmul(batch.hidden, weights.contract, out=batch.state)
+        batch.state += batch.mixed
+        exp2(np.matmul(batch.state, weights.output, out=batch.odds), out=batch.odds)
+        self.total, self.target_odds = batch.odds @ network.prior, batch.odds.take(self.hits)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of each target."""
-        return np.log(self.odds.take(self.hits) * self.network.prior.take(self.targets)) - np.log(self.total)
+        return np.log(self.target_odds * self.network.prior.take(self.targets)) - np.log(self.total)
 
     def add_gradient(self, gradient: Weights, counted: np.ndarray) -> None:
         """Add the gradient of the negative log probability of the ``counted`` targets. This uses the pass up."""
@@ -125,42 +160,46 @@ class ForwardPass:
         _add_rows(gradient.embedding, self.inputs.ravel(), self._through_attention(gradient, d_mixed))
 
     def _through_output(self, gradient: Weights, counted: np.ndarray) -> np.ndarray:
-        prior, errors, self.odds = self.network.prior, self.odds, None
-        np.subtract.at(errors.reshape(-1), self.hits, self.total / prior.take(self.targets))
-        scale = (counted.ravel() / self.total * math.log(2)).repeat(self.state.shape[1]).reshape(self.state.shape)
-        self.state *= scale
-        gradient.output[:] += self.state.T @ errors * prior
-        d_state = np.matmul(errors, self.network.backwards.output, out=self.state)
+        prior, errors, state, scale = self.network.prior, self.batch.odds, self.batch.state, self.batch.scale
+        errors.reshape(-1)[self.hits] = self.target_odds - self.total / prior.take(self.targets)
+        scale[:] = (counted.ravel() / self.total * math.log(2))[:, None]
+        state *= scale
+        gradient.output[:] += state.T @ errors * prior
+        d_state = np.matmul(errors, self.network.backwards.output, out=state)
         d_state *= scale
         return d_state
 
     def _through_feed_forward(self, gradient: Weights, d_state: np.ndarray) -> np.ndarray:
-        gradient.contract[:] += self.hidden.T @ d_state
-        d_hidden = np.subtract(1, np.square(self.hidden, out=self.hidden), out=self.hidden)
-        d_hidden *= d_state @ self.network.backwards.contract
-        gradient.expand[:] += self.mixed.T @ d_hidden
-        d_state += np.matmul(d_hidden, self.network.backwards.expand, out=self.mixed)
+        batch, backwards = self.batch, self.network.backwards
+        gradient.contract[:] += batch.hidden.T @ d_state
+        d_hidden = np.matmul(d_state, backwards.contract, out=batch.d_hidden)
+        d_hidden *= np.subtract(1, np.square(batch.hidden, out=batch.hidden), out=batch.hidden)
+        gradient.expand[:] += batch.mixed.T @ d_hidden
+        d_state += np.matmul(d_hidden, backwards.expand, out=batch.mixed)
         return d_state
 
     def _through_attention(self, gradient: Weights, d_mixed: np.ndarray) -> np.ndarray:
-        network, (windows, stride, width) = self.network, self.queries.shape
-        gradient.value[:] += self.attended.T @ d_mixed
-        d_attended = np.matmul(d_mixed, network.backwards.value, out=self.mixed)
-        d_attended /= self.attention_totals
-        d_seen = self.attention.mT @ d_attended.reshape(self.queries.shape)
+        network, batch, (windows, stride, width) = self.network, self.batch, self.batch.queries.shape
+        gradient.value[:] += batch.attended.T @ d_mixed
+        d_attended = np.matmul(d_mixed, network.backwards.value, out=batch.mixed)
+        d_attended /= batch.attention_totals
+        d_seen = np.matmul(batch.attention.mT, d_attended.reshape(batch.queries.shape), out=batch.d_seen)
 
         d_attended *= math.log(2)
-        self.attended *= d_attended
-        d_scores = d_attended.reshape(self.queries.shape) @ self.keys
-        d_scores -= (self.attended @ network.ones.reshape(width, -1)).reshape(d_scores.shape)
-        d_scores *= self.attention
-        np.add.at(gradient.distance_bias, network.distance.ravel(), d_scores.reshape(windows, -1).sum(axis=0))
-
-        d_queries = (d_scores @ self.seen).reshape(-1, width)
-        gradient.match[:] += self.own.T @ d_queries
-        d_mixed += np.matmul(d_queries, network.backwards.match, out=self.mixed)
-        d_seen += np.matmul(d_scores.mT, self.queries, out=self.seen)
-        d_seen[:, -stride:] += d_mixed.reshape(self.queries.shape)
+        batch.attended *= d_attended
+        d_scores = np.matmul(d_attended.reshape(batch.queries.shape), batch.keys, out=batch.d_scores)
+        np.matmul(batch.attended, network.ones.reshape(width, -1), out=batch.d_mean.reshape(windows * stride, -1))
+        d_scores -= batch.d_mean
+        d_scores *= batch.attention
+        by_position = np.ones(windows, d_scores.dtype) @ d_scores.reshape(windows, -1)
+        np.add.at(gradient.distance_bias, network.distance.ravel(), by_position)
+
+        d_queries = np.matmul(d_scores, batch.seen, out=batch.attended.reshape(batch.queries.shape)).reshape(-1, width)
+        gradient.match[:] += batch.own.T @ d_queries
+        d_mixed += np.matmul(d_queries, network.backwards.match, out=batch.mixed)
+        d_seen += np.matmul(d_scores.mT, batch.queries, out=batch.seen)
+        batch.seen[:, :-stride], batch.seen[:, -stride:] = 0, d_mixed.reshape(batch.queries.shape)
+        d_seen += batch.seen
         return d_seen
 
 
@@ -169,7 +208,7 @@ class Adam:
 
     def __init__(self, vector: np.ndarray, rate: float):
         self._vector, self._rate, self._steps = vector, rate, 0
-        self._sum, self._squares = np.zeros_like(vector), np.zeros_like(vector)
+        self._sum, self._squares = (aligned_copy(np.zeros_like(vector)) for _ in range(2))
 
     def step(self, gradient: np.ndarray) -> None:
         """Move the vector against a gradient, and clear that for the next step."""
@@ -188,20 +227,30 @@ class Adam:
         gradient.fill(0)
 
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    if max(scores.max(), -scores.min()) > _LARGEST_SCORE:
-        scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
-    return np.exp2(scores, out=scores)
+def aligned_copy(values: np.ndarray) -> np.ndarray:
+    """A copy that begins on a cache line, so that no vector instruction has to fetch two."""
+    copy = _aligned(values.dtype, *values.shape)
+    copy[:] = values
+    return copy
+
+
+def _aligned(number: np.dtype, *shape: int) -> np.ndarray:
+    raw = np.empty(math.prod(shape) * number.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, number, raw, -raw.ctypes.data % _CACHE_LINE_BYTES)
+
+
+def _overlaid(number: np.dtype, *shapes: tuple[int, ...]) -> list[np.ndarray]:
+    memory = _aligned(number, max(map(math.prod, shapes)))
+    return [memory[: math.prod(shape)].reshape(shape) for shape in shapes]
 
 
-def _plus_product(base: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    result = left @ right
-    result += base
-    return result
+def _clipped_exp2(scores: np.ndarray, out: np.ndarray) -> np.ndarray:
+    return np.exp2(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE), out=out)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``np.add.at`` is fast only on one axis, so columns go in pairs, as complex numbers."""
     pair = np.result_type(table.dtype, np.complex64)
-    for column, addends in zip(table.view(pair).T, values.reshape(len(rows), -1).view(pair).T, strict=True):
-        np.add.at(column, rows, addends)
+    columns, addends = table.view(pair), values.reshape(len(rows), -1).view(pair)
+    for column in range(columns.shape[1]):
+        np.add.at(columns[:, column], rows, addends[:, column])

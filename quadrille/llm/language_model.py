@@ -5,7 +5,7 @@ The network predicts the class of the next subword, and corpus counts give the s
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.llm.attention import Adam, Architecture, ForwardPass, Network, Weights
+from quadrille.llm.attention import Adam, Architecture, ForwardPass, Network, Weights, aligned_copy
 from quadrille.llm.batches import bounds_of, flat_bytes, in_slices, owners, ranges
 from quadrille.llm.gather import TERMS, add_terms, as_terms
 from quadrille.llm.subwords import Vocabulary
@@ -21,7 +21,7 @@ from quadrille.llm.subwords import Vocabulary
 # The share of the documents and the learning rate of each phase. Tasks drift apart fastest at the start.
 SCHEDULE = ((1 / 8, 0.02), (3 / 8, 0.01), (1 / 2, 0.003))
 
-_SLICE_BYTES = 1 << 17
+_SLICE_BYTES = 1 << 19
 _SHUFFLED_BYTES = 2 << 20
 _WINDOWS_IN_CACHE = 40
 _WINDOWS_PER_STEP = 120
@@ -137,25 +137,33 @@ class LanguageModel(NamedTuple):
 
     def _after_phase(self, encoded: DataFrame, rate: float, seed: int) -> Self:
         def weighted_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, gradient, subwords = self.weights.copy(), np.zeros_like(self.weights), 0
-            named = self.architecture.unpack(weights), self.architecture.unpack(gradient)
-            optimiser, shuffler = Adam(weights, rate), np.random.default_rng(seed)
-            for part in (part for batch in batches for part in in_slices(batch["ids"], _SHUFFLED_BYTES)):
-                windows = Windows(part, self.lexicon, self.architecture)
-                order = shuffler.permutation(len(windows.inputs))
-                for start in range(0, len(order), _WINDOWS_PER_STEP):
-                    self._add_gradient(*named, windows, order[start : start + _WINDOWS_PER_STEP])
-                    optimiser.step(gradient)
-                subwords += len(windows.ids)
+            parts = (part for batch in batches for part in in_slices(batch["ids"], _SHUFFLED_BYTES))
+            weights, subwords = self._trained_on(parts, rate, seed)
             yield as_terms(np.append(weights - self.weights, 1.0) * subwords)
 
         sums = add_terms(encoded.mapInArrow(weighted_change, TERMS), len(self.weights) + 1)
         return self._replace(weights=self.weights + (sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
-    def _add_gradient(self, weights: Weights, gradient: Weights, windows: Windows, chosen: np.ndarray) -> None:
-        network = Network(self.architecture, weights, self.lexicon.prior)
-        inputs, targets = (rows.take(chosen, axis=0).astype(np.intp) for rows in (windows.inputs, windows.targets))
-        counted = windows.counted.take(chosen, axis=0)
-        for start in range(0, len(chosen), _WINDOWS_IN_CACHE):
-            some = slice(start, start + _WINDOWS_IN_CACHE)
-            ForwardPass(network, inputs[some], targets[some]).add_gradient(gradient, counted[some])
+    def _trained_on(self, parts: Iterable[pa.Array], rate: float, seed: int) -> tuple[np.ndarray, int]:
+        """The weights after one task's texts, and the number of their subwords."""
+        weights, gradient, subwords = aligned_copy(self.weights), aligned_copy(np.zeros_like(self.weights)), 0
+        network = Network(self.architecture, self.architecture.unpack(weights), self.lexicon.prior)
+        named_gradient = self.architecture.unpack(gradient)
+        optimiser, shuffler = Adam(weights, rate), np.random.default_rng(seed)
+        for part in parts:
+            windows = Windows(part, self.lexicon, self.architecture)
+            order = shuffler.permutation(len(windows.inputs))
+            for start in range(0, len(order), _WINDOWS_PER_STEP):
+                _add_gradient(network, named_gradient, windows, order[start : start + _WINDOWS_PER_STEP])
+                optimiser.step(gradient)
+                network.refresh()
+            subwords += len(windows.ids)
+        return weights, subwords
+
+
+def _add_gradient(network: Network, gradient: Weights, windows: Windows, chosen: np.ndarray) -> None:
+    inputs, targets = (rows.take(chosen, axis=0).astype(np.intp) for rows in (windows.inputs, windows.targets))
+    counted = windows.counted.take(chosen, axis=0)
+    for start in range(0, len(chosen), _WINDOWS_IN_CACHE):
+        some = slice(start, start + _WINDOWS_IN_CACHE)
+        ForwardPass(network, inputs[some], targets[some]).add_gradient(gradient, counted[some])

@@ -73,6 +73,27 @@ def test_gradient_matches_finite_differences(untrained):
     assert gradient == pytest.approx(numeric, abs=1e-6)
 
 
+def test_extreme_weights_give_finite_scores(untrained):
+    scores = untrained._replace(weights=untrained.weights * 30).score_batch(packed(list(range(9)) * 20, [8]))
+    assert np.isfinite(scores).all() and (scores <= 0).all()
+
+
+def test_a_network_follows_its_weights_and_forgets_earlier_batches(untrained):
+    chance, vector, prior = np.random.default_rng(2), untrained.weights.copy(), untrained.lexicon.prior
+    batches = [(chance.integers(7, size=(3, 6)), chance.integers(4, size=(3, 4))) for _ in range(2)]
+
+    def gradient_of(network, batch):
+        gradient = np.zeros_like(vector)
+        ForwardPass(network, *batch).add_gradient(SMALL.unpack(gradient), np.ones((3, 4), bool))
+        return gradient
+
+    used = Network(SMALL, SMALL.unpack(vector), prior)
+    vector -= 0.1 * gradient_of(used, batches[0])
+    used.refresh()
+    fresh = Network(SMALL, SMALL.unpack(vector), prior)
+    assert (gradient_of(used, batches[1]) == gradient_of(fresh, batches[1])).all()
+
+
 def test_training_on_several_tasks_learns_the_order_of_subwords(spark, vocabulary, subwords_of):
     docs = documents(spark, [(n, prose(n, 600)) for n in range(600)])
     encoded = Staged(docs.select("doc_id", vocabulary.encode(F.col("text")).alias("ids")))
