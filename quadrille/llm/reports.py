@@ -14,7 +14,6 @@ from quadrille.llm.substrings import remove_repeats
 from quadrille.llm.subwords import Vocabulary
 from quadrille.llm.surrogates import replace_personal_data
 from quadrille.llm.word_frequencies import WordFrequencies
-from quadrille.operators.joins import lookup
 from quadrille.scratch import Staged
 
 QUALITY_THRESHOLD = 0.5
@@ -93,19 +92,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under word frequencies and under self-attention, with a fifth held out."""
     docs, vocabulary = read_table(spark, data_dir, "documents").select("doc_id", "text"), Vocabulary.load()
     held_out = F.expr("crc32(string(doc_id)) % 5 <=> 1")
-    identity = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("identity")
-
     frequencies = WordFrequencies(docs, ~held_out)
-    base = Staged(frequencies.score(docs, identity, held_out.alias("held_out"))).frame
-
     ids = vocabulary.encode(F.col("text"), lower_case=True)
-    encoded = Staged(docs.select("doc_id", identity, ids.alias("ids")))
-    model = LanguageModel.train(encoded.frame.where(~held_out), vocabulary)
-    scored = encoded.frame.select("identity", model.log10_probability(F.col("ids")).alias("score"))
-    scores = Staged(scored.groupBy("identity").agg(F.min("score").alias("score"))).replacing(encoded)
+    tallied = frequencies.tally(docs, "doc_id", held_out.alias("held_out"), ids.alias("ids"))
 
+    model = LanguageModel.train(tallied.where("NOT held_out"), vocabulary)
+    scored = frequencies.score(tallied.withColumn("score", model.log10_probability(F.col("ids"))).drop("ids"))
     columns = "n_tokens", "n_known", f"{frequencies.tokens}L AS train_tokens", "base_score", "score"
-    return lookup(base, scores, ["identity"]).selectExpr("identity.doc_id", "held_out", *columns)
+    return scored.selectExpr("doc_id", "held_out", *columns)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -41,15 +41,21 @@ class WordFrequencies:
         self.tokens: int = self._counts.metrics["tokens"]
         self.distinct: int = self._counts.metrics["distinct"]
 
-    def score(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
-        """For each row, the ``carried`` columns, ``n_tokens``, ``n_known`` (seen in training) and ``base_score``.
+    def tally(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
+        """Read the texts once, and store what ``score`` needs of them, as ``tally`` and ``serial``.
+
+        The ``carried`` columns are worked out in the same pass and stored beside these.
+        """
+        measured = docs.select(*carried, self._common_part().alias("tally"))
+        return Staged(measured.withColumn("serial", F.monotonically_increasing_id())).frame
+
+    def score(self, tallied: DataFrame) -> DataFrame:
+        """Turn the two columns of ``tally`` into ``n_tokens``, ``n_known`` (seen in training) and ``base_score``.
 
         The score adds up ``log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))`` over the tokens. A null text
         is empty, and has only its end mark.
         """
-        measured = docs.select(F.struct(*carried).alias("carried"), self._common_part().alias("part"))
-        rows = Staged(measured.select("carried", "part.*", F.monotonically_increasing_id().alias("serial"))).frame
-        counted = rows.select("serial", F.explode("rare").alias("word")).join(self._counts.frame, "word")
+        counted = tallied.select("serial", F.explode("tally.rare").alias("word")).join(self._counts.frame, "word")
         gain = F.sum(F.log10(1 + F.col("trained") / SMOOTHING)).alias("rare_gain")
         rare = counted.where("trained > 0").groupBy("serial").agg(F.count("*").alias("rare_known"), gain)
 
@@ -57,7 +63,9 @@ class WordFrequencies:
         unseen = math.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.distinct + 1)))
         base_score = F.expr("gain + nvl(rare_gain, 0)") + math.log10(1 + ends / SMOOTHING) + F.col("n_tokens") * unseen
         n_known = F.expr(f"known + nvl(rare_known, 0) + {int(ends > 0)} AS n_known")
-        scored = rows.drop("rare").join(rare, "serial", "left")
+        carried = F.struct(*(f"`{name}`" for name in tallied.drop("tally", "serial").columns)).alias("carried")
+        rows = tallied.select(carried, "serial", "tally.n_tokens", "tally.known", "tally.gain")
+        scored = rows.join(rare, "serial", "left")
         return scored.select("carried.*", "n_tokens", n_known, base_score.alias("base_score"))
 
     def _common_part(self) -> Column:
