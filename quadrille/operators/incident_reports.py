@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadrille.frames import with_computed
 from quadrille.functions.text import finite_number, valid_time
+from quadrille.operators.joins import lookup
 from quadrille.scratch import Staged
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -18,10 +19,11 @@ def with_valid_time(incidents: DataFrame) -> DataFrame:
 def quality_report(incidents: DataFrame) -> DataFrame:
     """Per district, null included, its rows and how many of them show each fault.
 
-    Reports equal in all but their id are merged first, which counts the repeated ones and saves checks.
+    A report is repeated if another equals it in all but the id. Only reports that share their digest with another
+    are shuffled whole, to be compared.
     """
     fields = [name for name in incidents.columns if name != "incident_id"]
-    reports = incidents.groupBy(fields).agg(F.count("*").alias("copies"))
+    reports = incidents.select(*fields, F.xxhash64(*fields).alias("digest"))
     time = F.col("time")
     faults = {
         "no_category": F.isnull("category"),
@@ -29,11 +31,15 @@ def quality_report(incidents: DataFrame) -> DataFrame:
         "bad_time": time.isNull(),
         "wrong_weekday": time.isNotNull() & ~F.get(F.lit(WEEKDAYS), F.weekday(time)).eqNullSafe(F.col("day_of_week")),
     }
-    checked = reports.withColumn("time", valid_time("occurred")).withColumns(faults)
-    return checked.groupBy("pd_district").agg(
-        F.expr("sum(copies) AS n_rows"),
-        *(F.expr(f"sum(if({fault}, copies, 0)) AS {fault}") for fault in faults),
-        F.expr("sum(copies - 1) AS repeated"),
+    flags = (fault.alias(name) for name, fault in faults.items())
+    checked = Staged(reports.withColumn("time", valid_time("occurred")).select("pd_district", "digest", *flags)).frame
+    shared = Staged(checked.groupBy("digest").count().where("count > 1").select("digest"))
+    repeats = lookup(reports, shared, ["digest"], "semi").groupBy(fields).agg(F.expr("count(*) - 1 AS repeated"))
+    findings = checked.unionByName(repeats.select("pd_district", "repeated"), allowMissingColumns=True)
+    return findings.groupBy("pd_district").agg(
+        F.count("digest").alias("n_rows"),
+        *(F.count_if(fault).alias(fault) for fault in faults),
+        F.expr("nvl(sum(repeated), 0) AS repeated"),
     )
 
 

@@ -119,3 +119,11 @@ def test_exact_lines_with_huge_offsets(spark, tmp_path, configure, x_offset, y_o
     assert_rows(regression.fit_statistics(spark, folder), [(name, 3000, 2, 0.0, 0.0, 1.0)])
     assert_rows(regression.coefficient_errors(spark, folder), [(*term, 0.0, 0.0, None) for term in terms])
     assert_rows(regression.feature_correlations(spark, folder), [(name, 0, 1, 3000, 1.0)])
+
+
+def test_reports_that_only_share_a_digest_are_no_repeats(spark, tmp_path):
+    # Spark's hashes skip nulls, so moving a value into an empty neighbouring field keeps the digest.
+    rest = "Monday", "NORTH", None, None, "0", "0"
+    filed, shifted = ("2023-05-01 12:00:00", "THEFT", None, *rest), ("2023-05-01 12:00:00", None, "THEFT", *rest)
+    folder = write_tables(tmp_path, incidents=[(1, *filed), (2, *filed), (3, *filed), (4, *shifted)])
+    assert_rows(incidents.quality_report(spark, folder), [("NORTH", 4, 1, 0, 0, 0, 2)])
