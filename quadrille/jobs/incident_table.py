@@ -4,6 +4,8 @@ An update replaces or creates its report whole, or withdraws it. Of a report's u
 greatest ``changed_at``, then ``update_id`` decides, whenever and however often it arrives.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from quadrille.jobs.category_forecast import FEATURES, LABEL, MODEL_NOTES
 from quadrille.operators.naive_bayes import feature_counts
 from quadrille.operators.selection import latest_per_key
 from quadrille.scratch import Staged
-from quadrille.sources.changing_tables import NewestTable
+from quadrille.sources.changing_tables import NewestTable, layers_to_keep
 from quadrille.sources.tables import REPORT_FIELDS
-from quadrille.store import Store
+from quadrille.store import Part, Store
 
 UPDATE_VERSION = ("changed_at", "update_id")
 
@@ -48,8 +50,8 @@ class IncidentTable:
 class ModelCounts:
     """A stored forecast model that is corrected instead of trained anew; ``NaiveBayes.load`` reads it.
 
-    Beside the counts lies the last update applied to each changed report. It tells what to take back when
-    that report changes again, and which deliveries are old news. Both change in one commit.
+    Beside the counts lie the updates applied so far, a layer for each batch. They tell what to take back when
+    a report changes again, and which deliveries are old news. Both change in one commit.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -70,21 +72,26 @@ class ModelCounts:
         ``incidents`` are the reports that the model was created from; only the changed ones are counted.
         """
         store, version = self._store, self._store.current()
+        applied = [part for name, part in version.parts.items() if name.startswith("applied")]
         with scratch.scope():
             batch = Staged(_latest(updates.select(*_COUNTED)))
-            applied = store.read(version.parts["applied"]) if "applied" in version.parts else batch.frame.limit(0)
-            known = _as_updates(incidents).select(*_COUNTED).unionByName(applied)
+            known = reduce(DataFrame.unionByName, map(store.read, applied), _as_updates(incidents).select(*_COUNTED))
             before = Staged(_latest(known.join(batch.join_side(), "incident_id", "semi"))).frame
             after = _latest(before.unionByName(batch.frame))
 
             signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
             changes = feature_counts(signed.where("NOT deleted"), LABEL, FEATURES, weight="sign")
             cells = self.counts().unionByName(changes).groupBy("feature", "feature_value", LABEL)
-            parts = {
-                "counts": store.write(cells.agg(F.sum("cnt").alias("cnt")).where("cnt != 0")),
-                "applied": store.write(_latest(applied.unionByName(batch.frame))),
-            }
-        store.commit(version, parts, **version.notes)
+            counts = store.write(cells.agg(F.sum("cnt").alias("cnt")).where("cnt != 0"))
+            applied = self._folded([*applied, store.write(batch.frame)])
+        layers = {f"applied_{number}": layer for number, layer in enumerate(applied)}
+        store.commit(version, {"counts": counts, **layers}, **version.notes)
+
+    def _folded(self, layers: list[Part]) -> list[Part]:
+        if (keep := layers_to_keep(self._store, layers)) == len(layers):
+            return layers
+        later = reduce(DataFrame.unionByName, map(self._store.read, layers[keep:]))
+        return [*layers[:keep], self._store.write(_latest(later))]
 
 
 def _as_updates(incidents: DataFrame) -> DataFrame:

@@ -14,11 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.selection import latest_per_key
-from quadrille.store import Store
+from quadrille.store import Part, Store
 
 MAX_LAYERS = 12
 
 
+def layers_to_keep(store: Store, layers: Sequence[Part]) -> int:
+    """How many of the first layers stay as they are. The others, if any, are due to be folded into one."""
+    if len(layers) <= MAX_LAYERS:
+        return len(layers)
+    sizes = [store.size_in_bytes(layer) for layer in layers]
+    outgrown = (at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :]))
+    return next(outgrown, len(sizes) - 2)
+
+
 class LayeredTable(ABC):
     """A table made of a first layer and the batches added since."""
 
@@ -44,10 +53,8 @@ class LayeredTable(ABC):
             notes["batch_id"] = batch_id
         layers[f"layer_{len(layers)}"] = self.store.write(self._condense(batch))
         self.store.commit(previous, layers, **notes)
-        if len(layers) > MAX_LAYERS:
-            sizes = [self.store.size_in_bytes(part) for part in layers.values()]
-            outgrown = (at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :]))
-            self.compact(keep=next(outgrown, len(sizes) - 2))
+        if (keep := layers_to_keep(self.store, list(layers.values()))) < len(layers):
+            self.compact(keep)
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""

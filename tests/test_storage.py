@@ -120,6 +120,17 @@ def test_incidents_and_counts_ignore_order_and_repeats(spark, tmp_path, awkward_
     assert_rows(NaiveBayes.load(spark, str(tmp_path / "model")).counts, fresh)
 
 
+def test_correcting_counts_does_not_rewrite_earlier_updates(spark, tmp_path, awkward_dir):
+    incidents, model = load_table(spark, awkward_dir, "incidents"), ModelCounts(spark, str(tmp_path))
+    model.create(incidents)
+    versions = []
+    for updates in split_by_range(load_table(spark, awkward_dir, "incident_updates"), "update_id", 2):
+        model.merge(updates, incidents)
+        versions.append(Store(spark, str(tmp_path)).current().parts)
+    assert list(versions[1]) == ["counts", "applied_0", "applied_1"]
+    assert versions[1]["applied_0"] == versions[0]["applied_0"]
+
+
 def test_link_table_ignores_order_and_repeats(spark, tmp_path, awkward_dir, out_of_order):
     table = LinkTable(spark, str(tmp_path))
     table.create(wiki_pages(spark, awkward_dir))
