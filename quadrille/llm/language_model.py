@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quadrille.llm.attention import Adam, Architecture, ForwardPass, Network, Weights, aligned_copy
 from quadrille.llm.batches import bounds_of, flat_bytes, in_slices, owners, ranges
 from quadrille.llm.gather import TERMS, add_terms, as_terms
+from quadrille.llm.lexicon import Lexicon
 from quadrille.llm.subwords import Vocabulary
 
 # The share of the documents and the learning rate of each phase. Tasks drift apart fastest at the start.
@@ -27,33 +28,6 @@ _WINDOWS_IN_CACHE = 40
 _WINDOWS_PER_STEP = 120
 
 
-class Lexicon(NamedTuple):
-    """What the corpus counts say about each subword id, and the ``prior`` of each class.
-
-    Embedding row 0 stands for the start of a text. The other rows go to the subwords in order of frequency and
-    are then shared with rarer ones.
-    """
-
-    id_type: np.dtype
-    rows: np.ndarray
-    classes: np.ndarray
-    log_share_of_class: np.ndarray
-    prior: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray, vocabulary: Vocabulary, architecture: Architecture) -> Self:
-        """Classes are stretches of the alphabetical order with about equal counts, so their members begin alike."""
-        smoothed = counts + 0.01
-        rows, classes = np.empty(len(counts), np.int32), np.zeros(len(counts), np.int32)
-        rows[np.argsort(-counts, kind="stable")] = 1 + np.arange(len(counts)) % (architecture.embeddings - 1)
-        alphabetical = np.array(sorted(range(vocabulary.end_id), key=vocabulary.pieces.__getitem__))
-        masses = smoothed[alphabetical].clip(max=smoothed.sum() / architecture.classes)
-        classes[alphabetical] = 1 + (masses.cumsum() - masses / 2) / masses.sum() * (architecture.classes - 1)
-        totals = np.bincount(classes, smoothed, architecture.classes)
-        prior = (totals / totals.sum()).astype(np.float32)
-        return cls(vocabulary.id_type, rows, classes, np.log(smoothed / totals[classes]), prior)
-
-
 class Windows:
     """Texts cut into overlapping windows, in which every subword is a target exactly once.
 
@@ -94,19 +68,13 @@ class LanguageModel(NamedTuple):
 
         In each phase of ``SCHEDULE`` all tasks start from the same weights and train on their own documents, and
         Spark averages their changes (McMahan et al., 2017). So the weights vary a little with the partitioning.
-        ``encoded`` is read four times, and should be a stored table. Repeated rows count each time. Without rows,
+        ``encoded`` is read five times, and should be a stored table. Repeated rows count each time. Without rows,
         all subwords are equally likely.
         """
-        architecture, size, id_type = architecture or Architecture(), vocabulary.end_id + 1, vocabulary.id_type
+        architecture = architecture or Architecture()
         if not 0 <= architecture.overlap < architecture.context or architecture.width % 2:
             raise ValueError("windows must overlap by less than their length, and the width must be even")
-
-        def count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (flat_bytes(part)[0] for batch in batches for part in in_slices(batch["ids"], _SLICE_BYTES))
-            yield as_terms(sum((np.bincount(part.view(id_type), minlength=size) for part in parts), np.zeros(size)))
-
-        counts = add_terms(encoded.select("ids").mapInArrow(count_subwords, TERMS), size)
-        lexicon = Lexicon.from_counts(counts, vocabulary, architecture)
+        lexicon = Lexicon.learn(encoded, vocabulary, architecture)
         model, begun = cls(architecture, lexicon, architecture.initial_weights(seed)), 0.0
         lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), 1024) / 1024
         for share, rate in SCHEDULE:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from quadrille.llm import reports, word_frequencies
 from quadrille.llm.attention import Architecture, ForwardPass, Network
-from quadrille.llm.language_model import LanguageModel, Lexicon
+from quadrille.llm.language_model import LanguageModel
+from quadrille.llm.lexicon import Lexicon
 from quadrille.llm.subwords import Vocabulary
 from quadrille.scratch import Staged
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, sample_tables
 
 SMALL = Architecture(context=6, overlap=2, width=4, hidden=5, embeddings=7, classes=4)
 LETTERS = Vocabulary([bytes([letter]) for letter in b"hgfedcba"])
@@ -29,7 +30,7 @@ def packed(*texts):
 @pytest.fixture(scope="module")
 def untrained():
     weights = np.random.default_rng(0).normal(0, 0.6, len(SMALL.initial_weights(0))).astype(np.float32)
-    return LanguageModel(SMALL, Lexicon.from_counts(np.arange(9.0), LETTERS, SMALL), weights)
+    return LanguageModel(SMALL, Lexicon.from_counts(np.arange(9.0), np.arange(9) % 4, LETTERS, SMALL), weights)
 
 
 def plain_score(model, ids):
@@ -104,6 +105,12 @@ def test_training_on_several_tasks_learns_the_order_of_subwords(spark, vocabular
     assert jumbled < by_counts_alone < 1.08 * score
 
 
+def test_held_out_documents_are_likelier_under_attention_than_under_word_frequencies(spark):
+    held_out = reports.language_model_scores(spark, sample_tables("sf0.1")).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base_score
+
+
 @pytest.mark.parametrize("common_words", [30, 250_000])
 def test_scores_of_odd_rows(spark, odd_docs, tmp_path, monkeypatch, common_words):
     monkeypatch.setattr(word_frequencies, "COMMON_WORDS", common_words)
