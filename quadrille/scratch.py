@@ -26,6 +26,9 @@ BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20
 METRICS_WAIT_SECONDS = 30
 
+# Only the job that wrote a table reads it, so no marker file has to tell others that it is complete.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _own_folders: dict[str, str] = {}
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -38,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quadrille-"))
+    context.setCheckpointDir(_until_exit(spark, f"file:{tempfile.mkdtemp(prefix='quadrille-')}"))
     return context.getCheckpointDir()
 
 
@@ -72,7 +75,7 @@ class Staged:
         observation = Observation()
         sizes = F.expr("count(*) AS rows"), F.expr(f"nvl(sum({_row_bytes(frame.schema)}), 0) AS bytes")
         measures = [*sizes, *(metric.alias(name) for name, metric in metrics.items())]
-        frame.observe(observation, *measures).write.parquet(self._path)
+        frame.observe(observation, *measures).write.option(_MARK_SUCCESS, False).parquet(self._path)
         self.frame = spark.read.schema(frame.schema).parquet(self._path)
         self.metrics: dict[str, Any] = _observed(observation) or self.frame.agg(*measures).first().asDict()
         self.rows: int = self.metrics.pop("rows")
@@ -131,13 +134,18 @@ def _extra_bytes(value: str, kind: DataType) -> str | None:
 def _own_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        system, location = files.resolve(spark, f"{shared}/quadrille-{uuid4().hex}")
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-        _own_folders[shared] = system.makeQualified(location).toString()
+        _own_folders[shared] = _until_exit(spark, f"{shared}/quadrille-{uuid4().hex}")
     return _own_folders[shared]
 
 
+def _until_exit(spark: SparkSession, own_path: str) -> str:
+    """The full name of a folder of this process's own, which is there until the application ends."""
+    system, location = files.resolve(spark, own_path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return system.makeQualified(location).toString()
+
+
 def _remove(spark: SparkSession, own_path: str) -> None:
     system, location = files.resolve(spark, own_path)
     system.delete(location, True)
