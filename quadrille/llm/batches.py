@@ -27,14 +27,19 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space."""
+    """``flat_words``, with each distinct word stored once."""
+    words, bounds = flat_words(texts)
+    encoded = words.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+
+
+def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, split at ASCII white space, and the bounds of each text among them."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
     flat = parts.flatten()
     is_word = pc.binary_length(flat).to_numpy() > 0
     offsets = parts.offsets.to_numpy().astype(np.int64)
-    encoded = flat.filter(is_word).dictionary_encode()
-    bounds = offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+    return flat.filter(is_word), offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
 
 
 def word_offsets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -98,6 +103,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each stretch, which is 0 if that is empty. Truth values are counted."""
+    filled = np.flatnonzero(np.diff(bounds))
+    totals = np.zeros(len(bounds) - 1, np.result_type(values, np.int64))
+    totals[filled] = np.add.reduceat(values, bounds[filled], dtype=totals.dtype)
+    return totals
+
+
 def histograms(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
     """For each stretch, how often it holds each of the values below ``width``."""
     rows = len(bounds) - 1

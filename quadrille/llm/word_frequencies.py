@@ -12,14 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.llm.batches import in_slices, list_values, owners, split_words
+from quadrille.llm.batches import bounds_of, flat_words, in_slices, list_values, sums
 from quadrille.scratch import Staged
+from quadrille.session import shuffle_partitions
 
 SMOOTHING = 0.5
 COMMON_WORDS = 250_000
 COMMON_BYTES = 8 << 20
 
-_SLICE_BYTES = 12 << 20
+# Texts share a hash table of words over a long stretch, but are split in slices that stay in cache.
+_TABLE_BYTES = 32 << 20
+_SLICE_BYTES = 1 << 18
+_ENTRY_BYTES = 64
 
 
 class WordFrequencies:
@@ -32,11 +36,14 @@ class WordFrequencies:
     def __init__(self, docs: DataFrame, trains: Column):
         marked = docs.select("text", F.nvl(trains, F.lit(False)).alias("trains"))
         partial_counts = marked.mapInArrow(_count_words, "word string, seen long, trained long")
+        # These are merged already, and aggregating them again before the shuffle would remove little.
+        by_word = partial_counts.repartition("word").groupBy("word")
         self._counts = Staged(
-            partial_counts.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")),
+            by_word.agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")),
             tokens=F.expr("nvl(sum(trained), 0)"),
             distinct=F.expr("count_if(trained > 0)"),
             ends=F.expr("nvl(sum(if(word = '', trained, 0)), 0)"),
+            table_bytes=F.expr(f"nvl(sum(2L * octet_length(word) + {_ENTRY_BYTES}), 0)"),
         )
         self.tokens: int = self._counts.metrics["tokens"]
         self.distinct: int = self._counts.metrics["distinct"]
@@ -55,9 +62,9 @@ class WordFrequencies:
         The score adds up ``log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))`` over the tokens. A null text
         is empty, and has only its end mark.
         """
-        counted = tallied.select("serial", F.explode("tally.rare").alias("word")).join(self._counts.frame, "word")
+        counted = self._with_counts(tallied.select("serial", F.explode("tally.rare").alias("word")))
         gain = F.sum(F.log10(1 + F.col("trained") / SMOOTHING)).alias("rare_gain")
-        rare = counted.where("trained > 0").groupBy("serial").agg(F.count("*").alias("rare_known"), gain)
+        rare = counted.groupBy("serial").agg(F.count("*").alias("rare_known"), gain)
 
         ends = self._counts.metrics["ends"]
         unseen = math.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.distinct + 1)))
@@ -68,26 +75,31 @@ class WordFrequencies:
         scored = rows.join(rare, "serial", "left")
         return scored.select("carried.*", "n_tokens", n_known, base_score.alias("base_score"))
 
+    def _with_counts(self, words: DataFrame) -> DataFrame:
+        """The rows whose ``word`` was ``trained``. Each task hashes a share of the counts of measured size."""
+        parts = max(shuffle_partitions(words.sparkSession), 1 + self._counts.metrics["table_bytes"] // _TABLE_BYTES)
+        known = self._counts.frame.where("trained > 0").select("word", "trained").repartition(parts, "word")
+        return words.repartition(parts, "word").join(known.hint("shuffle_hash"), "word")
+
     def _common_part(self) -> Column:
         """What the common words of a text add to the score of as many unseen ones, and its other words."""
         common = self._counts.frame.sparkSession.sparkContext.broadcast(self._common_words())
 
         def measure(texts: pa.Array) -> pa.Array:
-            words = split_words(pc.ascii_lower(texts))
-            found = common.value["trained"].take(pc.index_in(words.vocabulary, common.value["word"]))
-            counts, owner = found.fill_null(0).to_numpy(), owners(words.bounds)
-            rare = np.flatnonzero(found.is_null().to_numpy()[words.codes])
+            (words, bounds), counts = _words(texts), np.append(common.value["trained"].to_numpy(), 0)
+            places = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy()
+            is_rare = places < 0
             fields = {
-                "n_tokens": np.diff(words.bounds) + 1,
-                "known": np.bincount(owner[(counts > 0)[words.codes]], minlength=len(texts)),
-                "gain": np.bincount(owner, np.log10(1 + counts / SMOOTHING)[words.codes], len(texts)).astype(float),
-                "rare": list_values(words.vocabulary.take(words.codes[rare]), np.searchsorted(rare, words.bounds)),
+                "n_tokens": np.diff(bounds) + 1,
+                "known": sums((counts > 0)[places], bounds),
+                "gain": sums(np.log10(1 + counts / SMOOTHING)[places], bounds),
+                "rare": list_values(words.filter(is_rare).combine_chunks(), bounds_of(sums(is_rare, bounds))),
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
         @F.arrow_udf("n_tokens long, known long, gain double, rare array<string>")
         def common_part(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([measure(part) for part in in_slices(texts, _SLICE_BYTES)])
+            return pa.concat_arrays([measure(part) for part in in_slices(texts, _TABLE_BYTES)])
 
         return common_part("text")
 
@@ -104,14 +116,25 @@ class WordFrequencies:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts within slices of a batch. The end mark is counted as the empty word."""
+    """Counts within long stretches of a batch. The end mark is counted as the empty word."""
     for batch in batches:
         trains, done = batch["trains"].to_numpy(zero_copy_only=False), 0
-        for texts in in_slices(batch["text"], _SLICE_BYTES):
-            words = split_words(pc.ascii_lower(texts))
-            in_training = np.repeat(trains[done : done + len(texts)], np.diff(words.bounds))
-            seen = np.bincount(words.codes)
-            trained = np.bincount(words.codes[in_training], minlength=len(seen))
-            yield pa.record_batch({"word": words.vocabulary.cast(pa.string()), "seen": seen, "trained": trained})
+        for texts in in_slices(batch["text"], _TABLE_BYTES):
+            yield _counts_of(texts, trains[done : done + len(texts)])
             done += len(texts)
         yield pa.record_batch({"word": [""], "seen": [len(trains)], "trained": [int(trains.sum())]})
+
+
+def _counts_of(texts: pa.Array, trains: np.ndarray) -> pa.RecordBatch:
+    words, bounds = _words(texts)
+    words = words.dictionary_encode().combine_chunks()
+    codes, (seen, trained) = words.indices.to_numpy(), np.zeros((2, len(words.dictionary)), np.int64)
+    np.add.at(seen, codes, 1)
+    np.add.at(trained, codes[trains.repeat(np.diff(bounds))], 1)
+    return pa.record_batch({"word": words.dictionary.cast(pa.string()), "seen": seen, "trained": trained})
+
+
+def _words(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """``flat_words`` of the lower-cased texts."""
+    words, bounds = zip(*(flat_words(pc.ascii_lower(part)) for part in in_slices(texts, _SLICE_BYTES)), strict=True)
+    return pa.chunked_array(words), bounds_of(np.concatenate([*map(np.diff, bounds)]))

@@ -111,7 +111,7 @@ def test_held_out_documents_are_likelier_under_attention_than_under_word_frequen
     assert score > base_score
 
 
-@pytest.mark.parametrize("common_words", [30, 250_000])
+@pytest.mark.parametrize("common_words", [0, 30, 250_000])
 def test_scores_of_odd_rows(spark, odd_docs, tmp_path, monkeypatch, common_words):
     monkeypatch.setattr(word_frequencies, "COMMON_WORDS", common_words)
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -132,6 +132,13 @@ def test_scores_of_odd_rows(spark, odd_docs, tmp_path, monkeypatch, common_words
     assert (scores[1], scores[2]) == pytest.approx((scores[7], scores[3]), rel=1e-5)
 
 
+def test_a_corpus_without_any_word_has_only_end_marks(spark):
+    docs = documents(spark, [(1, None), (2, ""), (3, " \n")], partitions=1)
+    frequencies = word_frequencies.WordFrequencies(docs, F.lit(True))
+    expected = [(doc_id, 1, 1, math.log10(3.5 / 4)) for doc_id in (1, 2, 3)]
+    assert_rows(frequencies.score(frequencies.tally(docs, "doc_id")), expected)
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert reports.language_model_scores(spark, str(tmp_path)).collect() == []
