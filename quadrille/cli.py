@@ -36,10 +36,15 @@ REPORTS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print its answer as tab-separated lines."""
-    options = vars(_parser().parse_args(arguments))
+    return run_command(_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Call the chosen command's ``run`` with a session and the other options, and give the exit code."""
+    options = vars(parser.parse_args(arguments))
     command, run = options.pop("command"), options.pop("run")
     try:
-        run(SparkSession.getActiveSession() or build_session(f"quadrille {command}"), **options)
+        run(SparkSession.getActiveSession() or build_session(f"{parser.prog} {command}"), **options)
     except (ValueError, OSError, RuntimeError, PySparkException, Py4JError) as error:
         print(f"{command} failed: {error}", file=sys.stderr)
         return 1
