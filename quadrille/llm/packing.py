@@ -15,12 +15,13 @@ from quadrille.operators.joins import lookup
 from quadrille.operators.running_totals import SortedRuns
 from quadrille.scratch import Staged
 
+SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 PIECES_PER_TASK = 8192
 
 _PLACEMENT = ["sequence_id", "capacity", "position", "doc_id", "start", "n_tokens"]
 
 
-def training_costs(lengths: Sequence[int] = (512, 1024, 2048, 4096, 8192)) -> dict[int, float]:
+def training_costs(lengths: Sequence[int] = SEQUENCE_LENGTHS) -> dict[int, float]:
     """The cost of training on a sequence of each length: a fixed part, one per token, and attention."""
     return {length: 128 + length + length**2 / 32768 for length in lengths}
 
