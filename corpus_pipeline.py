@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
-``documents`` and ``labels``. All but the last return rows with the columns that they were given.
+``documents`` and ``labels``. All but the last return rows with the columns that they were given, whatever further
+ones these include. Any column may hold nulls, texts of any length are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,42 @@ from quadrille.scratch import Staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained quality classifier rejects, and those without words."""
+    """Drop the documents that the co-trained quality classifier rejects, and those with a null or wordless text.
+
+    Repeated rows share their verdict, and a score exactly at the threshold passes.
+    """
     return co_train(docs, read_table(spark, sf_dir, "labels")).accept(docs, QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked by at most three bits."""
+    """Keep the first document of each group whose SimHash fingerprints are linked by at most three bits.
+
+    Of repeated rows one stays. Null and wordless texts form one group, and rows without an id come last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with look-alikes in place of personal data."""
+    """Keep every document, with look-alikes in place of personal data.
+
+    Null and empty texts stay as they are, and repeated rows stay equal. ``n_chars`` follows the text unless it is null.
+    """
     return with_surrogates(docs)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents so that the languages reach their target shares. Copies keep their ``doc_id``."""
+    """Drop or repeat documents so that the languages reach their target shares.
+
+    Copies keep their ``doc_id``. Null and wordless texts go, and repeated rows are each taken equally often.
+    """
     return language_mixture(docs, read_table(spark, sf_dir, "labels")).resample(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into subwords, and pack those into sequences of 512 to 8,192."""
+    """Turn every row into subwords, and pack those into sequences of 512 to 8,192.
+
+    A null or empty text is one end token, a longer one than fits is cut into pieces, and repeated rows are each packed.
+    """
     return pack_sequences(docs, Vocabulary.load())
 
 

@@ -1,6 +1,9 @@
 """Operators that turn raw documents into training data for language models.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Nothing else in the library depends on this package.
+
+Every operator reads texts whole, however long, and gives an empty table with its usual columns for an empty one.
+Further columns never disturb it, whatever their names. Its docstring tells what nulls, ties and repeated rows give.
 """
 
 import sys
