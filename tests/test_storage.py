@@ -53,6 +53,16 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_single_machine_gets_a_folder_that_goes_at_exit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    folder = scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc))
+    system, location = scratch.files.resolve(spark, folder)
+    assert [f"file:{made}" for made in tmp_path.iterdir()] == [folder]
+    assert system.cancelDeleteOnExit(location)
+
+
 def test_store_shows_only_committed_data_and_refuses_a_second_writer(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
