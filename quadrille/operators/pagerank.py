@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quadrille.frames import small_table
 from quadrille.functions.ordering import decimal_key
 from quadrille.operators.graph import LinkGraph
+from quadrille.operators.link_matrix import LinkMatrix
 from quadrille.operators.page_ids import number_pages
 from quadrille.operators.selection import top_k, top_k_per_group
 from quadrille.scratch import Staged
@@ -25,6 +26,9 @@ ITERATIONS = 3
 
 ITERATIONS_PER_PLAN = 4
 
+# The share of the tolerance below which the digits of a change are not worth moving.
+_NEGLIGIBLE = 1e-10
+
 
 class NotSettledError(RuntimeError):
     """The ranks were still moving when the iterations ran out."""
@@ -108,20 +112,31 @@ def rank_until_settled(links: DataFrame, tolerance: float = 0.01, max_iterations
     Iterations run in blocks, the first of them from ranks of 0. A block maps ranks x to g + Bx, where g
     is the first block's result and B has no negative entry. So once a block changes no page by more than
     ``tolerance`` times its g, no page is further than ``tolerance`` times its limit from that limit.
+
+    Each block's change is B times the one before, so only changes travel, and these take ever fewer bytes. No
+    rank depends on those of dead ends, so their changes are measured only once all other pages have settled.
     """
-    numbered = number_pages(links)
-    with LinkGraph.from_links(numbered.links) as graph:
+    numbered, rounding = number_pages(links), tolerance * _NEGLIGIBLE
+    with LinkMatrix(numbered) as matrix:
         done = ITERATIONS_PER_PLAN - 1
-        ranks = Staged(iterate(graph, done).selectExpr("*", "page_rank AS gauge"))
-        change = float("inf") if ranks.rows else 0.0
+        # The ranks are kept one iteration behind, because that last iteration gives the dead ends theirs.
+        behind = Staged(_advance(matrix, matrix.filled(BASE_RANK), done - 1, BASE_RANK, dead_ends=False))
+        gauge = Staged(_advance(matrix, behind.frame, base=BASE_RANK)).frame
+        moved, change = None, float("inf") if matrix.n_pages else 0.0
         while change > tolerance:
             if done + ITERATIONS_PER_PLAN > max_iterations:
                 raise NotSettledError(f"ranks have not settled to {tolerance} within {max_iterations} iterations")
-            before = ranks.frame.selectExpr("page", "page_rank AS before", "gauge")
-            after = iterate(graph, ITERATIONS_PER_PLAN, ranks.frame).join(before, "page")
-            ranks = Staged(after, change=F.expr("max(abs(page_rank - before) / gauge)")).replacing(ranks)
-            done, change = done + ITERATIONS_PER_PLAN, ranks.metrics["change"]
-    return numbered.with_names(ranks.frame.select("page", "page_rank", F.lit(done).alias("iterations")))
+            gain = moved.frame if moved else gauge
+            gain = _advance(matrix, gain, ITERATIONS_PER_PLAN - 1, dead_ends=False, rounding=rounding)
+            added = F.expr("zip_with(values, gain, (rank, more) -> rank + more)")
+            behind = Staged(matrix.side_by_side(behind.frame, gain=gain).withColumn("values", added)).replacing(behind)
+            gain = behind.frame.selectExpr("block", "gain AS values")
+            moved = _gauged_change(matrix, gain, gauge, rounding, dead_ends=False).replacing(moved)
+            if moved.metrics["change"] <= tolerance:
+                moved = _gauged_change(matrix, gain, gauge, rounding, dead_ends=True).replacing(moved)
+            done, change = done + ITERATIONS_PER_PLAN, moved.metrics["change"]
+        ranks = Staged(_advance(matrix, behind.frame, base=BASE_RANK)).replacing(behind).replacing(moved)
+    return numbered.with_names(matrix.per_page(ranks.frame, "page_rank").withColumn("iterations", F.lit(done)))
 
 
 def rank_as_probabilities(links: DataFrame, iterations: int) -> DataFrame:
@@ -200,3 +215,26 @@ def top_contributors(links: DataFrame, k: int, iterations: int = ITERATIONS) ->
 
 def _first_ranks(walks: Sequence[Walk]) -> dict[str, Column]:
     return {walk.column: walk.first_rank() for walk in walks}
+
+
+def _advance(
+    matrix: LinkMatrix,
+    vector: DataFrame,
+    iterations: int = 1,
+    base: float = 0.0,
+    dead_ends: bool = True,
+    rounding: float = 0.0,
+) -> DataFrame:
+    """A vector of ranks after further iterations or, without ``base``, a vector of changes."""
+    damped = F.expr(f"transform(values, inbound -> inbound * {DAMPING}D + {base}D) AS values")
+    for _ in range(iterations):
+        vector = matrix.inbound(vector, dead_ends, rounding).select("block", damped)
+    return vector
+
+
+def _gauged_change(matrix: LinkMatrix, gain: DataFrame, gauge: DataFrame, rounding: float, dead_ends: bool) -> Staged:
+    """What an iteration makes of a vector of changes, with the greatest ``change`` in units of ``gauge``."""
+    moved = _advance(matrix, gain, dead_ends=dead_ends, rounding=rounding)
+    compared = matrix.side_by_side(moved, gauge=gauge if dead_ends else gauge.where(matrix.has_links))
+    greatest = "array_max(zip_with(values, gauge, (change, unit) -> change / unit)) AS change"
+    return Staged(compared.selectExpr("block", "values", greatest), change=F.max("change"))
