@@ -2,7 +2,8 @@
 
 The links are shuffled once, into one *adjacency* row per linking page. A page with more than
 ``SLICE_LINKS`` links is a *hub*: its row is cut into slices that land in different tasks, and its
-repeated links are merged. So neither a row nor a task grows with any one page.
+repeated links are merged. So neither a row nor a task grows with any one page. There is a partition for
+every ``LINKS_PER_TASK`` links at least, so tasks do not grow with the graph either.
 
 A row's ``targets`` are pairs of ``dst`` and ``n_links``. The page itself is always among them with 0
 links, so that a page which nobody links to still turns up in every sum over targets.
@@ -12,7 +13,7 @@ import math
 from collections.abc import Iterable, Mapping
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.operators.joins import lookup
@@ -21,6 +22,7 @@ from quadrille.scratch import Staged
 from quadrille.session import core_count, shuffle_partitions
 
 SLICE_LINKS = 50_000
+LINKS_PER_TASK = 500_000
 
 _LEAST_LINKS_PER_TASK = 100_000
 
@@ -59,7 +61,7 @@ class LinkGraph:
         """Take up stored adjacency rows."""
         sizes = F.expr("max(out_degree) AS out_degree"), F.expr("max(slice) + 1 AS slices")
         degrees = _Degrees(adjacency.groupBy("page").agg(*sizes))
-        return cls(degrees.placed(adjacency.repartition(*degrees.row_key)), degrees)
+        return cls(degrees.placed(adjacency), degrees)
 
     def __enter__(self) -> Self:
         self.adjacency = self.adjacency.sortWithinPartitions(self._degrees.row_key).persist()
@@ -107,7 +109,7 @@ class LinkGraph:
         if (hubs := self._degrees.hubs) is not None:
             counted = values.join(hubs.select("page", "slices").join_side(), "page", "left")
             values = counted.selectExpr(*values.columns, "explode(sequence(0, nvl(slices, 1) - 1)) AS slice")
-        return self._degrees.placed(values).hint("merge")
+        return self._degrees.beside_links(values).hint("merge")
 
 
 def counted_targets(adjacency: DataFrame) -> DataFrame:
@@ -144,9 +146,18 @@ class _Degrees:
         self.hubs = Staged(self.sources.frame.where("slices > 1")) if self.sources.metrics["hubs"] else None
         # Without hubs the rows are keyed by page alone, as the sums are, which saves a shuffle per iteration.
         self.row_key = ["page"] if self.hubs is None else ["page", "slice"]
+        self._partitions = _partition_count(sources.sparkSession, self.n_links)
 
-    def placed(self, rows: DataFrame) -> DataFrame:
-        """Use fewer partitions for a small graph; adaptive execution does not merge cached ones."""
-        spark = rows.sparkSession
-        enough = max(core_count(spark), math.ceil(self.n_links / _LEAST_LINKS_PER_TASK))
-        return rows.repartition(enough, *self.row_key) if 2 * enough < shuffle_partitions(spark) else rows
+    def placed(self, links: DataFrame) -> DataFrame:
+        """Deal links out before any are collected, into partitions that adaptive execution does not merge."""
+        return links.repartition(self._partitions, *self.row_key)
+
+    def beside_links(self, values: DataFrame) -> DataFrame:
+        """Values for a join with placed links. Sums by page may already lie in the session's usual partitions."""
+        return values if self._partitions == shuffle_partitions(values.sparkSession) else self.placed(values)
+
+
+def _partition_count(spark: SparkSession, n_links: int) -> int:
+    """The session's shuffle partitions, but fewer for a small graph and more for a large one."""
+    enough, usual = max(core_count(spark), math.ceil(n_links / _LEAST_LINKS_PER_TASK)), shuffle_partitions(spark)
+    return max(enough if 2 * enough < usual else usual, math.ceil(n_links / LINKS_PER_TASK))

@@ -16,7 +16,7 @@ from quadrille.operators.selection import top_k_per_group
 from quadrille.plans import forecasting, hotspots, incidents, link_graph
 from quadrille.scratch import Staged
 from tests import brute_force
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, write_tables
 
 LINKS = [(f"p{at % 23}", f"p{at * at % 31}") for at in range(200)] + [("x", "y"), ("y", "x")]
 
@@ -77,6 +77,18 @@ def test_adjacency_is_not_shuffled_again_for_a_small_graph(spark, monkeypatch, c
         assert "Exchange" not in physical_plan(graph.adjacency).split("collect_list")[0]
 
 
+@pytest.mark.parametrize("slice_links", [3, 1000], ids=["hubs", "no hubs"])
+def test_more_links_make_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch, configure, slice_links):
+    monkeypatch.setattr("quadrille.operators.graph.SLICE_LINKS", slice_links)
+    monkeypatch.setattr("quadrille.operators.graph.LINKS_PER_TASK", 200)
+    configure({"spark.sql.shuffle.partitions": "2"})
+    pairs = [(f"p{at % 1000}", f"p{at}") for at in range(4000)]
+    lists = link_graph.adjacency_lists(spark, write_tables(tmp_path, link_pairs=pairs))
+    rows = lists.select(F.spark_partition_id(), "*").collect()
+    assert max(Counter(row[0] for row in rows).values()) <= 400
+    assert_rows([row[1:] for row in rows], [(src, 4, dst, 1) for src, dst in pairs])
+
+
 @pytest.mark.parametrize(("partitions", "is_hot"), [(4, False), (400, True)])
 def test_what_counts_as_hot_follows_the_partitions(spark, as_if_huge, configure, partitions, is_hot):
     table = Staged(spark.range(10).toDF("key"))
