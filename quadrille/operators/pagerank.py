@@ -29,6 +29,8 @@ ITERATIONS_PER_PLAN = 4
 # The share of the tolerance below which the digits of a change are not worth moving.
 _NEGLIGIBLE = 1e-10
 
+_BLOCK_TOTAL = "aggregate(values, 0D, (total, value) -> total + value)"
+
 
 class NotSettledError(RuntimeError):
     """The ranks were still moving when the iterations ran out."""
@@ -144,36 +146,39 @@ def rank_as_probabilities(links: DataFrame, iterations: int) -> DataFrame:
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     numbered = number_pages(links)
-    with LinkGraph.from_links(numbered.links) as graph:
-        # Ranks are carried with a mean of 1, so what dead ends held is what the inbound mean lacks of 1.
-        ranks = sums = None
-        for _ in range(iterations):
-            inbound = graph.inbound(ranks, {"page_rank": F.lit(1.0)})
-            sums = Staged(inbound, lost=F.expr("1 - nvl(avg(page_rank), 1)")).replacing(sums)
-            refilled = Walk(base=BASE_RANK + DAMPING * sums.metrics["lost"])
-            ranks = sums.frame.withColumn("page_rank", refilled.next_rank("page_rank"))
-    return numbered.with_names(ranks.selectExpr("page", f"page_rank / {sums.rows} AS page_rank"))
+    with LinkMatrix(numbered) as matrix:
+        # Ranks are carried with a mean of 1, so dead ends hold what the linking pages lack of the number of pages.
+        n_pages, saved = max(matrix.n_pages, 1), None
+        ranks, passed_on = matrix.filled(1.0), matrix.n_pages - matrix.n_dead_ends
+        for iteration in range(1, iterations + 1):
+            refilled = BASE_RANK + DAMPING * (1 - passed_on / n_pages)
+            ranks = _advance(matrix, ranks, base=refilled, dead_ends=iteration == iterations)
+            saved = Staged(ranks, total=F.expr(f"nvl(sum({_BLOCK_TOTAL}), 0)")).replacing(saved)
+            ranks, passed_on = saved.frame, saved.metrics["total"]
+    return numbered.with_names(matrix.per_page(ranks, "rank").selectExpr("page", f"rank / {n_pages} AS page_rank"))
 
 
 def trace_iterations(links: DataFrame, iterations: int) -> DataFrame:
     """Per ``iteration``: all rank, the rank held by dead ends, and the summed and greatest change."""
-    # An iteration's change is the previous change sent along the links, so it is a walk without base.
-    walks = [Walk(), Walk("change", base=0.0, start=BASE_RANK)]
-    measures = {
-        "total_rank": F.sum("page_rank"),
-        "dead_end_rank": F.expr("sum(if(out_degree = 0, page_rank, 0))"),
-        "total_change": F.sum("change"),
-        "max_change": F.max("change"),
-    }
     trace = []
-    with LinkGraph.from_links(number_pages(links).links) as graph:
-        ranks = None
-        for iteration in range(1, iterations + 1):
-            ranks = Staged(step(graph, ranks.frame if ranks else None, walks), **measures).replacing(ranks)
-            if not ranks.rows:
-                break
-            trace.append((iteration, *(ranks.metrics[name] for name in measures)))
-    schema = ", ".join(["iteration int", *(f"{name} double" for name in measures)])
+    with LinkMatrix(number_pages(links)) as matrix:
+        # An iteration's change is the previous change sent along the links, and a rank is the sum of its changes.
+        total_rank, dead_end_rank = BASE_RANK * matrix.n_pages, BASE_RANK * matrix.n_dead_ends
+        measures = {
+            "total": F.sum("total"),
+            "dead_ends": F.sum(F.when(matrix.has_links, 0.0).otherwise(F.col("total"))),
+            "greatest": F.max("greatest"),
+        }
+        saved = None
+        for iteration in range(1, iterations + 1 if matrix.n_pages else 0):
+            changes = _advance(matrix, saved.frame if saved else matrix.filled(BASE_RANK))
+            summed = changes.selectExpr("*", f"{_BLOCK_TOTAL} AS total", "array_max(values) AS greatest")
+            passed_on = summed.withColumn("values", F.when(matrix.has_links, F.col("values")))
+            saved = Staged(passed_on, **measures).replacing(saved)
+            total_rank += saved.metrics["total"]
+            dead_end_rank += saved.metrics["dead_ends"]
+            trace.append((iteration, total_rank, dead_end_rank, saved.metrics["total"], saved.metrics["greatest"]))
+    schema = "iteration int, total_rank double, dead_end_rank double, total_change double, max_change double"
     return small_table(links.sparkSession, trace, schema)
 
 

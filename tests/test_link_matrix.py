@@ -39,6 +39,14 @@ def test_settling_further_shuffles_no_row_per_page(spark):
     assert 0 < fine - rough < 1000
 
 
+@pytest.mark.parametrize("ranking", [pagerank.trace_iterations, pagerank.rank_as_probabilities])
+def test_further_iterations_shuffle_no_row_per_page(spark, ranking):
+    links = links_of(spark, WEB)
+    one = shuffled_rows(spark, lambda: ranking(links, 1))
+    three = shuffled_rows(spark, lambda: ranking(links, 3))
+    assert 0 < three - one < 1000
+
+
 def test_a_dead_end_that_still_moves_keeps_the_ranking_going(spark):
     chain = [(f"p{at}", f"p{at + 1}") for at in range(4)]
     settled = pagerank.rank_until_settled(links_of(spark, chain))
