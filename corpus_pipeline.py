@@ -3,6 +3,10 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents`` and ``labels``. All but the last return rows with the columns that they were given, whatever further
 ones these include. Any column may hold nulls, texts of any length are read whole, and no rows give no rows.
+
+An executor holds several copies of each batch of texts outside its heap, and keeps that memory for later tasks. So the
+stages that use Python lower the session's Arrow batches to ``BATCH_BYTES``. The setting outlasts the call, because a
+stage's result is computed only when it is written; ``run`` puts it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +17,9 @@ from quadrille.llm.reports import QUALITY_THRESHOLD, language_mixture, read_tabl
 from quadrille.llm.simhash import drop_near_duplicates
 from quadrille.llm.subwords import Vocabulary
 from quadrille.scratch import Staged
+from quadrille.session import limit_batch_bytes, restoring_batch_bytes
+
+BATCH_BYTES = 3 << 20
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,6 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Repeated rows share their verdict, and a score exactly at the threshold passes.
     """
+    limit_batch_bytes(spark, BATCH_BYTES)
     return co_train(docs, read_table(spark, sf_dir, "labels")).accept(docs, QUALITY_THRESHOLD)
 
 
@@ -28,6 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of repeated rows one stays. Null and wordless texts form one group, and rows without an id come last.
     """
+    limit_batch_bytes(spark, BATCH_BYTES)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -44,6 +53,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Copies keep their ``doc_id``. Null and wordless texts go, and repeated rows are each taken equally often.
     """
+    limit_batch_bytes(spark, BATCH_BYTES)
     return language_mixture(docs, read_table(spark, sf_dir, "labels")).resample(docs)
 
 
@@ -52,6 +62,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is one end token, a longer one than fits is cut into pieces, and repeated rows are each packed.
     """
+    limit_batch_bytes(spark, BATCH_BYTES)
     return pack_sequences(docs, Vocabulary.load())
 
 
@@ -67,7 +78,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to ``documents``. Each result is written as Parquet in the shared folder and read back."""
     docs, written = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        written = Staged(stage(spark, docs, sf_dir)).replacing(written)
-        docs = written.frame
+    with restoring_batch_bytes(spark):
+        for _, stage in STAGES:
+            written = Staged(stage(spark, docs, sf_dir)).replacing(written)
+            docs = written.frame
     return docs

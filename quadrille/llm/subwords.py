@@ -27,6 +27,7 @@ _PART = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?=[ \n]))|.{1,20000}", re.DOTALL)
 # Texts share a dictionary of words over a long stretch, but are cut into words in slices that stay in cache.
 _DICTIONARY_BYTES = 32 << 20
 _SLICE_BYTES = 1 << 18
+_WORDS_AT_ONCE = 1 << 15
 
 
 class Vocabulary(NamedTuple):
@@ -64,7 +65,10 @@ class Vocabulary(NamedTuple):
         @F.arrow_udf("binary")
         def subword_ids(texts: pa.Array) -> pa.Array:
             parts = in_slices(texts, _DICTIONARY_BYTES)
-            return pa.concat_arrays([encoder.encode(pc.ascii_lower(part) if lower_case else part) for part in parts])
+            ids = pa.concat_arrays([encoder.encode(pc.ascii_lower(part) if lower_case else part) for part in parts])
+            # The worker outlives the task, and Arrow would keep the room that the dictionary took.
+            pa.default_memory_pool().release_unused()
+            return ids
 
         return subword_ids(text)
 
@@ -95,8 +99,9 @@ class Encoder:
         """The packed ids of each text and its end."""
         words, word_bounds = zip(*map(_cut_into_words, in_slices(texts, _SLICE_BYTES)), strict=True)
         coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        known, starts = self._encode_words(coded.dictionary), bounds_of([len(part) for part in words])[:-1]
-        slices = zip(starts, word_bounds, strict=True)
+        firsts = range(0, len(coded.dictionary) or 1, _WORDS_AT_ONCE)
+        known = pa.concat_arrays([self._encode_words(coded.dictionary.slice(at, _WORDS_AT_ONCE)) for at in firsts])
+        slices = zip(bounds_of([len(part) for part in words])[:-1], word_bounds, strict=True)
         ended = [self._ended(known.take(coded.indices.slice(start, bounds[-1])), bounds) for start, bounds in slices]
         return pa.concat_arrays(ended)
 

@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,3 +47,22 @@ def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
             undo.callback(spark.conf.set, _SHUFFLE_PARTITIONS, before)
             spark.conf.set(_SHUFFLE_PARTITIONS, limit)
         yield
+
+
+def limit_batch_bytes(spark: SparkSession, limit: int) -> None:
+    """Lower the size, if it is more, at which the session closes a batch of rows for Python. No row is ever cut."""
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > limit:
+        spark.conf.set(_BATCH_BYTES, limit)
+
+
+@contextmanager
+def restoring_batch_bytes(spark: SparkSession) -> Iterator[None]:
+    """Undo any ``limit_batch_bytes`` of the block when it ends."""
+    before = spark.conf.get(_BATCH_BYTES, None)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_BYTES)
+        else:
+            spark.conf.set(_BATCH_BYTES, before)

@@ -2,15 +2,24 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quadrille.frames import small_table
 from quadrille.llm.reports import LANGUAGE_WEIGHTS, read_table
 from quadrille.scratch import Staged
+from quadrille.session import restoring_batch_bytes
 from tests.support import sample_tables
 
 
+@pytest.fixture(autouse=True)
+def own_batch_size(spark):
+    with restoring_batch_bytes(spark):
+        yield
+
+
 def stage_results(spark, docs, folder):
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
@@ -54,3 +63,29 @@ def test_no_documents(spark, no_docs, tmp_path):
     write_labels(spark, tmp_path, [])
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def largest_batch(spark):
+    """The most bytes that reach Python at once from one partition of 20 MB."""
+
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    texts = spark.range(0, 2000, 1, 1).selectExpr("rpad(string(id), 10000, ' word') AS text")
+    return texts.select(batch_bytes("text").alias("size")).agg(F.max("size")).first()[0]
+
+
+@pytest.mark.parametrize("name", ["quality", "near_duplicates", "mixing", "packing"])
+def test_long_texts_reach_python_in_small_batches(spark, no_docs, tmp_path, name):
+    write_labels(spark, tmp_path, [])
+    dict(corpus_pipeline.STAGES)[name](spark, no_docs, str(tmp_path))
+    assert largest_batch(spark) < 4 << 20
+
+
+def test_a_whole_run_leaves_the_batch_size_as_it_was(spark, no_docs, tmp_path):
+    write_labels(spark, tmp_path, [])
+    no_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before = largest_batch(spark)
+    corpus_pipeline.run(spark, str(tmp_path))
+    assert largest_batch(spark) == before > 4 << 20

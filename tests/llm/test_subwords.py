@@ -1,6 +1,7 @@
 """Encoding by distinct words against the tokenizer on whole texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -17,3 +18,18 @@ JUMBLES = ["".join(random.Random(n).choices(SIGNS, k=n % 30)) for n in range(20_
 def test_ids_are_those_of_the_whole_text(vocabulary, subwords_of, texts):
     packed = Encoder(vocabulary).encode(pa.array(texts, pa.string())).to_pylist()
     assert [np.frombuffer(ids, vocabulary.id_type).tolist() for ids in packed] == list(map(subwords_of, texts))
+
+
+def test_many_distinct_words_are_encoded_in_little_memory(vocabulary, subwords_of):
+    texts = [" ".join(f"w{n:x}" for n in range(start, start + 500)) for start in range(0, 400_000, 500)]
+    encoder, batch = Encoder(vocabulary), pa.array(texts)
+    encoder.encode(batch[:1])
+    tracemalloc.start()
+    try:
+        packed = encoder.encode(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * batch.nbytes
+    ids = [np.frombuffer(text_ids, vocabulary.id_type).tolist() for text_ids in packed.to_pylist()]
+    assert ids == list(map(subwords_of, texts))
