@@ -41,9 +41,13 @@ def load_state(spark: SparkSession, folder: str) -> RankState:
 
 def start_run(links: DataFrame, folder: str, iterations: int = 0) -> RankState:
     """Save the links with every linking page at its first rank, or with the ranks after ``iterations``."""
-    with scratch.scope(), LinkGraph.from_links(links) as graph:
-        ranks = pagerank.iterate(graph, iterations) if iterations else pagerank.starting_ranks(graph)
-        return save_state(graph, ranks, folder, iterations)
+    with scratch.scope():
+        graph = LinkGraph.from_links(links)
+        if not iterations:
+            # The adjacency rows are used once, to be written, so they are not cached.
+            return save_state(graph, pagerank.starting_ranks(graph), folder, iterations)
+        with graph:
+            return save_state(graph, pagerank.iterate(graph, iterations), folder, iterations)
 
 
 def step_run(spark: SparkSession, source: str, target: str) -> RankState:

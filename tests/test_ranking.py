@@ -85,6 +85,20 @@ def test_bad_parameters_are_refused(links):
         rank_pages(links, -1)
 
 
+def test_a_starting_state_is_saved_without_caching_the_links(spark, tmp_path, links, monkeypatch):
+    context, commit, cached = spark.sparkContext._jsc, Store.commit, []
+
+    def note_caches(*arguments, **notes):
+        cached.append(set(context.getPersistentRDDs()) - before)
+        return commit(*arguments, **notes)
+
+    before = set(context.getPersistentRDDs())
+    monkeypatch.setattr(Store, "commit", note_caches)
+    state = rank_state.start_run(links, str(tmp_path))
+    assert cached == [set()]
+    assert_rows(state.ranks, [("A", 4, 0.15), ("B", 2, 0.15), ("C", 2, 0.15), ("D", 1, 0.15)])
+
+
 def test_a_step_keeps_the_links(spark, tmp_path, links):
     old = rank_state.start_run(links, str(tmp_path / "old"))
     new = rank_state.step_run(spark, str(tmp_path / "old"), str(tmp_path / "new"))
