@@ -2,6 +2,7 @@
 
 A state is one version of a ``Store`` with two typed tables, ``links`` and ``ranks``, and the number of
 iterations done. The states of one run share their ``links`` table for as long as the links stay the same.
+That table is saved in the buckets of its graph, so a later iteration need not count or shuffle the links again.
 """
 
 from typing import NamedTuple
@@ -14,15 +15,18 @@ from quadrille.operators.graph import LinkGraph
 from quadrille.operators.joins import lookup
 from quadrille.operators.links import extract_links, latest_edits
 from quadrille.scratch import Staged
-from quadrille.store import Store, Version
+from quadrille.store import Buckets, Store, Version
+
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 class RankState(NamedTuple):
-    """A saved state as read back: adjacency rows, ranks, and the iterations behind them."""
+    """A saved state as read back: adjacency rows, ranks, the iterations behind them, and any buckets of the rows."""
 
     links: DataFrame
     ranks: DataFrame
     iteration: int
+    buckets: Buckets | None = None
 
 
 def save_state(graph: LinkGraph, ranks: DataFrame, folder: str, iteration: int) -> RankState:
@@ -53,7 +57,7 @@ def start_run(links: DataFrame, folder: str, iterations: int = 0) -> RankState:
 def step_run(spark: SparkSession, source: str, target: str) -> RankState:
     """Advance the state in ``source`` by one iteration into ``target``, which then stands on its own."""
     state = load_state(spark, source)
-    with scratch.scope(), LinkGraph.from_adjacency(state.links) as graph:
+    with scratch.scope(), LinkGraph.from_adjacency(state.links, state.buckets) as graph:
         return save_state(graph, _next_ranks(graph, state.ranks), target, state.iteration + 1)
 
 
@@ -66,10 +70,10 @@ def continue_run(spark: SparkSession, folder: str, iterations: int) -> tuple[Ran
     version = store.current()
     state = found = _read(store, version)
     if found.iteration < iterations:
-        with scratch.scope(), LinkGraph.from_adjacency(found.links) as graph:
+        with scratch.scope(), LinkGraph.from_adjacency(found.links, found.buckets) as graph:
             while state.iteration < iterations:
                 parts = {**version.parts, "ranks": store.write(_next_ranks(graph, state.ranks))}
-                version = store.commit(version, parts, iteration=state.iteration + 1)
+                version = store.commit(version, parts, iteration=state.iteration + 1, buckets=state.buckets)
                 state = _read(store, version)
     return state, found.iteration
 
@@ -98,10 +102,15 @@ def _next_ranks(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
 
 
 def _save(store: Store, previous: Version | None, graph: LinkGraph, ranks: DataFrame, iteration: int) -> RankState:
-    parts = {"links": store.write(graph.adjacency), "ranks": store.write(ranks)}
-    return _read(store, store.commit(previous, parts, iteration=iteration))
+    buckets = graph.buckets() if graph.buckets().number <= int(store.spark.conf.get(_MAX_BUCKETS)) else None
+    # The ranks go first and fill the graph's cache, so that no task sorts both for the cache and for the buckets.
+    parts = {"ranks": store.write(ranks)}
+    parts["links"] = store.write_buckets(graph.adjacency, buckets) if buckets else store.write(graph.adjacency)
+    return _read(store, store.commit(previous, parts, iteration=iteration, buckets=buckets))
 
 
 def _read(store: Store, version: Version) -> RankState:
-    links, ranks = (store.read(version.parts[name]) for name in ("links", "ranks"))
-    return RankState(links, ranks, version.notes["iteration"])
+    parts, notes = version.parts, version.notes
+    buckets = Buckets(*notes["buckets"]) if notes.get("buckets") else None
+    links = store.read_buckets(parts["links"], buckets) if buckets else store.read(parts["links"])
+    return RankState(links, store.read(parts["ranks"]), notes["iteration"], buckets)

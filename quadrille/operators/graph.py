@@ -20,6 +20,7 @@ from quadrille.operators.joins import lookup
 from quadrille.operators.links import link_counts, out_degrees
 from quadrille.scratch import Staged
 from quadrille.session import core_count, shuffle_partitions
+from quadrille.store import Buckets
 
 SLICE_LINKS = 50_000
 LINKS_PER_TASK = 500_000
@@ -41,7 +42,7 @@ class LinkGraph:
     @classmethod
     def from_links(cls, links: DataFrame) -> Self:
         """Lay out ``src, dst`` rows. They are read more than once, so stage links that are costly to make."""
-        degrees = _Degrees(out_degrees(links))
+        degrees = _Degrees.measure(out_degrees(links))
         itself = "struct(page AS dst, 0L AS n_links)"
         targets = F.expr(f"concat(collect_list(struct(dst, n_links)), array({itself})) AS targets")
         if degrees.hubs is None:
@@ -57,11 +58,13 @@ class LinkGraph:
         return cls(rows.agg(F.expr("coalesce(max(out_degree), count(*)) AS out_degree"), targets), degrees)
 
     @classmethod
-    def from_adjacency(cls, adjacency: DataFrame) -> Self:
-        """Take up stored adjacency rows."""
-        sizes = F.expr("max(out_degree) AS out_degree"), F.expr("max(slice) + 1 AS slices")
-        degrees = _Degrees(adjacency.groupBy("page").agg(*sizes))
-        return cls(degrees.placed(adjacency), degrees)
+    def from_adjacency(cls, adjacency: DataFrame, buckets: Buckets | None = None) -> Self:
+        """Take up stored adjacency rows. If they still lie in their graph's ``buckets``, that layout is kept."""
+        if buckets is None:
+            degrees = _Degrees.measure(_page_sizes(adjacency))
+            return cls(degrees.placed(adjacency), degrees)
+        hubs = Staged(_page_sizes(adjacency.where("slice > 0"))) if "slice" in buckets.key else None
+        return cls(adjacency, _Degrees(_page_sizes(adjacency), hubs, buckets.number))
 
     def __enter__(self) -> Self:
         self.adjacency = self.adjacency.sortWithinPartitions(self._degrees.row_key).persist()
@@ -70,9 +73,13 @@ class LinkGraph:
     def __exit__(self, *_exception: object) -> None:
         self.adjacency.unpersist()
 
+    def buckets(self) -> Buckets:
+        """How the adjacency rows are partitioned, for storing them that way."""
+        return Buckets(self._degrees.partitions, self._degrees.row_key)
+
     def sources(self) -> DataFrame:
         """``page`` and ``out_degree`` of the pages with links."""
-        return self._degrees.sources.frame.select("page", "out_degree")
+        return self._degrees.sources.select("page", "out_degree")
 
     def contributions(self, values: DataFrame | None, defaults: Mapping[str, Column]) -> DataFrame:
         """Each distinct ``src, dst`` with the share of each value that flows along it.
@@ -135,26 +142,36 @@ def _sums(names: Iterable[str]) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
+def _page_sizes(adjacency: DataFrame) -> DataFrame:
+    return adjacency.groupBy("page").agg(F.expr("max(out_degree) AS out_degree"), F.expr("max(slice) + 1 AS slices"))
+
+
 class _Degrees:
-    """The linking pages of a graph, measured before its layout is chosen."""
+    """The linking pages of a graph, and the layout that their sizes call for."""
 
-    def __init__(self, sources: DataFrame):
-        if "slices" not in sources.columns:
-            sources = sources.withColumn("slices", F.expr(f"int(ceil(out_degree / {SLICE_LINKS}))"))
-        self.sources = Staged(sources, links=F.expr("nvl(sum(out_degree), 0)"), hubs=F.expr("count_if(slices > 1)"))
-        self.n_links: int = self.sources.metrics["links"]
-        self.hubs = Staged(self.sources.frame.where("slices > 1")) if self.sources.metrics["hubs"] else None
+    def __init__(self, sources: DataFrame, hubs: Staged | None, partitions: int):
+        self.sources = sources
+        self.hubs = hubs
+        self.partitions = partitions
         # Without hubs the rows are keyed by page alone, as the sums are, which saves a shuffle per iteration.
         self.row_key = ["page"] if self.hubs is None else ["page", "slice"]
-        self._partitions = _partition_count(sources.sparkSession, self.n_links)
+
+    @classmethod
+    def measure(cls, sources: DataFrame) -> Self:
+        """Choose the layout from one pass over the linking pages."""
+        if "slices" not in sources.columns:
+            sources = sources.withColumn("slices", F.expr(f"int(ceil(out_degree / {SLICE_LINKS}))"))
+        staged = Staged(sources, links=F.expr("nvl(sum(out_degree), 0)"), hubs=F.expr("count_if(slices > 1)"))
+        hubs = Staged(staged.frame.where("slices > 1")) if staged.metrics["hubs"] else None
+        return cls(staged.frame, hubs, _partition_count(sources.sparkSession, staged.metrics["links"]))
 
     def placed(self, links: DataFrame) -> DataFrame:
         """Deal links out before any are collected, into partitions that adaptive execution does not merge."""
-        return links.repartition(self._partitions, *self.row_key)
+        return links.repartition(self.partitions, *self.row_key)
 
     def beside_links(self, values: DataFrame) -> DataFrame:
         """Values for a join with placed links. Sums by page may already lie in the session's usual partitions."""
-        return values if self._partitions == shuffle_partitions(values.sparkSession) else self.placed(values)
+        return values if self.partitions == shuffle_partitions(values.sparkSession) else self.placed(values)
 
 
 def _partition_count(spark: SparkSession, n_links: int) -> int:

@@ -10,6 +10,8 @@ a retention job what may go.
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -27,6 +29,13 @@ class Part(NamedTuple):
     schema: dict[str, Any]
 
 
+class Buckets(NamedTuple):
+    """Rows dealt into ``number`` partitions by the hash of their ``key`` columns."""
+
+    number: int
+    key: list[str]
+
+
 @dataclass(frozen=True)
 class Version:
     """A complete state of a store: its tables by name, in order, and the writer's notes."""
@@ -70,6 +79,23 @@ class Store:
         reader = self.spark.read.schema(StructType.fromJson(part.schema))
         return reader.parquet(self._data(part.folder))
 
+    def write_buckets(self, rows: DataFrame, buckets: Buckets) -> Part:
+        """``write`` with separate files for each bucket. Rows that are partitioned alike give one file each."""
+        part = Part(uuid4().hex, rows.schema.jsonValue())
+        with _external_table(self.spark) as name:
+            rows.write.bucketBy(*buckets).saveAsTable(name, format="parquet", path=self._location(part))
+        return part
+
+    def read_buckets(self, part: Part, buckets: Buckets) -> DataFrame:
+        """A table from ``write_buckets``, which needs no shuffle to be joined or grouped by the buckets' key."""
+        with _external_table(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({StructType.fromJson(part.schema).toDDL()}) USING parquet "
+                f"CLUSTERED BY ({', '.join(buckets.key)}) INTO {buckets.number} BUCKETS LOCATION :location",
+                args={"location": self._location(part)},
+            )
+            return self.spark.table(name)
+
     def size_in_bytes(self, part: Part) -> int:
         """The space that a written table takes."""
         return files.size_in_bytes(self.spark, self._data(part.folder))
@@ -90,6 +116,11 @@ class Store:
     def _data(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
+    def _location(self, part: Part) -> str:
+        """The full name of a table's folder; the catalog would look for a relative one in its warehouse."""
+        system, location = files.resolve(self.spark, self._data(part.folder))
+        return system.makeQualified(location).toString()
+
     def _entry(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
@@ -103,3 +134,16 @@ class Store:
         while not missing(beyond):
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2, key=missing)
+
+
+@contextmanager
+def _external_table(spark: SparkSession) -> Iterator[str]:
+    """An unused table name for the length of the block, since Spark knows buckets only through its catalog.
+
+    The table must be given a location of its own. Dropping it then frees the name and leaves the files.
+    """
+    name = f"spark_catalog.default.quadrille_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,5 +1,7 @@
 """PageRank on graphs small enough to work out by hand, and its saved runs."""
 
+import os
+import shutil
 from datetime import datetime
 
 import pytest
@@ -108,6 +110,35 @@ def test_a_step_keeps_the_links(spark, tmp_path, links):
         rank_state.start_run(links, str(tmp_path / "old"))
 
 
+@pytest.mark.parametrize("slice_links", [1, 1000], ids=["hubs", "no hubs"])
+@pytest.mark.parametrize("max_buckets", [1, 1000], ids=["plain files", "buckets"])
+def test_a_step_over_null_empty_and_repeated_names(spark, tmp_path, monkeypatch, configure, slice_links, max_buckets):
+    monkeypatch.setattr("quadrille.operators.graph.SLICE_LINKS", slice_links)
+    configure({"spark.sql.sources.bucketing.maxBuckets": max_buckets})
+    pairs = [("A", ""), ("A", ""), ("A", None), ("", ""), ("", ""), (None, "A")]
+    rank_state.start_run(spark.createDataFrame(pairs, SCHEMAS["link_pairs"]), str(tmp_path / "old"))
+    new = rank_state.step_run(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert_rows(new.ranks.select("page", "out_degree", "inbound"), [("A", 3, 0.15), ("", 2, 0.25), (None, 1, 0.05)])
+
+
+def test_a_state_that_names_no_buckets_goes_on(spark, tmp_path, links):
+    store, graph = Store(spark, str(tmp_path)), LinkGraph.from_links(links)
+    parts = {"links": store.write(graph.adjacency), "ranks": store.write(pagerank.starting_ranks(graph))}
+    store.commit(None, parts, iteration=0)
+    state, _ = rank_state.continue_run(spark, str(tmp_path), 3)
+    assert_rows(state.ranks.select("page", "page_rank"), RANKS.items())
+
+
+def test_a_state_lies_in_its_folder_alone(spark, tmp_path, links):
+    tables = spark.catalog.listTables()
+    folder = tmp_path / "it's 100% saved"
+    saved = rank_state.start_run(links, os.path.relpath(folder))
+    assert spark.catalog.listTables() == tables
+    state, _ = rank_state.continue_run(spark, str(shutil.copytree(folder, tmp_path / "copy")), 3)
+    assert_rows(state.links, saved.links.collect())
+    assert_rows(state.ranks.select("page", "page_rank"), RANKS.items())
+
+
 def test_a_run_stopped_while_saving_goes_on_from_its_last_complete_state(spark, tmp_path, links, monkeypatch):
     def stop(*_arguments, **_notes):
         raise InterruptedError

@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quadrille.functions.geometry import CENTRES_AS_COLUMNS
+from quadrille.jobs import rank_state
 from quadrille.operators import connectivity, kmeans, least_squares, pagerank
 from quadrille.operators.graph import LinkGraph
 from quadrille.operators.joins import lookup, with_options
@@ -15,6 +16,7 @@ from quadrille.operators.running_totals import SortedRuns
 from quadrille.operators.selection import top_k_per_group
 from quadrille.plans import forecasting, hotspots, incidents, link_graph
 from quadrille.scratch import Staged
+from quadrille.store import Store
 from tests import brute_force
 from tests.support import assert_rows, physical_plan, write_tables
 
@@ -70,6 +72,26 @@ def test_an_iteration_neither_shuffles_nor_sorts_the_links(spark, monkeypatch, s
     assert not re.search("Exchange|Sort", link_side)
 
 
+@pytest.mark.parametrize("slice_links", [3, 1000], ids=["hubs", "no hubs"])
+def test_saved_links_are_not_shuffled_again(spark, tmp_path, monkeypatch, configure, slice_links):
+    old, new, write, plans = str(tmp_path / "old"), str(tmp_path / "new"), Store.write, []
+
+    def note_plan(store, rows):
+        plans.append(physical_plan(rows))
+        return write(store, rows)
+
+    monkeypatch.setattr("quadrille.operators.graph.SLICE_LINKS", slice_links)
+    rank_state.start_run(spark.createDataFrame(LINKS, "src string, dst string"), old)
+    monkeypatch.setattr(Store, "write", note_plan)
+    configure({"spark.sql.shuffle.partitions": "5"})
+    rank_state.step_run(spark, old, new)
+    rank_state.continue_run(spark, new, 2)
+    state, _ = rank_state.continue_run(spark, new, 3)
+    assert_rows(state.ranks.select("page", "page_rank"), brute_force.page_ranks(LINKS, 3).items())
+    link_sides = re.findall(r"SortMergeJoin(.*?)FileScan", "".join(plans), re.DOTALL)
+    assert ["targets" in side and "Exchange" not in side for side in link_sides] == [True] * 3
+
+
 def test_adjacency_is_not_shuffled_again_for_a_small_graph(spark, monkeypatch, configure):
     monkeypatch.setattr("quadrille.operators.graph.SLICE_LINKS", 3)
     configure({"spark.sql.shuffle.partitions": "200"})
