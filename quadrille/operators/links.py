page_degrees: shuffle links once, as pairs of ids

Symptom: Every distinct link was shuffled with both page names, and its two ends were then shuffled by name again.
Evidence: 43 MB of input (4 million links) wrote and read 216 MB of shuffle: 127 MB for the links and 89 MB for their ends.
Fix: Count degrees in the reading tasks with number_pages, whose ids are checked for collisions. Links move only as id pairs, and only repeats and self-links go on to correct the counts. Null names now keep their links when ids collide, so they count as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 282 -> 360 s, shuffle 2.70 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.10 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 352 MB; at 6 GB of input CPU 1365 -> 1110 s, shuffle 19.14 -> 9.77 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 6.55 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 310 -> 280 s, shuffle 2.18 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.01 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 319 MB.

@@ -13,6 +13,7 @@ from quadrille.frames import with_computed
 from quadrille.functions.markup import LINK_PATTERN, canonical_name, is_redirect, link_targets
 from quadrille.functions.text import trimmed
 from quadrille.operators.joins import lookup
+from quadrille.operators.page_ids import number_pages
 from quadrille.operators.selection import latest_per_key
 from quadrille.scratch import Staged
 
@@ -82,17 +83,29 @@ def link_counts(links: DataFrame, *kept: str) -> DataFrame:
 
 
 def page_degrees(links: DataFrame) -> DataFrame:
-    """Every page's links and distinct neighbours in both directions, and its links to itself."""
-    ends = link_counts(links).selectExpr(
-        "n_links", "src = dst AS to_self", "posexplode(array(src, dst)) AS (side, page)"
-    )
-    return ends.groupBy("page").agg(
-        F.expr("sum(if(side = 0, n_links, 0)) AS out_degree"),
-        F.expr("sum(if(side = 1, n_links, 0)) AS in_degree"),
-        F.expr("count_if(side = 0) AS n_targets"),
-        F.expr("count_if(side = 1) AS n_sources"),
+    """Every page's links and distinct neighbours in both directions, and its links to itself.
+
+    A page has as many neighbours as links, less the repeats. So links are shuffled only as pairs of ids, to find
+    the repeated ones. They are read twice, so stage links that are costly to make.
+    """
+    numbered = number_pages(links)
+    counted = link_counts(numbered.links).where("n_links > 1 OR src = dst")
+    ends = counted.selectExpr("n_links", "src = dst AS to_self", "posexplode(array(src, dst)) AS (side, id)")
+    repeats = ends.groupBy("id").agg(
+        F.expr("sum(if(side = 0, n_links - 1, 0)) AS out_repeats"),
+        F.expr("sum(if(side = 1, n_links - 1, 0)) AS in_repeats"),
         F.expr("sum(if(side = 0 AND to_self, n_links, 0)) AS self_links"),
     )
+    pages = numbered.pages.frame.join(repeats, "id", "left")
+    return pages.selectExpr(
+        "page",
+        "out_degree",
+        "in_degree",
+        "out_degree - nvl(out_repeats, 0) AS n_targets",
+        "in_degree - nvl(in_repeats, 0) AS n_sources",
+        # Null names share an id, but they are not equal.
+        "if(page IS NULL, 0, nvl(self_links, 0)) AS self_links",
+    )
 
 
 def unlinked_pages(outlines: DataFrame) -> DataFrame:

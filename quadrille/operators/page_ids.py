@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from quadrille.operators.joins import lookup
 from quadrille.scratch import Staged
 
+# A null name matches nothing in a join, so its number is fixed.
+_NULL_NUMBER = -1
+
 
 class NumberedLinks(NamedTuple):
     """Links between ids, and ``id, page, out_degree, in_degree`` of every page."""
@@ -41,8 +44,9 @@ def number_pages(links: DataFrame) -> NumberedLinks:
         return NumberedLinks(links.select(*(fingerprint(end).alias(end) for end in ("src", "dst"))), pages)
 
     # The numbers are stored before anything uses them, so a repeated task cannot hand out others.
-    pages = Staged(pages.frame.withColumn("id", F.monotonically_increasing_id()))
+    number = F.expr(f"if(page IS NULL, {_NULL_NUMBER}, monotonically_increasing_id())")
+    pages = Staged(pages.frame.withColumn("id", number))
     for end, other in [("src", "dst"), ("dst", "src")]:
-        joined = lookup(links, pages.select(f"page AS {end}", "id"), [end])
-        links = Staged(joined.selectExpr(other, f"id AS {end}")).frame
+        joined = lookup(links, pages.select(f"page AS {end}", "id"), [end], "left")
+        links = Staged(joined.selectExpr(other, f"nvl(id, {_NULL_NUMBER}) AS {end}")).frame
     return NumberedLinks(links, pages)
